@@ -5,4 +5,11 @@
 ``plans`` wires them into jobs that run on a folder of tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with their job, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -111,8 +111,8 @@ def goals_by_skill_band(
     rating = F.col("rating")
     return (
         regular_players(summary, above)
-        .where(F.col("sum_goals").isNotNull())
         .unpivot(["sum_goals", "num_of_games"], list(RATINGS), "skill", "rating")
+        .dropna(subset=["sum_goals", "rating"])
         .groupBy("skill", (rating - F.pmod(rating, F.lit(band_width))).alias("band"))
         .agg(F.count("*").alias("players"), _median_goals(), pooled_rate().alias("goals_per_game"))
     )

@@ -16,10 +16,11 @@ def attach(
     """Join ``rows`` to an aggregate grouped by the join key, in place of a window on that key.
 
     Spark splits a hot key over several tasks only if both sides of the join come straight from a
-    shuffle. An aggregate is already partitioned by its key and would get none, so it is spread
-    out first.
+    shuffle. An aggregate is already partitioned by its key and would get none. Passing the key
+    through ``greatest`` changes no value, but makes the planner forget that partitioning.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    key = [on] if isinstance(on, str) else on
+    return rows.join(per_key.withColumns({name: F.greatest(name, name) for name in key}), key, how)
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -1,0 +1,118 @@
+"""Merge changes into a stored Parquet table that has one row per key."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.operators.hot_keys import latest
+from touchline.sources import files
+from touchline.sources.scratch import stage
+
+_PUBLISHING, _IDLE = "publishing", "idle"
+
+
+def id_ranges(column: str, width: int = 2**20, shards: int = 4096) -> Column:
+    """Shard by ranges of a numeric id, so that changes to recent ids touch few shards."""
+    return F.pmod(F.floor(F.col(column) / width), F.lit(shards))
+
+
+def same_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which a null key column equals another null."""
+    keys = others.select([F.col(name).alias(f"other_{name}") for name in key])
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
+
+
+class KeyedTable:
+    """A table in ``<folder>/rows``, partitioned by ``shard``, with a single writer.
+
+    For each key, the row with the greatest ``version`` wins; without one, the row merged last.
+    A change whose ``removed`` is true stays behind as a tombstone, so that an older version cannot
+    bring the key back. ``shard`` must follow from the key and have a limited number of values.
+
+    A merge rewrites only the shards that it touches. Their new contents are first saved in full
+    beside the table, so a merge that stops half-way is completed by whoever opens the table next.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+        shard: Column | None = None,
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.key = key
+        self.version = version
+        self.shard = shard
+
+    def exists(self) -> bool:
+        """Whether anything was ever merged."""
+        return bool(self._note("schema"))
+
+    def read(self) -> DataFrame:
+        """The current rows. The result is good until the next merge."""
+        return self._stored().where(~F.col("removed")).drop("removed", "shard")
+
+    def merge(self, changes: DataFrame) -> None:
+        """Insert, update and remove rows. Without a version, ``changes`` may hold a key only once."""
+        if "removed" not in changes.columns:
+            changes = changes.withColumn("removed", F.lit(False))
+        shard = F.lit(0) if self.shard is None else self.shard.cast("int")
+        changes = changes.withColumn("shard", shard)
+        if not self.exists():
+            self._replace_shards(self._winners(changes))
+            return
+
+        changes, stored = stage(changes), self._stored()
+        if self.shard is not None:
+            touched = changes.agg(F.collect_set("shard")).first()[0]
+            stored = stored.where(F.col("shard").isin(touched))
+        untouched = same_key(stored, changes, self.key, "left_anti")
+        if self.version:
+            changes = changes.unionByName(same_key(stored, changes, self.key, "left_semi"))
+        self._replace_shards(untouched.unionByName(self._winners(changes)))
+
+    def sync(
+        self, rows: DataFrame, part: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    ) -> None:
+        """Make the table, or the ``part`` of it given, equal ``rows`` by merging the differences."""
+        if self.exists():
+            stored = part(self.read())
+            gone = same_key(stored, rows, self.key, "left_anti").withColumn("removed", F.lit(True))
+            differing = same_key(rows, stored, rows.columns, "left_anti")
+            rows = differing.withColumn("removed", F.lit(False)).unionByName(gone)
+        self.merge(rows)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        winners = latest(rows, self.key, self.version) if self.version else rows
+        return winners if self.shard is None else winners.hint("rebalance", "shard")
+
+    def _stored(self) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been merged into {self.folder}")
+        if self._note("status") == _PUBLISHING:
+            self._publish()
+        return self._read_folder("rows")
+
+    def _replace_shards(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/pending")
+        files.write_note(self.spark, f"{self.folder}/status", _PUBLISHING)
+        if not self.exists():
+            files.write_note(self.spark, f"{self.folder}/schema", rows.schema.toNullable().toDDL())
+        self._publish()
+
+    def _publish(self) -> None:
+        writer = self._read_folder("pending").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.folder}/rows", mode="overwrite", partitionBy="shard")
+        files.write_note(self.spark, f"{self.folder}/status", _IDLE)
+
+    def _read_folder(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self._note("schema")).parquet(f"{self.folder}/{name}")
+
+    def _note(self, name: str) -> str | None:
+        return files.read_note(self.spark, f"{self.folder}/{name}")

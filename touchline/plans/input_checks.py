@@ -1,0 +1,36 @@
+"""Jobs that check the inputs before they are linked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.operators import quality
+from touchline.plans.dataset import Dataset
+from touchline.sources.warehouse import Warehouse
+
+
+def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the three inputs that have a fault which loses or inflates goals."""
+    data = Dataset(spark, data_dir)
+    return quality.quality_report(data.roster, data.table("match_events"), data.games)
+
+
+def validate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the log into the tables ``clean_events`` and ``quarantined_events``.
+
+    Returns the status of every row, read back from the two.
+    """
+    data = Dataset(spark, data_dir)
+    clean, quarantine = quality.split_events(data.table("match_events"), data.games)
+    clean, quarantine = Warehouse(spark, output).publish_all(
+        {"clean_events": clean, "quarantined_events": quarantine}
+    )
+    every_row = clean.withColumn("status", F.lit("ok")).unionByName(quarantine)
+    return every_row.select("id_event", "received_at", "status")
+
+
+def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the goals in the log against each game's official score."""
+    data = Dataset(spark, data_dir)
+    return quality.reconcile_scores(data.table("match_events"), data.games)

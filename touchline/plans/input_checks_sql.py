@@ -1,0 +1,65 @@
+"""DuckDB statements of the results in ``input_checks``."""
+
+from __future__ import annotations
+
+from touchline.plans.cleaning_sql import PREPARED_ROSTER
+from touchline.sql import query
+
+_NO_GAME = "NOT EXISTS (FROM games g WHERE g.id_odsp = t.id_odsp)"
+_BAD_FLAG = "coalesce(is_goal NOT IN (0, 1), true)"
+
+_CHECKS = (
+    ("roster", "name_null", "name IS NULL"),
+    ("roster", "club_null", "club IS NULL"),
+    ("roster", "name_shared", "id IN (SELECT id FROM namesakes)"),
+    ("games", "date_null", "date IS NULL"),
+    ("games", "game_repeated", "row_number() OVER (PARTITION BY id_odsp) > 1"),
+    ("match_events", "player_null", "player IS NULL"),
+    ("match_events", "player_placeholder", "player IN ('NA', '')"),
+    ("match_events", "team_null", "event_team IS NULL"),
+    ("match_events", "goal_flag_bad", _BAD_FLAG),
+    ("match_events", "event_repeated", "row_number() OVER (PARTITION BY id_event) > 1"),
+    ("match_events", "game_missing", _NO_GAME),
+)
+
+
+def latest_versions(events: str) -> str:
+    """SQL for each event's row with the latest arrival."""
+    return f"""
+        SELECT * FROM {events}
+        QUALIFY row_number() OVER (PARTITION BY id_event ORDER BY received_at DESC) = 1"""
+
+
+INPUT_FAULTS = query(
+    " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{check}' AS check_name,
+               count(*) FILTER (fails) AS failing, count(*) AS total
+        FROM (SELECT {condition} AS fails FROM {table} t)"""
+        for table, check, condition in _CHECKS
+    ),
+    namesakes=f"FROM ({PREPARED_ROSTER}) QUALIFY count(name) OVER (PARTITION BY name) > 1",
+)
+
+EVENT_STATUSES = f"""
+    SELECT id_event, received_at,
+           CASE WHEN row_number() OVER (PARTITION BY id_event, received_at) > 1 THEN 'copy'
+                WHEN received_at < max(received_at) OVER (PARTITION BY id_event) THEN 'superseded'
+                WHEN {_NO_GAME} THEN 'no_game'
+                WHEN coalesce(player, '') IN ('', 'NA') THEN 'no_player'
+                WHEN event_team IS NULL THEN 'no_team'
+                WHEN {_BAD_FLAG} THEN 'bad_flag'
+                ELSE 'ok' END AS status
+    FROM match_events t"""
+
+RECONCILED_SCORES = f"""
+    SELECT id_odsp, home_goals, away_goals,
+           count(*) FILTER (is_goal = 1 AND side = 1) AS home_logged,
+           count(*) FILTER (is_goal = 1 AND side = 2) AS away_logged,
+           CASE WHEN count(id_event) = 0 THEN 'no_events'
+                WHEN home_goals IS NULL OR away_goals IS NULL THEN 'no_score'
+                WHEN home_goals = home_logged AND away_goals = away_logged THEN 'agree'
+                ELSE 'differ' END AS status
+    FROM (SELECT DISTINCT * FROM games)
+    LEFT JOIN ({latest_versions("match_events")}) USING (id_odsp)
+    GROUP BY id_odsp, home_goals, away_goals"""

@@ -1,0 +1,63 @@
+"""Jobs that measure the linkage and explain what it misses."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from touchline.operators import attribution, link_quality
+from touchline.plans.dataset import Dataset
+
+
+def linkage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each matching round adds, and how much is left to match after it."""
+    return link_quality.funnel(Dataset(spark, data_dir).linkage)
+
+
+def doubtful_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that deserve a second look: they may join two people or credit goals twice."""
+    return link_quality.doubtful_links(Dataset(spark, data_dir).linkage)
+
+
+def link_precision_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each matching round's precision, and the true pairs all of them miss, by manual verdicts."""
+    data = Dataset(spark, data_dir)
+    return link_quality.precision_by_round(data.linkage, data.table("link_reviews"))
+
+
+def link_coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of events and goals that the links cover in each league and season."""
+    data = Dataset(spark, data_dir)
+    return attribution.coverage_by_season(data.events, data.games, data.linkage)
+
+
+def goal_attribution_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged goal accounted for: credited once, credited several times, or lost and why."""
+    data = Dataset(spark, data_dir)
+    return attribution.goal_balance(data.events, data.games, data.linkage)
+
+
+def unmatched_player_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each unlinked player has no id: ambiguous, taken, spelled differently or absent."""
+    return link_quality.unlinked_player_reasons(Dataset(spark, data_dir).linkage)
+
+
+def unmatched_roster_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each roster player is missing from the summary."""
+    return link_quality.unsummarized_id_reasons(Dataset(spark, data_dir).summary)
+
+
+def ambiguous_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name keys shared by several people, with the candidate pairs and event rows each brings."""
+    data = Dataset(spark, data_dir)
+    return link_quality.ambiguous_keys(data.events, data.roster)
+
+
+def team_name_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team names that, even after cleaning, occur in only one source."""
+    data = Dataset(spark, data_dir)
+    return link_quality.team_name_gaps(data.events, data.roster)
+
+
+def team_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely roster club behind each unknown event team, by a vote of its linked players."""
+    return link_quality.team_alias_suggestions(Dataset(spark, data_dir).linkage)

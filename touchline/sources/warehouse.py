@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.concurrency import side_by_side
 from touchline.sources import files
 from touchline.sources.scratch import new_folder
 
@@ -89,6 +90,10 @@ class Warehouse:
         stored = self.read(name)
         return stored.select(rows.columns) if partition_by else stored
 
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Publish several independent tables side by side."""
+        return side_by_side(self.spark, lambda name: self.publish(name, tables[name]), tables)
+
     def is_complete(self, name: str) -> bool:
         """Whether a save of this table ran to its end."""
         return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
