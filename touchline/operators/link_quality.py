@@ -69,19 +69,21 @@ def doubtful_links(linkage: Linkage) -> DataFrame:
     return flagged.select("player", "id", "match_round", *flags)
 
 
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each manually judged pair with its last ``verdict``: 1 for one person, 0 for two."""
+    judged = reviews.where(F.col("is_match").isin(0, 1))
+    return judged.groupBy("player", "id").agg(F.max_by("is_match", "review_id").alias("verdict"))
+
+
 def precision_by_round(linkage: Linkage, reviews: DataFrame) -> DataFrame:
     """The share of manually judged pairs that were confirmed, per matching round.
 
     A pair's latest verdict counts. Judged pairs that no link covers stand under ``match_round`` 0,
     where a confirmation is a miss of the cascade.
     """
-    verdicts = (
-        reviews.where(F.col("is_match").isin(0, 1))
-        .groupBy("player", "id")
-        .agg(F.max_by("is_match", "review_id").alias("verdict"))
-    )
     return (
-        verdicts.join(linkage.links, ["player", "id"], "left")
+        latest_verdicts(reviews)
+        .join(linkage.links, ["player", "id"], "left")
         .groupBy(F.zeroifnull("match_round").alias("match_round"))
         .agg(F.count("*").alias("judged"), F.sum("verdict").alias("confirmed"))
         .withColumn("confirmed_share", F.col("confirmed") / F.col("judged"))

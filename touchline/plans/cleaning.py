@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions import measures, text
 from touchline.plans.dataset import Dataset
 from touchline.sources.tables import read_table
+from touchline.sources.warehouse import Warehouse
 
 
 def prepare_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,19 @@ def prepare_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).events
 
 
+def save_prepared_roster(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replace the table ``prepared_roster`` in ``output``, for others to join to the summary."""
+    return Warehouse(spark, output).publish("prepared_roster", prepare_roster(spark, data_dir))
+
+
+def saved_roster_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The match keys of the table ``prepared_roster`` in ``output``, built first if it is missing."""
+    warehouse = Warehouse(spark, output)
+    if not warehouse.is_complete("prepared_roster"):
+        warehouse.save("prepared_roster", prepare_roster(spark, data_dir))
+    return warehouse.read("prepared_roster").select("id", "name", "last_name", "club")
+
+
 def parse_roster_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's height, weight, value, wage and joining date as numbers and dates."""
     parsed = {**measures.numeric_measures(), "joined_date": measures.joined_date(F.col("joined"))}

@@ -63,6 +63,8 @@ PREPARED_ROSTER = prepared_roster("roster")
 PREPARED_EVENTS = prepared_events("match_events")
 PREPARED = {"prepared_roster": PREPARED_ROSTER, "prepared_events": PREPARED_EVENTS}
 
+ROSTER_KEYS = f"SELECT id, name, last_name, club FROM ({PREPARED_ROSTER})"
+
 ROSTER_MEASURES = f"""
     SELECT id,
            CASE WHEN regexp_full_match(height, '[0-9]+''[0-9]+')

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from touchline.plans.cleaning_sql import PREPARED, normalized, normalized_last_name
-from touchline.plans.linking_sql import APPLIES, LINKED, SUMMARIZED
+from touchline.plans.linking_sql import APPLIES, LATEST_VERDICTS, LINKED, SUMMARIZED
 from touchline.sql import query
 
 FUNNEL = query(
@@ -42,11 +42,9 @@ PRECISION = query(
     """
     SELECT coalesce(match_round, 0) AS match_round, count(*) AS judged,
            sum(is_match)::BIGINT AS confirmed, avg(is_match) AS confirmed_share
-    FROM (FROM link_reviews WHERE is_match IN (0, 1)
-          QUALIFY review_id = max(review_id) OVER (PARTITION BY player, id))
-    LEFT JOIN links USING (player, id)
-    GROUP BY 1""",
+    FROM verdicts LEFT JOIN links USING (player, id) GROUP BY 1""",
     **LINKED,
+    verdicts=LATEST_VERDICTS,
 )
 
 COVERAGE = query(

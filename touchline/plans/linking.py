@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import matching
+from touchline.operators import link_repair, matching
+from touchline.operators.hot_keys import latest
+from touchline.operators.quality import DELIVERY_KEY
+from touchline.operators.summary import game_listings, link_totals, summarize, with_attributes
 from touchline.plans.dataset import Dataset
 from touchline.sources.warehouse import Warehouse
 
@@ -56,6 +59,11 @@ def claimed_links_three_rounds(
     return Warehouse(spark, output).publish("claimed_links_three_rounds", _pairs(links))
 
 
+def claimed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that are no longer free after the whole cascade, for any further rule to skip."""
+    return _pairs(Dataset(spark, data_dir).linkage.links)
+
+
 def unscoped_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The links that hold whichever team the player played for."""
     links = Dataset(spark, data_dir).linkage.unscoped_links
@@ -83,11 +91,46 @@ def match_cleaned_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.link_cleaned_players(data.events, data.roster)
 
 
+def match_with_learned_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard links once unknown event teams are mapped to the clubs of their players."""
+    return link_repair.relink_with_learned_aliases(Dataset(spark, data_dir).linkage).links
+
+
+def links_with_manual_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard links corrected by ``link_reviews``: rejected ones out, confirmed pairs in."""
+    data = Dataset(spark, data_dir)
+    return link_repair.with_manual_verdicts(data.linkage, data.table("link_reviews"))
+
+
 def player_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main result: each linked player's roster attributes, goals, games and latest game date."""
     return Warehouse(spark, output).publish("player_summary", Dataset(spark, data_dir).summary.rows)
 
 
+def unscoped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary rows whose totals cover all of a player's teams."""
+    return _part_of_summary(spark, data_dir, F.col("scope").isNull())
+
+
+def team_scoped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary rows whose totals cover only the games played for the linked club."""
+    return _part_of_summary(spark, data_dir, F.col("scope").isNotNull())
+
+
+def deduplicated_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player summary with each event counted once, in its latest version, and each game once."""
+    data = Dataset(spark, data_dir)
+    events = data.events.select(*DELIVERY_KEY, "id_odsp", "player", "event_team", "is_goal")
+    games = game_listings(data.games, "date")
+    return summarize(latest(events, ["id_event"], ["received_at"]), games, data.roster).rows
+
+
+def _part_of_summary(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    links = data.summary.linkage.scoped_links.where(wanted)
+    return with_attributes(link_totals(links, data.summary.team_totals), data.roster)
+
+
 def _linkage_through(
     spark: SparkSession, data_dir: str, last: matching.MatchRound
 ) -> matching.Linkage:

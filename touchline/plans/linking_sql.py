@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from touchline.plans.cleaning_sql import PREPARED, after_first_space, initialled, normalized
+from touchline.plans.cleaning_sql import (
+    PREPARED,
+    after_first_space,
+    initialled,
+    normalized,
+    prepared_events,
+)
+from touchline.plans.input_checks_sql import latest_versions
 from touchline.sources.schemas import PROFILE, RATINGS
 from touchline.sql import query
 
@@ -78,12 +85,55 @@ INITIAL_LINKS = query("FROM by_initial", **LINKED)
 CLAIMED_AFTER_THREE = query("FROM claimed_three", **LINKED)
 LAST_NAME_LINKS = query("FROM by_last_name", **LINKED)
 UNSCOPED_LINKS = query("SELECT player, id FROM links WHERE match_round <> 2", **LINKED)
+CLAIMED_LINKS = query("SELECT player, id FROM links", **LINKED)
 ALL_LINKS = query("FROM links", **LINKED)
 
 PLAYER_SUMMARY = query("FROM summary", **SUMMARIZED)
 UNSCOPED_SUMMARY = query("FROM summary ANTI JOIN by_team USING (player, id)", **SUMMARIZED)
 TEAM_SCOPED_SUMMARY = query("FROM summary SEMI JOIN by_team USING (player, id)", **SUMMARIZED)
 
+DEDUPLICATED_SUMMARY = query(
+    "FROM summary",
+    **SUMMARIZED
+    | {
+        "prepared_events": prepared_events(f"({latest_versions('match_events')})"),
+        "listed_games": "SELECT DISTINCT * FROM games",
+    },
+)
+
+LATEST_VERDICTS = """
+    FROM link_reviews WHERE is_match IN (0, 1)
+    QUALIFY review_id = max(review_id) OVER (PARTITION BY player, id)"""
+
+LINKS_WITH_MANUAL_VERDICTS = query(
+    """
+    SELECT player, id, match_round, 'rule' AS source FROM links ANTI JOIN verdicts USING (player, id)
+    UNION ALL
+    SELECT player, id, match_round, if(match_round IS NULL, 'manual', 'confirmed')
+    FROM verdicts LEFT JOIN links USING (player, id) WHERE is_match = 1""",
+    **LINKED,
+    verdicts=LATEST_VERDICTS,
+)
+
+_LEARNED_ALIASES = query(
+    """
+    SELECT event_team, l.club
+    FROM players ANTI JOIN prepared_roster r ON event_team = r.club JOIN links l USING (player)
+    WHERE match_round <> 2 AND l.club IS NOT NULL GROUP BY event_team, l.club
+    QUALIFY count(*) >= 2 AND 2 * count(*) > sum(count(*)) OVER (PARTITION BY event_team)""",
+    **LINKED,
+)
+
+LINKS_WITH_LEARNED_ALIASES = query(
+    "FROM links",
+    **LINKED
+    | {
+        "players": f"""
+            SELECT DISTINCT player, name, last_name, coalesce(club, event_team) AS event_team
+            FROM prepared_events LEFT JOIN ({_LEARNED_ALIASES}) USING (event_team)"""
+    },
+)
+
 LINKS_OF_CLEANED_PLAYERS = query(
     """
     SELECT *, (SELECT count(*) FROM spellings s WHERE s.cleaned = l.player) AS spellings

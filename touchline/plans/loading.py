@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.concurrency import side_by_side
 from touchline.operators import feeds
 from touchline.operators.type_inference import infer_types
-from touchline.sources.csv_files import text_fields, unpack_archive
+from touchline.sources.csv_files import read_csv, text_fields, unpack_archive
 from touchline.sources.schemas import FEEDS
 from touchline.sources.scratch import new_folder
 from touchline.sources.tables import read_table
@@ -39,6 +39,17 @@ def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.load_games(spark, unpack_feed(spark, data_dir, "games"))
 
 
+def raw_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster's CSV files uncleaned, with inferred types, so that stray values stay visible."""
+    return read_csv(spark, unpack_feed(spark, data_dir, "roster"))
+
+
+def squad_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster feed's ids per club, asked in SQL of the view that loading leaves behind."""
+    load_roster(spark, data_dir)
+    return spark.sql("SELECT club, count(DISTINCT id) AS ids FROM roster_feed GROUP BY club")
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each CSV column's values allow, to spot columns spoiled by stray text."""
     per_feed = [

@@ -60,6 +60,8 @@ LOADED_ROSTER = prepared_roster(_typed("roster"))
 LOADED_EVENTS = prepared_events(_typed("match_events"))
 LOADED_GAMES = f"SELECT * FROM {_typed('games')}"
 
+SQUAD_SIZES = f"SELECT club, count(DISTINCT id) AS ids FROM ({LOADED_ROSTER}) GROUP BY club"
+
 INFERRED_TYPES = " UNION ALL ".join(_inferred(feed) for feed in FEEDS)
 
 SUMMARY_FROM_FILES = query(
