@@ -136,7 +136,7 @@ JOBS_WITH_SQL = {
     spellings.club_spellings: spellings_sql.CLUB_SPELLINGS,
     spellings.team_spellings: spellings_sql.TEAM_SPELLINGS,
     spellings.players_with_capitals: spellings_sql.PLAYERS_WITH_CAPITALS,
-    spellings.names_with_false_spaces: spellings_sql.NAMES_WITH_FALSE_SPACES,
+    spellings.players_with_false_spaces: spellings_sql.PLAYERS_WITH_FALSE_SPACES,
     spellings.players_with_hyphens: spellings_sql.PLAYERS_WITH_HYPHENS,
     spellings.players_without_first_name: spellings_sql.PLAYERS_WITHOUT_FIRST_NAME,
     spellings.roster_initials: spellings_sql.ROSTER_INITIALS,

@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.sources.scratch import stage
+from touchline.operators.hot_keys import split_by_size
+from touchline.sources.scratch import cut_lineage, stage
 
 # The most rows of one group that a single task holds in memory.
 MAX_LOCAL_ROWS = 100_000
@@ -37,9 +37,6 @@ def solve_by_group(
         records = [dict(zip(arrow_schema.names, row)) for row in solution]
         return pa.Table.from_pylist(records, arrow_schema)
 
-    rows = stage(rows)
-    large = stage(rows.groupBy(group).count().where(F.col("count") > max_local_rows))
-    if large.isEmpty():
-        return rows.groupBy(group).applyInArrow(solve, result_type)
-    solved = rows.join(large, group, "left_anti").groupBy(group).applyInArrow(solve, result_type)
-    return solved.unionByName(on_cluster(stage(rows.join(large, group, "left_semi").drop(group))))
+    small, large = split_by_size(cut_lineage(rows), group, max_local_rows)
+    solved = small.groupBy(group).applyInArrow(solve, result_type)
+    return solved if large is None else solved.unionByName(on_cluster(stage(large.drop(group))))

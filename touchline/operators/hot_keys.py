@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.sources.scratch import stage
+
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -23,6 +25,18 @@ def attach(
     return rows.join(per_key.withColumns({name: F.greatest(name, name) for name in key}), key, how)
 
 
+def split_by_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``limit`` rows, and those of larger keys if there are any.
+
+    ``rows`` is read several times, so it should be cheap to read.
+    """
+    large = rows.groupBy(key).count().where(F.col("count") > limit)
+    if large.isEmpty():
+        return rows, None
+    large = stage(large)
+    return tuple(rows.join(large, key, how).select(rows.columns) for how in ("anti", "semi"))
+
+
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep the row with the greatest ``version`` for each key; a null version is the oldest.
 

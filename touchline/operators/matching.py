@@ -1,66 +1,27 @@
 """Link event players to roster ids through an ordered list of exact-key matching rounds.
 
-A *player* is a distinct non-null ``player`` text of the event log and an *id* is a roster row. Both
-are *free* until a matching round links them. Roster ids must be unique.
-
-The log is reduced to its distinct players and teams before anything is compared, and ambiguity is
-judged from counts per key. The pairs behind a common surname are never listed.
+The log is reduced to its distinct players and teams before anything is compared. Roster ids must
+be unique and not null. For the rules themselves, see ``match_rules``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.names import normalize_name
-from touchline.operators.hot_keys import attach
+from touchline.functions.names import name_family, normalize_name
+from touchline.operators.hot_keys import attach, split_by_size
+from touchline.operators.key_groups import AcrossCluster, WithinFamily
+from touchline.operators.match_rules import NAME_COLUMNS, STANDARD_CASCADE, MatchRound, apply_rules
 from touchline.operators.prepare import with_name_keys
 from touchline.sources.scratch import cut_lineage
 
-# Event columns that follow from the player text, so that a player has one value of each.
-NAME_COLUMNS = frozenset({"player", "name", "last_name"})
-
-
-@dataclass(frozen=True)
-class MatchRound:
-    """A player fits an id if one of its events equals the id's row in all columns of ``on``.
-
-    ``on`` maps event columns to roster columns. By default a free player and a free id are linked
-    if neither fits any other free partner, and the link holds for all of the player's events.
-
-    With ``per_club``, a link holds only for the events played for the id's club, so namesakes at
-    different clubs each get their own id. A free id that exactly one free player fits is then
-    linked to every player that fits it, free or not.
-    """
-
-    on: Mapping[str, str]
-    per_club: bool = False
-
-    def __post_init__(self):
-        if not self.on:
-            raise ValueError("a matching round needs at least one pair of key columns")
-        if self.per_club and self.on.get("event_team") != "club":
-            raise ValueError("a per-club matching round must compare event_team with club")
-
-
-EXACT_NAME = MatchRound({"player": "name"})
-INITIAL_AND_TEAM = MatchRound({"name": "name", "event_team": "club"}, per_club=True)
-INITIAL = MatchRound({"name": "name"})
-LAST_NAME = MatchRound({"last_name": "last_name"})
-
-STANDARD_CASCADE = (EXACT_NAME, INITIAL_AND_TEAM, INITIAL, LAST_NAME)
-
-# Never uses a player or an id twice, and never trusts a last name without the team.
-STRICT_CASCADE = (
-    MatchRound({"player": "name", "event_team": "club"}),
-    EXACT_NAME,
-    MatchRound({"name": "name", "event_team": "club"}),
-    INITIAL,
-    MatchRound({"last_name": "last_name", "event_team": "club"}),
-)
+# The most records of one name family that are matched in a single task.
+MAX_FAMILY_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -114,19 +75,13 @@ class Linkage:
 
 
 def link(
-    events: DataFrame, roster: DataFrame, cascade: Sequence[MatchRound] = STANDARD_CASCADE
+    events: DataFrame,
+    roster: DataFrame,
+    cascade: Sequence[MatchRound] = STANDARD_CASCADE,
+    max_family_rows: int = MAX_FAMILY_ROWS,
 ) -> Linkage:
     """Run each matching round once, in order, on prepared events and a prepared roster."""
-    if not cascade:
-        raise ValueError("a cascade needs at least one matching round")
-    players = cut_lineage(player_keys(events, cascade))
-    ids = cut_lineage(roster_keys(roster, cascade))
-    links = None
-    for number, step in enumerate(cascade, 1):
-        found = cut_lineage(match(players, ids, step, claimed=links))
-        found = found.withColumn("match_round", F.lit(number))
-        links = found if links is None else links.unionByName(found)
-    return Linkage(players, ids, links, tuple(cascade))
+    return Matcher(player_keys(events, cascade), roster, cascade, max_family_rows).linkage()
 
 
 def link_cleaned_players(events: DataFrame, roster: DataFrame) -> DataFrame:
@@ -158,48 +113,53 @@ def roster_keys(roster: DataFrame, cascade: Sequence[MatchRound] = ()) -> DataFr
     return roster.select(sorted(columns))
 
 
-def match(
-    players: DataFrame, ids: DataFrame, step: MatchRound, claimed: DataFrame | None = None
-) -> DataFrame:
-    """The links ``(player, id, club)`` of one matching round, given the ``claimed`` earlier ones."""
-    key = [f"key_{position}" for position in range(len(step.on))]
-    players = _keyed(players, dict(zip(key, step.on.keys())), "player")
-    ids = _keyed(ids, dict(zip(key, step.on.values())), "id", "club")
-    free_players, free_ids = players, ids
-    if claimed is not None:
-        free_players = players.join(claimed, "player", "left_anti")
-        free_ids = ids.join(claimed, "id", "left_anti")
-
-    if step.per_club:
-        settled = free_players.groupBy(key).agg(_only_one("player").alias("settled"))
-        qualified = attach(free_ids, settled.where("settled"), key, "left_semi")
-        return qualified.join(players.distinct(), key).select("player", "id", "club")
-
-    shared_keys = (
-        free_players.unionByName(free_ids, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(
-            (_only_one("player") & _only_one("id")).alias("one_to_one"),
-            *[F.max(name).alias(name) for name in ("player", "id", "club")],
-        )
-        .dropna(subset=["player", "id"])
-    )
-    if not NAME_COLUMNS.issuperset(step.on):
-        # A player has a key for each of its teams, and may fit an id under only one of them.
-        fits = attach(free_players.distinct(), shared_keys.drop("player"), key, "inner")
-        shared_keys = fits.groupBy("player").agg(
-            (F.bool_and("one_to_one") & (F.count("*") == 1)).alias("one_to_one"),
-            *[F.max(name).alias(name) for name in ("id", "club")],
-        )
-    return shared_keys.where("one_to_one").select("player", "id", "club")
-
-
-def _keyed(rows: DataFrame, key: Mapping[str, str], *kept: str) -> DataFrame:
-    """Give the key columns their common names, and drop null keys since they equal nothing."""
-    renamed = [F.col(column).alias(name) for name, column in key.items()]
-    return rows.select(*renamed, *kept).dropna(subset=list(key))
+class Matcher:
+    """Distinct ``players`` and a roster stacked into one table of records, ready to be matched.
 
+    No rule on names links across a name family, so the records are shuffled by family once and
+    all matching rounds run in place. Families of more than ``max_family_rows`` records, and
+    cascades that match on something other than names, are spread over the cluster instead.
+    """
 
-def _only_one(column: str) -> Column:
-    """Whether a group has one distinct value; unlike a distinct count it needs no extra shuffle."""
-    return F.min(column) == F.max(column)
+    def __init__(
+        self,
+        players: DataFrame,
+        roster: DataFrame,
+        cascade: Sequence[MatchRound] = STANDARD_CASCADE,
+        max_family_rows: int = MAX_FAMILY_ROWS,
+    ):
+        self.cascade = tuple(cascade)
+        ids = roster_keys(roster, cascade)
+        records = players.unionByName(ids, allowMissingColumns=True)
+        family = F.xxhash64(F.coalesce(name_family(F.col("name")), F.col("id").cast("string")))
+        records = cut_lineage(records.withColumn("family", family))
+        self.players = records.where("id IS NULL").select(players.columns)
+        self.ids = records.where("id IS NOT NULL").select(ids.columns)
+
+        self._ordinary, self._huge = None, records
+        if all(step.compares_names for step in cascade):
+            self._ordinary, self._huge = split_by_size(records, "family", max_family_rows)
+
+    def linkage(self) -> Linkage:
+        """Run the whole cascade."""
+        return Linkage(self.players, self.ids, cut_lineage(self.match(self.cascade)), self.cascade)
+
+    def match(self, steps: Sequence[MatchRound], claimed: DataFrame | None = None) -> DataFrame:
+        """The links made by some ``steps`` of the cascade, given the pairs ``claimed`` before."""
+        found = []
+        if self._ordinary is not None:
+            by_family = _with_claims(self._ordinary, claimed).repartition("family")
+            found.append(apply_rules(by_family, steps, WithinFamily()))
+        if self._huge is not None:
+            found.append(apply_rules(_with_claims(self._huge, claimed), steps, AcrossCluster()))
+        return reduce(DataFrame.unionByName, found)
+
+
+def _with_claims(records: DataFrame, claimed: DataFrame | None) -> DataFrame:
+    """Add whether each record is ``free``."""
+    if claimed is None:
+        return records.withColumn("free", F.lit(True))
+    members = "explode(array(struct(player, bigint(NULL) AS id), struct(string(NULL) AS player, id)))"
+    taken = claimed.selectExpr(f"{members} AS member", "false AS free").distinct()
+    records = attach(records.withColumn("member", F.struct("player", "id")), taken, "member")
+    return records.fillna({"free": True})

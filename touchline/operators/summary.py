@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.hot_keys import attach
-from touchline.operators.matching import STANDARD_CASCADE, Linkage, MatchRound, link
+from touchline.operators.match_rules import STANDARD_CASCADE, MatchRound
+from touchline.operators.matching import Linkage, Matcher
+from touchline.operators.prepare import with_name_keys
 from touchline.sources.schemas import PROFILE, RATINGS
 from touchline.sources.scratch import cut_lineage
 
@@ -37,7 +39,7 @@ def summarize(
     That leaves ``cascade`` the name keys and the team to compare.
     """
     totals = cut_lineage(team_totals(events, games))
-    linkage = link(totals, roster, cascade)
+    linkage = Matcher(players_of(totals), roster, cascade).linkage()
     rows = with_attributes(link_totals(linkage.scoped_links, totals), roster)
     return Summary(rows, totals, linkage)
 
@@ -68,7 +70,9 @@ def team_totals(events: DataFrame, games: DataFrame, by: Sequence[str] = ()) ->
     A name can be on both sides of a game, so ``num_of_games`` cannot be summed over teams.
     ``own_games`` can: it counts each game under only one of the player's teams.
     """
-    first_team = F.row_number().over(Window.partitionBy("id_odsp", "player").orderBy("event_team"))
+    # The hash adds nothing to the grouping, but numbers sort much faster than texts.
+    same_game = Window.partitionBy(F.xxhash64("id_odsp", "player"), "id_odsp", "player")
+    first_team = F.row_number().over(same_game.orderBy("event_team"))
     return (
         with_game(appearances(events), games, "date", *by)
         .withColumn("own_listing", F.when(first_team == 1, F.col("listings")))
@@ -82,6 +86,11 @@ def team_totals(events: DataFrame, games: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
+def players_of(totals: DataFrame) -> DataFrame:
+    """The distinct players and teams of unsplit ``team_totals``, with their name keys."""
+    return with_name_keys(totals.where(F.col("player").isNotNull()).select("player", "event_team"))
+
+
 def player_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Roll ``team_totals`` up to players, keeping those that have an event in a known game."""
     return (

@@ -9,8 +9,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
-from touchline.operators import matching, summary
-from touchline.operators.prepare import with_name_keys
+from touchline.operators import match_rules, matching, summary
 from touchline.sources import files
 from touchline.sources.scratch import cut_lineage
 from touchline.sources.warehouse import Warehouse
@@ -40,19 +39,19 @@ class TableBuild:
         self.warehouse = warehouse
         self.build_id = build_id or uuid.uuid4().hex
         self.tables: dict[str, Callable[[], DataFrame]] = {
-            "match_exact_name": lambda: self._match(matching.EXACT_NAME).drop("club"),
+            "match_exact_name": lambda: self._match(match_rules.EXACT_NAME).drop("club"),
             "match_initial_team": lambda: self._match(
-                matching.INITIAL_AND_TEAM, "match_exact_name"
+                match_rules.INITIAL_AND_TEAM, "match_exact_name"
             ),
             "claimed_links_two_rounds": lambda: self._pairs(
                 "match_exact_name", "match_initial_team"
             ),
-            "match_initial": lambda: self._match(matching.INITIAL, "claimed_links_two_rounds"),
+            "match_initial": lambda: self._match(match_rules.INITIAL, "claimed_links_two_rounds"),
             "claimed_links_three_rounds": lambda: self._pairs(
                 "claimed_links_two_rounds", "match_initial"
             ),
             "match_last_name": lambda: self._match(
-                matching.LAST_NAME, "claimed_links_three_rounds"
+                match_rules.LAST_NAME, "claimed_links_three_rounds"
             ),
             "unscoped_links": lambda: self._pairs(
                 "match_exact_name", "match_initial", "match_last_name"
@@ -86,12 +85,12 @@ class TableBuild:
         return cut_lineage(summary.team_totals(self.events, self.games))
 
     @cached_property
-    def _ids(self) -> DataFrame:
-        return cut_lineage(matching.roster_keys(self.roster))
+    def _matcher(self) -> matching.Matcher:
+        return matching.Matcher(summary.players_of(self._totals), self.roster)
 
-    def _match(self, step: matching.MatchRound, claimed_table: str | None = None) -> DataFrame:
+    def _match(self, step: match_rules.MatchRound, claimed_table: str | None = None) -> DataFrame:
         claimed = self.warehouse.read(claimed_table) if claimed_table else None
-        return matching.match(with_name_keys(self._totals), self._ids, step, claimed)
+        return self._matcher.match([step], claimed).drop("match_round")
 
     def _pairs(self, *names: str) -> DataFrame:
         tables = [self.warehouse.read(name).select("player", "id") for name in names]

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import link_repair, matching
+from touchline.operators import link_repair, match_rules, matching
 from touchline.operators.hot_keys import latest
 from touchline.operators.quality import DELIVERY_KEY
 from touchline.operators.summary import game_listings, link_totals, summarize, with_attributes
@@ -21,25 +21,25 @@ from touchline.sources.warehouse import Warehouse
 
 def match_exact_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Link each player to the one roster id that bears exactly that name."""
-    links = _links_made_at(spark, data_dir, matching.EXACT_NAME).drop("club")
+    links = _links_made_at(spark, data_dir, match_rules.EXACT_NAME).drop("club")
     return Warehouse(spark, output).publish("match_exact_name", links)
 
 
 def match_initial_team(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Link on first initial, last name and team, which tells namesakes apart by club."""
-    links = _links_made_at(spark, data_dir, matching.INITIAL_AND_TEAM)
+    links = _links_made_at(spark, data_dir, match_rules.INITIAL_AND_TEAM)
     return Warehouse(spark, output).publish("match_initial_team", links)
 
 
 def match_initial(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Link those still free on first initial and last name, where neither side has a rival."""
-    links = _links_made_at(spark, data_dir, matching.INITIAL)
+    links = _links_made_at(spark, data_dir, match_rules.INITIAL)
     return Warehouse(spark, output).publish("match_initial", links)
 
 
 def match_last_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Link those still free on last name alone, where neither side has a rival."""
-    links = _links_made_at(spark, data_dir, matching.LAST_NAME)
+    links = _links_made_at(spark, data_dir, match_rules.LAST_NAME)
     return Warehouse(spark, output).publish("match_last_name", links)
 
 
@@ -47,7 +47,7 @@ def claimed_links_two_rounds(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The pairs that are no longer free when matching on initials without the team begins."""
-    links = _linkage_through(spark, data_dir, matching.INITIAL_AND_TEAM).links
+    links = _linkage_through(spark, data_dir, match_rules.INITIAL_AND_TEAM).links
     return Warehouse(spark, output).publish("claimed_links_two_rounds", _pairs(links))
 
 
@@ -55,7 +55,7 @@ def claimed_links_three_rounds(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The pairs that are no longer free when matching on last names begins."""
-    links = _linkage_through(spark, data_dir, matching.INITIAL).links
+    links = _linkage_through(spark, data_dir, match_rules.INITIAL).links
     return Warehouse(spark, output).publish("claimed_links_three_rounds", _pairs(links))
 
 
@@ -78,7 +78,7 @@ def match_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_configured_rounds(
     spark: SparkSession,
     data_dir: str,
-    cascade: Sequence[matching.MatchRound] = matching.STRICT_CASCADE,
+    cascade: Sequence[match_rules.MatchRound] = match_rules.STRICT_CASCADE,
 ) -> DataFrame:
     """Link by the caller's own cascade; by default one that uses no player or id twice."""
     data = Dataset(spark, data_dir)
@@ -132,14 +132,14 @@ def _part_of_summary(spark: SparkSession, data_dir: str, wanted: Column) -> Data
 
 
 def _linkage_through(
-    spark: SparkSession, data_dir: str, last: matching.MatchRound
+    spark: SparkSession, data_dir: str, last: match_rules.MatchRound
 ) -> matching.Linkage:
     data = Dataset(spark, data_dir)
-    cascade = matching.STANDARD_CASCADE
+    cascade = match_rules.STANDARD_CASCADE
     return matching.link(data.events, data.roster, cascade[: cascade.index(last) + 1])
 
 
-def _links_made_at(spark: SparkSession, data_dir: str, step: matching.MatchRound) -> DataFrame:
+def _links_made_at(spark: SparkSession, data_dir: str, step: match_rules.MatchRound) -> DataFrame:
     linkage = _linkage_through(spark, data_dir, step)
     return linkage.links.where(F.col("match_round") == len(linkage.cascade)).drop("match_round")
 

@@ -11,8 +11,8 @@ from touchline.functions import names
 from touchline.functions.text import replace_each
 from touchline.sources.tables import read_table
 
-# Tab, no-break space and narrow no-break space: they look like a space but do not split a name.
-FALSE_SPACES = "\t  "
+# Characters that look like a space but do not split a name.
+FALSE_SPACES = "\t\N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}"
 
 
 def names_without_noise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,12 @@ def players_with_hyphens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _changed(joined)
 
 
-def names_with_false_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roster names whose words are parted by something that only looks like a space."""
+def players_with_false_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event players whose words are parted by something that only looks like a space."""
     spaced = _rewrites(
-        read_table(spark, data_dir, "roster"),
-        "name",
-        lambda name: F.translate(name, FALSE_SPACES, " " * len(FALSE_SPACES)),
+        _events(spark, data_dir),
+        "player",
+        lambda player: F.translate(player, FALSE_SPACES, " " * len(FALSE_SPACES)),
     )
     return _changed(spaced)
 

@@ -26,8 +26,8 @@ INITIAL_KEYS = _rewrites("match_events", "player", initialled("player"))
 LAST_NAME_KEYS = _rewrites("match_events", "player", after_first_space("player"))
 PLAYERS_WITH_CAPITALS = _changed("match_events", "player", "lower(player)")
 PLAYERS_WITH_HYPHENS = _changed("match_events", "player", "replace(player, '-', '')")
-NAMES_WITH_FALSE_SPACES = _changed(
-    "roster", "name", f"regexp_replace(name, '[{FALSE_SPACES}]', ' ', 'g')"
+PLAYERS_WITH_FALSE_SPACES = _changed(
+    "match_events", "player", f"regexp_replace(player, '[{FALSE_SPACES}]', ' ', 'g')"
 )
 
 PLAYERS_WITHOUT_FIRST_NAME = """

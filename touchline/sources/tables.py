@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.sources.schemas import FEEDS
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
+
+    The three feeds are read with their declared schemas, which saves a job to infer them.
+    """
+    reader = spark.read.schema(FEEDS[name]) if name in FEEDS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def literal_table(
