@@ -1,12 +1,15 @@
-"""Fixtures: one Spark session, and the folders of sample tables."""
+"""Fixtures: one Spark session, and folders of input tables."""
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
+from tests import worlds
+from touchline.plans.dataset import Dataset
 from touchline.session import build_session
 
 
@@ -17,6 +20,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.buffer.pageSize": "2m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -26,16 +32,52 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
+def awkward_dir(tmp_path_factory) -> str:
+    return worlds.write(worlds.awkward_world(seed=1), tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def empty_dir(tmp_path_factory) -> str:
+    return worlds.write({}, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def _results_by_folder():
+    return defaultdict(dict)
+
+
+@pytest.fixture
+def shared_linkage(monkeypatch, _results_by_folder):
+    """Let all jobs on one folder share its linkage and summary, to keep the suite quick."""
+    plain_init = Dataset.__init__
+
+    def sharing_init(self, spark, data_dir):
+        self.__dict__ = _results_by_folder[data_dir]
+        plain_init(self, spark, data_dir)
+
+    monkeypatch.setattr(Dataset, "__init__", sharing_init)

@@ -24,10 +24,11 @@ def playing_styles(roster: DataFrame, summary: DataFrame, styles: int = 8) -> Da
     ``distance`` is to the mean of the style's members, and ``style_rate`` their goals per game.
     """
     points = stage(_with_features(roster))
-    if points.isEmpty():
-        schema = "id bigint, style int, distance double, style_rate double"
-        return literal_table(roster.sparkSession, [], schema)
-    members = KMeans(k=styles, predictionCol="style", tol=0.1, seed=SEED).fit(points).transform(points)
+    if _ratings_vary(points):
+        model = KMeans(k=styles, predictionCol="style", tol=0.1, seed=SEED).fit(points)
+        members = model.transform(points)
+    else:
+        members = points.withColumn("style", F.lit(0))
 
     centre = vector_to_array(Summarizer.mean(F.col("features")))
     centres = members.groupBy("style").agg(centre.alias("centre"))
@@ -48,7 +49,7 @@ def skill_components(roster: DataFrame, components: int = 3) -> DataFrame:
     """
     points = _with_features(roster)
     rows = []
-    if points.agg(F.min("ratings") != F.max("ratings")).first()[0]:
+    if _ratings_vary(points):
         model = PCA(k=components, inputCol="features").fit(points)
         axes = zip(model.pc.toArray().T, model.explainedVariance.toArray().tolist())
         for component, (axis, share) in enumerate(axes, 1):
@@ -60,3 +61,8 @@ def skill_components(roster: DataFrame, components: int = 3) -> DataFrame:
 
 def _with_features(roster: DataFrame) -> DataFrame:
     return rating_vectors(roster).withColumn("features", array_to_vector(F.col("ratings")))
+
+
+def _ratings_vary(points: DataFrame) -> bool:
+    """Whether there are two different players, without which there is nothing to fit."""
+    return bool(points.agg(F.min("ratings") != F.max("ratings")).first()[0])

@@ -43,8 +43,8 @@ def build_from_files(
     games_path: str,
     warehouse: Warehouse,
     build_id: str | None = None,
-) -> DataFrame:
-    """Turn three sets of CSV files into the link tables and the summary, and return the summary.
+) -> TableBuild:
+    """Turn three sets of CSV files into the link tables and the summary in ``warehouse``.
 
     Roster rows without a usable id take no part. They are saved as ``roster_set_aside``.
     """
@@ -54,5 +54,6 @@ def build_from_files(
     if set_aside:
         log.warning("%d roster rows set aside in %s", set_aside, warehouse.path("roster_set_aside"))
     events, games = load_events(spark, events_path), load_games(spark, games_path)
-    TableBuild(events, games, roster, warehouse, build_id).run()
-    return warehouse.read("player_summary")
+    build = TableBuild(events, games, roster, warehouse, build_id)
+    build.run()
+    return build

@@ -75,6 +75,8 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.002) -> DataF
         rows.dropna(subset=[column])
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("total"), sketch.alias("sketch"))
+        # A constant key gives no row for no input, where a global merge would fail.
+        .groupBy(F.lit(True))
         .agg(F.sum("total").alias("total"), merged.alias("sketch"))
         .select("total", F.inline(leaders))
         .where(F.col("count") >= 0.75 * share * F.col("total"))

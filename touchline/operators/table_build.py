@@ -81,12 +81,13 @@ class TableBuild:
         return stamp == self.build_id and self.warehouse.is_complete(name)
 
     @cached_property
-    def _totals(self) -> DataFrame:
+    def team_totals(self) -> DataFrame:
+        """The one pass over the log, made only when a table or a report needs it."""
         return cut_lineage(summary.team_totals(self.events, self.games))
 
     @cached_property
     def _matcher(self) -> matching.Matcher:
-        return matching.Matcher(summary.players_of(self._totals), self.roster)
+        return matching.Matcher(summary.players_of(self.team_totals), self.roster)
 
     def _match(self, step: match_rules.MatchRound, claimed_table: str | None = None) -> DataFrame:
         claimed = self.warehouse.read(claimed_table) if claimed_table else None
@@ -99,4 +100,4 @@ class TableBuild:
     def _summary(self) -> DataFrame:
         per_club = self.warehouse.read("match_initial_team").withColumnRenamed("club", "scope")
         links = per_club.unionByName(self._pairs("unscoped_links"), allowMissingColumns=True)
-        return summary.with_attributes(summary.link_totals(links, self._totals), self.roster)
+        return summary.with_attributes(summary.link_totals(links, self.team_totals), self.roster)

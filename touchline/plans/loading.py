@@ -64,4 +64,6 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job: three sets of CSV files in, seven link tables and the summary out."""
     roster, events, games = side_by_side(spark, partial(unpack_feed, spark, data_dir), FEEDS)
-    return feeds.build_from_files(roster, events, games, Warehouse(spark, output))
+    warehouse = Warehouse(spark, output)
+    feeds.build_from_files(roster, events, games, warehouse)
+    return warehouse.read("player_summary")

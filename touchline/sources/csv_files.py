@@ -44,10 +44,11 @@ def data_lines(archive: DataFrame) -> DataFrame:
 
 
 def text_fields(archive: DataFrame, schema: StructType) -> DataFrame:
-    """Split an archive's lines into the columns of ``schema``, all left as text."""
+    """Split an archive's non-blank lines into the columns of ``schema``, all left as text."""
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     fields = F.from_csv("line_text", as_text.simpleString(), FIELD_OPTIONS)
-    return data_lines(archive).select(fields.alias("fields")).select("fields.*")
+    lines = data_lines(archive).where(F.trim("line_text") != "")
+    return lines.select(fields.alias("fields")).select("fields.*")
 
 
 def unpack_archive(archive: DataFrame, schema: StructType, folder: str) -> None:
