@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count, filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,21 +83,22 @@ def _deal_ids(askers: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _pair_in_task(members: list[tuple[str, str | None, int | None]]) -> list[tuple[str, int]]:
-    keys_of, ids_of = defaultdict(list), defaultdict(list)
+    keys_of, ids_of = defaultdict(list), defaultdict(set)
     for key, player, roster_id in sorted(members, key=repr):
         if player is None:
-            ids_of[key].append(roster_id)
+            ids_of[key].add(roster_id)
         else:
             keys_of[player].append(key)
 
     holder: dict[int, str] = {}
     waiting = list(keys_of)
-    while True:
-        # All searches of a sweep draw from the same queues, free ids first, so a sweep is linear.
-        queues = {key: iter(sorted(ids, key=holder.__contains__)) for key, ids in ids_of.items()}
+    for sweep in count():
+        # All searches of a sweep draw from the same queues, so a sweep takes linear time.
+        free = {key: iter(sorted(ids.difference(holder))) for key, ids in ids_of.items()}
+        every = {key: iter(sorted(ids, reverse=sweep % 2)) for key, ids in ids_of.items()}
         tried: set[int] = set()
         offers = {
-            player: (each for key in keys for each in queues[key] if each not in tried)
+            player: filterfalse(tried.__contains__, chain(*map(free.get, keys), *map(every.get, keys)))
             for player, keys in keys_of.items()
         }
         unplaced = [player for player in waiting if not _place(player, offers, tried, holder)]

@@ -13,7 +13,7 @@ from touchline.operators.hot_keys import split_by_size
 from touchline.sources.scratch import cut_lineage, stage
 
 # The most rows of one group that a single task holds in memory.
-MAX_LOCAL_ROWS = 100_000
+MAX_LOCAL_ROWS = 500_000
 
 
 def solve_by_group(

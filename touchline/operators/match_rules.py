@@ -68,6 +68,7 @@ def apply_rules(records: DataFrame, steps: Sequence[MatchRound], groups: KeyGrou
     records = derive(
         records, member="struct(player, id)", partner="string(NULL)", match_round="int(NULL)"
     )
+    carried = records.columns
     for number, step in enumerate(steps, 1):
         records = _count_rivals(records, step, groups)
         if step.per_club:
@@ -79,7 +80,7 @@ def apply_rules(records: DataFrame, steps: Sequence[MatchRound], groups: KeyGrou
             free="free AND NOT linked",
             partner="if(linked, offer, partner)",
             match_round=f"if(linked, {number}, match_round)",
-        )
+        ).selectExpr(*[f"`{name}`" for name in carried])
     linked_ids = records.where("id IS NOT NULL AND partner IS NOT NULL")
     return linked_ids.selectExpr("partner AS player", "id", "club", "match_round")
 
