@@ -11,8 +11,9 @@ from touchline.operators.keyed_table import KeyedTable, id_ranges
 from touchline.operators.table_build import TableBuild
 from touchline.plans import input_checks, linking_sql, reports, reports_sql, scoring
 from touchline.plans.dataset import Dataset
+from touchline.sources import files
 from touchline.sources.batch_log import BatchLog
-from touchline.sources.scratch import scratch_root
+from touchline.sources.scratch import scratch_root, stage, temporary_staging
 from touchline.sources.tables import literal_table
 from touchline.sources.warehouse import IfExists, Warehouse
 
@@ -116,6 +117,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_temporary_staging_removes_only_what_was_staged_inside(spark):
+    kept = stage(spark.range(1))
+    with temporary_staging():
+        passing = stage(kept).inputFiles()[0]
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing)
+    assert stage(kept).count() == 1
+
+
 def test_writing_a_batch_again_replaces_it(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), "id bigint")
     assert log.before(0).isEmpty()

@@ -1,6 +1,6 @@
 """Streams and incremental state, fed out of order, stopped, and made to repeat a batch."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +13,7 @@ from touchline.operators.keyed_table import KeyedTable
 from touchline.operators.roster_updates import StoredRoster
 from touchline.plans import linking_sql, streams_sql, updates_sql
 from touchline.plans.dataset import Dataset
-from touchline.sources.schemas import MATCH_EVENTS
+from touchline.sources.schemas import GAMES, MATCH_EVENTS
 from touchline.streaming import jobs
 from touchline.streaming.backfill import catch_up
 
@@ -70,6 +70,22 @@ def test_events_meet_their_games_in_any_order(spark, data, tmp_path):
     assert assert_matches_sql(job.read(), streams_sql.EVENTS_WITH_GAMES, data.data_dir) > 0
 
 
+def test_the_span_is_exact_across_daylight_saving_and_state_is_freed(spark, tmp_path, settings):
+    settings({"spark.sql.session.timeZone": "Europe/Berlin"})
+    listed, week = datetime(2021, 3, 28, 2, 30), timedelta(hours=168)
+    gaps = [-week - timedelta.resolution, -week, week, week + timedelta.resolution, 10 * week]
+    events = [{"id_event": n, "id_odsp": "g", "received_at": listed + gaps[n]} for n in range(5)]
+    games = [{"id_odsp": "g", "received_at": listed}, {**events[-1], "id_odsp": "later"}]
+    job = jobs.EventsWithGames(spark, str(tmp_path / "job"), max_disorder="1 day")
+    writer = job.writer(
+        land(table(spark, MATCH_EVENTS, events), tmp_path / "events"),
+        land(table(spark, GAMES, games), tmp_path / "games"),
+    )
+    join_state = catch_up(writer).lastProgress.stateOperators[0]
+    assert rows_of(job.read(), "id_event") == [(1,), (2,)]
+    assert join_state.numRowsTotal == 1 + job.lanes
+
+
 def test_a_bound_on_disorder_frees_state_and_reports_a_breach(spark, tmp_path):
     def deliver(*days):
         times = [datetime(1960, 1, day) for day in days]

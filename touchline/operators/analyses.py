@@ -1,7 +1,7 @@
 """How roster attributes relate to goals. Every function reads rows of the player summary.
 
 Medians are exact. Spark keeps a count per distinct total for them, so even the largest group
-takes little memory.
+takes little memory. Sorts break ties by name, which also lets many tasks share a very common value.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def goals_per_game(summary: DataFrame, above: int = REGULAR_GAMES) -> DataFrame:
     return (
         regular_players(summary, above)
         .select("player", "sum_goals", "num_of_games", "goals_per_game")
-        .orderBy(F.desc("goals_per_game"))
+        .orderBy(F.desc("goals_per_game"), "player")
     )
 
 
@@ -70,7 +70,7 @@ def club_goals_per_game(summary: DataFrame, above: int = REGULAR_GAMES) -> DataF
         regular_players(summary, above)
         .groupBy("club")
         .agg(F.sum("goals_per_game").alias("goals_per_game"))
-        .orderBy(F.desc("goals_per_game"))
+        .orderBy(F.desc("goals_per_game"), "club")
     )
 
 

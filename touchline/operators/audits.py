@@ -16,7 +16,7 @@ KNOWN_NAMESAKES = ("rafael", "rafinha")
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The values of ``column`` that stand in several rows, with their count ``c``, highest first."""
     counts = rows.groupBy(column).agg(F.count("*").alias("c"))
-    return counts.where(F.col("c") > 1).orderBy(F.desc("c"))
+    return counts.where(F.col("c") > 1).orderBy(F.desc("c"), column)
 
 
 def inspect_players(summary: DataFrame, players: Sequence[str] = KNOWN_NAMESAKES) -> DataFrame:
@@ -30,7 +30,7 @@ def unmatched_players(team_totals: DataFrame, summary: DataFrame) -> DataFrame:
         player_totals(team_totals)
         .join(summary, "player", "left_anti")
         .select("player", "sum_goals", "max_date")
-        .orderBy(F.desc("max_date"), F.desc("sum_goals"))
+        .orderBy(F.desc("max_date"), F.desc("sum_goals"), "player")
     )
 
 

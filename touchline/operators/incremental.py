@@ -35,6 +35,7 @@ class StoredTotals:
             f"{folder}/appearances",
             "id_odsp string, player string, event_team string, is_goal bigint",
         )
+        self.game_index = BatchLog(spark, f"{folder}/game_index", "id_odsp string")
         self.table = KeyedTable(spark, f"{folder}/team_totals", _TEAM_KEY)
 
     def apply(
@@ -43,12 +44,13 @@ class StoredTotals:
         """Add prepared ``events`` and any ``new_games`` to what is known, ``games`` included."""
         new_games = games.limit(0) if new_games is None else new_games
         added = self.appearances.write(delivery, appearances(events.dropna(subset=["player"])))
-        touched = added.select("id_odsp").union(new_games.select("id_odsp")).distinct()
-        earlier = stage(attach(self.appearances.before(delivery), touched, "id_odsp", "left_semi"))
+        played = self.game_index.write(delivery, added.select("id_odsp").distinct())
+        earlier = self._appearances_before(delivery, played.union(new_games.select("id_odsp")))
 
         after = team_totals(earlier.unionByName(added), games.unionByName(new_games))
-        before = team_totals(earlier, games).withColumns({name: -F.col(name) for name in _ADDITIVE})
-        parts = after.unionByName(before).withColumn("delivery", F.lit(None).cast("long"))
+        before = team_totals(earlier, games)
+        parts = after.unionByName(before.withColumns({name: -F.col(name) for name in _ADDITIVE}))
+        parts = parts.withColumn("delivery", F.lit(None).cast("long"))
         if self.table.exists():
             parts = parts.unionByName(self.table.read())
 
@@ -66,6 +68,13 @@ class StoredTotals:
         """The totals per player and team."""
         return self.table.read().drop("delivery")
 
+    def _appearances_before(self, delivery: int, games: DataFrame) -> DataFrame:
+        """Earlier appearances in ``games``, read only from the deliveries that have some."""
+        mentions = self.game_index.read().where(F.col("batch") < delivery)
+        batches = mentions.join(games, "id_odsp", "left_semi").agg(F.collect_set("batch"))
+        logged = self.appearances.read().where(F.col("batch").isin(batches.first()[0]))
+        return logged.join(games, "id_odsp", "left_semi").drop("batch")
+
 
 class StoredLinks:
     """The standard links between all events so far and a fixed roster."""

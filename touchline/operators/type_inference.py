@@ -51,6 +51,7 @@ def _narrowest_type(text: Column) -> Column:
     real_day = F.left(text, F.lit(10)).try_cast("date").isNotNull()
     return (
         F.when(text.isNull(), None)
+        .when(F.ascii(text) > ord("9"), _STRING)
         .when(matches_whole(text, WHOLE_NUMBER), whole_number)
         .when(matches_whole(text, NUMBER), _DOUBLE)
         .when(matches_whole(text, DATE) & real_day, _DATE)

@@ -154,7 +154,7 @@ def latest_game_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct games, the most recently received first."""
-    return Dataset(spark, data_dir).games.distinct().orderBy(F.desc("received_at"))
+    return Dataset(spark, data_dir).games.distinct().orderBy(F.desc("received_at"), "id_odsp")
 
 
 def squad_lists(spark: SparkSession, data_dir: str) -> DataFrame:

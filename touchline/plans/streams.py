@@ -18,8 +18,8 @@ from touchline.sources.tables import read_table
 from touchline.streaming import jobs
 from touchline.streaming.backfill import DELIVERIES, backfill, catch_up, even_spans
 
-# A backfill delivers in order of arrival, so any allowance keeps every row while bounding state.
-BACKFILL_DISORDER = "1 hour"
+# A backfill delivers in order of arrival, so a small allowance keeps every row while bounding state.
+BACKFILL_DISORDER = "1 day"
 
 
 def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,7 @@ def stream_relink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_team_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's events and goals per day, without copies and with late deliveries apart."""
     job = jobs.DailyTeamGoals(spark, new_folder(spark, "daily"), max_disorder=BACKFILL_DISORDER)
-    columns = ("id_event", "event_ts", "player", "event_team", "is_goal")
-    backfill(job.writer, _events(spark, data_dir, *columns))
+    backfill(job.writer, _events(spark, data_dir, "id_event", "event_ts", "event_team", "is_goal"))
     return job.read()
 
 

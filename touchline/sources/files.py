@@ -39,6 +39,12 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a folder. Only for folders that the caller itself has made."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,11 +7,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -47,4 +54,17 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
+    if clean_up := _clean_up.get():
+        clean_up.callback(files.remove, spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_staging() -> Iterator[None]:
+    """Remove the tables that ``stage`` makes in this block at its end, so no result may need them.
+
+    A job that runs for months would otherwise leave some behind with every batch.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield

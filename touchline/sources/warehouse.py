@@ -12,6 +12,7 @@ from touchline.sources import files
 from touchline.sources.scratch import new_folder
 
 DEFAULT_DATABASE = "touchline"
+SCRATCH_DATABASE = "touchline_scratch"
 
 
 class IfExists(Enum):
@@ -26,12 +27,12 @@ class Warehouse:
     """Tables stored as ``<folder>/<name>`` and known to SQL as ``<database>.<name>``.
 
     The folder is the lasting record: a new session finds the tables there even if its catalog
-    has never heard of them. Without ``folder``, a new one in scratch storage is used.
+    has never heard of them. Without ``folder``, a new one in scratch storage is used, and a
+    database of its own, so that a trial run never takes over the name of a published table.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, database: str = DEFAULT_DATABASE
-    ):
+    def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None):
+        database = database or (DEFAULT_DATABASE if folder else SCRATCH_DATABASE)
         self.spark = spark
         self.folder = files.absolute(spark, folder) if folder else new_folder(spark, "tables")
         self.database = database

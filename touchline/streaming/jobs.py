@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from touchline.functions.names import canonical_team
 from touchline.operators.incremental import StoredLinks, StoredTotals
 from touchline.operators.keyed_table import KeyedTable, id_ranges
 from touchline.operators.prepare import prepare_events
+from touchline.operators.quality import DELIVERY_KEY
 from touchline.operators.summary import TOTALS, link_totals
+from touchline.sources.scratch import temporary_staging
 
 
 class EventLoader:
@@ -104,11 +107,12 @@ class DailyTeamGoals:
         self.table = KeyedTable(spark, folder, ["team", "day"], shard=F.year("day"))
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        placed = prepare_events(events).dropna(subset=["event_ts", "event_team"])
+        placed = events.dropna(subset=["event_ts", "event_team"])
+        team, day = canonical_team(F.col("event_team")), F.col("event_ts").cast("date")
         late = F.col("received_at") > F.col("event_ts") + _hours(self.late_after_hours)
         counts = (
-            without_copies(placed, ["id_event", "received_at"], self.max_disorder)
-            .groupBy(F.col("event_team").alias("team"), F.col("event_ts").cast("date").alias("day"))
+            without_copies(placed, DELIVERY_KEY, self.max_disorder)
+            .groupBy(team.alias("team"), day.alias("day"))
             .agg(
                 F.count_if(~late).alias("on_time_rows"),
                 F.count_if(~late & (F.col("is_goal") == 1)).alias("goals"),
@@ -126,7 +130,8 @@ class EventsWithGames:
     """Join events to their game, if the two were received within ``within_hours`` of each other.
 
     Either may come first, and copies on both sides count once. For ``max_disorder``, see
-    ``without_copies``; it also lets the join forget rows that can no longer find a partner.
+    ``without_copies``; it also lets the join forget rows that can no longer find a partner. A
+    game's events are dealt to ``lanes`` join keys, so that no single task holds a flooded game.
     """
 
     def __init__(
@@ -135,21 +140,38 @@ class EventsWithGames:
         folder: str,
         within_hours: int = 168,
         max_disorder: str | None = None,
+        lanes: int = 8,
     ):
         self.spark = spark
         self.folder = folder
         self.within_hours = within_hours
         self.max_disorder = max_disorder
+        self.lanes = lanes
 
     def writer(self, events: DataFrame, games: DataFrame) -> DataStreamWriter:
         events = events.select("id_event", "received_at", "id_odsp", "player", "is_goal")
         games = games.select("id_odsp", "received_at", "date", "league")
-        event = without_copies(events, ["id_event", "received_at"], self.max_disorder).alias("event")
-        game = without_copies(games, ["id_odsp"], self.max_disorder).alias("game")
-        arrival, span = F.col("event.arrival"), _hours(self.within_hours)
+        event = (
+            without_copies(events.dropna(subset=["id_odsp"]), DELIVERY_KEY, self.max_disorder)
+            .withColumn("lane", F.pmod(F.hash(*DELIVERY_KEY), F.lit(self.lanes)))
+            .alias("event")
+        )
+        game = (
+            without_copies(games, ["id_odsp"], self.max_disorder)
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+            .alias("game")
+        )
+
+        def near(time: str, hours: int) -> Column:
+            own, span = F.col(f"event.{time}"), _hours(hours)
+            return F.col(f"game.{time}").between(own - span, own + span)
+
         together = [
             F.col("game.id_odsp") == F.col("event.id_odsp"),
-            F.col("game.arrival").between(arrival - span, arrival + span),
+            F.col("game.lane") == F.col("event.lane"),
+            near("received_at", self.within_hours),
+            # Tells Spark when a row can be forgotten; the extra day covers daylight saving.
+            near("arrival", self.within_hours + 24),
         ]
         columns = [*[f"event.{name}" for name in events.columns], "date", "league"]
         return _appending(event.join(game, together).select(columns), self.folder)
@@ -165,10 +187,8 @@ def without_copies(stream: DataFrame, key: Sequence[str], max_disorder: str | No
     about the order it was received, ``max_disorder`` (such as "2 days") says how far a row can lag
     behind; state is then kept for that long only, and Spark discards a row that lags further.
     """
-    # Counted from year 1 without a zone: no daylight saving, and never behind the first watermark.
-    origin = F.lit("0001-01-01").cast("timestamp_ntz")
-    elapsed = F.timestamp_diff("MICROSECOND", origin, F.col("received_at"))
-    stream = stream.withColumn("arrival", F.timestamp_micros(elapsed) + _hours(1))
+    # A watermark needs a time with a zone and starts in 1970; the shift keeps earlier rows ahead.
+    stream = stream.withColumn("arrival", F.expr("timestamp(received_at) + INTERVAL 2000 YEARS"))
     if max_disorder is None:
         return stream.dropDuplicates(list(key))
     return stream.withWatermark("arrival", max_disorder).dropDuplicates([*key, "arrival"])
@@ -187,4 +207,5 @@ def _appending(rows: DataFrame, folder: str) -> DataStreamWriter:
 def _per_batch(
     rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = rows.writeStream.foreachBatch(temporary_staging()(handle))
+    return writer.option("checkpointLocation", f"{folder}/checkpoint")
