@@ -33,7 +33,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, a in enumerate(one, 1):
         current = [row]
         for column, b in enumerate(other):
-            current.append(min(previous[column] + (a != b), previous[column + 1] + 1, current[-1] + 1))
+            replaced = previous[column] + (a != b)
+            current.append(min(replaced, previous[column + 1] + 1, current[-1] + 1))
         previous = current
     return previous[-1]
 

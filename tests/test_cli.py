@@ -24,7 +24,8 @@ def test_build_with_reports(spark, tmp_path):
     main(["build", *inputs, "--output", output, "--database", "from_cli", "--reports"])
     summary = spark.sql("SELECT player, id, club, sum_goals FROM from_cli.player_summary")
     assert rows_of(summary) == [("lino messo", 1, "Barca", 1)]
-    assert rows_of(spark.read.parquet(f"{output}/unmatched_players"), "player") == [("old retiree",)]
+    unmatched = spark.read.parquet(f"{output}/unmatched_players")
+    assert rows_of(unmatched, "player") == [("old retiree",)]
     assert rows_of(spark.read.parquet(f"{output}/roster_set_aside"), "name") == [("no id",)]
 
 

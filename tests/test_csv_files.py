@@ -73,7 +73,8 @@ def test_inferred_type_is_the_first_that_fits_all_values(spark):
     ]
     expected, *rows = zip(*cases)
     schema = ", ".join(f"c{number} string" for number in range(len(cases)))
-    inferred = rows_of(infer_types(literal_table(spark, rows, schema)), "column_no", "inferred_type")
+    fields = literal_table(spark, rows, schema)
+    inferred = rows_of(infer_types(fields), "column_no", "inferred_type")
     assert inferred == list(enumerate(expected, 1))
 
 

@@ -65,7 +65,8 @@ def test_frequent_values_among_far_more_than_the_sketch_holds(spark):
     unit = exact.total() / 1000
     found = dict(sketches.frequent_values(names, "name").collect())
     assert {"hot", ""} < {name for name, rows in exact.items() if rows >= 2 * unit} <= set(found)
-    assert all(exact[name] >= unit and abs(rows - exact[name]) <= unit for name, rows in found.items())
+    for name, rows in found.items():
+        assert exact[name] >= unit and abs(rows - exact[name]) <= unit
 
 
 @pytest.mark.parametrize("crowded_bucket", [CROWDED_BUCKET, 2, 0])
@@ -101,7 +102,8 @@ def rated(spark, vectors):
 
 def test_similar_players_with_a_third_of_them_identical(spark):
     draw = np.random.default_rng(3)
-    vectors = draw.normal(size=(3000, 4)) @ draw.normal(0, 8, (4, 34)) + draw.normal(50, 5, (3000, 34))
+    traits = draw.normal(size=(3000, 4)) @ draw.normal(0, 8, (4, 34))
+    vectors = traits + draw.normal(50, 5, (3000, 34))
     vectors = vectors.round().astype(int)
     vectors[:1000] = vectors[0]
     found = np.array(rows_of(similar_players(rated(spark, vectors.tolist()), block_rows=128)))

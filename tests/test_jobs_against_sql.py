@@ -1,4 +1,4 @@
-"""Every job against an independent statement of its result, on ordinary, awkward and empty input."""
+"""Every job against a SQL statement of its result, on ordinary, awkward and empty input."""
 
 import pytest
 

@@ -34,8 +34,10 @@ def namesakes(seed):
     players = [(f"p{n} chain", f"club {club}") for n in range(6) for club in {n, max(n - 1, 0)}]
     listed = [("x. chain", f"club {club}") for club in range(6)]
     for surname in "abcdefgh":
-        players += [(f"{draw.choice('pqrstu')}o {surname}", f"club {draw.randrange(7)}") for _ in range(10)]
-        listed += [(f"{draw.choice('pxyz')}. {surname}", f"club {draw.randrange(7)}") for _ in range(6)]
+        for _ in range(10):
+            players.append((f"{draw.choice('pqrstu')}o {surname}", f"club {draw.randrange(7)}"))
+        for _ in range(6):
+            listed.append((f"{draw.choice('pxyz')}. {surname}", f"club {draw.randrange(7)}"))
     return [*players, ("po a", None), (None, "club 1")], [*listed, ("p. a", None), (None, "club 1")]
 
 
@@ -46,7 +48,8 @@ def test_misspellings_of_short_and_long_names(spark):
         # Typing errors made up for the test.
         for _ in range(draw.randrange(4)):
             at = draw.randint(0, len(text))
-            text = text[:at] + draw.choice(["", "a", "ß", "𝔞", " "]) + text[at + draw.randrange(2) :]
+            slip = draw.choice(["", "a", "ß", "𝔞", " "])
+            text = text[:at] + slip + text[at + draw.randrange(2) :]
         return text
 
     lengths = [0, 1, 2, 3, 5, 9, 9, *range(LONG_NAME - 3, LONG_NAME + 4), 90]
@@ -56,8 +59,9 @@ def test_misspellings_of_short_and_long_names(spark):
 
     expected, ids = [], linkage.ids.dropna(subset=["name"]).collect()
     for player in linkage.players.collect():
+        spellings = {player.player, player.name}
         distances = sorted(
-            (min(brute_force.edit_distance(text, row.name) for text in {player.player, player.name}), row.id)
+            (min(brute_force.edit_distance(text, row.name) for text in spellings), row.id)
             for row in ids
         )
         expected += [
@@ -99,7 +103,7 @@ def test_elimination(spark, max_local_rows):
 
 def assert_largest_pairing(pairs, candidates):
     assert set(pairs) <= candidates
-    assert len({player for player, _ in pairs}) == len({listed for _, listed in pairs}) == len(pairs)
+    assert [len(set(side)) for side in zip(*pairs)] == [len(pairs), len(pairs)]
     assert len(pairs) == brute_force.largest_pairing_size(candidates) > 0
 
 
@@ -118,7 +122,8 @@ def test_largest_pairing(spark, max_local_rows):
 @both_solvers
 def test_a_crowd_of_namesakes_is_paired_without_listing_its_pairs(spark, max_local_rows):
     players = [(f"a{number} smith", "Barca") for number in range(20_000)]
-    pairs = largest_pairing(unlinked(spark, players, [("B. Smith", "Barca")] * 15_000), max_local_rows)
+    linkage = unlinked(spark, players, [("B. Smith", "Barca")] * 15_000)
+    pairs = largest_pairing(linkage, max_local_rows)
     sizes = pairs.agg(F.count("*"), F.count_distinct("player"), F.count_distinct("id"))
     assert rows_of(sizes) == [(15_000,) * 3]
 

@@ -61,7 +61,9 @@ EXPECTED = {
     4: [("alexis sanch", 11), ("fran isko", 12), ("yuri stranger", 22)],
 }
 
-names = st.sampled_from(["al x", "ada x", "bo x", "a. x", "b. x", "x", "al y", "a. y", "al ", "", None])
+names = st.sampled_from(
+    ["al x", "ada x", "bo x", "a. x", "b. x", "x", "al y", "a. y", "al ", "", None]
+)
 teams = st.sampled_from(["Nordby", "Barca", "Weston", None])
 people = st.lists(st.tuples(names, teams), min_size=3, max_size=9)
 
@@ -108,7 +110,8 @@ def test_a_rule_without_names_links_across_families(spark):
     events = events_of(spark, ("pele", "Barca"), ("al x", "Nordby"), ("bo y", "Nordby"))
     roster = roster_of(spark, (1, "Edson Arantes", "Barca"), (2, "Cy Z", "Nordby"))
     shirt = MatchRound({"event_team": "club", "shirt": "number"})
-    links = link(events.withColumn("shirt", F.lit(10)), roster.withColumn("number", F.lit(10)), [shirt])
+    ten = F.lit(10)
+    links = link(events.withColumn("shirt", ten), roster.withColumn("number", ten), [shirt])
     assert rows_of(links.links) == [("pele", 1, "Barca", 1)]
 
 
@@ -128,7 +131,11 @@ def test_cleaning_both_sides_merges_spellings(spark):
 def test_a_learned_alias_tells_namesakes_apart(spark):
     events = events_of(spark, ("al x", "Sp. Norte"), ("bo y", "Sp. Norte"), ("rafo", "Sp. Norte"))
     roster = roster_of(
-        spark, (1, "Al X", "Norte"), (2, "Bo Y", "Norte"), (3, "Rafo", "Norte"), (4, "Rafo", "Barca")
+        spark,
+        (1, "Al X", "Norte"),
+        (2, "Bo Y", "Norte"),
+        (3, "Rafo", "Norte"),
+        (4, "Rafo", "Barca"),
     )
     before = link(events, roster)
     after = relink_with_learned_aliases(before)

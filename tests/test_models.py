@@ -79,7 +79,7 @@ def test_goals_above_expected(spark):
 def test_judged_pairs_are_ranked_and_test_verdicts_ignored(spark, data):
     reviews = data.table("link_reviews")
     reviews = reviews.union(literal_table(spark, [(-1, "nobody", -7, None)], reviews.schema))
-    scored = frame(score_reviews(reviews, data.linkage).join(reviews, ["review_id", "player", "id"]))
+    scored = frame(score_reviews(reviews, data.linkage)).merge(frame(reviews))
     test = scored[scored.split == "test"]
     assert len(scored) == reviews.count() and scored.match_probability.between(0, 1).all()
     assert (scored.groupby(["player", "id"]).match_probability.nunique() == 1).all()
@@ -116,7 +116,8 @@ def test_importance_sees_a_curve_and_an_interaction_but_not_a_bystander(spark):
     draw = np.random.default_rng(4)
     ratings = dict(zip(RATINGS, draw.integers(1, 100, (34, 3000))))
     ratings["volleys"] = np.clip(ratings["finishing"] + draw.integers(-25, 26, 3000), 1, 99)
-    rate = (ratings["finishing"] > 50) * (ratings["agility"] > 50) + abs(ratings["vision"] - 50) / 50
+    together = (ratings["finishing"] > 50) * (ratings["agility"] > 50)
+    rate = together + abs(ratings["vision"] - 50) / 50
     rows = [{"id": n, **{name: int(ratings[name][n]) for name in RATINGS}} for n in range(3000)]
     totals = literal_table(spark, [(n, int(100 * rate[n]), 100) for n in range(3000)], TOTALS)
     ranked = frame(attribute_importance(table(spark, ROSTER, rows), totals)).set_index("attribute")

@@ -49,7 +49,14 @@ CASES = {
     },
     measures.height_cm: {"5'11": 71 * 2.54, "183cm": 183, "5'11\n": None, "٥'١": None, "NA": None},
     measures.weight_kg: {"100lbs": 100 * 0.45359237, "74kg": 74, "74KG": None, "7.5kg": None},
-    measures.euros: {"€1.1M": 1_100_000, "€8K": 8000, "€0": 0, "€.5M": None, "€1e3": None, "8K": None},
+    measures.euros: {
+        "€1.1M": 1_100_000,
+        "€8K": 8000,
+        "€0": 0,
+        "€.5M": None,
+        "€1e3": None,
+        "8K": None,
+    },
     measures.joined_date: {
         "Jul 4, 2018": date(2018, 7, 4),
         "Feb 29, 2020": date(2020, 2, 29),

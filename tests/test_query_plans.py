@@ -57,7 +57,8 @@ def test_attach_lets_spark_split_a_hot_key(spark, settings):
         }
     )
     rows = spark.range(0, 100_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id) AS key", "id")
-    joined = hot_keys.attach(rows, rows.groupBy("key").count(), "key").agg(F.sum("id"), F.max("count"))
+    counts = rows.groupBy("key").count()
+    joined = hot_keys.attach(rows, counts, "key").agg(F.sum("id"), F.max("count"))
     assert tuple(joined.collect()[0]) == (sum(range(100_000)), 90_001)
     assert "skew=true" in plan_of(joined)
 

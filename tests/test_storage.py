@@ -73,7 +73,7 @@ def test_half_written_files_are_not_a_table(spark, reopen, tmp_path):
 def test_replacing_a_split_table_removes_old_partitions(spark, reopen, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     for seasons in ([2019, 2020], [2020, None]):
-        rows = literal_table(spark, [(season, "x") for season in seasons], "season int, text string")
+        rows = literal_table(spark, [(year, "x") for year in seasons], "season int, text string")
         stored = reopen().publish("split", rows, ["season"])
     assert rows_of(stored) == [(None, "x"), (2020, "x")]
     warehouse = reopen()

@@ -4,7 +4,6 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of, table
 from tests.worlds import events_of, roster_of
@@ -40,7 +39,9 @@ def land(rows, folder):
         (lambda data, at: jobs.DailyTeamGoals(data.spark, at), streams_sql.DAILY_TEAM_GOALS),
         (lambda data, at: jobs.Relinker(data.spark, at, data.roster), linking_sql.ALL_LINKS),
         (
-            lambda data, at: jobs.PlayerTotals(data.spark, at, data.linkage.scoped_links, data.games),
+            lambda data, at: jobs.PlayerTotals(
+                data.spark, at, data.linkage.scoped_links, data.games
+            ),
             streams_sql.LINK_TOTALS,
         ),
     ],
@@ -65,7 +66,8 @@ def test_any_order_and_a_crash_just_after_the_merge(data, tmp_path, monkeypatch,
 
 def test_events_meet_their_games_in_any_order(spark, data, tmp_path):
     job = jobs.EventsWithGames(spark, str(tmp_path / "job"))
-    for events, games in zip(two_deliveries(data.table("match_events")), two_deliveries(data.games)):
+    feeds = [data.table("match_events"), data.games]
+    for events, games in zip(*map(two_deliveries, feeds)):
         catch_up(job.writer(land(events, tmp_path / "events"), land(games, tmp_path / "games")))
     assert assert_matches_sql(job.read(), streams_sql.EVENTS_WITH_GAMES, data.data_dir) > 0
 
@@ -89,7 +91,8 @@ def test_the_span_is_exact_across_daylight_saving_and_state_is_freed(spark, tmp_
 def test_a_bound_on_disorder_frees_state_and_reports_a_breach(spark, tmp_path):
     def deliver(*days):
         times = [datetime(1960, 1, day) for day in days]
-        rows = [{"id_event": 1, "event_team": "A", "event_ts": at, "received_at": at} for at in times]
+        event = {"id_event": 1, "event_team": "A"}
+        rows = [{**event, "event_ts": at, "received_at": at} for at in times]
         return catch_up(job.writer(land(table(spark, MATCH_EVENTS, rows), tmp_path / "inbox")))
 
     job = jobs.DailyTeamGoals(spark, str(tmp_path / "job"), max_disorder="1 day")

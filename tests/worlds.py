@@ -1,4 +1,4 @@
-"""Small random inputs full of namesakes, nulls, copies and garbled text, all made up for the tests."""
+"""Small random inputs full of namesakes, nulls, copies and garbled text, made up for the tests."""
 
 from __future__ import annotations
 
@@ -23,9 +23,9 @@ TEAMS = ["Nordby", "FC Nordby", "Weston Utd", "Weston United", "Tottenham", "Bar
 START = datetime(2022, 12, 1)
 
 _LINES = pa.schema(
-    {"line_id": pa.int64(), "file_name": pa.string(), "line_no": pa.int32(), "line_text": pa.string()}
+    {"line_id": "int64", "file_name": "string", "line_no": "int32", "line_text": "string"}
 )
-_UPDATE = pa.schema({"update_id": pa.int64(), "changed_at": pa.timestamp("us"), "removed": pa.bool_()})
+_UPDATE = pa.schema({"update_id": "int64", "changed_at": "timestamp[us]", "removed": "bool"})
 SCHEMAS = {
     **{feed: to_arrow_schema(schema) for feed, schema in FEEDS.items()},
     **{f"{feed}_csv": _LINES for feed in FEEDS},
@@ -83,7 +83,8 @@ def awkward_world(seed: int, people: int = 120, events: int = 4000) -> dict[str,
 def write(world: dict[str, list[dict]], folder: Path) -> str:
     """Store a world as Parquet tables; those that it lacks are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(world.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(world.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -93,7 +94,7 @@ def roster_of(spark: SparkSession, *rows: tuple) -> DataFrame:
 
 
 def events_of(spark: SparkSession, *rows: tuple) -> DataFrame:
-    """Prepared events from ``(player, team)``, optionally followed by the game and the goal flag."""
+    """Prepared events from ``(player, team)``, optionally followed by game and goal flag."""
     columns = ("player", "event_team", "id_odsp", "is_goal")
     return prepare_events(table(spark, MATCH_EVENTS, [dict(zip(columns, row)) for row in rows]))
 

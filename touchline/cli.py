@@ -65,7 +65,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _watch(options: argparse.Namespace) -> None:
     spark = build_session()
-    writer = EventLoader(spark, options.output).writer(watch_csv(spark, options.inbox, MATCH_EVENTS))
+    arriving = watch_csv(spark, options.inbox, MATCH_EVENTS)
+    writer = EventLoader(spark, options.output).writer(arriving)
     if options.once:
         catch_up(writer)
     else:

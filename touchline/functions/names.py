@@ -59,5 +59,5 @@ def canonical_club(club: Column, aliases: Replacements = CLUB_ALIASES) -> Column
 
 
 def canonical_team(team: Column, aliases: Replacements = TEAM_ALIASES) -> Column:
-    """The matching form of an event team. Apply it once only: it lengthens "Tottenham" each time."""
+    """The matching form of an event team. Apply it once: it lengthens "Tottenham" each time."""
     return replace_each(team, aliases)

@@ -16,7 +16,7 @@ _LETTER_PLANES = range(0x20000)
 
 
 def replace_each(text: Column, replacements: Replacements) -> Column:
-    """Apply ``(old, new)`` pairs in order. Each is literal, case-sensitive and hits inside words."""
+    """Apply ``(old, new)`` pairs in order: literal, case-sensitive, and even inside words."""
     for old, new in replacements:
         text = F.replace(text, F.lit(old), F.lit(new))
     return text

@@ -32,4 +32,4 @@ def predict_goal_rates(roster: DataFrame, summary: DataFrame) -> DataFrame:
         )
         model = regression.fit(train.withColumn("label", F.greatest("actual_rate", F.lit(0.0))))
         predicted = model.transform(players)
-    return predicted.select("id", "split", "actual_rate", F.col("prediction").alias("predicted_rate"))
+    return predicted.selectExpr("id", "split", "actual_rate", "prediction AS predicted_rate")

@@ -43,7 +43,8 @@ def score_reviews(reviews: DataFrame, linkage: Linkage) -> DataFrame:
 
 def _name_evidence(player: Column, name: Column) -> dict[str, Column]:
     def likeness(one: Column, other: Column) -> Column:
-        return 1 - F.try_divide(F.levenshtein(one, other), F.greatest(F.length(one), F.length(other)))
+        longer = F.greatest(F.length(one), F.length(other))
+        return 1 - F.try_divide(F.levenshtein(one, other), longer)
 
     return {
         "same_name": player == name,

@@ -28,13 +28,13 @@ FIELDS = {
 _SHAPE = tuple(len(levels) + 1 for levels in FIELDS.values())
 _PATTERNS = list(np.ndindex(_SHAPE))
 
-# A roster name is one word, or has an initial, or a full given name. Each form agrees differently.
+# A roster name is one word, or has a full given name, or an initial. Each form agrees differently.
 _FORMS = 3
 
 
 @dataclass(frozen=True)
 class _Model:
-    """The share of ids ``present`` in the log, and per name form each pattern's likelihood ratio."""
+    """The share of ids ``present`` in the log, and each pattern's likelihood ratio by name form."""
 
     present: float
     ratios: np.ndarray
@@ -64,21 +64,23 @@ def match_probabilities(
     """
     spellings = stage(
         player_keys(events).select(
-            "player", normalize_name(F.col("player")).alias("name"), F.col("event_team").alias("team")
+            "player",
+            normalize_name(F.col("player")).alias("name"),
+            F.col("event_team").alias("team"),
         )
     ).withColumn("name", _tidied("name"))
     name_keys = stage(_pattern_keys(spellings, "name").drop("pattern").distinct())
     names = max(spellings.select("name").distinct().count(), 1)
 
     ids = roster.select("id", _tidied("name").alias("name"), F.col("club").alias("team"))
-    form = F.when(~F.col("name").contains(" "), 0).when(F.col("name").rlike(r"^.\.? "), 1).otherwise(2)
+    form = F.col("name").contains(" ").cast("int") + F.col("name").rlike(r"^.\.? ").cast("int")
     ids = stage(ids.withColumn("form", form)).where(F.col("name") != "")
     id_keys = _pattern_keys(ids, "id", "form")
     tallies = stage(_names_per_pattern(id_keys, name_keys))
 
-    model = _fit(tallies, names, tolerance, max_iterations)
+    chances = _fit(tallies, names, tolerance, max_iterations).chances(names)
     likely = (
-        tallies.select("id", F.posexplode(model.chances(names)).alias("pattern", "match_probability"))
+        tallies.select("id", F.posexplode(chances).alias("pattern", "match_probability"))
         .where(F.col("match_probability") >= min_probability)
         .join(id_keys, ["id", "pattern"])
         .join(name_keys, "key")
@@ -87,14 +89,19 @@ def match_probabilities(
         .agg(F.max(F.struct("pattern", "match_probability")).alias("best"))
     )
     agreement = [
-        F.get(F.lit([("none", *levels)[pattern[axis]] for pattern in _PATTERNS]), "best.pattern").alias(field)
-        for axis, (field, levels) in enumerate(FIELDS.items())
+        F.get(F.lit(_level_names(field)), "best.pattern").alias(field) for field in FIELDS
     ]
     return likely.join(spellings.select("player", "name").distinct(), "name").select(
         "player", "id", *agreement, "best.match_probability"
     )
 
 
+def _level_names(field: str) -> list[str]:
+    """The level of agreement that each pattern has in ``field``."""
+    axis, levels = list(FIELDS).index(field), ("none", *FIELDS[field])
+    return [levels[pattern[axis]] for pattern in _PATTERNS]
+
+
 def _tidied(name: str) -> Column:
     return F.trim(F.regexp_replace(name, r"[\s\h]+", " "))
 
@@ -119,16 +126,19 @@ def _pattern_keys(rows: DataFrame, *kept: str) -> DataFrame:
 
 def _names_per_pattern(id_keys: DataFrame, name_keys: DataFrame) -> DataFrame:
     """Per id, ``names``: how many event names show exactly each pattern."""
+    entry = F.struct("pattern", F.zeroifnull("count"))
     at_least = (
         attach(id_keys, name_keys.groupBy("key").count(), "key")
         .groupBy("id", "form")
-        .agg(F.map_from_entries(F.collect_list(F.struct("pattern", F.zeroifnull("count")))).alias("n"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("n"))
     )
     # Exactly a level is at least that level, less at least the next one, in every field at once.
     signs = np.ones((1, 1), dtype=int)
     for size in _SHAPE:
         signs = np.kron(signs, np.eye(size, dtype=int) - np.eye(size, k=1, dtype=int))
-    exactly = [" + ".join(f"{sign} * n[{at}]" for at, sign in enumerate(row) if sign) for row in signs]
+    exactly = [
+        " + ".join(f"{sign} * n[{at}]" for at, sign in enumerate(row) if sign) for row in signs
+    ]
     return at_least.selectExpr("id", "form", f"array({', '.join(exactly)}) AS names")
 
 

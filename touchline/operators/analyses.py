@@ -89,7 +89,7 @@ def goal_histogram_by_height(
 
 
 def goals_by_position_and_height(summary: DataFrame, above: int = REGULAR_GOALS) -> DataFrame:
-    """Regular scorers by position and height, with subtotals and a total told apart by ``level``."""
+    """Regular scorers by position and height; ``level`` marks the subtotals and the total."""
     level = F.get(F.lit(["both", "position", "height", "all"]), F.grouping_id().cast("int"))
     return (
         regular_scorers(summary, above)
@@ -140,7 +140,9 @@ def skill_goal_correlations(summary: DataFrame, above: int = REGULAR_GAMES) -> D
     )
 
 
-def best_value_scorers(summary: DataFrame, places: int = 5, above: int = REGULAR_GOALS) -> DataFrame:
+def best_value_scorers(
+    summary: DataFrame, places: int = 5, above: int = REGULAR_GOALS
+) -> DataFrame:
     """For each position, the regular scorers with the lowest wage per goal."""
     paid = (
         regular_scorers(summary, above)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, filterfalse
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +98,7 @@ def _pair_in_task(members: list[tuple[str, str | None, int | None]]) -> list[tup
         every = {key: iter(sorted(ids, reverse=sweep % 2)) for key, ids in ids_of.items()}
         tried: set[int] = set()
         offers = {
-            player: filterfalse(tried.__contains__, chain(*map(free.get, keys), *map(every.get, keys)))
+            player: chain(*map(free.get, keys), *map(every.get, keys))
             for player, keys in keys_of.items()
         }
         unplaced = [player for player in waiting if not _place(player, offers, tried, holder)]
@@ -113,7 +113,7 @@ def _place(
     """Search depth first for an improving path from ``player``, and shift the ids along it."""
     path: list[tuple[int, str]] = []
     while True:
-        roster_id = next(offers[player], None)
+        roster_id = next((each for each in offers[player] if each not in tried), None)
         if roster_id is None:
             if not path:
                 return False

@@ -14,12 +14,12 @@ from touchline.operators.summary import with_game
 def by_player_and_team(rows: DataFrame, per_team: DataFrame, how: str = "left") -> DataFrame:
     """Join on ``player`` and ``event_team``, where an unknown team is a team like any other."""
     other = per_team.withColumnsRenamed({"player": "its_player", "event_team": "its_team"})
-    same = [F.col("player") == F.col("its_player"), F.col("event_team").eqNullSafe(F.col("its_team"))]
+    same = F.expr("player = its_player AND event_team <=> its_team")
     return rows.join(other, same, how).drop("its_player", "its_team")
 
 
 def applying_links(linkage: Linkage) -> DataFrame:
-    """Per player and team with a link: how many links are ``applying``, and the ``sole_id`` if one."""
+    """Per player and team with a link: the number ``applying``, and the ``sole_id`` if just one."""
     return linkage.links_by_team.groupBy("player", "event_team").agg(
         F.count("*").alias("applying"), F.when(F.count("*") == 1, F.max("id")).alias("sole_id")
     )
@@ -34,7 +34,7 @@ def stamp_events(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataF
 
 
 def goal_balance(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataFrame:
-    """Account for every goal row by ``outcome``, next to the goals the summary ``credited`` for it."""
+    """Account for every goal row by ``outcome``, next to what the summary ``credited`` for it."""
     goals = (
         with_game(events.where(F.col("is_goal") == 1), games)
         .groupBy("player", "event_team", "listings")
@@ -86,8 +86,9 @@ def season_top_scorers(
     Unlike the summary, this counts each event once, in its latest version, and each game once.
     """
     scored = current_events(events, F.col("is_goal") == 1, ["id_odsp", "player", "event_team"])
+    placed_games = games.dropna(subset=["league", "season"])
     per_team = (
-        with_game(scored, games.dropna(subset=["league", "season"]), "league", "season", how="inner")
+        with_game(scored, placed_games, "league", "season", how="inner")
         .groupBy("player", "event_team", "league", "season")
         .count()
     )
@@ -96,7 +97,8 @@ def season_top_scorers(
         .groupBy("league", "season", "id")
         .agg(F.sum("count").alias("goals"))
     )
-    leaders = first_in_group(per_id, ["league", "season"], [F.desc("goals")], places, keep_ties=True)
+    most_goals = [F.desc("goals")]
+    leaders = first_in_group(per_id, ["league", "season"], most_goals, places, keep_ties=True)
     return leaders.join(roster.select("id", "name"), "id").select(
         "league", "season", "id", "name", "goals", "place"
     )

@@ -14,7 +14,7 @@ KNOWN_NAMESAKES = ("rafael", "rafinha")
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The values of ``column`` that stand in several rows, with their count ``c``, highest first."""
+    """The values of ``column`` that stand in several rows, by their count ``c``, highest first."""
     counts = rows.groupBy(column).agg(F.count("*").alias("c"))
     return counts.where(F.col("c") > 1).orderBy(F.desc("c"), column)
 

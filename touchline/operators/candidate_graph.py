@@ -29,10 +29,11 @@ def key_memberships(players: DataFrame, ids: DataFrame) -> DataFrame:
         .distinct()
         .unionByName(ids.select("id", keys("name", club="club")), allowMissingColumns=True)
         .where(F.forall("parts", lambda part: part.isNotNull()))
-        .select(F.to_json("parts").alias("key"), F.col("parts")[0].alias("key_name"), "player", "id")
+        .selectExpr("to_json(parts) AS key", "parts[0] AS key_name", "player", "id")
     )
     members = cut_lineage(members)
-    shared = members.groupBy("key").agg(F.when(F.count("player") > 0, F.min("id")).alias("first_id"))
+    first_id = F.when(F.count("player") > 0, F.min("id"))
+    shared = members.groupBy("key").agg(first_id.alias("first_id"))
     return attach(members, shared.dropna(), "key", "inner")
 
 
@@ -83,7 +84,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = stage(edges.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("into")))
         merges.append(merged)
         for end in ("node", "neighbour"):
-            edges = edges.join(merged.toDF(end, "into"), end).drop(end).withColumnRenamed("into", end)
+            moved = edges.join(merged.toDF(end, "into"), end)
+            edges = moved.drop(end).withColumnRenamed("into", end)
         edges = _simplified(edges)
     for merged in reversed(merges):
         components = merged.join(components.toDF("into", "component"), "into", "left").select(

@@ -64,7 +64,7 @@ def _eliminate_in_task(candidates: list[tuple[str, int]]) -> Iterator[tuple[str,
     # A proposal stands for good, so a pass need only look at players who just lost a candidate.
     changed, pass_no = set(open_ids), 0
     while changed:
-        proposing = {player: min(open_ids[player]) for player in changed if len(open_ids[player]) == 1}
+        proposing = {each: min(open_ids[each]) for each in changed if len(open_ids[each]) == 1}
         proposals.update(proposing.values())
         changed, pass_no = set(), pass_no + 1
         for player, roster_id in proposing.items():

@@ -58,7 +58,8 @@ def first_in_group(
 
     Spark applies such a limit in every task before it shuffles, whatever the size of a group.
     """
-    place = (F.rank() if keep_ties else F.row_number()).over(Window.partitionBy(*key).orderBy(*order))
+    group = Window.partitionBy(*key).orderBy(*order)
+    place = (F.rank() if keep_ties else F.row_number()).over(group)
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 

@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.families import families_of, in_families
-from touchline.operators.hot_keys import attach
 from touchline.operators.keyed_table import KeyedTable, id_ranges, same_key
 from touchline.operators.matching import Matcher, link, player_keys
 from touchline.operators.summary import TOTALS, appearances, link_totals, players_of, team_totals
 from touchline.sources.batch_log import BatchLog
-from touchline.sources.scratch import stage
 
 _TEAM_KEY = ("player", "event_team")
 _ADDITIVE = ("sum_goals", "num_of_games", "own_games")
@@ -54,7 +52,7 @@ class StoredTotals:
         if self.table.exists():
             parts = parts.unionByName(self.table.read())
 
-        # A stored row names the last delivery it includes, which keeps a repeat from counting twice.
+        # A stored row names the last delivery it includes, so that a repeat cannot count twice.
         last = F.col("delivery")
         is_due = F.bool_or(last.isNull()) & F.bool_and(last.isNull() | (last < delivery))
         totals = parts.groupBy(*_TEAM_KEY).agg(

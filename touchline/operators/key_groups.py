@@ -27,11 +27,11 @@ class KeyGroups(Protocol):
         """Give each row the named aggregates over all rows with its key."""
 
     def pair(self, rows: DataFrame, key: str, asks: str, offer: str) -> DataFrame:
-        """Repeat each row that ``asks`` for every distinct non-null ``offer`` made under its key."""
+        """Repeat each row that ``asks`` for every distinct non-null ``offer`` under its key."""
 
 
 class WithinFamily:
-    """Windows over rows partitioned by ``family``, so any number of steps costs a single shuffle."""
+    """Windows over rows partitioned by ``family``: any number of steps costs a single shuffle."""
 
     def aggregate(self, rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
         group = f"OVER (PARTITION BY family, {key})"

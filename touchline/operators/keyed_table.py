@@ -59,7 +59,7 @@ class KeyedTable:
         return self._stored().where(~F.col("removed")).drop("removed", "shard")
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert, update and remove rows. Without a version, ``changes`` may hold a key only once."""
+        """Insert, update and remove rows. Without a version, a key may occur only once."""
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
         shard = F.lit(0) if self.shard is None else self.shard.cast("int")
@@ -80,7 +80,7 @@ class KeyedTable:
     def sync(
         self, rows: DataFrame, part: Callable[[DataFrame], DataFrame] = lambda stored: stored
     ) -> None:
-        """Make the table, or the ``part`` of it given, equal ``rows`` by merging the differences."""
+        """Make the table, or the given ``part`` of it, equal ``rows`` by merging what differs."""
         if self.exists():
             stored = part(self.read())
             gone = same_key(stored, rows, self.key, "left_anti").withColumn("removed", F.lit(True))

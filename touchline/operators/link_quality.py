@@ -13,7 +13,7 @@ from touchline.operators.summary import Summary
 
 
 def funnel(linkage: Linkage) -> DataFrame:
-    """Per matching round: its links, players and ids, and the players and ids still free after it."""
+    """Per matching round: its links, players and ids, and how many are still free after it."""
     numbers = F.sequence(F.lit(1), F.lit(len(linkage.cascade)))
 
     def standing(everyone: DataFrame, member: str) -> DataFrame:
@@ -129,7 +129,8 @@ def unsummarized_id_reasons(summary: Summary) -> DataFrame:
         .when(F.col("free_players") == 0, "taken")
         .otherwise("ambiguous")
     )
-    return missing.fillna({"namesake_players": 0, "free_players": 0, "club_in_events": False}).select(
+    none_found = {"namesake_players": 0, "free_players": 0, "club_in_events": False}
+    return missing.fillna(none_found).select(
         "id", "namesake_players", "free_players", reason.alias("reason"), "club_in_events"
     )
 
@@ -159,7 +160,9 @@ def team_name_gaps(events: DataFrame, roster: DataFrame) -> DataFrame:
         roster.select(F.col("club").alias("team"), F.lit(False).alias("in_events")),
     )
     found_in = F.when(F.bool_and("in_events"), "events").when(~F.bool_or("in_events"), "roster")
-    counts = mentions.groupBy("team").agg(found_in.alias("found_in"), F.count("*").alias("row_count"))
+    counts = mentions.groupBy("team").agg(
+        found_in.alias("found_in"), F.count("*").alias("row_count")
+    )
     return counts.dropna()
 
 

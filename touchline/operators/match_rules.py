@@ -74,7 +74,8 @@ def apply_rules(records: DataFrame, steps: Sequence[MatchRound], groups: KeyGrou
         if step.per_club:
             records = _link_per_club(records, groups)
         else:
-            records = _link_one_to_one(records, groups, one_key_each=NAME_COLUMNS.issuperset(step.on))
+            one_key_each = NAME_COLUMNS.issuperset(step.on)
+            records = _link_one_to_one(records, groups, one_key_each)
         records = derive(
             records,
             free="free AND NOT linked",
@@ -86,7 +87,7 @@ def apply_rules(records: DataFrame, steps: Sequence[MatchRound], groups: KeyGrou
 
 
 def _count_rivals(records: DataFrame, step: MatchRound, groups: KeyGroups) -> DataFrame:
-    """Add each record's ``key``, that key's ``free_ids``, and its ``sole_player`` if one is free."""
+    """Add each record's ``key``, its number of ``free_ids`` and any free ``sole_player``."""
     parts = [f"if(id IS NULL, `{of_event}`, `{of_id}`)" for of_event, of_id in step.on.items()]
     complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
     records = groups.aggregate(
@@ -96,7 +97,8 @@ def _count_rivals(records: DataFrame, step: MatchRound, groups: KeyGroups) -> Da
         first_player="min(if(free, player, NULL))",
         last_player="max(if(free, player, NULL))",
     )
-    return derive(records, sole_player="if(key IS NOT NULL AND first_player = last_player, last_player, NULL)")
+    just_one = "key IS NOT NULL AND first_player = last_player"
+    return derive(records, sole_player=f"if({just_one}, first_player, NULL)")
 
 
 def _link_one_to_one(records: DataFrame, groups: KeyGroups, one_key_each: bool) -> DataFrame:
@@ -120,7 +122,8 @@ def _link_one_to_one(records: DataFrame, groups: KeyGroups, one_key_each: bool)
 
 def _link_per_club(records: DataFrame, groups: KeyGroups) -> DataFrame:
     """Mark as ``linked`` the free ids with one free player, and ``offer`` all players that fit."""
-    records = derive(records, fits="sole_player IS NOT NULL AND free_ids > 0 AND (free OR id IS NULL)")
+    settled = "sole_player IS NOT NULL AND free_ids > 0"
+    records = derive(records, fits=f"{settled} AND (free OR id IS NULL)")
     records = groups.pair(records, "key", "fits AND id IS NOT NULL", offer="if(fits, player, NULL)")
     # A link at one club claims the player at all of its teams.
     return groups.aggregate(records, "member", linked="bool_or(fits)")

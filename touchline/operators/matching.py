@@ -159,7 +159,8 @@ def _with_claims(records: DataFrame, claimed: DataFrame | None) -> DataFrame:
     """Add whether each record is ``free``."""
     if claimed is None:
         return records.withColumn("free", F.lit(True))
-    members = "explode(array(struct(player, bigint(NULL) AS id), struct(string(NULL) AS player, id)))"
+    player, roster_id = "struct(player, bigint(NULL) AS id)", "struct(string(NULL) AS player, id)"
+    members = f"explode(array({player}, {roster_id}))"
     taken = claimed.selectExpr(f"{members} AS member", "false AS free").distinct()
     records = attach(records.withColumn("member", F.struct("player", "id")), taken, "member")
     return records.fillna({"free": True})

@@ -39,7 +39,9 @@ def misspelling_candidates(linkage: Linkage, max_edits: int = 2, places: int = 3
         .where(F.col("distance") >= 0)
     )
     per_player = (
-        spellings.join(close, "text").groupBy("player", "id").agg(F.min("distance").alias("distance"))
+        spellings.join(close, "text")
+        .groupBy("player", "id")
+        .agg(F.min("distance").alias("distance"))
     )
     closest = first_in_group(per_player, ["player"], ["distance", "id"], places)
     return closest.select("player", "place", "id", "distance")
@@ -81,7 +83,7 @@ def reordering_candidates(linkage: Linkage) -> DataFrame:
 
 
 def _sharing_a_remainder(texts: DataFrame, names: DataFrame, edits: int, places: int) -> DataFrame:
-    """Pair texts with short names where deleting up to ``edits`` characters of each leaves the same.
+    """Pair texts and short names that are equal after up to ``edits`` deletions from each.
 
     Names that leave one remainder by the same deletions are all equally good through it, so only
     their ``places`` smallest ids can win. That bounds the partners of a text and loses no result.

@@ -50,8 +50,8 @@ def link_changes(events: DataFrame, roster: DataFrame, updates: DataFrame) -> Da
     beyond the name families of the updated rows, so only those are linked, before and after.
     """
     roster = roster.select("id", "name", "club")
-    winners = latest(updates.select(*roster.columns, *UPDATE_ORDER, "removed"), ["id"], UPDATE_ORDER)
-    winners = cut_lineage(winners)
+    updates = updates.select(*roster.columns, *UPDATE_ORDER, "removed")
+    winners = cut_lineage(latest(updates, ["id"], UPDATE_ORDER))
     incoming = winners.where(~F.col("removed")).select(roster.columns)
     outgoing = roster.join(winners, "id", "left_semi")
     updated = roster.join(winners, "id", "left_anti").unionByName(incoming)

@@ -72,7 +72,8 @@ def similar_names(
         candidates.distinct()
         .join(left, "left")
         .join(right, "right")
-        .select("player", "name", (shared / (F.size("a") + F.size("b") - shared)).alias("similarity"))
+        .withColumn("similarity", shared / (F.size("a") + F.size("b") - shared))
+        .select("player", "name", "similarity")
         .where(F.col("similarity") >= threshold)
     )
 

@@ -55,11 +55,14 @@ def similar_players(
     sample_ids, sample = _unpack(points.orderBy(F.xxhash64("id")).limit(_SAMPLE_ROWS).toArrow())
     reach = stage(_true_reach(points, sample_ids[:_PROBES], sample[:_PROBES], wanted))
     random = np.random.default_rng(0)
+    trees_per_pass = _TREES_PER_PASS if size > block_rows else 1
     found = None
     while found is None or not _good_enough(found, reach, size * wanted, recall):
-        trees = [_Tree.grow(sample, random) for _ in range(_TREES_PER_PASS if size > block_rows else 1)]
+        trees = [_Tree.grow(sample, random) for _ in range(trees_per_pass)]
         pairs = _search_blocks(points, size, trees, wanted, block_rows)
-        found = stage(_nearest(pairs if found is None else pairs.union(found.drop("place")), wanted))
+        if found is not None:
+            pairs = pairs.unionByName(found.drop("place"))
+        found = stage(_nearest(pairs, wanted))
     return found
 
 

@@ -23,7 +23,8 @@ def goal_quantiles(
     summary: DataFrame, rank_error: float = 0.001, above: int = REGULAR_GOALS
 ) -> DataFrame:
     """Quantiles of regular scorers' totals per height and per position, in one pass."""
-    estimates = F.percentile_approx("sum_goals", list(QUANTILES.values()), math.ceil(1 / rank_error))
+    accuracy = math.ceil(1 / rank_error)
+    estimates = F.percentile_approx("sum_goals", list(QUANTILES.values()), accuracy)
     return (
         regular_scorers(summary, above)
         .unpivot("sum_goals", ["height", "position"], "dimension", "group_value")

@@ -110,7 +110,7 @@ def link_totals(scoped_links: DataFrame, totals: DataFrame, by: Sequence[str] =
     per_scope = one_team.unionByName(player_totals(totals, by), allowMissingColumns=True).select(
         F.col("player").alias("scorer"), "event_team", *by, *TOTALS
     )
-    same_scope = [F.col("player") == F.col("scorer"), F.col("scope").eqNullSafe(F.col("event_team"))]
+    same_scope = F.expr("player = scorer AND scope <=> event_team")
     return scoped_links.join(per_scope, same_scope).drop("scorer", "scope", "event_team")
 
 

@@ -17,7 +17,9 @@ def season_summary(events: DataFrame, games: DataFrame, roster: DataFrame) -> Da
     totals = cut_lineage(team_totals(events, games, by=["season"]))
     seasons = link_totals(link(totals, roster).scoped_links, totals, by=["season"])
     season_before = (
-        Window.partitionBy("player", "id").orderBy(F.col("season").cast("long")).rangeBetween(-1, -1)
+        Window.partitionBy("player", "id")
+        .orderBy(F.col("season").cast("long"))
+        .rangeBetween(-1, -1)
     )
     change = F.col("sum_goals") - F.max("sum_goals").over(season_before)
     return seasons.select(

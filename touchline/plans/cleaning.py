@@ -21,13 +21,15 @@ def prepare_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).events
 
 
-def save_prepared_roster(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def save_prepared_roster(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replace the table ``prepared_roster`` in ``output``, for others to join to the summary."""
     return Warehouse(spark, output).publish("prepared_roster", prepare_roster(spark, data_dir))
 
 
 def saved_roster_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The match keys of the table ``prepared_roster`` in ``output``, built first if it is missing."""
+    """The match keys of the table ``prepared_roster`` in ``output``, built first if missing."""
     warehouse = Warehouse(spark, output)
     if not warehouse.is_complete("prepared_roster"):
         warehouse.save("prepared_roster", prepare_roster(spark, data_dir))

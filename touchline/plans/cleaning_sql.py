@@ -86,8 +86,8 @@ ROSTER_MEASURES = f"""
 FOLDED_DOCUMENTS = query(
     """
     SELECT doc_id, folded,
-           len(list_filter(range(1, len(old) + 1), lambda i: old[i] <> new[i]))::INT AS chars_changed
+           len([i FOR i IN range(1, len(old) + 1) IF old[i] <> new[i]])::INT AS chars_changed
     FROM characters""",
     texts=f"SELECT doc_id, text, {folded('text')} AS folded FROM documents",
-    characters="SELECT *, string_split(text, '') AS old, string_split(folded, '') AS new FROM texts",
+    characters="SELECT *, split(text, '') AS old, split(folded, '') AS new FROM texts",
 )

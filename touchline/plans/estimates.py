@@ -21,7 +21,8 @@ def approx_games_per_player(
 ) -> DataFrame:
     """Each event name's distinct games, from yearly sketches saved as ``yearly_game_sketches``."""
     yearly = sketches.yearly_game_sketches(Dataset(spark, data_dir).events)
-    return sketches.games_per_player(Warehouse(spark, output).publish("yearly_game_sketches", yearly))
+    saved = Warehouse(spark, output).publish("yearly_game_sketches", yearly)
+    return sketches.games_per_player(saved)
 
 
 def approx_frequent_last_names(spark: SparkSession, data_dir: str) -> DataFrame:

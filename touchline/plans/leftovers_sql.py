@@ -21,7 +21,8 @@ MISSPELLING_CANDIDATES = query(
     SELECT player, row_number() OVER (PARTITION BY player ORDER BY distance, id)::INT AS place,
            id, distance
     FROM (SELECT player, id,
-                 min(levenshtein({_one_byte_each("text")}, {_one_byte_each("name")}))::INT AS distance
+                 min(levenshtein({_one_byte_each("text")},
+                                 {_one_byte_each("name")}))::INT AS distance
           FROM compared GROUP BY ALL)
     WHERE distance <= 2 QUALIFY place <= 3""",
     **LINKED,
@@ -84,7 +85,8 @@ ELIMINATION_LINKS = query(
     **LINKED,
     passes="""
         SELECT player, id, 0 AS pass_no, false AS linked, true AS stays_open
-        FROM unlinked_players p JOIN unlinked_ids r ON p.last_name = r.last_name AND event_team = club
+        FROM unlinked_players p
+        JOIN unlinked_ids r ON p.last_name = r.last_name AND event_team = club
         UNION ALL
         SELECT *, bool_or(linked) OVER () AND NOT bool_or(linked) OVER (PARTITION BY id)
         FROM (SELECT player, id, pass_no + 1,

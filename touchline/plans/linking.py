@@ -71,7 +71,7 @@ def unscoped_links(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def match_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link of the standard cascade, with the id's club and the matching round that made it."""
+    """Every link of the standard cascade, with the id's club and the matching round behind it."""
     return Dataset(spark, data_dir).linkage.links
 
 
@@ -103,7 +103,7 @@ def links_with_manual_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The main result: each linked player's roster attributes, goals, games and latest game date."""
+    """The main result: each linked player's roster attributes, goals, games and latest date."""
     return Warehouse(spark, output).publish("player_summary", Dataset(spark, data_dir).summary.rows)
 
 
@@ -118,7 +118,7 @@ def team_scoped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player summary with each event counted once, in its latest version, and each game once."""
+    """The player summary counting each game once, and each event once in its latest version."""
     data = Dataset(spark, data_dir)
     events = data.events.select(*DELIVERY_KEY, "id_odsp", "player", "event_team", "is_goal")
     games = game_listings(data.games, "date")

@@ -107,7 +107,8 @@ LATEST_VERDICTS = """
 
 LINKS_WITH_MANUAL_VERDICTS = query(
     """
-    SELECT player, id, match_round, 'rule' AS source FROM links ANTI JOIN verdicts USING (player, id)
+    SELECT player, id, match_round, 'rule' AS source
+    FROM links ANTI JOIN verdicts USING (player, id)
     UNION ALL
     SELECT player, id, match_round, if(match_round IS NULL, 'manual', 'confirmed')
     FROM verdicts LEFT JOIN links USING (player, id) WHERE is_match = 1""",

@@ -57,7 +57,8 @@ def player_team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goals logged for each team."""
-    return Dataset(spark, data_dir).events.groupBy("event_team").agg(F.sum("is_goal").alias("goals"))
+    events = Dataset(spark, data_dir).events
+    return events.groupBy("event_team").agg(F.sum("is_goal").alias("goals"))
 
 
 def team_scoring_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def goals_by_position_and_season(spark: SparkSession, data_dir: str) -> DataFram
     """The linked goals of each season by the scorer's roster position."""
     data = Dataset(spark, data_dir)
     goals = stamp_events(data.events.where(F.col("is_goal") == 1), data.games, data.linkage)
-    return goals.join(data.roster, "id").groupBy("season", "position").agg(F.count("*").alias("goals"))
+    scorers = goals.join(data.roster, "id")
+    return scorers.groupBy("season", "position").agg(F.count("*").alias("goals"))
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +191,7 @@ def rows_due_for_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair in ``link_reviews`` with the roster name and club needed to judge it."""
+    """Each pair in ``link_reviews`` with the roster name and club needed to check it."""
     data = Dataset(spark, data_dir)
     named = data.table("link_reviews").join(data.table("roster"), "id")
     return named.select("review_id", "player", "id", "name", "club", "is_match")

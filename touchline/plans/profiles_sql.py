@@ -20,7 +20,8 @@ BUSIEST_PLAYERS = """
 PLAYER_TEAMS = query("SELECT player, event_team, name, last_name FROM players", **PLAYERS)
 
 TEAMS_PER_PLAYER = query(
-    "SELECT player, count(DISTINCT event_team) AS teams FROM prepared_events GROUP BY ALL", **PREPARED
+    "SELECT player, count(DISTINCT event_team) AS teams FROM prepared_events GROUP BY ALL",
+    **PREPARED,
 )
 
 PLAYER_TEAM_TOTALS = query(
@@ -90,7 +91,7 @@ LATEST_GAME_BY_LEAGUE = "SELECT league, max(date) AS max_date FROM games GROUP B
 
 GAMES_BY_ARRIVAL = "SELECT DISTINCT * FROM games ORDER BY received_at DESC"
 
-SQUAD_LISTS = query("SELECT club, last_name, id, name FROM prepared_roster ORDER BY ALL", **PREPARED)
+SQUAD_LISTS = query("SELECT club, last_name, id, name FROM prepared_roster", **PREPARED)
 
 MEDIAN_FINISHING_BY_POSITION = """
     SELECT position, median(finishing) AS median_finishing FROM roster GROUP BY ALL"""

@@ -44,7 +44,8 @@ def player_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three scorers of each league and season, with copies and corrections resolved."""
     data = Dataset(spark, data_dir)
-    return attribution.season_top_scorers(data.events, data.games, data.linkage, data.table("roster"))
+    raw_roster = data.table("roster")
+    return attribution.season_top_scorers(data.events, data.games, data.linkage, raw_roster)
 
 
 def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ TEAM_SPELLS = query(
         WHERE player IS NOT NULL AND event_team IS NOT NULL AND date IS NOT NULL""",
     numbered="""
         SELECT *,
-               row_number() OVER (PARTITION BY player ORDER BY date, id_odsp, event_team) AS overall,
+               row_number() OVER (PARTITION BY player ORDER BY date, id_odsp, event_team)
+                   AS overall,
                row_number() OVER (PARTITION BY player, event_team ORDER BY date, id_odsp)
                    AS with_team
         FROM played""",

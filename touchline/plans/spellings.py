@@ -1,4 +1,4 @@
-"""What each cleaning rule does to the data, for whoever has to find out why a name will not link."""
+"""What each cleaning rule does to the data, for finding out why a name will not link."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def roster_initials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each roster name is one word, initialled or in full, which decides how it can link."""
+    """Whether each roster name is one word, initialled or in full, which decides how it links."""
     name = F.col("name")
     form = (
         F.when(~name.contains(" "), "one_word")

@@ -18,7 +18,7 @@ from touchline.sources.tables import read_table
 from touchline.streaming import jobs
 from touchline.streaming.backfill import DELIVERIES, backfill, catch_up, even_spans
 
-# A backfill delivers in order of arrival, so a small allowance keeps every row while bounding state.
+# A backfill delivers in order of arrival, so a small allowance keeps every row and bounds state.
 BACKFILL_DISORDER = "1 day"
 
 

@@ -106,6 +106,7 @@ class Warehouse:
         if not self.is_complete(name):
             return False
         self.spark.catalog.createTable(self.sql_name(name), self.path(name), "parquet")
-        if any(column.isPartition for column in self.spark.catalog.listColumns(self.sql_name(name))):
+        columns = self.spark.catalog.listColumns(self.sql_name(name))
+        if any(column.isPartition for column in columns):
             self.spark.catalog.recoverPartitions(self.sql_name(name))
         return True

@@ -181,7 +181,7 @@ class EventsWithGames:
 
 
 def without_copies(stream: DataFrame, key: Sequence[str], max_disorder: str | None) -> DataFrame:
-    """Keep the first row of each ``key``, and add ``arrival``, a clock that follows ``received_at``.
+    """Keep the first row of each ``key``, and add ``arrival``, a clock that tracks ``received_at``.
 
     By default every key is remembered, so rows may come in any order. For a feed that is read in
     about the order it was received, ``max_disorder`` (such as "2 days") says how far a row can lag
