@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql
 from tests.worlds import events_of, roster_of
 from touchline.operators.assignment import largest_pairing
-from touchline.operators.candidate_graph import connected_components
+from touchline.operators.candidate_graph import candidate_clusters, connected_components
 from touchline.operators.elimination import link_by_elimination
 from touchline.operators.group_solver import MAX_LOCAL_ROWS
 from touchline.operators.matching import Linkage, player_keys, roster_keys
 from touchline.operators.near_names import LONG_NAME, misspelling_candidates, reordering_candidates
 from touchline.plans import leftovers, leftovers_sql
+from touchline.plans.dataset import Dataset
 from touchline.sources.tables import literal_table
 
 both_solvers = pytest.mark.parametrize("max_local_rows", [MAX_LOCAL_ROWS, 4])
@@ -137,6 +138,13 @@ def test_largest_pairing_of_whole_tables(spark, request, folder):
     assert_largest_pairing(pairs, set(candidates))
 
 
+@both_solvers
+def test_candidate_clusters(spark, awkward_dir, max_local_rows):
+    data = Dataset(spark, awkward_dir)
+    clusters = candidate_clusters(player_keys(data.events), data.roster, max_local_rows)
+    assert assert_matches_sql(clusters, leftovers_sql.CANDIDATE_CLUSTERS, awkward_dir) > 0
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     draw = random.Random(7)
     edges = [(node, node + 1) for node in range(-150, 150)]

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.names import name_family
+from touchline.operators.group_solver import MAX_LOCAL_ROWS, solve_by_group
 from touchline.operators.hot_keys import attach
 from touchline.sources.scratch import cut_lineage, stage
 
@@ -37,25 +39,37 @@ def key_memberships(players: DataFrame, ids: DataFrame) -> DataFrame:
     return attach(members, shared.dropna(), "key", "inner")
 
 
-def candidate_clusters(players: DataFrame, ids: DataFrame) -> DataFrame:
+def candidate_clusters(
+    players: DataFrame, ids: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS
+) -> DataFrame:
     """Group everyone who has a candidate with all whom a chain of candidates connects them to.
 
     A cluster is named by its smallest id, and ``players`` and ``ids`` give its size.
     """
-    memberships = cut_lineage(
-        key_memberships(players, ids).select(
-            F.when(F.col("id").isNull(), "player").otherwise("id").alias("kind"),
-            F.coalesce("player", F.col("id").cast("string")).alias("member"),
-            "first_id",
-        )
+    memberships = key_memberships(players, ids).select(
+        F.when(F.col("id").isNull(), "player").otherwise("id").alias("kind"),
+        F.coalesce("player", F.col("id").cast("string")).alias("member"),
+        "key_name",
+        "first_id",
     )
+    memberships = cut_lineage(memberships)
     # Each key shrinks to its first id, and only members of several keys tie those together.
     members = memberships.groupBy("kind", "member").agg(F.min("first_id").alias("node"))
-    ties = attach(memberships, members, ["kind", "member"]).select("node", "first_id")
+    ties = (
+        attach(memberships, members, ["kind", "member"], "inner")
+        .where(F.col("node") != F.col("first_id"))
+        .select(name_family(F.col("key_name")).alias("family"), "node", "first_id")
+    )
+    components = solve_by_group(
+        ties,
+        "family",
+        _components_in_task,
+        connected_components,
+        "node bigint, component bigint",
+        max_local_rows,
+    )
     members = cut_lineage(
-        members.join(connected_components(ties), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
+        attach(members, components, "node").withColumn("component", F.coalesce("component", "node"))
     )
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"),
@@ -96,3 +110,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     return stage(edges.where(F.col("node") != F.col("neighbour")).distinct())
+
+
+def _components_in_task(edges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for one, other in edges:
+        parent[root(one)] = root(other)
+    return [(node, root(node)) for node in parent]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.operators.families import families_of, in_families
 from touchline.operators.keyed_table import KeyedTable, id_ranges, same_key
 from touchline.operators.matching import Matcher, link, player_keys
-from touchline.operators.summary import TOTALS, appearances, link_totals, players_of, team_totals
+from touchline.operators.summary import TOTALS, appearances, link_totals, team_totals
 from touchline.sources.batch_log import BatchLog
 
 _TEAM_KEY = ("player", "event_team")
@@ -114,7 +114,7 @@ class StoredSummary:
         new_games = self.games.write(delivery, games.select("id_odsp", "date"))
         self.totals.apply(delivery, events, self.games.before(delivery), new_games)
         totals = self.totals.read()
-        linked = link_totals(Matcher(players_of(totals), roster).linkage().scoped_links, totals)
+        linked = link_totals(Matcher(totals, roster).linkage().scoped_links, totals)
         self.table.sync(linked.select("player", "id", "club", *TOTALS))
 
     def read(self) -> DataFrame:

@@ -20,6 +20,8 @@ from touchline.operators.match_rules import NAME_COLUMNS, STANDARD_CASCADE, Matc
 from touchline.operators.prepare import with_name_keys
 from touchline.sources.scratch import cut_lineage
 
+PLAYER_COLUMNS = ("player", "event_team", "name", "last_name")
+
 # The most records of one name family that are matched in a single task.
 MAX_FAMILY_ROWS = 100_000
 
@@ -114,11 +116,13 @@ def roster_keys(roster: DataFrame, cascade: Sequence[MatchRound] = ()) -> DataFr
 
 
 class Matcher:
-    """Distinct ``players`` and a roster stacked into one table of records, ready to be matched.
+    """``players``, one row per player and team, stacked with a roster and ready to be matched.
 
     No rule on names links across a name family, so the records are shuffled by family once and
     all matching rounds run in place. Families of more than ``max_family_rows`` records, and
     cascades that match on something other than names, are spread over the cluster instead.
+
+    ``from_log`` gives the rows of ``players`` back from the checkpoint, with all their columns.
     """
 
     def __init__(
@@ -130,10 +134,12 @@ class Matcher:
     ):
         self.cascade = tuple(cascade)
         ids = roster_keys(roster, cascade)
-        records = players.unionByName(ids, allowMissingColumns=True)
-        family = F.xxhash64(F.coalesce(name_family(F.col("name")), F.col("id").cast("string")))
-        records = cut_lineage(records.withColumn("family", family))
-        self.players = records.where("id IS NULL").select(players.columns)
+        records = with_name_keys(players).unionByName(ids, allowMissingColumns=True)
+        # Nameless records match nothing, and are scattered so as not to form one huge family.
+        family = F.coalesce(name_family(F.col("name")), F.col("id").cast("string"), "event_team")
+        records = cut_lineage(records.withColumn("family", F.xxhash64(family)))
+        self.from_log = records.where("id IS NULL").select(players.columns)
+        self.players = records.where("player IS NOT NULL").select(*PLAYER_COLUMNS)
         self.ids = records.where("id IS NOT NULL").select(ids.columns)
 
         self._ordinary, self._huge = None, records

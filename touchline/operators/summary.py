@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from touchline.operators.hot_keys import attach
 from touchline.operators.match_rules import STANDARD_CASCADE, MatchRound
 from touchline.operators.matching import Linkage, Matcher
-from touchline.operators.prepare import with_name_keys
 from touchline.sources.schemas import PROFILE, RATINGS
-from touchline.sources.scratch import cut_lineage
 
 TOTALS = ("sum_goals", "num_of_games", "max_date")
 
@@ -38,8 +36,8 @@ def summarize(
     The log is read once: its totals name every player and team, so they also feed the matching.
     That leaves ``cascade`` the name keys and the team to compare.
     """
-    totals = cut_lineage(team_totals(events, games))
-    linkage = Matcher(players_of(totals), roster, cascade).linkage()
+    matcher = Matcher(team_totals(events, games), roster, cascade)
+    totals, linkage = matcher.from_log, matcher.linkage()
     rows = with_attributes(link_totals(linkage.scoped_links, totals), roster)
     return Summary(rows, totals, linkage)
 
@@ -86,11 +84,6 @@ def team_totals(events: DataFrame, games: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
-def players_of(totals: DataFrame) -> DataFrame:
-    """The distinct players and teams of unsplit ``team_totals``, with their name keys."""
-    return with_name_keys(totals.where(F.col("player").isNotNull()).select("player", "event_team"))
-
-
 def player_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Roll ``team_totals`` up to players, keeping those that have an event in a known game."""
     return (

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from touchline.operators import match_rules, matching, summary
 from touchline.sources import files
-from touchline.sources.scratch import cut_lineage
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -80,14 +79,15 @@ class TableBuild:
         stamp = files.read_note(self.warehouse.spark, self._stamp(name))
         return stamp == self.build_id and self.warehouse.is_complete(name)
 
-    @cached_property
+    @property
     def team_totals(self) -> DataFrame:
-        """The one pass over the log, made only when a table or a report needs it."""
-        return cut_lineage(summary.team_totals(self.events, self.games))
+        """The totals per player and team, which the audits of unmatched players need too."""
+        return self._matcher.from_log
 
     @cached_property
     def _matcher(self) -> matching.Matcher:
-        return matching.Matcher(summary.players_of(self.team_totals), self.roster)
+        """The one pass over the log, made only when a table or a report needs it."""
+        return matching.Matcher(summary.team_totals(self.events, self.games), self.roster)
 
     def _match(self, step: match_rules.MatchRound, claimed_table: str | None = None) -> DataFrame:
         claimed = self.warehouse.read(claimed_table) if claimed_table else None

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,6 +14,8 @@ from touchline.sources.scratch import new_folder
 
 DELIVERIES = 3
 
+_ROWS_PER_PARTITION = 500_000
+
 
 def catch_up(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything that has landed since the last run, then stop.
@@ -41,12 +44,13 @@ def backfill(
     """
     spark = feeds[0].sparkSession
     inboxes = [new_folder(spark, "inbox") for _ in feeds]
-    for due in even_spans(feeds[0], F.col("received_at"), deliveries):
-        streams = []
-        for feed, inbox in zip(feeds, inboxes):
-            feed.where(due).write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(feed.schema).parquet(inbox))
-        catch_up(job(*streams))
+    with _partitions_for(spark, feeds[0].count() // deliveries):
+        for due in even_spans(feeds[0], F.col("received_at"), deliveries):
+            streams = []
+            for feed, inbox in zip(feeds, inboxes):
+                feed.where(due).write.mode("append").parquet(inbox)
+                streams.append(spark.readStream.schema(feed.schema).parquet(inbox))
+            catch_up(job(*streams))
 
 
 def even_spans(rows: DataFrame, value: Column, count: int) -> list[Column]:
@@ -59,3 +63,19 @@ def even_spans(rows: DataFrame, value: Column, count: int) -> list[Column]:
     cuts = [F.lit(text).cast(value_type) for text in texts[:-1]]
     reached = [F.lit(False), *[value <= cut for cut in cuts], F.lit(True)]
     return [~earlier & later for earlier, later in pairwise(reached)]
+
+
+@contextmanager
+def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Lower the shuffle partitions to what batches of ``rows`` need, for the length of the block.
+
+    Spark never merges the partitions of a stateful stream, and each one commits files every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
+    spark.conf.set(setting, min(configured, needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
