@@ -1,5 +1,7 @@
 """The command line, from CSV files on disk to saved tables."""
 
+from datetime import date
+
 from tests.support import rows_of
 from touchline.cli import available_jobs, main
 from touchline.sources.schemas import FEEDS
@@ -29,6 +31,28 @@ def test_build_with_reports(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{output}/roster_set_aside"), "name") == [("no id",)]
 
 
+def test_build_from_exports_with_other_columns_in_another_order(spark, tmp_path):
+    attributes = ",".join(name.title() for name in FEEDS["roster"].names[3:])
+    exports = {
+        "roster": f",Club,Preferred Foot,Name,ID,{attributes}\n0,FC Barca,Left,L. Messo,7,5'7",
+        "events": "is_goal,text,player,event_team,id_odsp\n1,Goal!,lino messo,Barca,g",
+        "games": "odds,date,id_odsp\n1.5,2022-05-01,g",
+    }
+    arguments = ["build", "--output", str(tmp_path / "out"), "--by-header", "--reports"]
+    for feed, text in exports.items():
+        (tmp_path / feed).write_text(text)
+        arguments += [f"--{feed}", str(tmp_path / feed)]
+    main(arguments)
+    summary = spark.table("touchline.player_summary")
+    assert summary.dtypes[:4] == [
+        ("player", "string"),
+        ("id", "bigint"),
+        ("club", "string"),
+        ("height", "string"),
+    ]
+    assert rows_of(summary, "id", "height", "max_date") == [(7, "5'7", date(2022, 5, 1))]
+
+
 def test_run_saves_any_job(spark, tiny_dir, tmp_path):
     for job in ("team_name_gaps", "match_exact_name"):
         main(["run", job, "--data", tiny_dir, "--output", str(tmp_path)])

@@ -120,6 +120,10 @@ def test_rules_that_make_no_sense_are_rejected():
         MatchRound({})
     with pytest.raises(ValueError, match="event_team with club"):
         MatchRound({"name": "name"}, per_club=True)
+    with pytest.raises(ValueError, match="rename"):
+        MatchRound({"shirt": "key"})
+    with pytest.raises(ValueError, match="only the roster"):
+        MatchRound({"id": "id"})
 
 
 def test_cleaning_both_sides_merges_spellings(spark):

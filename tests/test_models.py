@@ -152,8 +152,11 @@ def test_components_equal_an_eigendecomposition(data):
         assert np.allclose(rows.variance_share, values[-component] / values.sum())
 
 
-def test_identical_players_have_one_style_and_no_components(spark):
-    roster = table(spark, ROSTER, [{"id": n, **dict.fromkeys(RATINGS, 61)} for n in range(3)])
-    assert skill_components(roster).collect() == []
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_distinct_players_than_styles(spark, kinds):
+    rows = [{"id": n, **dict.fromkeys(RATINGS, 61 + n % kinds)} for n in range(6)]
+    roster = table(spark, ROSTER, rows)
+    assert skill_components(roster).isEmpty() == (kinds == 1)
     styles = playing_styles(roster, literal_table(spark, [], TOTALS))
-    assert rows_of(styles) == [(n, 0, 0.0, None) for n in range(3)]
+    assert rows_of(styles.drop("style")) == [(n, 0.0, None) for n in range(6)]
+    assert styles.select("style").distinct().count() == kinds

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from touchline.operators.hot_keys import repeat_rows
-from touchline.operators.sequences import number_rows, running_totals, runs
+from touchline.operators.sequences import Slicing, number_rows, running_totals, runs
 from touchline.sources.tables import literal_table
 
 DRAW = random.Random(3)
@@ -18,7 +18,9 @@ SERIES = {
     "single": [4],
     "": [-1, 3, 3],
 }
-slicings = pytest.mark.parametrize("slices", [1, 6, 70])
+slicings = pytest.mark.parametrize(
+    "slicing", [Slicing(), Slicing(0, 1), Slicing(0, 6), Slicing(0, 70), Slicing(30, 6)], ids=str
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,29 +30,31 @@ def rows(spark):
 
 
 @slicings
-def test_running_totals(rows, slices):
+def test_running_totals(rows, slicing):
     expected = [
         (key, at, value, at + 1, sum(values[: at + 1]), sum(values[max(at - 4, 0) : at + 1]))
         for key, values in SERIES.items()
         for at, value in enumerate(values)
     ]
-    totals = running_totals(rows, ["key"], ["at"], F.col("value"), recent=5, slices=slices)
+    totals = running_totals(rows, ["key"], ["at"], F.col("value"), recent=5, slicing=slicing)
     assert rows_of(totals) == sorted(expected)
 
 
 @slicings
-def test_runs(rows, slices):
+def test_runs(rows, slicing):
     expected = []
     for key, values in SERIES.items():
         stretches = groupby(range(len(values)), key=values.__getitem__)
         for run_no, (value, positions) in enumerate(stretches, 1):
             positions = list(positions)
             expected.append((key, run_no, value, positions[0], positions[-1], len(positions)))
-    assert rows_of(runs(rows, ["key"], ["at"], "value", slices)) == sorted(expected)
+    assert rows_of(runs(rows, ["key"], ["at"], "value", slicing)) == sorted(expected)
 
 
-def test_number_rows(rows):
-    assert all(row.row_no == row.at + 1 for row in number_rows(rows, ["key"], ["at"]).collect())
+@slicings
+def test_number_rows(rows, slicing):
+    numbered = number_rows(rows, ["key"], ["at"], slicing)
+    assert rows_of(numbered) == rows_of(rows.withColumn("row_no", F.col("at") + 1))
 
 
 def test_repeat_rows_across_chunks(spark):

@@ -161,6 +161,15 @@ def test_sync_inserts_updates_and_removes_within_its_part(spark, tmp_path):
     assert rows_of(table.read()) == [(1, None), (2, None), (4, "d"), (10, "outside")]
 
 
+def test_a_table_can_be_replaced_by_rows_computed_from_itself(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(3))
+    table.replace(table.read().selectExpr("id + 10 AS id"))
+    assert rows_of(table.read()) == [(10,), (11,), (12,)]
+    table.replace(table.read().limit(0))
+    assert table.read().isEmpty()
+
+
 def test_a_merge_that_stops_while_replacing_a_shard_loses_nothing(spark, tmp_path, monkeypatch):
     def crash(_):
         for path in (tmp_path / "rows").glob("shard=*/*.parquet"):
@@ -173,4 +182,7 @@ def test_a_merge_that_stops_while_replacing_a_shard_loses_nothing(spark, tmp_pat
         patch.setattr(KeyedTable, "_publish", crash)
         table.merge(changes(spark, (2, 0, "added", False)))
     reopened = KeyedTable(spark, str(tmp_path), ["id"])
-    assert rows_of(reopened.read(), "id", "value") == [(1, "kept"), (2, "added")]
+    with pytest.raises(RuntimeError, match="interrupted"):
+        reopened.read()
+    reopened.merge(changes(spark, (3, 0, "next", False)))
+    assert rows_of(reopened.read(), "id", "value") == [(1, "kept"), (2, "added"), (3, "next")]

@@ -10,11 +10,11 @@ from tests.worlds import events_of, roster_of
 from touchline.operators.incremental import StoredLinks, StoredSummary
 from touchline.operators.keyed_table import KeyedTable
 from touchline.operators.roster_updates import StoredRoster
-from touchline.plans import linking_sql, streams_sql, updates_sql
+from touchline.plans import linking_sql, streams, streams_sql, updates_sql
 from touchline.plans.dataset import Dataset
 from touchline.sources.schemas import GAMES, MATCH_EVENTS
 from touchline.streaming import jobs
-from touchline.streaming.backfill import catch_up
+from touchline.streaming.backfill import backfill, catch_up
 
 
 @pytest.fixture
@@ -47,9 +47,9 @@ def land(rows, folder):
     ],
     ids=["current events", "daily team goals", "links", "player totals"],
 )
-def test_any_order_and_a_crash_just_after_the_merge(data, tmp_path, monkeypatch, start, statement):
-    def merge_then_crash(self, changes, merge=KeyedTable.merge):
-        merge(self, changes)
+def test_any_order_and_a_crash_just_after_the_write(data, tmp_path, monkeypatch, start, statement):
+    def publish_then_crash(self, publish=KeyedTable._publish):
+        publish(self)
         raise OSError("stopped")
 
     folder, inbox = str(tmp_path / "job"), tmp_path / "inbox"
@@ -57,13 +57,33 @@ def test_any_order_and_a_crash_just_after_the_merge(data, tmp_path, monkeypatch,
     catch_up(start(data, folder).writer(land(first, inbox)))
     stream = land(second, inbox)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(KeyedTable, "merge", merge_then_crash)
+        patch.setattr(KeyedTable, "_publish", publish_then_crash)
         catch_up(start(data, folder).writer(stream))
     resumed = catch_up(start(data, folder).writer(stream))
     assert [progress.batchId for progress in resumed.recentProgress] == [1]
     assert assert_matches_sql(start(data, folder).read(), statement, data.data_dir) > 0
 
 
+def test_a_backfill_loads_two_files_in_two_batches(spark, tiny_dir, monkeypatch):
+    runs = []
+    monkeypatch.setattr(streams, "catch_up", lambda writer: runs.append(catch_up(writer)))
+    loaded = streams.stream_load_events(spark, tiny_dir)
+    sizes = [run.lastProgress.numInputRows for run in runs]
+    assert len(sizes) == 2 and all(sizes) and sum(sizes) == loaded.count()
+
+
+def test_a_backfill_delivers_in_order_of_arrival_and_restores_the_settings(spark, data, tmp_path):
+    def job(events):
+        writer = events.writeStream.option("checkpointLocation", str(tmp_path))
+        return writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+
+    batches, settings_before = [], spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    arrivals = data.events.select("received_at")
+    backfill(job, arrivals)
+    assert len(batches) == 3 and sum(batches, []) == rows_of(arrivals)
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == settings_before
+
+
 def test_events_meet_their_games_in_any_order(spark, data, tmp_path):
     job = jobs.EventsWithGames(spark, str(tmp_path / "job"))
     feeds = [data.table("match_events"), data.games]

@@ -46,7 +46,12 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _build(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.output, options.database)
     build = build_from_files(
-        options.roster, options.events, options.games, warehouse, options.build_id
+        options.roster,
+        options.events,
+        options.games,
+        warehouse,
+        options.build_id,
+        options.by_header,
     )
     if options.reports:
         publish_reports(warehouse, build.team_totals, build.roster).show(truncate=False)
@@ -88,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--output", required=True, help="folder for the tables")
     build.add_argument("--database", default=DEFAULT_DATABASE, help="where SQL finds the tables")
     build.add_argument("--build-id", help="names the inputs; a rerun with the same id resumes")
+    build.add_argument("--by-header", action="store_true", help="find columns by name, not place")
     build.add_argument("--reports", action="store_true", help="also save the standing reports")
     build.set_defaults(command=_build)
 

@@ -74,8 +74,7 @@ def match_probabilities(
 
     ids = roster.select("id", _tidied("name").alias("name"), F.col("club").alias("team"))
     form = F.col("name").contains(" ").cast("int") + F.col("name").rlike(r"^.\.? ").cast("int")
-    ids = stage(ids.withColumn("form", form)).where(F.col("name") != "")
-    id_keys = _pattern_keys(ids, "id", "form")
+    id_keys = stage(_pattern_keys(ids.withColumn("form", form).where("name <> ''"), "id", "form"))
     tallies = stage(_names_per_pattern(id_keys, name_keys))
 
     chances = _fit(tallies, names, tolerance, max_iterations).chances(names)

@@ -25,8 +25,9 @@ def playing_styles(roster: DataFrame, summary: DataFrame, styles: int = 8) -> Da
     """
     points = stage(_with_features(roster))
     if _ratings_vary(points):
-        model = KMeans(k=styles, predictionCol="style", tol=0.1, seed=SEED).fit(points)
-        members = model.transform(points)
+        # The block solver fails when there are fewer distinct players than styles.
+        k_means = KMeans(k=styles, predictionCol="style", tol=0.1, seed=SEED, solver="row")
+        members = k_means.fit(points).transform(points)
     else:
         members = points.withColumn("style", F.lit(0))
 

@@ -1,10 +1,17 @@
-"""Load the three CSV feeds, and run the whole linkage from them."""
+"""Load the three CSV feeds, and run the whole linkage from them.
+
+Fields are taken by position, as ``schemas`` lists them. With ``by_header`` they are found by name
+instead, in any order and case, and further columns are carried along as text. All files of a feed
+must have the same layout.
+"""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.prepare import prepare_events, prepare_roster
 from touchline.operators.quality import split_roster
@@ -16,19 +23,25 @@ from touchline.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_roster(spark: SparkSession, path: str, view: str = "roster_feed") -> DataFrame:
+def load_roster(
+    spark: SparkSession, path: str, view: str = "roster_feed", by_header: bool = False
+) -> DataFrame:
     """Read and prepare the roster's files, and expose them to SQL as ``view``."""
-    return as_view(prepare_roster(read_csv(spark, path, schemas.ROSTER)), view)
+    return as_view(prepare_roster(_read_feed(spark, path, schemas.ROSTER, by_header)), view)
 
 
-def load_events(spark: SparkSession, path: str, view: str = "match_events_feed") -> DataFrame:
+def load_events(
+    spark: SparkSession, path: str, view: str = "match_events_feed", by_header: bool = False
+) -> DataFrame:
     """Read and prepare the event log's files, and expose them to SQL as ``view``."""
-    return as_view(prepare_events(read_csv(spark, path, schemas.MATCH_EVENTS)), view)
+    return as_view(prepare_events(_read_feed(spark, path, schemas.MATCH_EVENTS, by_header)), view)
 
 
-def load_games(spark: SparkSession, path: str, view: str = "games_feed") -> DataFrame:
+def load_games(
+    spark: SparkSession, path: str, view: str = "games_feed", by_header: bool = False
+) -> DataFrame:
     """Read the games' files, and expose them to SQL as ``view``."""
-    return as_view(read_csv(spark, path, schemas.GAMES), view)
+    return as_view(_read_feed(spark, path, schemas.GAMES, by_header), view)
 
 
 def as_view(rows: DataFrame, view: str) -> DataFrame:
@@ -43,17 +56,29 @@ def build_from_files(
     games_path: str,
     warehouse: Warehouse,
     build_id: str | None = None,
+    by_header: bool = False,
 ) -> TableBuild:
     """Turn three sets of CSV files into the link tables and the summary in ``warehouse``.
 
     Roster rows without a usable id take no part. They are saved as ``roster_set_aside``.
     """
     spark = warehouse.spark
-    roster, unusable = split_roster(load_roster(spark, roster_path))
+    roster, unusable = split_roster(load_roster(spark, roster_path, by_header=by_header))
     set_aside = warehouse.publish("roster_set_aside", unusable).count()
     if set_aside:
         log.warning("%d roster rows set aside in %s", set_aside, warehouse.path("roster_set_aside"))
-    events, games = load_events(spark, events_path), load_games(spark, games_path)
+    events = load_events(spark, events_path, by_header=by_header)
+    games = load_games(spark, games_path, by_header=by_header)
     build = TableBuild(events, games, roster, warehouse, build_id)
     build.run()
     return build
+
+
+def _read_feed(spark: SparkSession, path: str, schema: StructType, by_header: bool) -> DataFrame:
+    if not by_header:
+        return read_csv(spark, path, schema)
+    texts = read_csv(spark, path, inferSchema="false")
+    present = [schema[name] for name in map(str.lower, texts.columns) if name in schema.names]
+    return texts.withColumns(
+        {field.name: F.col(field.name).try_cast(field.dataType) for field in present}
+    )

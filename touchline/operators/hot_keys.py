@@ -25,7 +25,9 @@ def attach(
     return rows.join(per_key.withColumns({name: F.greatest(name, name) for name in key}), key, how)
 
 
-def split_by_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(
+    rows: DataFrame, key: str | list[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most ``limit`` rows, and those of larger keys if there are any.
 
     ``rows`` is read several times, so it should be cheap to read.

@@ -40,6 +40,9 @@ class StoredTotals:
         self, delivery: int, events: DataFrame, games: DataFrame, new_games: DataFrame | None = None
     ) -> None:
         """Add prepared ``events`` and any ``new_games`` to what is known, ``games`` included."""
+        self.table.recover()
+        if self._includes(delivery):
+            return
         new_games = games.limit(0) if new_games is None else new_games
         added = self.appearances.write(delivery, appearances(events.dropna(subset=["player"])))
         played = self.game_index.write(delivery, added.select("id_odsp").distinct())
@@ -48,24 +51,22 @@ class StoredTotals:
         after = team_totals(earlier.unionByName(added), games.unionByName(new_games))
         before = team_totals(earlier, games)
         parts = after.unionByName(before.withColumns({name: -F.col(name) for name in _ADDITIVE}))
-        parts = parts.withColumn("delivery", F.lit(None).cast("long"))
         if self.table.exists():
-            parts = parts.unionByName(self.table.read())
-
-        # A stored row names the last delivery it includes, so that a repeat cannot count twice.
-        last = F.col("delivery")
-        is_due = F.bool_or(last.isNull()) & F.bool_and(last.isNull() | (last < delivery))
+            parts = parts.unionByName(self.read())
         totals = parts.groupBy(*_TEAM_KEY).agg(
-            *[F.sum(name).alias(name) for name in _ADDITIVE],
-            F.max("max_date").alias("max_date"),
-            F.when(is_due, F.lit(delivery).cast("long")).alias("delivery"),
+            *[F.sum(name).alias(name) for name in _ADDITIVE], F.max("max_date").alias("max_date")
         )
-        self.table.merge(totals.dropna(subset=["delivery"]))
+        self.table.replace(totals.withColumn("delivery", F.lit(delivery).cast("long")))
 
     def read(self) -> DataFrame:
         """The totals per player and team."""
         return self.table.read().drop("delivery")
 
+    def _includes(self, delivery: int) -> bool:
+        """The totals are replaced all at once, and every row names the last delivery in them."""
+        row = self.table.read().first() if self.table.exists() else None
+        return row is not None and row.delivery >= delivery
+
     def _appearances_before(self, delivery: int, games: DataFrame) -> DataFrame:
         """Earlier appearances in ``games``, read only from the deliveries that have some."""
         mentions = self.game_index.read().where(F.col("batch") < delivery)

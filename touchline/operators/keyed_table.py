@@ -33,7 +33,7 @@ class KeyedTable:
     bring the key back. ``shard`` must follow from the key and have a limited number of values.
 
     A merge rewrites only the shards that it touches. Their new contents are first saved in full
-    beside the table, so a merge that stops half-way is completed by whoever opens the table next.
+    beside the table, so a merge that stops half-way is completed by the next one or by ``recover``.
     """
 
     def __init__(
@@ -60,10 +60,8 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Insert, update and remove rows. Without a version, a key may occur only once."""
-        if "removed" not in changes.columns:
-            changes = changes.withColumn("removed", F.lit(False))
-        shard = F.lit(0) if self.shard is None else self.shard.cast("int")
-        changes = changes.withColumn("shard", shard)
+        self.recover()
+        changes = self._as_stored(changes)
         if not self.exists():
             self._replace_shards(self._winners(changes))
             return
@@ -72,15 +70,25 @@ class KeyedTable:
         if self.shard is not None:
             touched = changes.agg(F.collect_set("shard")).first()[0]
             stored = stored.where(F.col("shard").isin(touched))
-        untouched = same_key(stored, changes, self.key, "left_anti")
+        keys = changes.select(*self.key)
         if self.version:
-            changes = changes.unionByName(same_key(stored, changes, self.key, "left_semi"))
+            keys = keys.distinct()
+            changes = changes.unionByName(same_key(stored, keys, self.key, "left_semi"))
+        untouched = same_key(stored, keys, self.key, "left_anti")
         self._replace_shards(untouched.unionByName(self._winners(changes)))
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows of an unsharded table. They may be computed from its present ones."""
+        if self.shard is not None:
+            raise ValueError("only an unsharded table can be replaced whole; use sync")
+        self.recover()
+        self._replace_shards(self._as_stored(rows))
+
     def sync(
         self, rows: DataFrame, part: Callable[[DataFrame], DataFrame] = lambda stored: stored
     ) -> None:
         """Make the table, or the given ``part`` of it, equal ``rows`` by merging what differs."""
+        self.recover()
         if self.exists():
             stored = part(self.read())
             gone = same_key(stored, rows, self.key, "left_anti").withColumn("removed", F.lit(True))
@@ -88,6 +96,16 @@ class KeyedTable:
             rows = differing.withColumn("removed", F.lit(False)).unionByName(gone)
         self.merge(rows)
 
+    def recover(self) -> None:
+        """Complete a merge that stopped while replacing shards. Only the writer may call this."""
+        if self.exists() and self._note("status") == _PUBLISHING:
+            self._publish()
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if "removed" not in rows.columns:
+            rows = rows.withColumn("removed", F.lit(False))
+        return rows.withColumn("shard", F.lit(0) if self.shard is None else self.shard.cast("int"))
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         winners = latest(rows, self.key, self.version) if self.version else rows
         return winners if self.shard is None else winners.hint("rebalance", "shard")
@@ -96,7 +114,7 @@ class KeyedTable:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been merged into {self.folder}")
         if self._note("status") == _PUBLISHING:
-            self._publish()
+            raise RuntimeError(f"a merge into {self.folder} is under way or was interrupted")
         return self._read_folder("rows")
 
     def _replace_shards(self, rows: DataFrame) -> None:
@@ -107,7 +125,8 @@ class KeyedTable:
         self._publish()
 
     def _publish(self) -> None:
-        writer = self._read_folder("pending").write.option("partitionOverwriteMode", "dynamic")
+        extent = "static" if self.shard is None else "dynamic"
+        writer = self._read_folder("pending").write.option("partitionOverwriteMode", extent)
         writer.parquet(f"{self.folder}/rows", mode="overwrite", partitionBy="shard")
         files.write_note(self.spark, f"{self.folder}/status", _IDLE)
 

@@ -18,6 +18,9 @@ from touchline.operators.key_groups import KeyGroups, derive
 # Columns that follow from a name, so that a player or an id has one value of each.
 NAME_COLUMNS = frozenset({"player", "name", "last_name"})
 
+# Columns that the rules add to the records, and that therefore cannot be compared.
+_WORKING_COLUMNS = frozenset({"family", "member", "free", "key", "partner", "match_round"})
+
 
 @dataclass(frozen=True)
 class MatchRound:
@@ -37,6 +40,10 @@ class MatchRound:
     def __post_init__(self):
         if not self.on:
             raise ValueError("a matching round needs at least one pair of key columns")
+        if taken := _WORKING_COLUMNS.intersection([*self.on, *self.on.values()]):
+            raise ValueError(f"rename {sorted(taken)}: the matching rules use these names")
+        if "id" in self.on or "player" in self.on.values():
+            raise ValueError("only the roster may have a column id, and only events a player")
         if self.per_club and self.on.get("event_team") != "club":
             raise ValueError("a per-club matching round must compare event_team with club")
 
@@ -82,6 +89,9 @@ def apply_rules(records: DataFrame, steps: Sequence[MatchRound], groups: KeyGrou
             partner="if(linked, offer, partner)",
             match_round=f"if(linked, {number}, match_round)",
         ).selectExpr(*[f"`{name}`" for name in carried])
+        if not any(later.per_club for later in steps[number:]):
+            # Only a per-club rule looks at players who are already linked.
+            records = records.where("free OR id IS NOT NULL")
     linked_ids = records.where("id IS NOT NULL AND partner IS NOT NULL")
     return linked_ids.selectExpr("partner AS player", "id", "club", "match_round")
 

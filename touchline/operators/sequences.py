@@ -1,19 +1,46 @@
-"""Ordered computations per key that do not put a whole key into one task.
+"""Ordered computations per key that do not put a huge key into one task.
 
-A window on a name that holds a third of the log would sort that third in a single task. Here the
-rows are first cut into *slices*: evenly sized ranges of key and order. Windows run within a slice,
-and what a key carries from one slice into the next is worked out from one row per slice.
+Ordinary keys go through a plain window. For a name that holds a third of the log, that would sort
+the third in a single task, so its rows are first cut into *slices*: evenly sized ranges of key and
+order. Windows then run within a slice, and what a key carries from one slice into the next is
+worked out from one row per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.hot_keys import split_by_size
 from touchline.sources.scratch import cut_lineage
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """Keys with more than ``above_rows`` rows are cut into ``slices``; by default Spark decides."""
+
+    above_rows: int = 200_000
+    slices: int | None = None
+
+    def apply(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], within: Step, stitch: Step
+    ) -> DataFrame:
+        """Run ``within`` on every key and ``slice``, and ``stitch`` the results of huge keys."""
+        ordinary, huge = split_by_size(cut_lineage(rows), list(key), self.above_rows)
+        result = within(ordinary.withColumn("slice", F.lit(0))).drop("slice")
+        if huge is None:
+            return result
+        count = [self.slices] if self.slices else []
+        ranges = huge.repartitionByRange(*count, *key, *order)
+        # Range bounds are sampled anew in every job, so the checkpoint is what fixes the slices.
+        pieces = cut_lineage(within(ranges.withColumn("slice", F.spark_partition_id())))
+        return result.unionByName(stitch(pieces).select(result.columns))
+
 
 def running_totals(
     rows: DataFrame,
@@ -21,7 +48,7 @@ def running_totals(
     order: Sequence[str],
     value: Column,
     recent: int = 1,
-    slices: int | None = None,
+    slicing: Slicing = Slicing(),
 ) -> DataFrame:
     """Add ``row_no``, the ``total`` of ``value`` so far, and its ``recent_total``.
 
@@ -30,44 +57,49 @@ def running_totals(
     """
     value = value.cast("long")
     in_slice = Window.partitionBy(*key, "slice").orderBy(*order)
-    last_values = F.array_compact(F.array(*[F.lag(value, n).over(in_slice) for n in range(recent)]))
-    local = cut_lineage(
-        _sliced(rows, key, order, slices).withColumns(
+    across = Window.partitionBy(*key).orderBy("slice")
+
+    def within(sliced: DataFrame) -> DataFrame:
+        newest_first = F.array(*[F.lag(value, back).over(in_slice) for back in range(recent)])
+        return sliced.withColumns(
             {
                 "row_no": F.row_number().over(in_slice).cast("long"),
                 "total": F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
                 "recent_total": F.sum(value).over(in_slice.rowsBetween(1 - recent, 0)),
-                "closing_values": F.when(F.lead(value).over(in_slice).isNull(), last_values),
+                "closing_values": F.when(F.lead(value).over(in_slice).isNull(), newest_first),
             }
         )
-    )
 
-    across = Window.partitionBy(*key).orderBy("slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    closings = F.collect_list("closing_values").over(across.rowsBetween(-recent, -1))
-    carried = local.where(F.col("closing_values").isNotNull()).select(
-        *key,
-        "slice",
-        F.sum("row_no").over(earlier).alias("rows_before"),
-        F.sum("total").over(earlier).alias("total_before"),
-        F.flatten(F.reverse(closings)).alias("values_before"),
-    )
-
-    still_needed = F.greatest(recent - F.col("row_no"), F.lit(0)).cast("int")
-    recent_before = F.aggregate(
-        F.slice("values_before", 1, still_needed), F.lit(0).cast("long"), lambda a, b: a + b
-    )
-    return _with_carry(local, carried.where(F.col("rows_before").isNotNull()), key).select(
-        *rows.columns,
-        (F.col("row_no") + F.zeroifnull("rows_before")).alias("row_no"),
-        (F.col("total") + F.zeroifnull("total_before")).alias("total"),
-        (F.col("recent_total") + F.zeroifnull(recent_before)).alias("recent_total"),
-    )
-
-
-def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    def stitch(pieces: DataFrame) -> DataFrame:
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        closings = F.collect_list("closing_values").over(across.rowsBetween(-recent, -1))
+        carried = pieces.where(F.col("closing_values").isNotNull()).select(
+            *key,
+            "slice",
+            F.sum("row_no").over(earlier).alias("rows_before"),
+            F.sum("total").over(earlier).alias("total_before"),
+            F.array_compact(F.flatten(F.reverse(closings))).alias("values_before"),
+        )
+        still_needed = F.greatest(recent - F.col("row_no"), F.lit(0)).cast("int")
+        recent_before = F.aggregate(
+            F.slice("values_before", 1, still_needed), F.lit(0).cast("long"), lambda a, b: a + b
+        )
+        return _with_carry(pieces, carried.where(F.col("rows_before") > 0), key).withColumns(
+            {
+                "row_no": F.col("row_no") + F.zeroifnull("rows_before"),
+                "total": F.col("total") + F.zeroifnull("total_before"),
+                "recent_total": F.col("recent_total") + F.zeroifnull(recent_before),
+            }
+        )
+
+    return slicing.apply(rows, key, order, within, stitch).drop("closing_values")
+
+
+def number_rows(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], slicing: Slicing = Slicing()
+) -> DataFrame:
     """Add ``row_no``, which counts each key's rows from 1."""
-    return running_totals(rows, key, order, F.lit(0)).drop("total", "recent_total")
+    return running_totals(rows, key, order, F.lit(0), slicing=slicing).drop("total", "recent_total")
 
 
 def runs(
@@ -75,7 +107,7 @@ def runs(
     key: Sequence[str],
     order: Sequence[str],
     label: str,
-    slices: int | None = None,
+    slicing: Slicing = Slicing(),
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows with the same ``label``.
 
@@ -83,54 +115,48 @@ def runs(
     ``last`` are the range of the leading ``order`` column. Key and label may not be null.
     """
     in_slice = Window.partitionBy(*key, "slice").orderBy(*order)
-    changes = ~F.col(label).eqNullSafe(F.lag(label).over(in_slice))
-    pieces = cut_lineage(
-        _sliced(rows, key, order, slices)
-        .withColumn("changes", changes)
-        .withColumn(
-            "piece", F.count_if("changes").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-        )
-        .groupBy(*key, "slice", "piece", label)
-        .agg(
-            F.min(order[0]).alias("first"),
-            F.max(order[0]).alias("last"),
-            F.count("*").alias("length"),
+    across = Window.partitionBy(*key).orderBy("slice")
+
+    def within(sliced: DataFrame) -> DataFrame:
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            sliced.withColumn("changes", ~F.col(label).eqNullSafe(F.lag(label).over(in_slice)))
+            .withColumn("run_no", F.count_if("changes").over(so_far))
+            .groupBy(*key, "slice", "run_no", label)
+            .agg(
+                F.min(order[0]).alias("first"),
+                F.max(order[0]).alias("last"),
+                F.count("*").alias("length"),
+            )
         )
-    )
 
-    across = Window.partitionBy(*key).orderBy("slice")
-    continues = F.col("opens_with").eqNullSafe(F.lag("closes_with").over(across)).cast("int")
-    runs_so_far = F.sum(F.col("pieces") - F.col("continues")).over(across)
-    carried = (
-        pieces.groupBy(*key, "slice")
-        .agg(
-            F.max("piece").alias("pieces"),
-            F.min_by(label, "piece").alias("opens_with"),
-            F.max_by(label, "piece").alias("closes_with"),
+    def stitch(pieces: DataFrame) -> DataFrame:
+        continues = F.col("opens_with").eqNullSafe(F.lag("closes_with").over(across)).cast("int")
+        runs_so_far = F.sum(F.col("runs") - F.col("continues")).over(across)
+        carried = (
+            pieces.groupBy(*key, "slice")
+            .agg(
+                F.max("run_no").alias("runs"),
+                F.min_by(label, "run_no").alias("opens_with"),
+                F.max_by(label, "run_no").alias("closes_with"),
+            )
+            .withColumn("continues", continues)
+            .select(*key, "slice", (runs_so_far - F.col("runs")).alias("runs_before"))
         )
-        .withColumn("continues", continues)
-        .select(*key, "slice", (runs_so_far - F.col("pieces")).alias("runs_before"))
-    )
-
-    return (
-        _with_carry(pieces, carried.where(F.col("runs_before") > 0), key)
-        .groupBy(*key, (F.col("piece") + F.zeroifnull("runs_before")).alias("run_no"), label)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("length").alias("length"),
+        return (
+            _with_carry(pieces, carried.where(F.col("runs_before") > 0), key)
+            .withColumn("run_no", F.col("run_no") + F.zeroifnull("runs_before"))
+            .groupBy(*key, "run_no", label)
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.sum("length").alias("length"),
+            )
         )
-    )
 
-
-def _sliced(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], slices: int | None
-) -> DataFrame:
-    """Add ``slice``. Its bounds are sampled anew per job, so checkpoint before branching."""
-    count = [slices] if slices else []
-    return rows.repartitionByRange(*count, *key, *order).withColumn("slice", F.spark_partition_id())
+    return slicing.apply(rows, key, order, within, stitch)
 
 
-def _with_carry(local: DataFrame, carried: DataFrame, key: Sequence[str]) -> DataFrame:
+def _with_carry(pieces: DataFrame, carried: DataFrame, key: Sequence[str]) -> DataFrame:
     # Only a slice's first key can have begun earlier, so there is at most one carry per slice.
-    return local.join(F.broadcast(carried), [*key, "slice"], "left")
+    return pieces.join(F.broadcast(carried), [*key, "slice"], "left")

@@ -1,7 +1,7 @@
 """Backfills: each streaming job run over the stored tables, in several deliveries.
 
 The job is stopped after every delivery and resumed for the next. Results go to scratch storage; to
-keep a job running on a folder of your own, use ``touchline.streaming.jobs`` or the command line.
+keep a job running on a folder of your own, use ``touchline.streaming.jobs``.
 """
 
 from __future__ import annotations

@@ -7,19 +7,19 @@ from pyspark.sql import SparkSession
 
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Store one line of text, such as a progress marker, in place of any earlier one."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -29,7 +29,7 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
 
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The text that ``write_note`` stored, or None if there is none."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
@@ -39,12 +39,7 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
-def remove(spark: SparkSession, location: str) -> None:
-    """Delete a folder. Only for folders that the caller itself has made."""
-    file_system, path = _resolve(spark, location)
-    file_system.delete(path, True)
-
-
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path behind a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

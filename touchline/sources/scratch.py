@@ -55,7 +55,8 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
     if clean_up := _clean_up.get():
-        clean_up.callback(files.remove, spark, folder)
+        file_system, path = files.resolve(spark, folder)
+        clean_up.callback(file_system.delete, path, True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

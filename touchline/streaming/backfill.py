@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +44,7 @@ def backfill(
     """
     spark = feeds[0].sparkSession
     inboxes = [new_folder(spark, "inbox") for _ in feeds]
-    with _partitions_for(spark, feeds[0].count() // deliveries):
+    with _tuned_for_backfill(spark, feeds[0].count() // deliveries):
         for due in even_spans(feeds[0], F.col("received_at"), deliveries):
             streams = []
             for feed, inbox in zip(feeds, inboxes):
@@ -66,16 +66,20 @@ def even_spans(rows: DataFrame, value: Column, count: int) -> list[Column]:
 
 
 @contextmanager
-def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Lower the shuffle partitions to what batches of ``rows`` need, for the length of the block.
+def _tuned_for_backfill(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Spare stateful streams needless commits for the length of the block, given ``rows`` a batch.
 
-    Spark never merges the partitions of a stateful stream, and each one commits files every batch.
+    Spark never merges their partitions, and each one commits files in every batch. It would also
+    run an empty batch just to expire state, which the next delivery does anyway.
     """
-    setting = "spark.sql.shuffle.partitions"
-    configured = int(spark.conf.get(setting))
+    partitions = "spark.sql.shuffle.partitions"
     needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
-    spark.conf.set(setting, min(configured, needed))
-    try:
+    settings = {
+        partitions: min(int(spark.conf.get(partitions)), needed),
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(setting, configured)
