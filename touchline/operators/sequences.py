@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.hot_keys import split_by_size
-from touchline.sources.scratch import cut_lineage
+from touchline.sources.scratch import cut_lineage, stage
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -31,7 +31,7 @@ class Slicing:
         self, rows: DataFrame, key: Sequence[str], order: Sequence[str], within: Step, stitch: Step
     ) -> DataFrame:
         """Run ``within`` on every key and ``slice``, and ``stitch`` the results of huge keys."""
-        ordinary, huge = split_by_size(cut_lineage(rows), list(key), self.above_rows)
+        ordinary, huge = split_by_size(stage(rows), list(key), self.above_rows)
         result = within(ordinary.withColumn("slice", F.lit(0))).drop("slice")
         if huge is None:
             return result

@@ -46,7 +46,7 @@ def similar_names(
             F.xxhash64("player", "text").alias("text_id"),
             F.col("player").isNotNull().alias("in_log"),
             F.coalesce("player", "text").alias("label"),
-            trigrams(F.col("text")).alias("grams"),
+            F.transform(trigrams(F.col("text")), _gram_number).alias("grams"),
         )
     ).where(F.size("grams") > 0)
 
@@ -78,6 +78,12 @@ def similar_names(
     )
 
 
+def _gram_number(gram: Column) -> Column:
+    """Three code points of 21 bits each fit one long, which compares much faster than text."""
+    first, second, third = (F.ascii(gram.substr(at, 1)).cast("long") for at in (1, 2, 3))
+    return F.shiftleft(first, 42) + F.shiftleft(second, 21) + third
+
+
 def _sharing_a_key(keyed: DataFrame) -> DataFrame:
     left = keyed.where("in_log").select("key", F.col("text_id").alias("left"))
     right = keyed.where("NOT in_log").select("key", F.col("text_id").alias("right"))
@@ -86,18 +92,19 @@ def _sharing_a_key(keyed: DataFrame) -> DataFrame:
 
 def _band_hashes(grams: Column, bands: int, hashes_per_band: int) -> Column:
     """One bucket number per band for a non-empty set of grams."""
-    draws = np.random.default_rng(0).integers(2**64, size=(hashes_per_band, bands), dtype=np.uint64)
+    draws = np.random.default_rng(0).integers(2**64, size=(bands, hashes_per_band), dtype=np.uint64)
     multipliers = draws | np.uint64(1)
 
     @F.arrow_udf("array<bigint>")
     def band_hashes(sets: pa.Array) -> pa.Array:
         members = sets.flatten().to_numpy().view(np.uint64)
         starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        buckets = np.zeros((len(sets), bands), dtype=np.uint64)
-        for row in multipliers:
-            buckets = buckets * row + np.minimum.reduceat(members[:, None] * row, starts)
+        buckets = np.zeros((bands, len(sets)), dtype=np.uint64)
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            smallest = np.minimum.reduceat(members * multiplier, starts)
+            buckets[band] = buckets[band] * multiplier + smallest
         ends = np.arange(len(sets) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(ends, buckets.view(np.int64).ravel())
+        return pa.ListArray.from_arrays(ends, buckets.view(np.int64).T.ravel())
 
     return band_hashes(F.transform(grams, lambda gram: F.xxhash64(gram)))
 
