@@ -42,7 +42,7 @@ def test_types_are_inferred_and_options_passed_on(spark, tmp_path):
 
 
 def test_an_archive_comes_back_whole_from_any_number_of_parts(spark, tmp_path):
-    lines = [HEADER, "", HEADER, *[f"g{number}" for number in range(200)], "g0"]
+    lines = [HEADER, "", HEADER, *[f"g{number}" for number in range(200)], "g0", " \t "]
     archive = literal_table(spark, [("one.csv", *line) for line in enumerate(lines, 1)], ARCHIVE)
     unpack_archive(archive.repartition(7), GAMES, str(tmp_path))
     assert len(list(tmp_path.glob("part-*"))) == 7

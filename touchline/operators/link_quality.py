@@ -36,7 +36,8 @@ def funnel(linkage: Linkage) -> DataFrame:
         standing(linkage.ids, "id"),
     )
     counted = ("links", "players", "ids", "players_left", "ids_left")
-    return flags.groupBy("match_round").agg(*[F.count_if(name).alias(name) for name in counted])
+    counts = flags.groupBy("match_round").agg(*[F.count_if(name).alias(name) for name in counted])
+    return counts.orderBy("match_round")
 
 
 def doubtful_links(linkage: Linkage) -> DataFrame:

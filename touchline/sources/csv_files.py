@@ -57,7 +57,8 @@ def unpack_archive(archive: DataFrame, schema: StructType, folder: str) -> None:
     Every task writes a file with a header of its own. Nothing is shuffled, and an archived file
     of any size comes back in parts instead of passing through one task.
     """
-    line = F.col("line_text")
+    # Spark's reader would take a line of tabs for a blank one; a final comma keeps it as a row.
+    line = F.regexp_replace("line_text", r"\A *[\x00-\x1f][\x00-\x20]*\z", "$0,")
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     header = F.lit(",".join(schema.names) + "\n")
     text = data_lines(archive).select(F.when(opens_file, F.concat(header, line)).otherwise(line))
