@@ -7,6 +7,8 @@ import pytest
 from tests.support import rows_of
 from tests.worlds import events_of, games_of, roster_of
 from touchline.operators import analyses, audits
+from touchline.operators.attribution import for_each_link
+from touchline.operators.matching import link
 from touchline.operators.summary import summarize
 from touchline.plans import profiles, reports
 from touchline.sources.tables import literal_table
@@ -67,6 +69,13 @@ def test_nameless_events_are_no_scorer(summary):
     assert rows_of(audits.head_count(scorers)) == [(1,)]
 
 
+def test_totals_reach_every_link_once_through_any_number_of_lanes(spark):
+    roster = roster_of(spark, *[(n, "Rafo", "Barca") for n in range(20)], (20, "Neyo", None))
+    events = events_of(spark, ("rafo", "Barca"), ("rafo", "Nordby"), ("neyo", None))
+    credited = for_each_link(events, link(events, roster), links_per_lane=3)
+    assert rows_of(credited, "player", "id") == [("neyo", 20), *[("rafo", n) for n in range(20)]]
+
+
 def test_medians_interpolate_and_heights_sort_as_text(spark):
     rows = [("5'2", 10), ("5'2", 11), ("5'2", 14), ("5'10", 12), (None, 20), ("6'0", None)]
     medians = analyses.median_goals_by_height(

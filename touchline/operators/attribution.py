@@ -25,6 +25,25 @@ def applying_links(linkage: Linkage) -> DataFrame:
     )
 
 
+def for_each_link(totals: DataFrame, linkage: Linkage, links_per_lane: int = 256) -> DataFrame:
+    """Repeat totals per player and team for every ``id`` whose link applies.
+
+    Totals are too small for Spark to see skew in, yet a name with thousands of ids at one club
+    multiplies them. Such links are dealt to several lanes, which different tasks join.
+    """
+    lanes = applying_links(linkage).select(
+        "player", "event_team", F.ceil(F.col("applying") / links_per_lane).alias("lanes")
+    )
+    links = by_player_and_team(linkage.links_by_team, lanes, "inner").select(
+        "player", "event_team", "id", F.pmod(F.xxhash64("id"), "lanes").alias("its_lane")
+    )
+    in_lanes = by_player_and_team(totals, lanes, "inner").withColumn(
+        "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    )
+    credited = by_player_and_team(in_lanes, links.hint("merge"), "inner")
+    return credited.where("lane = its_lane").select(*totals.columns, "id")
+
+
 def stamp_events(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataFrame:
     """Each event with its season, once per link that applies, or once with no id if none does."""
     stamped = by_player_and_team(with_game(events, games, "season"), linkage.links_by_team)
@@ -93,7 +112,7 @@ def season_top_scorers(
         .count()
     )
     per_id = (
-        by_player_and_team(per_team, linkage.links_by_team, "inner")
+        for_each_link(per_team, linkage)
         .groupBy("league", "season", "id")
         .agg(F.sum("count").alias("goals"))
     )
