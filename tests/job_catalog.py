@@ -3,12 +3,10 @@
 from touchline.plans import (
     cleaning,
     cleaning_sql,
-    input_checks,
-    input_checks_sql,
+    diagnostics,
+    diagnostics_sql,
     leftovers,
     leftovers_sql,
-    link_checks,
-    link_checks_sql,
     linking,
     linking_sql,
     loading,
@@ -25,6 +23,8 @@ from touchline.plans import (
     streams_sql,
     updates,
     updates_sql,
+    validation,
+    validation_sql,
 )
 
 JOBS_WITH_SQL = {
@@ -34,23 +34,20 @@ JOBS_WITH_SQL = {
     cleaning.fold_accents: cleaning_sql.FOLDED_DOCUMENTS,
     cleaning.save_prepared_roster: cleaning_sql.PREPARED_ROSTER,
     cleaning.saved_roster_keys: cleaning_sql.ROSTER_KEYS,
-    input_checks.input_quality_report: input_checks_sql.INPUT_FAULTS,
-    input_checks.validate_events: input_checks_sql.EVENT_STATUSES,
-    input_checks.score_reconciliation: input_checks_sql.RECONCILED_SCORES,
+    diagnostics.linkage_funnel: diagnostics_sql.FUNNEL,
+    diagnostics.doubtful_links: diagnostics_sql.DOUBTFUL_LINKS,
+    diagnostics.link_precision_by_round: diagnostics_sql.PRECISION,
+    diagnostics.link_coverage_by_season: diagnostics_sql.COVERAGE,
+    diagnostics.goal_attribution_balance: diagnostics_sql.GOAL_BALANCE,
+    diagnostics.unmatched_player_reasons: diagnostics_sql.PLAYER_REASONS,
+    diagnostics.unmatched_roster_reasons: diagnostics_sql.ROSTER_REASONS,
+    diagnostics.ambiguous_match_keys: diagnostics_sql.AMBIGUOUS_KEYS,
+    diagnostics.team_name_gaps: diagnostics_sql.TEAM_GAPS,
+    diagnostics.team_alias_suggestions: diagnostics_sql.TEAM_ALIASES,
     leftovers.fuzzy_name_candidates: leftovers_sql.MISSPELLING_CANDIDATES,
     leftovers.reordered_name_candidates: leftovers_sql.REORDERING_CANDIDATES,
     leftovers.match_by_elimination: leftovers_sql.ELIMINATION_LINKS,
     leftovers.candidate_clusters: leftovers_sql.CANDIDATE_CLUSTERS,
-    link_checks.linkage_funnel: link_checks_sql.FUNNEL,
-    link_checks.doubtful_links: link_checks_sql.DOUBTFUL_LINKS,
-    link_checks.link_precision_by_round: link_checks_sql.PRECISION,
-    link_checks.link_coverage_by_season: link_checks_sql.COVERAGE,
-    link_checks.goal_attribution_balance: link_checks_sql.GOAL_BALANCE,
-    link_checks.unmatched_player_reasons: link_checks_sql.PLAYER_REASONS,
-    link_checks.unmatched_roster_reasons: link_checks_sql.ROSTER_REASONS,
-    link_checks.ambiguous_match_keys: link_checks_sql.AMBIGUOUS_KEYS,
-    link_checks.team_name_gaps: link_checks_sql.TEAM_GAPS,
-    link_checks.team_alias_suggestions: link_checks_sql.TEAM_ALIASES,
     linking.match_exact_name: linking_sql.EXACT_NAME_LINKS,
     linking.match_initial_team: linking_sql.INITIAL_AND_TEAM_LINKS,
     linking.claimed_links_two_rounds: linking_sql.CLAIMED_AFTER_TWO,
@@ -152,4 +149,7 @@ JOBS_WITH_SQL = {
     updates.roster_upsert: updates_sql.UPDATED_ROSTER,
     updates.link_changes_after_updates: updates_sql.LINK_CHANGES,
     updates.summary_incremental_refresh: updates_sql.REFRESHED_SUMMARY,
+    validation.input_quality_report: validation_sql.INPUT_FAULTS,
+    validation.validate_events: validation_sql.EVENT_STATUSES,
+    validation.score_reconciliation: validation_sql.RECONCILED_SCORES,
 }

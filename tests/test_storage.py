@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, rows_of
 from touchline.operators.keyed_table import KeyedTable, id_ranges
 from touchline.operators.table_build import TableBuild
-from touchline.plans import input_checks, linking_sql, reports, reports_sql, scoring
+from touchline.plans import validation, linking_sql, reports, reports_sql, scoring
 from touchline.plans.dataset import Dataset
 from touchline.sources import files
 from touchline.sources.batch_log import BatchLog
@@ -94,7 +94,7 @@ def test_a_build_resumes_and_trusts_no_table_of_other_inputs(spark, reopen, tiny
 @pytest.mark.usefixtures("shared_linkage")
 def test_every_event_lands_once_in_the_clean_table_or_the_quarantine(spark, awkward_dir, tmp_path):
     for _ in range(2):
-        input_checks.validate_events(spark, awkward_dir, str(tmp_path))
+        validation.validate_events(spark, awkward_dir, str(tmp_path))
     clean, quarantine = (
         spark.read.parquet(str(tmp_path / name)) for name in ("clean_events", "quarantined_events")
     )

@@ -1,4 +1,4 @@
-"""DuckDB statements of the results in ``link_checks``."""
+"""DuckDB statements of the results in ``diagnostics``."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from touchline.plans.cleaning_sql import (
     normalized,
     prepared_events,
 )
-from touchline.plans.input_checks_sql import latest_versions
+from touchline.plans.validation_sql import latest_versions
 from touchline.sources.schemas import PROFILE, RATINGS
 from touchline.sql import query
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from touchline.plans.cleaning_sql import PREPARED, ROSTER_MEASURES
-from touchline.plans.input_checks_sql import latest_versions
 from touchline.plans.linking_sql import APPLIES, LINKED, SUMMARIZED
+from touchline.plans.validation_sql import latest_versions
 from touchline.sources.schemas import RATINGS
 from touchline.sql import query
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from touchline.plans.cleaning_sql import PREPARED_EVENTS
-from touchline.plans.input_checks_sql import latest_versions
 from touchline.plans.linking_sql import SUMMARIZED
+from touchline.plans.validation_sql import latest_versions
 from touchline.sql import query
 
 CURRENT_EVENTS = latest_versions("match_events")

@@ -1,4 +1,4 @@
-"""DuckDB statements of the results in ``input_checks``."""
+"""DuckDB statements of the results in ``validation``."""
 
 from __future__ import annotations
 
