@@ -115,6 +115,14 @@ def test_a_rule_without_names_links_across_families(spark):
     assert rows_of(links.links) == [("pele", 1, "Barca", 1)]
 
 
+def test_a_further_key_column_does_not_repeat_a_link_for_its_events(spark):
+    shirts = F.explode(F.lit([7, 10]))
+    events = events_of(spark, ("pele", "Barca")).withColumn("shirt", shirts)
+    roster = roster_of(spark, (1, "Pele", None)).withColumn("number", F.lit(10))
+    linkage = link(events, roster, [MatchRound({"player": "name", "shirt": "number"})])
+    assert rows_of(linkage.links_by_team, "event_team", "id") == [("Barca", 1)]
+
+
 def test_rules_that_make_no_sense_are_rejected():
     with pytest.raises(ValueError, match="at least one pair"):
         MatchRound({})

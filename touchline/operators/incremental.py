@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.families import families_of, in_families
 from touchline.operators.keyed_table import KeyedTable, id_ranges, same_key
-from touchline.operators.matching import Matcher, link, player_keys
+from touchline.operators.matching import Matcher, player_keys
 from touchline.operators.summary import TOTALS, appearances, link_totals, team_totals
 from touchline.sources.batch_log import BatchLog
 
@@ -91,7 +91,7 @@ class StoredLinks:
             return
         families = families_of(newcomers, "player")
         players = in_families(known.unionByName(newcomers), "player", families)
-        links = link(players, in_families(roster, "name", families)).links
+        links = Matcher(players, in_families(roster, "name", families)).linkage().links
         self.table.sync(links, lambda stored: in_families(stored, "player", families))
 
     def read(self) -> DataFrame:

@@ -176,7 +176,7 @@ def team_alias_suggestions(linkage: Linkage) -> DataFrame:
         .join(linkage.unscoped_links, "player")
         .dropna(subset=["team", "club"])
         .groupBy("team", "club")
-        .agg(F.count_distinct("player").alias("votes"))
+        .agg(F.count("*").alias("votes"))
     )
     return votes.groupBy("team").agg(
         F.min_by("club", F.struct(-F.col("votes"), "club")).alias("club"),

@@ -59,7 +59,7 @@ class Linkage:
         Events join this on player and team, so an event under a name borne at every club meets
         only the links that apply to it.
         """
-        teams = self.players.select("player", "event_team").distinct()
+        teams = self.players.select("player", "event_team")
         per_club = self.scoped_links.withColumnRenamed("scope", "event_team")
         return teams.join(self.unscoped_links, "player").unionByName(
             per_club.where(F.col("event_team").isNotNull())
@@ -140,6 +140,8 @@ class Matcher:
         records = cut_lineage(records.withColumn("family", F.xxhash64(family)))
         self.from_log = records.where("id IS NULL").select(players.columns)
         self.players = records.where("player IS NOT NULL").select(*PLAYER_COLUMNS)
+        if any(column not in PLAYER_COLUMNS for step in cascade for column in step.on):
+            self.players = self.players.distinct()
         self.ids = records.where("id IS NOT NULL").select(ids.columns)
 
         self._ordinary, self._huge = None, records

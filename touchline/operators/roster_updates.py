@@ -9,7 +9,7 @@ from touchline.concurrency import side_by_side
 from touchline.operators.families import families_of, in_families
 from touchline.operators.hot_keys import latest
 from touchline.operators.keyed_table import KeyedTable, id_ranges
-from touchline.operators.matching import link, player_keys
+from touchline.operators.matching import Matcher, player_keys
 from touchline.operators.prepare import prepare_roster
 from touchline.sources.scratch import cut_lineage
 
@@ -60,7 +60,8 @@ def link_changes(events: DataFrame, roster: DataFrame, updates: DataFrame) -> Da
     players = cut_lineage(in_families(cut_lineage(player_keys(events)), "player", families))
 
     def links_of(rows: DataFrame) -> DataFrame:
-        links = link(players, in_families(prepare_roster(rows), "name", families)).links
+        ids = in_families(prepare_roster(rows), "name", families)
+        links = Matcher(players, ids).linkage().links
         return links.select("player", "id", F.struct("match_round", "club"))
 
     old, new = side_by_side(roster.sparkSession, links_of, [roster, updated])
