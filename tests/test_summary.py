@@ -4,13 +4,15 @@ from datetime import date
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 from tests.worlds import events_of, games_of, roster_of
 from touchline.operators import analyses, audits
-from touchline.operators.attribution import for_each_link
+from touchline.operators.attribution import for_each_link, stamp_events
 from touchline.operators.matching import link
+from touchline.operators.quality import split_events
 from touchline.operators.summary import summarize
-from touchline.plans import profiles, reports
+from touchline.plans import profiles, reports, scoring_sql
+from touchline.plans.dataset import Dataset
 from touchline.sources.tables import literal_table
 
 MAY, JUNE = date(2022, 5, 1), date(2022, 6, 1)
@@ -76,6 +78,17 @@ def test_totals_reach_every_link_once_through_any_number_of_lanes(spark):
     assert rows_of(credited, "player", "id") == [("neyo", 20), *[("rafo", n) for n in range(20)]]
 
 
+@pytest.mark.usefixtures("shared_linkage")
+def test_collapsing_floods_of_copies_changes_no_result(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    stamped = stamp_events(data.events, data.games, data.linkage, flood_rows=2)
+    assert_matches_sql(stamped, scoring_sql.STAMPED_EVENTS, awkward_dir)
+
+    raw = data.table("match_events")
+    plain, collapsed = split_events(raw, data.games), split_events(raw, data.games, flood_rows=2)
+    assert list(map(rows_of, collapsed)) == list(map(rows_of, plain))
+
+
 def test_medians_interpolate_and_heights_sort_as_text(spark):
     rows = [("5'2", 10), ("5'2", 11), ("5'2", 14), ("5'10", 12), (None, 20), ("6'0", None)]
     medians = analyses.median_goals_by_height(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.hot_keys import attach, first_in_group
+from touchline.operators.hot_keys import attach, first_in_group, repeat_rows, split_by_size
 from touchline.operators.matching import Linkage
-from touchline.operators.quality import current_events
+from touchline.operators.quality import DELIVERY_KEY, FLOOD_ROWS, current_events
 from touchline.operators.summary import with_game
 
 
@@ -44,20 +44,33 @@ def for_each_link(totals: DataFrame, linkage: Linkage, links_per_lane: int = 256
     return credited.where("lane = its_lane").select(*totals.columns, "id")
 
 
-def stamp_events(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataFrame:
-    """Each event with its season, once per link that applies, or once with no id if none does."""
-    stamped = by_player_and_team(with_game(events, games, "season"), linkage.links_by_team)
-    return stamped.select(
-        "id_event", "received_at", "id_odsp", "season", "player", "is_goal", "id", "match_round"
-    )
+def stamp_events(
+    events: DataFrame, games: DataFrame, linkage: Linkage, flood_rows: int = FLOOD_ROWS
+) -> DataFrame:
+    """Each event with its season, once per link that applies, or once with no id if none does.
+
+    A flood of copies is stamped as a single row and then repeated by many tasks.
+    """
+    own = [*DELIVERY_KEY, "id_odsp", "player", "event_team", "is_goal"]
+    columns = [*DELIVERY_KEY, "id_odsp", "season", "player", "is_goal", "id", "match_round"]
+
+    def stamp(rows: DataFrame) -> DataFrame:
+        return by_player_and_team(with_game(rows, games, "season"), linkage.links_by_team)
+
+    calm, flooded = split_by_size(events.select(own), DELIVERY_KEY, flood_rows)
+    stamped = stamp(calm).select(columns)
+    if flooded is None:
+        return stamped
+    copies = repeat_rows(stamp(flooded.groupBy(own).count()), F.col("count"))
+    return stamped.unionByName(copies.select(columns))
 
 
 def goal_balance(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataFrame:
     """Account for every goal row by ``outcome``, next to what the summary ``credited`` for it."""
     goals = (
-        with_game(events.where(F.col("is_goal") == 1), games)
+        with_game(_counts_per_game(events.where(F.col("is_goal") == 1)), games)
         .groupBy("player", "event_team", "listings")
-        .agg(F.count("*").alias("goals"))
+        .agg(F.sum("goals").alias("goals"))
     )
     linked = linkage.links.groupBy("player").agg(F.count("*").alias("links"))
     outcome = (
@@ -79,9 +92,9 @@ def goal_balance(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataF
 def coverage_by_season(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataFrame:
     """Per league and season, the events and goals in all and those that some link applies to."""
     counts = (
-        with_game(events, games, "league", "season", how="inner")
+        with_game(_counts_per_game(events), games, "league", "season", how="inner")
         .groupBy("player", "event_team", "league", "season")
-        .agg(F.count("*").alias("event_rows"), F.count_if(F.col("is_goal") == 1).alias("goals"))
+        .agg(F.sum("event_rows").alias("event_rows"), F.sum("goals").alias("goals"))
     )
     covered = F.col("applying").isNotNull().cast("int")
     return (
@@ -121,3 +134,10 @@ def season_top_scorers(
     return leaders.join(roster.select("id", "name"), "id").select(
         "league", "season", "id", "name", "goals", "place"
     )
+
+
+def _counts_per_game(events: DataFrame) -> DataFrame:
+    """Event rows and goals per game, player and team, so that no copies reach a join."""
+    return events.groupBy("id_odsp", "player", "event_team").agg(
+        F.count("*").alias("event_rows"), F.count_if(F.col("is_goal") == 1).alias("goals")
+    )

@@ -18,6 +18,10 @@ PLAYER_PLACEHOLDERS = ("NA", "")
 # Event rows that agree in these columns are copies of one delivery.
 DELIVERY_KEY = ["id_event", "received_at"]
 
+# More copies than this are a flood, to be collapsed before any join. Spark would not split it: it
+# judges skew by compressed size, and copies compress to almost nothing.
+FLOOD_ROWS = 100_000
+
 
 def split_roster(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a roster into rows with a usable id and rows set aside, the latter with a ``reason``.
@@ -44,7 +48,9 @@ def current_events(events: DataFrame, condition: Column, columns: Sequence[str])
     return versions.where(~_superseded()).select("id_event", *columns)
 
 
-def split_events(events: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_events(
+    events: DataFrame, games: DataFrame, flood_rows: int = FLOOD_ROWS
+) -> tuple[DataFrame, DataFrame]:
     """Split raw events into clean rows and a quarantine that gives each row's ``status``.
 
     Every input row lands in exactly one of the two. Deliveries are judged on a few narrow columns
@@ -63,6 +69,11 @@ def split_events(events: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFr
         .select(*DELIVERY_KEY, "copies", status.alias("status"))
         .where((F.col("status") != "ok") | (F.col("copies") > 0))
     )
+    floods = verdicts.where(F.col("copies") >= flood_rows)
+    if not floods.isEmpty():
+        floods = stage(floods)
+        calm, flooded = (events.join(floods, DELIVERY_KEY, how) for how in ("anti", "semi"))
+        events = calm.unionByName(flooded.distinct()).select(events.columns)
     suspects = stage(events.join(verdicts, DELIVERY_KEY).distinct())
 
     is_ok = F.col("status") == "ok"

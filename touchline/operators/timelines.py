@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.operators import sequences
 from touchline.operators.attribution import by_player_and_team
 from touchline.operators.matching import Linkage, link
-from touchline.operators.summary import link_totals, team_totals, with_game
+from touchline.operators.summary import appearances, link_totals, team_totals, with_game
 from touchline.sources.scratch import cut_lineage
 
 
@@ -35,7 +35,7 @@ def season_summary(events: DataFrame, games: DataFrame, roster: DataFrame) -> Da
 def scoring_form(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataFrame:
     """Each link's dated games in order, with its goals in that game, the last five and so far."""
     per_game = (
-        by_player_and_team(events, linkage.links_by_team, "inner")
+        by_player_and_team(appearances(events), linkage.links_by_team, "inner")
         .groupBy("id_odsp", "player", "id")
         .agg(F.sum("is_goal").alias("is_goal"))
     )
