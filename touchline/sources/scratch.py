@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,13 +52,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Readers can skip columns, and the planner sees the true size. Loops need that: a checkpoint
     inherits its plan's size estimate, which every join multiplies.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    if clean_up := _clean_up.get():
-        file_system, path = files.resolve(spark, folder)
-        clean_up.callback(file_system.delete, path, True)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stage(rows, _clean_up.get())
 
 
 @contextmanager
@@ -69,3 +64,25 @@ def temporary_staging() -> Iterator[None]:
     with ExitStack() as clean_up:
         clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
         yield
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Stage what ``job`` returns, and remove the tables that it staged on its way there."""
+
+    @wraps(job)
+    def tidy_job(*arguments, **options) -> DataFrame:
+        callers_clean_up = _clean_up.get()
+        with temporary_staging():
+            return _stage(job(*arguments, **options), callers_clean_up)
+
+    return tidy_job
+
+
+def _stage(rows: DataFrame, clean_up: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    rows.write.parquet(folder)
+    if clean_up:
+        file_system, path = files.resolve(spark, folder)
+        clean_up.callback(file_system.delete, path, True)
+    return spark.read.schema(rows.schema).parquet(folder)
