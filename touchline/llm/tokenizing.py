@@ -9,35 +9,48 @@ from __future__ import annotations
 
 import json
 import os
-import string
-from array import array
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from touchline.llm import texts
+from touchline.llm.piece_cache import PieceCache
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHE_BYTES = 160 << 20
+CACHE_SIZE_BITS = 21
 
-_ENTRY_OVERHEAD = 120
-_PIECES_AT_ONCE = 4096
+_PIECES_AT_ONCE = 256
+
+# Latin, Greek or Cyrillic letters after an optional space, which are sure to be one pre-token.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωЀ-ҁ]+$"
+
+# How a byte-level vocabulary writes bytes: printable ones as themselves, the rest from U+0100 on.
+_PRINTABLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_BYTE_LETTERS = np.where(_PRINTABLE, np.arange(256), 0xFF + np.cumsum(~_PRINTABLE)).astype("<u2")
 
 _BLANK = texts.byte_set(texts.BLANKS)
 _STOP = texts.byte_set(b".,;:!?")
-_LETTER_OR_DIGIT = texts.byte_set((string.ascii_letters + string.digits).encode())
-# The last two bytes of each white-space character beyond ASCII, none of which lies above U+3000.
-_WIDE_SPACE_END = np.isin(
-    np.arange(1 << 16),
-    [int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()],
-)
+
+
+def _endings(is_member: Callable[[str], object]) -> np.ndarray:
+    """Which pairs of bytes can end a member. No letter or space in question lies above U+3000."""
+    table = np.zeros((256, 256), bool)
+    for member in filter(is_member, map(chr, range(0x3001))):
+        table[(..., *member.encode()[-2:])] = True
+    return table.ravel()
+
+
+_ENDS_SPACE = _endings(str.isspace)
+_ENDS_LETTER = _endings(re.compile(_PLAIN_WORD).match)
 
 
 @dataclass(frozen=True)
@@ -67,7 +80,7 @@ class Pieces:
 class PieceEncoder:
     """A file of the ``tokenizers`` library, by default from the folder in ``TOKENIZER_DIR``.
 
-    No special tokens are added. The cache of pieces starts afresh when it outgrows ``CACHE_BYTES``.
+    No special tokens are added. The cache of pieces takes at most 170 MB.
     """
 
     def __init__(self, path: str | None = None):
@@ -75,37 +88,53 @@ class PieceEncoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         if not _splits_at_cuts(json.loads(self._definition)):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
 
     def encode(self, batch: pa.Array) -> Pieces:
         """Cut the texts into pieces, and find the ids of each."""
         data, offsets = texts.text_bytes(batch)
         cuts = _cuts(data, offsets)
         pieces = texts.binary_array(data, cuts).dictionary_encode()
-        encoded = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        kinds = pieces.indices.to_numpy()
+        counts, known_ids = self._cache.find(pieces.dictionary)
+        starts = texts.offsets_of(counts)[:-1]
+
+        missing = np.flatnonzero(counts == 0)
+        new = pieces.dictionary.take(missing)
+        plain = pc.match_substring_regex(new.view(pa.large_string()), _PLAIN_WORD)
+        plain = plain.to_numpy(zero_copy_only=False)
+        missing = np.concatenate([missing[plain], missing[~plain]])
+        ids, ends = [], []
+        for own in self._encode_each(new.filter(plain), new.filter(~plain)):
+            ids += own
+            ends.append(len(ids))
+        new_ids, new_offsets = np.array(ids, np.uint32), np.array([0, *ends])
+        counts[missing], starts[missing] = np.diff(new_offsets), len(known_ids) + new_offsets[:-1]
+        self._cache.add(pieces.dictionary.take(missing), counts[missing], new_ids)
+
+        kinds = pieces.indices.to_numpy().astype(np.intp)
         return Pieces(
             data=data,
             cuts=cuts,
             text_offsets=np.searchsorted(cuts, offsets),
             token_counts=counts.take(kinds),
-            pool_starts=texts.offsets_of(counts).take(kinds),
-            pool=np.frombuffer(b"".join(encoded), np.uint32),
+            pool_starts=starts.take(kinds),
+            pool=np.concatenate([known_ids, new_ids]),
         )
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if self._cache_bytes > CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        found = list(map(self._cache.get, pieces))
-        for missing in batched([at for at, ids in enumerate(found) if ids is None], _PIECES_AT_ONCE):
-            new = [pieces[at].decode(errors="replace") for at in missing]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for at, encoding in zip(missing, encodings):
-                found[at] = self._cache[pieces[at]] = array("I", encoding.ids).tobytes()
-                self._cache_bytes += len(pieces[at]) + len(found[at]) + _ENTRY_OVERHEAD
-        return found
+    def _encode_each(self, words: pa.Array, others: pa.Array) -> Iterator[list[int]]:
+        """Plain words need no splitting, and go straight to the merges at a third of the cost."""
+        data, offsets = texts.text_bytes(words)
+        letters = _BYTE_LETTERS.take(data).tobytes().decode("utf-16-le")
+        merge = self._tokenizer.model.tokenize
+        for start, end in pairwise(offsets.tolist()):
+            yield [token.id for token in merge(letters[start:end])]
+        for some in batched(others.to_numpy(zero_copy_only=False), _PIECES_AT_ONCE):
+            decoded = [piece.decode(errors="replace") for piece in some]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                yield encoding.ids
+
+    @cached_property
+    def _cache(self) -> PieceCache:
+        return PieceCache(CACHE_SIZE_BITS)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -133,10 +162,8 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where pieces start or end: around texts, where blanks begin, and at a stop after a word."""
     is_cut = np.zeros(len(data) + 1, bool)
     at = np.flatnonzero((_BLANK | _STOP).take(data))
-    before = data[at - 1]
-    two_before = data[np.maximum(at - 2, 0)].astype(np.uint16) << 8 | before
-    after_space = (before <= 0x20) | _WIDE_SPACE_END.take(two_before)
-    is_cut[at] = np.where(_STOP.take(data[at]), _LETTER_OR_DIGIT.take(before), ~after_space)
+    before = data[np.maximum(at - 2, 0)].astype(np.intp) << 8 | data[at - 1]
+    is_cut[at] = np.where(_STOP.take(data[at]), _ENDS_LETTER.take(before), ~_ENDS_SPACE.take(before))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -151,5 +178,6 @@ def _splits_at_cuts(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
         and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and not any(re.match(_PLAIN_WORD, token["content"] + "a") for token in added)
         and len(_cuts(data, offsets)) == len(offsets)
     )

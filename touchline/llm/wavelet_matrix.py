@@ -7,12 +7,15 @@ ones before every 512 bits, 6% on top, makes each step from plane to plane take
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# Ids are sorted a stretch at a time, so that the positions in use stay in the processor's cache.
+_STRETCH = 1 << 15
 _LOWEST_BITS = np.array([2**count - 1 for count in range(65)], np.uint64)
 
 
@@ -74,7 +77,9 @@ class WaveletMatrix:
             ones = ids & (1 << (depth - 1 - level)) != 0
             packed = np.packbits(ones, bitorder="little")
             blocks[level].reshape(-1).view(np.uint8)[: len(packed)] = packed
-            ids = np.concatenate([ids.compress(~ones), ids.compress(ones)])
+            unsorted, ids = ids, np.empty_like(ids)
+            for stretch, places, run in _stable_moves(ones):
+                ids[run] = unsorted[stretch][places]
         per_block = np.bitwise_count(blocks).sum(axis=2)
         return blocks.tobytes(), (per_block.cumsum(axis=1) - per_block).astype("<u4").tobytes()
 
@@ -84,10 +89,10 @@ class WaveletMatrix:
         for bit, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
             packed = plane.blocks.reshape(-1).view(np.uint8)
             ones = np.unpackbits(packed, count=self.length, bitorder="little").view(bool)
-            unsorted = np.empty_like(ids)
-            unsorted[np.flatnonzero(~ones)] = ids[:zeros]
-            unsorted[np.flatnonzero(ones)] = ids[zeros:] | 1 << bit
-            ids = unsorted
+            ids[zeros:] |= 1 << bit
+            by_bit, ids = ids, np.empty_like(ids)
+            for stretch, places, run in _stable_moves(ones):
+                ids[stretch][places] = by_bit[run]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -118,3 +123,14 @@ class WaveletMatrix:
             ones = plane.rank(positions)
             positions = np.where(ids >> bit & 1, zeros + ones, positions - ones)
         return positions
+
+
+def _stable_moves(ones: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """A stable sort by bit: each stretch, its places with one value, and the run they move to."""
+    ends = [0, len(ones) - np.count_nonzero(ones)]
+    for start in range(0, len(ones), _STRETCH):
+        stretch = slice(start, start + _STRETCH)
+        for value, chosen in enumerate([~ones[stretch], ones[stretch]]):
+            (places,) = chosen.nonzero()
+            ends[value] += len(places)
+            yield stretch, places, slice(ends[value] - len(places), ends[value])
