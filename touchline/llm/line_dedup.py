@@ -128,7 +128,9 @@ class LineIndex:
             .groupBy("doc_id")
             .agg(F.collect_set("key").alias("keys"))
         )
-        rows = documents.select("doc_id", F.struct("*").alias("row")).join(doomed, "doc_id", "left")
+        # The lists grow with the corpus and are ten times their size on disk, so never broadcast.
+        rows = documents.select("doc_id", F.struct("*").alias("row"))
+        rows = rows.join(doomed.hint("merge"), "doc_id", "left")
         text, touched = F.col("row.text"), F.col("keys").isNotNull()
         cut = _without_lines(F.when(touched, text), F.col("keys"), self.rule)
         rows = rows.withColumn("cut", cut)
