@@ -53,8 +53,10 @@ class Gru:
         self.shape = shape
         shared = np.repeat(np.arange(shape.shared_classes), shape.class_size)
         singles = shape.shared_classes + np.arange(shape.single_classes)
-        self._classes = np.concatenate([shared, singles]).astype(np.uint16)
-        frequencies = np.maximum(frequencies, 1e-12)
+        self._classes = np.concatenate([shared, singles]).astype(np.min_scalar_type(singles[-1]))
+        shares = np.maximum(frequencies / frequencies.sum(), 1e-20)
+        of_class = np.bincount(self._classes, shares)
+        in_class = (shares / of_class[self._classes])[: shape.shortlist]
         hidden, chance = shape.hidden, np.random.default_rng(seed)
         weights = {
             "embeddings": chance.normal(0, 0.3, (shape.symbols, hidden)),
@@ -63,9 +65,9 @@ class Gru:
             # Update gates start from open to nearly shut, which gives short and long memories.
             "gate_bias": np.pad(np.linspace(-1, 3, hidden), (0, 2 * hidden))[:, None],
             "to_class": np.zeros((singles[-1] + 1, hidden)),
-            "class_bias": np.log(np.bincount(self._classes, frequencies))[:, None],
+            "class_bias": np.log(of_class)[:, None],
             "to_symbol": np.zeros((shape.shared_classes, shape.class_size, hidden)),
-            "symbol_bias": np.log(frequencies[: shape.shortlist]).reshape(-1, shape.class_size, 1),
+            "symbol_bias": np.log(in_class).reshape(-1, shape.class_size, 1),
         }
         self.weights = {name: values.astype(dtype) for name, values in weights.items()}
 
@@ -86,7 +88,7 @@ class Gru:
         places = texts.ranges(starts, lengths)
         lanes = np.full((n_lanes, steps), END, symbols.dtype)
         lanes.reshape(-1)[places] = symbols
-        scores = [self._predict(window).log_probabilities for window in self._windows(lanes)]
+        scores = [self._predict(window).log_probabilities() for window in self._windows(lanes)]
         per_symbol = np.concatenate(scores).reshape(steps, n_lanes).T.ravel()[places]
         return np.add.reduceat(per_symbol.astype(np.float64), offsets[:-1])
 
@@ -98,156 +100,181 @@ class Gru:
         n_lanes = min(self.shape.training_lanes, -(-len(symbols) // self.shape.window))
         lanes = np.pad(symbols, (0, -len(symbols) % n_lanes)).reshape(n_lanes, -1)
         real = (np.arange(lanes.size) < len(symbols)).reshape(lanes.shape).T
-        for number, window in enumerate(self._windows(lanes)):
+        for number, window in enumerate(self._windows(lanes, record=True)):
             counted = real[number * self.shape.window :][: self.shape.window].ravel()
             shares = (counted / (n_lanes * self.shape.window)).astype(window.states.dtype)
             found, to_states = self._back_through_output(self._predict(window), shares)
             found |= self._back_through_time(window, to_states)
             yield [found[name] for name in self.weights]
 
-    def _windows(self, lanes: np.ndarray) -> Iterator[_Window]:
+    def _windows(self, lanes: np.ndarray, record: bool = False) -> Iterator[_Window]:
         targets = np.ascontiguousarray(lanes.T)
         inputs = np.vstack([np.full_like(targets[:1], END), targets[:-1]])
-        state = np.zeros((self.shape.hidden, len(lanes)), self.weights["embeddings"].dtype)
+        state = np.zeros((len(lanes), self.shape.hidden), self.weights["embeddings"].dtype)
         for first in range(0, len(targets), self.shape.window):
             steps = slice(first, first + self.shape.window)
-            window = self._advance(state, inputs[steps], targets[steps])
+            window = self._advance(state, inputs[steps], targets[steps], record)
             state = window.states[-1]
             yield window
 
-    def _advance(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> _Window:
-        size, weights = self.shape.hidden, self.weights
-        embedded = weights["embeddings"].take(inputs, axis=0)
-        gates = weights["from_input"] @ embedded.transpose(0, 2, 1)
-        gates += weights["gate_bias"]
-        goes_on = (inputs != END).astype(state.dtype)
-        recalled = np.empty_like(gates)
-        before, states = np.empty((2, len(inputs), *state.shape), state.dtype)
-        for step, own in enumerate(gates):
-            state = np.multiply(state, goes_on[step], out=before[step])
-            memory = np.matmul(weights["from_state"], state, out=recalled[step])
-            both, proposal = own[: 2 * size], own[2 * size :]
-            both += memory[: 2 * size]
-            _sigmoid_in_place(both)
-            proposal += both[size:] * memory[2 * size :]
+    def _per_gate(self, name: str) -> np.ndarray:
+        """A weight's three parts: those of the update gate, the reset gate and the proposal."""
+        return self.weights[name].reshape(3, self.shape.hidden, -1)
+
+    def _advance(
+        self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, record: bool
+    ) -> _Window:
+        # A window has far more steps than there are symbols, so inputs are projected per symbol.
+        fed = self.weights["embeddings"] @ self._per_gate("from_input").mT
+        fed += self._per_gate("gate_bias").mT
+        from_state = self._per_gate("from_state").mT.copy()
+        # The logistic function of the two gates comes from the tanh of half their input.
+        fed[:2] *= 0.5
+        from_state[:2] *= 0.5
+        # Scoring needs no record of the gates, and one buffer for all steps stays in the cache.
+        recorded = len(inputs) if record else 1
+        gates = np.empty((recorded, 5, *state.shape), state.dtype)
+        states = np.empty((len(inputs), *state.shape), state.dtype)
+        memory = np.empty((3, *state.shape), state.dtype)
+        for step, symbols in enumerate(inputs):
+            own = gates[step % recorded]
+            both, (update, reset, proposal, recalled, before) = own[:2], own
+            before[:] = state
+            before[symbols == END] = 0
+            fed.take(symbols, axis=1, out=own[:3], mode="clip")
+            np.matmul(before, from_state, out=memory)
+            both += memory[:2]
+            np.tanh(both, out=both)
+            both *= 0.5
+            both += 0.5
+            proposal += np.multiply(reset, memory[2], out=recalled)
             np.tanh(proposal, out=proposal)
-            state = np.add(proposal, both[:size] * (state - proposal), out=states[step])
-        return _Window(inputs, targets.ravel(), embedded, goes_on, gates, recalled, before, states)
+            state = np.subtract(before, proposal, out=states[step])
+            state *= update
+            state += proposal
+        return _Window(inputs, targets.ravel(), gates, states)
 
     def _predict(self, window: _Window) -> _Prediction:
         shape, weights = self.shape, self.weights
-        states = window.states.transpose(0, 2, 1).reshape(-1, shape.hidden)
+        # A last column of ones carries the biases through the matrix products.
+        states = np.ones((*window.inputs.shape, shape.hidden + 1), window.states.dtype)
+        states[:, :, :-1] = window.states
+        states = states.reshape(-1, shape.hidden + 1)
         classes = self._classes.take(window.targets)
-        by_class = weights["to_class"] @ states.T
-        by_class += weights["class_bias"]
-        log_probabilities = _softmax_in_place(by_class, classes)
+        by_class = _Softmax(np.hstack([weights["to_class"], weights["class_bias"]]) @ states.T, classes)
 
         order = np.argsort(classes, kind="stable")
         ends = np.searchsorted(classes[order], np.arange(shape.shared_classes + 1)).tolist()
         shared, groups = order[: ends[-1]], [slice(*group) for group in pairwise(ends)]
         grouped = states.take(shared, axis=0)
-        by_symbol = np.empty((shape.class_size, len(shared)), states.dtype)
-        for group, own, bias in zip(groups, weights["to_symbol"], weights["symbol_bias"]):
-            np.add(own @ grouped[group].T, bias, out=by_symbol[:, group])
-        members = window.targets[shared] % shape.class_size
-        log_probabilities[shared] += _softmax_in_place(by_symbol, members)
-        return _Prediction(
-            log_probabilities, states, classes, by_class, shared, groups, grouped, members, by_symbol
-        )
+        logits = np.empty((shape.class_size, len(shared)), states.dtype)
+        for group, own in zip(groups, np.dstack([weights["to_symbol"], weights["symbol_bias"]])):
+            np.matmul(own, grouped[group].T, out=logits[:, group])
+        by_symbol = _Softmax(logits, window.targets[shared] % shape.class_size)
+        return _Prediction(states, by_class, shared, groups, grouped, by_symbol)
 
     def _back_through_output(self, made: _Prediction, shares: np.ndarray) -> tuple[dict, np.ndarray]:
-        class_errors = _errors_in_place(made.by_class, made.classes, shares)
-        symbol_errors = _errors_in_place(made.by_symbol, made.members, shares[made.shared])
+        class_errors = made.by_class.errors(shares)
+        symbol_errors = made.by_symbol.errors(shares[made.shared])
         errors = [symbol_errors[:, group] for group in made.groups]
         to_states = class_errors.T @ self.weights["to_class"]
         to_states[made.shared] += np.concatenate(
             [error.T @ own for error, own in zip(errors, self.weights["to_symbol"])]
         )
+        of_class = class_errors @ made.states
+        of_symbol = np.array([error @ made.grouped[at] for error, at in zip(errors, made.groups)])
         found = {
-            "to_class": class_errors @ made.states,
-            "class_bias": class_errors.sum(axis=1, keepdims=True),
-            "to_symbol": np.stack([e @ made.grouped[at] for e, at in zip(errors, made.groups)]),
-            "symbol_bias": np.stack([error.sum(axis=1, keepdims=True) for error in errors]),
+            "to_class": of_class[:, :-1],
+            "class_bias": of_class[:, -1:],
+            "to_symbol": of_symbol[:, :, :-1],
+            "symbol_bias": of_symbol[:, :, -1:],
         }
         return found, to_states
 
     def _back_through_time(self, window: _Window, to_states: np.ndarray) -> dict:
-        size, weights = self.shape.hidden, self.weights
-        to_states = to_states.reshape(len(window.inputs), -1, size).transpose(0, 2, 1)
-        to_gates, to_recalled = np.empty((2, *window.gates.shape), window.gates.dtype)
-        carried = np.zeros_like(window.states[0])
+        size, from_state = self.shape.hidden, self._per_gate("from_state")
+        to_states = to_states.reshape(window.states.shape)
+        to_gates = np.empty((*window.inputs.shape, 3, size), from_state.dtype)
+        of_state, carried = np.zeros_like(from_state), np.zeros_like(window.states[0])
+        to_update, to_reset, to_proposal = errors = np.empty_like(window.gates[0, :3])
         for step in reversed(range(len(window.inputs))):
-            update, reset, proposal = window.gates[step].reshape(3, size, -1)
-            to_update, to_reset, to_proposal = to_gates[step].reshape(3, size, -1)
+            update, reset, proposal, recalled, before = window.gates[step]
             carried += to_states[step]
-            renewed = carried * (1 - update)
-            np.multiply(renewed, 1 - proposal * proposal, out=to_proposal)
-            np.multiply(renewed * update, window.before[step] - proposal, out=to_update)
-            to_memory = np.multiply(to_proposal, reset, out=to_recalled[step, 2 * size :])
-            np.multiply(to_memory * (1 - reset), window.recalled[step, 2 * size :], out=to_reset)
-            to_recalled[step, : 2 * size] = to_gates[step, : 2 * size]
-            carried = carried * update + weights["from_state"].T @ to_recalled[step]
-            carried *= window.goes_on[step]
-        to_embedded = (weights["from_input"].T @ to_gates).transpose(1, 0, 2).reshape(size, -1)
-        inputs = window.inputs.ravel().astype(np.intp)
-        embeddings = [np.bincount(inputs, part, self.shape.symbols) for part in to_embedded]
+            kept = carried * update
+            carried -= kept
+            np.multiply(carried, 1 - proposal * proposal, out=to_proposal)
+            np.multiply(carried, window.states[step] - proposal, out=to_update)
+            np.multiply(to_proposal * (1 - reset), recalled, out=to_reset)
+            to_gates[step] = errors.transpose(1, 0, 2)
+            to_proposal *= reset
+            of_state += errors.mT @ before
+            carried = sum(errors @ from_state, kept)
+            carried[window.inputs[step] == END] = 0
+
+        order = np.argsort(window.inputs, axis=None, kind="stable")
+        firsts = np.flatnonzero(np.diff(window.inputs.take(order), prepend=-1))
+        symbols = window.inputs.take(order[firsts])
+        to_fed = np.add.reduceat(to_gates.reshape(-1, 3 * size).take(order, axis=0), firsts)
+        to_fed = to_fed.reshape(-1, 3, size).transpose(1, 0, 2)
+        embeddings = np.zeros_like(self.weights["embeddings"])
+        embeddings[symbols] = sum(to_fed @ self._per_gate("from_input"))
         return {
-            "embeddings": np.array(embeddings, to_gates.dtype).T,
-            "from_input": (to_gates @ window.embedded).sum(axis=0),
-            "from_state": (to_recalled @ window.before.transpose(0, 2, 1)).sum(axis=0),
-            "gate_bias": to_gates.sum(axis=0).sum(axis=1, keepdims=True),
+            "embeddings": embeddings,
+            "from_input": (to_fed.mT @ self.weights["embeddings"][symbols]).reshape(-1, size),
+            "from_state": of_state.reshape(-1, size),
+            "gate_bias": to_fed.sum(axis=1).reshape(-1, 1),
         }
 
 
 @dataclass(frozen=True)
 class _Window:
-    """What the steps of a window computed, by step, unit and lane."""
+    """A window by step, lane and unit. ``gates`` also has what was recalled, and the old state."""
 
     inputs: np.ndarray
     targets: np.ndarray
-    embedded: np.ndarray
-    goes_on: np.ndarray
     gates: np.ndarray
-    recalled: np.ndarray
-    before: np.ndarray
     states: np.ndarray
 
 
+class _Softmax:
+    """A softmax over each column of ``logits``, which it overwrites, and the ``chosen`` rows.
+
+    States lie between -1 and 1 and biases start at or below 0, so no logit comes near overflowing.
+    """
+
+    def __init__(self, logits: np.ndarray, chosen: np.ndarray):
+        self._chosen = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+        self._picked = logits.take(self._chosen)
+        self._odds = np.exp(logits, out=logits)
+        self._totals = self._odds.sum(axis=0)
+
+    def log_probabilities(self) -> np.ndarray:
+        """Those of the chosen rows."""
+        return self._picked - np.log(self._totals)
+
+    def errors(self, shares: np.ndarray) -> np.ndarray:
+        """The gradient by the logits of the loss weighted by ``shares``. Call it only once."""
+        self._odds *= shares / self._totals
+        self._odds.reshape(-1)[self._chosen] -= shares
+        return self._odds
+
+
 @dataclass(frozen=True)
 class _Prediction:
-    """Both softmaxes of a window. ``shared`` lists, class by class, the steps that need the second."""
+    """Both softmaxes of a window. ``shared`` lists, class by class, the steps with a second."""
 
-    log_probabilities: np.ndarray
     states: np.ndarray
-    classes: np.ndarray
-    by_class: np.ndarray
+    by_class: _Softmax
     shared: np.ndarray
     groups: list[slice]
     grouped: np.ndarray
-    members: np.ndarray
-    by_symbol: np.ndarray
-
-
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
-
-
-def _softmax_in_place(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, and return the log of that in its ``chosen`` row."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    return picked - np.log(totals)
-
+    by_symbol: _Softmax
 
-def _errors_in_place(probabilities: np.ndarray, chosen: np.ndarray, shares: np.ndarray):
-    probabilities[chosen, np.arange(len(chosen))] -= 1
-    probabilities *= shares
-    return probabilities
+    def log_probabilities(self) -> np.ndarray:
+        """That of each step's target."""
+        total = self.by_class.log_probabilities()
+        total[self.shared] += self.by_symbol.log_probabilities()
+        return total
 
 
 def _whole_texts_in_lanes(lengths: np.ndarray) -> tuple[int, int, np.ndarray]:

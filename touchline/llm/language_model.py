@@ -33,7 +33,6 @@ SMOOTHING = 0.1
 # Phases, in sixteenths of the documents. Early ones are short, so that the copies stay alike.
 _PHASE_ENDS = (0, 1, 4, 16)
 _MAX_LISTED_BYTES = 64
-_SLICE_BYTES = 6 << 20
 # No word is empty, so the empty string can stand for the end of a text.
 _END_WORD = b""
 
@@ -85,10 +84,11 @@ class Vocabulary:
 
     def ranks(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Each token's rank, the text offsets, and the unlisted words, which rank after all."""
-        words, offsets = texts.plain_words(batch)
+        words, offsets = _words(batch)
         found = pc.index_in(words, self.words)
         ranks = np.insert(found.fill_null(len(self.words)).to_numpy(), offsets[1:], END)
-        return ranks, offsets + np.arange(len(offsets)), words.filter(found.is_null())
+        unlisted = words.filter(found.is_null()).cast(pa.binary()).combine_chunks()
+        return ranks, offsets + np.arange(len(offsets)), unlisted
 
 
 @dataclass(frozen=True)
@@ -149,7 +149,8 @@ def train_language_model(
     """
     rows = documents.select(texts.text_or_empty().alias("text"))
     per_batch = rows.mapInArrow(_word_counts, "word binary, n long")
-    word_counts = stage(per_batch.groupBy("word").agg(F.sum("n").alias("n")))
+    # Each batch is already counted, so adding up once more before the shuffle would gain nothing.
+    word_counts = stage(per_batch.repartition("word").groupBy("word").agg(F.sum("n").alias("n")))
     vocabulary = Vocabulary.of(word_counts, shape)
     network = Gru(shape, vocabulary.symbol_masses(), seed)
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_PHASE_ENDS[-1]))
@@ -167,11 +168,10 @@ def _train_phase(documents: DataFrame, network: Gru, vocabulary: Vocabulary, rat
         own, known = copy.deepcopy(shared()[0]), shared()[1]
         optimizer, n_tokens = Adam(own.weights.values(), epsilon=1e-4), 0
         for batch in batches:
-            for rows in texts.slices(batch["text"], _SLICE_BYTES):
-                symbols = known.symbols.take(known.ranks(batch["text"][rows])[0])
-                n_tokens += len(symbols)
-                for gradients in own.gradients(symbols):
-                    optimizer.step(gradients, rate / (1 + optimizer.steps / 100) ** 0.5)
+            symbols = known.symbols.take(known.ranks(batch["text"])[0])
+            n_tokens += len(symbols)
+            for gradients in own.gradients(symbols):
+                optimizer.step(gradients, rate / (1 + optimizer.steps / 100) ** 0.5)
         if n_tokens:
             yield pa.record_batch({"n_tokens": [n_tokens], "weights": [own.flat_weights()]})
 
@@ -184,23 +184,21 @@ def _train_phase(documents: DataFrame, network: Gru, vocabulary: Vocabulary, rat
         network.set_flat_weights(means.sort_by("place")["mean"].to_numpy())
 
 
+def _words(batch: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The words of a whole batch, so that one hash table serves it, and the offsets of its texts."""
+    words, offsets = zip(*(texts.plain_words(batch[rows]) for rows in texts.slices(batch)))
+    return pa.chunked_array(words), texts.offsets_of(np.concatenate(list(map(np.diff, offsets))))
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = [
-            pa.Table.from_struct_array(texts.plain_words(batch["text"][rows])[0].value_counts())
-            for rows in texts.slices(batch["text"], _SLICE_BYTES)
-        ]
-        summed = pa.concat_tables(parts).group_by("values", False).aggregate([("counts", "sum")])
-        words = summed["values"].cast(pa.binary())
-        yield from pa.table({"word": words, "n": summed["counts_sum"]}).to_batches()
+        words, counts = _words(batch["text"])[0].value_counts().flatten()
+        yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
         yield pa.record_batch({"word": [_END_WORD], "n": [batch.num_rows]})
 
 
 def _scores(batch: pa.Array, network: Gru, vocabulary: Vocabulary) -> dict:
-    parts = [vocabulary.ranks(batch[rows]) for rows in texts.slices(batch, _SLICE_BYTES)]
-    ranks = np.concatenate([ranks for ranks, _, _ in parts])
-    offsets = texts.offsets_of(np.concatenate([np.diff(offsets) for _, offsets, _ in parts]))
-    unlisted = pa.concat_arrays([words.cast(pa.binary()) for _, _, words in parts])
+    ranks, offsets, unlisted = vocabulary.ranks(batch)
 
     def total(by_rank: np.ndarray) -> np.ndarray:
         return np.add.reduceat(by_rank.take(ranks), offsets[:-1])
