@@ -2,5 +2,5 @@
 
 The operators take a DataFrame of documents with ``doc_id`` and ``text``; some also read ``lang``
 or ``source``. They pick the columns they need, so further columns never clash with theirs.
-``jobs`` applies each operator to a folder of tables. Nothing else in the library needs this package.
+``jobs`` applies each operator to a folder of tables. Nothing else in the library imports them.
 """

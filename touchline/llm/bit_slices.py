@@ -14,7 +14,7 @@ _PLANES_PER_CHECK = 8
 
 
 def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
-    """Store fingerprints vertically: lane ``l`` of ``[b, k]`` is bit ``b`` of number ``64k + l``."""
+    """Store fingerprints vertically: lane l of ``[b, k]`` is bit b of fingerprint 64k + l."""
     padded = np.pad(fingerprints, (0, -len(fingerprints) % LANES))
     planes = [np.packbits(padded >> bit & 1 == 1, bitorder="little") for bit in range(64)]
     return np.stack(planes).view("<u8")

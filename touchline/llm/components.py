@@ -26,14 +26,17 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         unsettled = raised.where(F.col("lowest").isNotNull()).select("node")
         if unsettled.union(parents.where(F.col("n_lower") > 1).select("node")).isEmpty():
             return edges
-        edges = _small_star(stage(raised.select("node", F.coalesce("lowest", "root").alias("root"))))
+        large_star = raised.select("node", F.coalesce("lowest", "root").alias("root"))
+        edges = _small_star(stage(large_star))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     """For each node with lower neighbours: the lowest, their number, and that of all its edges."""
     ends = edges.unionByName(edges.select(F.col("root").alias("node")), allowMissingColumns=True)
     per_node = ends.groupBy("node").agg(
-        F.min("root").alias("lowest"), F.count("root").alias("n_lower"), F.count("*").alias("degree")
+        F.min("root").alias("lowest"),
+        F.count("root").alias("n_lower"),
+        F.count("*").alias("degree"),
     )
     return stage(per_node.where(F.col("n_lower") > 0))
 

@@ -50,7 +50,8 @@ class CuckooFilter:
             free = self._slots[entered] == 0
             victims = chance.integers(_SLOTS, size=len(entered))
             slots = np.where(free.any(axis=1), free.argmax(axis=1), victims)
-            marks[winners], self._slots[entered, slots] = self._slots[entered, slots], marks[winners]
+            evicted = self._slots[entered, slots]
+            self._slots[entered, slots], marks[winners] = marks[winners], evicted
             homeless = marks != 0
             marks, buckets = marks[homeless], self._other(buckets, marks)[homeless]
         return not len(marks)

@@ -161,7 +161,8 @@ class Gru:
         states[:, :, :-1] = window.states
         states = states.reshape(-1, shape.hidden + 1)
         classes = self._classes.take(window.targets)
-        by_class = _Softmax(np.hstack([weights["to_class"], weights["class_bias"]]) @ states.T, classes)
+        to_class = np.hstack([weights["to_class"], weights["class_bias"]])
+        by_class = _Softmax(to_class @ states.T, classes)
 
         order = np.argsort(classes, kind="stable")
         ends = np.searchsorted(classes[order], np.arange(shape.shared_classes + 1)).tolist()
@@ -173,7 +174,9 @@ class Gru:
         by_symbol = _Softmax(logits, window.targets[shared] % shape.class_size)
         return _Prediction(states, by_class, shared, groups, grouped, by_symbol)
 
-    def _back_through_output(self, made: _Prediction, shares: np.ndarray) -> tuple[dict, np.ndarray]:
+    def _back_through_output(
+        self, made: _Prediction, shares: np.ndarray
+    ) -> tuple[dict, np.ndarray]:
         class_errors = made.by_class.errors(shares)
         symbol_errors = made.by_symbol.errors(shares[made.shared])
         errors = [symbol_errors[:, group] for group in made.groups]
@@ -278,7 +281,7 @@ class _Prediction:
 
 
 def _whole_texts_in_lanes(lengths: np.ndarray) -> tuple[int, int, np.ndarray]:
-    """Deal texts, longest first, to the emptiest lane. Returns lanes, steps and each text's start."""
+    """Deal texts, longest first, to the emptiest lane. Returns lanes, steps and the starts."""
     n_lanes = int(min(lengths.sum() // lengths.max(), _MAX_SCORING_LANES))
     filled = [(0, lane) for lane in range(n_lanes)]
     placed = np.empty((len(lengths), 2), np.int64)

@@ -1,9 +1,9 @@
 """Score documents with a gated recurrent language model that is trained on the whole corpus.
 
 Tokens are the words between ASCII blanks, with A to Z in lower case, and one end per text. The most
-frequent words are symbols of the network. Rarer ones fall in classes by their rank, where each class
+frequent words are symbols of the network. Rarer ones fall in classes by rank, where each class
 spans twice the ranks of the one before, and share their class's probability by their exact counts.
-The last class holds all further words and one unknown word. It has no bound, so it stays in a table.
+The last class holds all further words and one unknown word. Having no bound, it stays in a table.
 
 Training is data-parallel. In each of a few phases, every task improves a copy of the network on its
 part of the phase's documents, and Spark averages the copies. Each document is in exactly one phase.
@@ -80,7 +80,8 @@ class Vocabulary:
     def symbol_masses(self) -> np.ndarray:
         """The smoothed counts of the words behind each symbol."""
         listed = self.counts + SMOOTHING
-        return np.bincount(self.symbols, np.append(listed, max(self.mass - listed.sum(), SMOOTHING)))
+        unlisted = max(self.mass - listed.sum(), SMOOTHING)
+        return np.bincount(self.symbols, np.append(listed, unlisted))
 
     def ranks(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Each token's rank, the text offsets, and the unlisted words, which rank after all."""
@@ -127,7 +128,8 @@ class LanguageModel:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"doc_id": batch["doc_id"], **_scores(batch["text"], *shared())})
+                scores = _scores(batch["text"], *shared())
+                yield pa.record_batch({"doc_id": batch["doc_id"], **scores})
 
         rows = documents.select(
             F.col("doc_id").cast("long").alias("doc_id"), texts.text_or_empty().alias("text")
@@ -185,7 +187,7 @@ def _train_phase(documents: DataFrame, network: Gru, vocabulary: Vocabulary, rat
 
 
 def _words(batch: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """The words of a whole batch, so that one hash table serves it, and the offsets of its texts."""
+    """The words of a whole batch, so that one hash table serves it, and the text offsets."""
     words, offsets = zip(*(texts.plain_words(batch[rows]) for rows in texts.slices(batch)))
     return pa.chunked_array(words), texts.offsets_of(np.concatenate(list(map(np.diff, offsets))))
 
@@ -212,7 +214,7 @@ def _scores(batch: pa.Array, network: Gru, vocabulary: Vocabulary) -> dict:
         "n_known": total(np.append(np.sign(vocabulary.counts), 0)),
         "count_log": total(count_log),
         "model_log": symbol_log + total(share_log),
-        "unlisted": pa.ListArray.from_arrays(texts.offsets_of(n_unlisted).astype(np.int32), unlisted),
+        "unlisted": pa.ListArray.from_arrays(texts.offsets_of(n_unlisted).astype("i4"), unlisted),
     }
 
 

@@ -98,7 +98,8 @@ def _sequences(documents: DataFrame, tokens: Column, max_length: int) -> DataFra
     total = (F.greatest(tokens.cast("long"), F.lit(0)) + 1).alias("total")
     distinct = documents.select("doc_id", total).groupBy("doc_id", "total").count()
     last = F.col("count") - 1
-    runs = distinct.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(LANE_SEQUENCES))))
+    firsts = F.sequence(F.lit(0), last, F.lit(LANE_SEQUENCES))
+    runs = distinct.withColumn("first", F.explode(firsts))
     copies = F.sequence("first", F.least(F.col("first") + LANE_SEQUENCES - 1, last))
     starts = F.sequence(F.lit(0), F.col("total") - 1, F.lit(max_length))
     n_tokens = F.least(F.col("total") - F.col("token_start"), F.lit(max_length))
@@ -120,15 +121,18 @@ def _number_in_bucket(sequences: DataFrame, seed: int) -> DataFrame:
     lot = F.xxhash64(F.lit(seed), *identity)
     lane = F.pmod(lot, "n_lanes")
     group = lane % F.ceil(F.sqrt("n_lanes"))
-    dealt = sequences.withColumn("lane", F.struct("bucket", group.alias("group"), lane.alias("own")))
+    address = F.struct("bucket", group.alias("group"), lane.alias("own"))
+    dealt = sequences.withColumn("lane", address)
 
     size = F.col("count")
     lanes = stage(dealt.groupBy("lane").count()).select("*", "lane.bucket", "lane.group")
     groups = lanes.groupBy("bucket", "group").agg(F.sum(size).alias("count"))
     in_bucket = F.sum(size).over(Window.partitionBy("bucket").orderBy("group")) - size
     in_group = F.sum(size).over(Window.partitionBy("bucket", "group").orderBy("lane")) - size
-    starts = lanes.join(groups.select("bucket", "group", in_bucket.alias("base")), ["bucket", "group"])
+    bases = groups.select("bucket", "group", in_bucket.alias("base"))
+    starts = lanes.join(bases, ["bucket", "group"])
     starts = stage(starts.select("lane", size, (F.col("base") + in_group).alias("lane_start")))
 
     in_lane = F.row_number().over(Window.partitionBy("lane").orderBy(lot, *identity)) - 1
-    return look_up(dealt, starts, "lane", "count").withColumn("number", F.col("lane_start") + in_lane)
+    number = F.col("lane_start") + in_lane
+    return look_up(dealt, starts, "lane", "count").withColumn("number", number)

@@ -56,7 +56,7 @@ def deduplicate_lines(documents: DataFrame, rule: RepeatRule = RepeatRule()) ->
 
 
 def drop_repeated_lines(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
-    """The same rows and columns with repeated lines gone from ``text``, and ``n_chars`` to match."""
+    """The same rows and columns, with ``text`` and ``n_chars`` less the repeated lines."""
     others = [name for name in documents.columns if name.lower() != "text"]
     packed = documents.select("doc_id", "text", F.struct(*map(_quoted, others)).alias("others"))
     cleaned = deduplicate_lines(packed, rule).select("others.*", "text")
@@ -151,7 +151,7 @@ class LineIndex:
         return cls(references, counts, stage(_new_filters(repeated, shards)), shards, rule)
 
     def _recounted(self, references: DataFrame, changed: DataFrame) -> LineIndex:
-        """Count the changed keys again, and move those that cross the limit in or out of filters."""
+        """Recount the changed keys, and move those that cross the limit in or out of filters."""
         keys = stage(changed.select("key").distinct())
         fresh = stage(_count(references.join(keys, "key", "semi")))
         counts = self.counts.join(keys, "key", "anti").unionByName(fresh)

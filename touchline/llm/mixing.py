@@ -31,7 +31,7 @@ class MixTarget:
 
     The exponent is the largest whose weights have ``entropy``, as a share of that of equal weights.
     It is raised if a source would be repeated more than ``max_epochs`` times; if even the natural
-    mix would be, the budget is lowered. With ``entropy=1`` the limit alone decides. ``budget`` is in
+    mix would be, the budget is lowered. With ``entropy=1`` the limit decides. ``budget`` is in
     tokens, by default as many as the corpus has.
     """
 

@@ -2,8 +2,8 @@
 
 The tree is fitted on a bounded sample, and every vector is filed under a leaf. A search first finds
 the true neighbours of some queries by brute force, and widens the number of leaves to visit until
-enough of those are reached. Each query then travels to the blocks that hold its leaves. A block with
-many vectors or many queries is cut into tiles, so no task holds more than a bounded number of either.
+enough of those are reached. Each query then travels to the blocks that hold its leaves. A block
+with many vectors or many queries is cut into tiles, so a task holds a bounded number of either.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ class VectorIndex:
         sample = _sample(usable, n_rows, max(settings.sample_values // self.dimensions, 1))
         points = _unit(_matrix(sample["embedding"])) if sample.num_rows else np.ones((1, 1))
         leaf_size = max(settings.min_sampled, settings.leaf_size * len(points) // max(n_rows, 1))
-        self.tree = KMeansTree(points.astype(np.float32), settings.branching, leaf_size, settings.seed)
+        self.tree = KMeansTree(points.astype("f4"), settings.branching, leaf_size, settings.seed)
         tree = share(self.spark, self.tree)
 
         def leaf(embeddings: pa.Array) -> pa.Array:
@@ -125,7 +125,7 @@ class VectorIndex:
     def calibrate(
         self, queries: DataFrame, k: int, recall: float, max_probes: int = 500
     ) -> Calibration:
-        """Widen the visits until they reach ``recall`` of the true neighbours of sampled queries."""
+        """Widen the visits until they reach ``recall`` of sampled queries' true neighbours."""
         probes = _sample(queries, queries.count(), max_probes, salt=1)
         truth = self.exact_neighbours(probes, k).toArrow() if probes.num_rows else probes
         if not truth.num_rows:
@@ -257,7 +257,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _search_tile(asking: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     found = [_pairs(*np.zeros((2, 0), np.int64), np.zeros(0), np.zeros(0, np.int32))]
     if asking.num_rows and stored.num_rows:
-        queries, vectors, homes = _Vectors.of(asking), _Vectors.of(stored), stored["leaf"].to_numpy()
+        queries, vectors = _Vectors.of(asking), _Vectors.of(stored)
+        homes = stored["leaf"].to_numpy()
         wanted = asking["leaves"].combine_chunks()
         leaves, askers = wanted.flatten().to_numpy(), wanted.value_parent_indices().to_numpy()
         for leaf in np.intersect1d(leaves, homes):

@@ -1,4 +1,4 @@
-"""The token ids of short byte strings, in arrays of fixed size that are searched a batch at a time."""
+"""The token ids of short byte strings, in arrays of fixed size, searched a batch at a time."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ class PieceCache:
         self._size = 1
 
     def find(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of ids of each non-empty piece, 0 if it is not here, and the ids end to end."""
+        """The number of ids of each non-empty piece, 0 for a miss, and the ids end to end."""
         keys = _keys(pieces)
         entries = self._slots.take(self._slot_of(keys))
         entries *= (self._keys.take(entries, axis=0) == keys).all(axis=1)

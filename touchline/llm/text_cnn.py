@@ -43,7 +43,7 @@ class CnnSettings:
 
 
 def hashed_words(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two 32-bit hashes of each distinct word, which word stands where, and the text offsets."""
+    """The two 32-bit hashes of each distinct word, which word stands where, and text offsets."""
     words, offsets = texts.split_words(pc.utf8_lower(batch), _WORD_BYTES)
     words = words.dictionary_encode()
     stems = pc.binary_slice(words.dictionary, 0, _STEM_BYTES)
@@ -118,7 +118,7 @@ class TextCnn:
         offsets = texts.offsets_of([len(example) for example in examples])
         rows = self._rows(np.concatenate(examples))
         rows, offsets, real = self._padded(rows, offsets, filler=len(self.hashes))
-        embedded = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
+        embedded = sum(self.embeddings.take(column, axis=0) for column in rows.T)
         own_label = np.repeat(labels, np.diff(offsets))[:, None]
         embedded[: len(real), 0] -= self._own_part(rows[: len(real)], own_label).sum(axis=1)
         answers = self._answers(embedded, real)

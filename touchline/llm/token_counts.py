@@ -54,7 +54,7 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: str | None = None)
 
 
 class SegmentTree:
-    """Sums in heap order: node 1 is the root, and node ``n`` has the children ``2n`` and ``2n+1``."""
+    """Sums in heap order: node 1 is the root, and node n has the children 2n and 2n + 1."""
 
     def __init__(self, chars: list[int], tokens: list[int]):
         self.chars, self.tokens = chars, tokens

@@ -85,7 +85,9 @@ class TokenShards:
         """``token_id, occurrences`` for each of the ids, from two rank steps per plane."""
         wanted = np.unique(np.array(token_ids, np.int64))
         per_shard = _ask(
-            self._shards, lambda shard: [[wanted, shard.matrix.count(wanted)]], "token_id long, n long"
+            self._shards,
+            lambda shard: [[wanted, shard.matrix.count(wanted)]],
+            "token_id long, n long",
         )
         return per_shard.groupBy("token_id").agg(F.sum("n").alias("occurrences"))
 
@@ -119,7 +121,8 @@ class _Shard:
         self.start = row["start"][0].as_py()
         self.doc_ids = row["doc_ids"].flatten()
         self.offsets = texts.offsets_of(row["doc_lengths"].flatten().to_numpy())
-        self.matrix = WaveletMatrix(*(row[name][0].as_py() for name in ("n_tokens", "planes", "ranks")))
+        length, planes, ranks = (row[name][0].as_py() for name in ("n_tokens", "planes", "ranks"))
+        self.matrix = WaveletMatrix(length, planes, ranks)
 
     def describe(self, positions: np.ndarray) -> list:
         """For positions in this shard: those in the corpus, the documents, and those in them."""

@@ -163,7 +163,8 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     at = np.flatnonzero((_BLANK | _STOP).take(data))
     before = data[np.maximum(at - 2, 0)].astype(np.intp) << 8 | data[at - 1]
-    is_cut[at] = np.where(_STOP.take(data[at]), _ENDS_LETTER.take(before), ~_ENDS_SPACE.take(before))
+    after_letter, after_space = _ENDS_LETTER.take(before), _ENDS_SPACE.take(before)
+    is_cut[at] = np.where(_STOP.take(data[at]), after_letter, ~after_space)
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
