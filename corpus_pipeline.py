@@ -1,6 +1,6 @@
 """From raw documents to training batches, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables, and works
 on all that the stage before it kept. All but the last return the columns of ``documents``.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
