@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_matches_sql, rows_of, run_sql
 from tests.worlds import events_of, roster_of
+from touchline.operators import assignment, elimination
 from touchline.operators.assignment import largest_pairing
-from touchline.operators.candidate_graph import candidate_clusters, connected_components
+from touchline.operators.candidate_graph import candidate_clusters
+from touchline.operators.components import connected_components
 from touchline.operators.elimination import link_by_elimination
 from touchline.operators.group_solver import MAX_LOCAL_ROWS
 from touchline.operators.matching import Linkage, player_keys, roster_keys
@@ -129,6 +131,16 @@ def test_a_crowd_of_namesakes_is_paired_without_listing_its_pairs(spark, max_loc
     assert rows_of(sizes) == [(15_000,) * 3]
 
 
+def test_a_huge_surname_of_small_components_never_enters_the_job_loop(spark, monkeypatch):
+    monkeypatch.setattr(assignment, "_pair_on_cluster", None)
+    monkeypatch.setattr(elimination, "_eliminate_on_cluster", None)
+    players = [(f"a{number} smith", f"club {number}") for number in range(300)]
+    linkage = unlinked(spark, players, [(f"B{n} Smith", f"club {n}") for n in range(300)])
+    expected = sorted((player, number) for number, (player, _) in enumerate(players))
+    for solve in (largest_pairing, link_by_elimination):
+        assert rows_of(solve(linkage, max_local_rows=10), "player", "id") == expected
+
+
 @pytest.mark.usefixtures("shared_linkage")
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_largest_pairing_of_whole_tables(spark, request, folder):

@@ -36,6 +36,7 @@ def largest_pairing(linkage: Linkage, max_local_rows: int = MAX_LOCAL_ROWS) -> D
         _pair_on_cluster,
         "player string, id bigint",
         max_local_rows,
+        ends=(F.col("key"), F.struct("player", "id")),
     )
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.names import name_family
+from touchline.operators.components import connected_components
 from touchline.operators.group_solver import MAX_LOCAL_ROWS, solve_by_group
 from touchline.operators.hot_keys import attach
-from touchline.sources.scratch import cut_lineage, stage
+from touchline.sources.scratch import cut_lineage
 
 
 def key_memberships(players: DataFrame, ids: DataFrame) -> DataFrame:
@@ -79,39 +80,6 @@ def candidate_clusters(
     return attach(members, clusters, "component").drop("component", "node")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for a table of two node columns, ignoring self-loops.
-
-    Every step merges each node into the one among itself and its neighbours with the lowest hash.
-    That shrinks the graph by a steady share whatever its shape, so the number of steps is
-    logarithmic even for a chain (Bögeholz et al., "In-database connected component analysis").
-    """
-    edges = edges.toDF("node", "neighbour")
-    edges = _simplified(edges.union(edges.select("neighbour", "node")))
-    components = edges.select("node", F.col("node").alias("component")).limit(0)
-    merges = []
-    while not edges.isEmpty():
-        own, other = (
-            F.struct(F.xxhash64(end, F.lit(len(merges))).alias("draw"), F.col(end).alias("node"))
-            for end in ("node", "neighbour")
-        )
-        merged = stage(edges.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("into")))
-        merges.append(merged)
-        for end in ("node", "neighbour"):
-            moved = edges.join(merged.toDF(end, "into"), end)
-            edges = moved.drop(end).withColumnRenamed("into", end)
-        edges = _simplified(edges)
-    for merged in reversed(merges):
-        components = merged.join(components.toDF("into", "component"), "into", "left").select(
-            "node", F.coalesce("component", "into").alias("component")
-        )
-    return components
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    return stage(edges.where(F.col("node") != F.col("neighbour")).distinct())
-
-
 def _components_in_task(edges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     parent: dict[int, int] = {}
 

@@ -13,7 +13,7 @@ from touchline.operators.group_solver import MAX_LOCAL_ROWS, solve_by_group
 from touchline.operators.hot_keys import attach
 from touchline.operators.matching import Linkage
 from touchline.sources.batch_log import BatchLog
-from touchline.sources.scratch import new_folder, stage
+from touchline.sources.scratch import new_folder
 
 
 def link_by_elimination(linkage: Linkage, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
@@ -35,17 +35,26 @@ def link_by_elimination(linkage: Linkage, max_local_rows: int = MAX_LOCAL_ROWS)
         _eliminate_on_cluster,
         "player string, id bigint, pass_no int",
         max_local_rows,
+        ends=(F.col("player"), F.col("id")),
     )
 
 
 def _eliminate_on_cluster(candidates: DataFrame) -> DataFrame:
+    """A proposal stands for good, so a pass need only look at players who just lost a candidate."""
     spark = candidates.sparkSession
-    passes = BatchLog(spark, new_folder(spark, "elimination"), "player string, id bigint")
+    passes, proposals = (
+        BatchLog(spark, new_folder(spark, purpose), "player string, id bigint")
+        for purpose in ("elimination", "proposals")
+    )
+    choices = candidates
     for pass_no in count(1):
-        linked = passes.write(pass_no, _only_rows(_only_rows(candidates, "player"), "id"))
+        made = proposals.write(pass_no, _only_rows(choices, "player"))
+        unopposed = _only_rows(made, "id").join(proposals.before(pass_no), "id", "left_anti")
+        linked = passes.write(pass_no, unopposed)
         if linked.isEmpty():
             return passes.read().select("player", "id", F.col("batch").cast("int").alias("pass_no"))
-        candidates = stage(candidates.join(linked, "id", "left_anti"))
+        losers = candidates.join(linked, "id", "left_semi")
+        choices = candidates.join(losers, "player", "left_semi").join(passes.read(), "id", "anti")
 
 
 def _only_rows(pairs: DataFrame, side: str) -> DataFrame:
@@ -61,7 +70,6 @@ def _eliminate_in_task(candidates: list[tuple[str, int]]) -> Iterator[tuple[str,
         open_ids[player].add(roster_id)
         suitors[roster_id].add(player)
 
-    # A proposal stands for good, so a pass need only look at players who just lost a candidate.
     changed, pass_no = set(open_ids), 0
     while changed:
         proposing = {each: min(open_ids[each]) for each in changed if len(open_ids[each]) == 1}

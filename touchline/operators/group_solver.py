@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.operators.components import connected_components
 from touchline.operators.hot_keys import split_by_size
-from touchline.sources.scratch import cut_lineage, stage
+from touchline.sources.scratch import cut_lineage, keeps_only_result, stage
 
 # The most rows of one group that a single task holds in memory.
 MAX_LOCAL_ROWS = 500_000
 
+_ROWS_PER_BATCH = 10_000
+
 
 def solve_by_group(
     rows: DataFrame,
@@ -23,20 +29,39 @@ def solve_by_group(
     on_cluster: Callable[[DataFrame], DataFrame],
     schema: str,
     max_local_rows: int = MAX_LOCAL_ROWS,
+    ends: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """Solve each small group inside one task, and all larger ones together as Spark jobs.
 
     Nearly all groups are tiny, and a task finishes them in one pass however many iterations they
-    need. Both solvers see the columns other than ``group`` and give rows of ``schema``.
+    need. If each row ties two ``ends`` together, a large group is first cut into its connected
+    components, so only a component that is itself too large is left to ``on_cluster``. Both solvers
+    see the columns other than ``group`` and give rows of ``schema``.
     """
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
-    def solve(table: pa.Table) -> pa.Table:
-        solution = in_task(list(zip(*table.drop_columns(group).to_pydict().values())))
-        records = [dict(zip(arrow_schema.names, row)) for row in solution]
-        return pa.Table.from_pylist(records, arrow_schema)
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        problems = ([row[1:] for row in members] for _, members in groupby(records, itemgetter(0)))
+        for some in batched((row for one in problems for row in in_task(one)), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
+
+    # Groups whose hashes collide are solved together, which changes no result.
+    own = [name for name in rows.columns if name != group]
+    rows = cut_lineage(rows.select(F.xxhash64(group).alias(group), *own))
+    small, large = split_by_size(rows, group, max_local_rows)
+    if large is not None and ends:
+        parts, large = split_by_size(_by_component(large, group, ends), group, max_local_rows)
+        small = small.unionByName(parts)
+    solved = small.repartition(group).sortWithinPartitions(group).mapInArrow(solve, result_type)
+    if large is None:
+        return solved
+    return solved.unionByName(keeps_only_result(on_cluster)(stage(large.drop(group))))
+
 
-    small, large = split_by_size(cut_lineage(rows), group, max_local_rows)
-    solved = small.groupBy(group).applyInArrow(solve, result_type)
-    return solved if large is None else solved.unionByName(on_cluster(stage(large.drop(group))))
+def _by_component(rows: DataFrame, group: str, ends: tuple[Column, Column]) -> DataFrame:
+    one, other = (F.xxhash64(group, F.lit(side), end) for side, end in enumerate(ends))
+    components = connected_components(rows.select(one, other))
+    placed = rows.withColumn("node", one).join(components, "node", "left")
+    return stage(placed.withColumn(group, F.coalesce("component", "node")).select(rows.columns))
