@@ -100,13 +100,15 @@ def rated(spark, vectors):
     return table(spark, ROSTER, [*rows, {"id": -1, "crossing": 50}])
 
 
-def test_similar_players_with_a_third_of_them_identical(spark):
+@pytest.mark.parametrize("tile_cells", [4, 1])
+def test_similar_players_with_a_third_of_them_identical(spark, monkeypatch, tile_cells):
+    monkeypatch.setattr("touchline.operators.similar_players._TILE_CELLS", tile_cells)
     draw = np.random.default_rng(3)
     traits = draw.normal(size=(3000, 4)) @ draw.normal(0, 8, (4, 34))
     vectors = traits + draw.normal(50, 5, (3000, 34))
     vectors = vectors.round().astype(int)
     vectors[:1000] = vectors[0]
-    found = np.array(rows_of(similar_players(rated(spark, vectors.tolist()), block_rows=128)))
+    found = np.array(rows_of(similar_players(rated(spark, vectors.tolist()), cell_rows=32)))
     found = found[np.lexsort((found[:, 3], found[:, 0]))].reshape(3000, 5, 4)
 
     hits = []

@@ -1,34 +1,36 @@
 """Nearest neighbours by ratings, without comparing every pair of players.
 
-A random tree orders the players so that similar ones tend to stand close together, and each block
-of consecutive players is searched exhaustively. Blocks have a fixed size, so a crowd of identical
-players cannot overload a task. Trees are added until a check against exact answers is satisfied.
+K-means over all players divides them into cells, whose number grows with the roster. Each player is
+searched for in its nearest cells, as many as it takes to reach the wanted recall against exact
+answers. A cell with many members or many visitors is cut into tiles of bounded size.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.hot_keys import first_in_group
+from touchline.operators.hot_keys import first_in_group, spread, task_count
 from touchline.sources.schemas import RATINGS
-from touchline.sources.scratch import stage
+from touchline.sources.scratch import keeps_only_result, stage
 from touchline.sources.tables import literal_table
 
-BLOCK_ROWS = 2048
+log = logging.getLogger(__name__)
+
+CELL_ROWS = 1024
 
-_SAMPLE_ROWS = 8192
 _PROBES = 400
-_TREE_DEPTH = 8
-_TREES_PER_PASS = 8
-_BLOCKS_PER_TASK = 128
+_TILE_CELLS = 4
+_SCORES_AT_ONCE = 1 << 21
 _PAIRS = "id bigint, neighbour_id bigint, distance double"
 
 
@@ -37,160 +39,138 @@ def rating_vectors(roster: DataFrame) -> DataFrame:
     return roster.dropna(subset=list(RATINGS)).select("id", F.array(*RATINGS).alias("ratings"))
 
 
+@keeps_only_result
 def similar_players(
-    roster: DataFrame, neighbours: int = 5, recall: float = 0.95, block_rows: int = BLOCK_ROWS
+    roster: DataFrame, neighbours: int = 5, recall: float = 0.95, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """Each fully rated player's nearest others, with their exact Euclidean ``distance``.
 
-    About a ``recall`` share of the rows, as measured on a sample, are true nearest neighbours.
+    At least a ``recall`` share of the rows are true nearest neighbours, as measured on two separate
+    samples of players. Of many with equal ratings, only the first few need to be searched: they are
+    the neighbours of all the others.
     """
-    if block_rows <= neighbours:
-        raise ValueError("a block must hold more players than the number of neighbours wanted")
-    points = stage(rating_vectors(roster))
+    everyone = rating_vectors(roster)
+    points = stage(first_in_group(everyone, ["ratings"], ["id"], neighbours + 1))
     size = points.count()
     wanted = min(neighbours, size - 1)
     if wanted < 1:
         return literal_table(points.sparkSession, [], f"{_PAIRS}, place int")
 
-    sample_ids, sample = _unpack(points.orderBy(F.xxhash64("id")).limit(_SAMPLE_ROWS).toArrow())
-    reach = stage(_true_reach(points, sample_ids[:_PROBES], sample[:_PROBES], wanted))
-    random = np.random.default_rng(0)
-    trees_per_pass = _TREES_PER_PASS if size > block_rows else 1
-    found = None
-    while found is None or not _good_enough(found, reach, size * wanted, recall):
-        trees = [_Tree.grow(sample, random) for _ in range(trees_per_pass)]
-        pairs = _search_blocks(points, size, trees, wanted, block_rows)
-        if found is not None:
-            pairs = pairs.unionByName(found.drop("place"))
-        found = stage(_nearest(pairs, wanted))
-    return found
-
-
-@dataclass(frozen=True)
-class _Tree:
-    """Random cuts fitted to a sample. Node n has the children 2n and 2n + 1."""
-
-    directions: np.ndarray
-    thresholds: np.ndarray
-    centres: np.ndarray
-    rotation: np.ndarray
-
-    @classmethod
-    def grow(cls, sample: np.ndarray, random: np.random.Generator) -> _Tree:
-        inner, width = 2**_TREE_DEPTH, sample.shape[1]
-        directions, thresholds = np.zeros((inner, width)), np.zeros(inner)
-        centres, members = np.zeros((2 * inner, width)), {1: sample}
-        for node in range(1, 2 * inner):
-            rows = members.pop(node)
-            centres[node] = rows.mean(axis=0) if len(rows) else centres[node // 2]
-            if node < inner:
-                # A random mix of the rows points mostly along the axes in which they vary most.
-                directions[node] = random.standard_normal(len(rows)) @ (rows - centres[node])
-                thresholds[node] = centres[node] @ directions[node]
-                above = rows @ directions[node] > thresholds[node]
-                members[2 * node], members[2 * node + 1] = rows[~above], rows[above]
-        rotation = np.linalg.qr(random.standard_normal((width, width))).Q
-        return cls(directions, thresholds, centres, rotation)
-
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """Sort keys: the path to a leaf, then the side of each random plane through its centre."""
-        nodes = np.ones(len(vectors), dtype=np.int64)
-        for _ in range(_TREE_DEPTH):
-            above = np.einsum("ij,ij->i", vectors, self.directions[nodes]) > self.thresholds[nodes]
-            nodes = 2 * nodes + above
-        sides = (vectors - self.centres[nodes]) @ self.rotation > 0
-        return nodes << sides.shape[1] | sides @ (1 << np.arange(sides.shape[1]))
-
-
-def _search_blocks(
-    points: DataFrame, size: int, trees: list[_Tree], wanted: int, block_rows: int
-) -> DataFrame:
-    """Every player's nearest others within its block of each tree."""
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, vectors = _unpack(batch)
-            for number, tree in enumerate(trees):
-                numbered = batch.append_column("tree", pa.array(np.full(len(batch), number)))
-                yield numbered.append_column("code", pa.array(tree.codes(vectors)))
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_rows):
-            yield _closest(*_unpack(block), *_unpack(block), wanted)
-
-    blocks = max(size * len(trees) // block_rows, 1)
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = min(blocks, max(cores, blocks // _BLOCKS_PER_TASK))
-    return (
-        points.mapInArrow(encode, "id bigint, ratings array<int>, tree bigint, code bigint")
-        .repartitionByRange(tasks, "tree", "code", "id")
-        .sortWithinPartitions("tree", "code", "id")
-        .mapInArrow(search, _PAIRS)
-    )
-
-
-def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    """Cut each tree's sorted rows into blocks. A short rest joins the block before it."""
-    pieces = (
-        (tree, batch.filter(batch["tree"].to_numpy() == tree))
-        for batch in batches
-        for tree in np.unique(batch["tree"])
-    )
-    for _, of_tree in groupby(pieces, key=lambda piece: piece[0]):
-        pending = []
-        for _, piece in of_tree:
-            rows = pa.Table.from_batches([*pending, piece])
-            while len(rows) >= 1.5 * block_rows:
-                yield rows[:block_rows]
-                rows = rows[block_rows:]
-            pending = rows.to_batches()
-        yield pa.Table.from_batches(pending)
+    cells = _Cells(points, size, max(cell_rows, isqrt(size)))
+    found = _nearest(cells.search(cells.visits_for(recall, wanted), wanted), wanted)
+    twins = points.where(F.col("place") <= wanted).withColumnRenamed("id", "neighbour_id")
+    unsearched = everyone.join(points, "id", "anti").join(twins, "ratings")
+    return found.unionByName(unsearched.withColumn("distance", F.lit(0.0)).drop("ratings"))
+
+
+class _Cells:
+    """All points with their ``cell``. The cells are about the root of their number at most."""
+
+    def __init__(self, points: DataFrame, size: int, cell_rows: int):
+        self.size, self.tile_rows = size, _TILE_CELLS * cell_rows
+        fit = KMeans(k=max(size // cell_rows, 2), initMode="random", maxIter=5, seed=0)
+        vectors = points.select(array_to_vector(F.col("ratings")).alias("features"))
+        self.centres = np.array(fit.fit(vectors).clusterCenters())
+        self.members = stage(self._routed(points, 1, 0, np.ones(len(self.centres))))
+        counted = self.members.groupBy("cell").count().toArrow()
+        self.sizes = np.bincount(counted["cell"], counted["count"], len(self.centres))
+
+    def visits_for(self, recall: float, wanted: int) -> int:
+        """The fewest cells to visit that hold ``recall`` of the true neighbours of both samples."""
+        lot = F.pmod(F.xxhash64("id"), F.lit(max(self.size // _PROBES, 2)))
+        probes = self.members.withColumn("sample", lot).where("sample < 2").toArrow().sort_by("id")
+        ids, vectors = _unpack(probes)
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _closest(ids, vectors, *_unpack(batch), wanted)
+
+        truth = _nearest(self.members.mapInArrow(scan, _PAIRS), wanted)
+        homes = self.members.select(F.col("id").alias("neighbour_id"), "cell")
+        truth = homes.join(F.broadcast(truth), "neighbour_id").toArrow()
+        askers = np.searchsorted(ids, truth["id"])
+        turns = _scores(vectors, self.centres).argsort(axis=1, kind="stable").argsort(axis=1)
+        needed, sample = turns[askers, truth["cell"]] + 1, probes["sample"].to_numpy()[askers]
+        enough = [np.quantile(needed[sample == n], recall, method="higher") for n in set(sample)]
+        visits = int(max(enough, default=len(self.centres)))
+        log.info("visiting %d of %d cells for each player", visits, len(self.centres))
+        return visits
+
+    def search(self, visits: int, wanted: int) -> DataFrame:
+        """Each point's nearest others in each tile of the cells that it visits."""
+        visitors = stage(self._routed(spread(self.members), visits, wanted + 1, self.sizes))
+        slices = F.get(F.lit(np.ceil(self.sizes / self.tile_rows).astype(int)), "cell")
+        lanes = F.ceil(F.count("*") / self.tile_rows).alias("lanes")
+        tiling = F.broadcast(visitors.groupBy("cell").agg(lanes).withColumn("slices", slices))
+        tile, tasks = ["cell", "slice", "lane"], task_count(visitors)
+
+        def tiled(rows: DataFrame, own: str, other: str):
+            dealt = rows.join(tiling, "cell").select(
+                "id", "ratings", "cell", _one_of(own), _each_of(other)
+            )
+            return dealt.repartition(tasks, *tile).groupBy(tile)
+
+        def search_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
+            found = list(_closest(*_unpack(asking), *_unpack(stored), wanted))
+            return pa.Table.from_batches(found) if found else pa.table({})
+
+        both = tiled(visitors, "lane", "slice").cogroup(tiled(self.members, "slice", "lane"))
+        return both.applyInArrow(search_tile, _PAIRS)
+
+    def _routed(
+        self, points: DataFrame, visits: int, at_least: int, sizes: np.ndarray
+    ) -> DataFrame:
+        """Repeat each point for its nearest cells, and for more until they hold ``at_least``."""
+        shared = points.sparkSession.sparkContext.broadcast((self.centres, sizes))
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            centres, sizes = shared.value
+            step = ceil(_SCORES_AT_ONCE / len(centres))
+            runs = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+            for rows in runs:
+                order = _scores(_unpack(rows)[1], centres).argsort(axis=1, kind="stable")
+                held = sizes[order]
+                due = (np.arange(len(centres)) < visits) | (held.cumsum(axis=1) - held < at_least)
+                row, turn = np.nonzero(due & (held > 0))
+                yield rows.take(row).append_column("cell", pa.array(order[row, turn], pa.int32()))
+
+        routed = "id bigint, ratings array<int>, cell int"
+        return points.select("id", "ratings").mapInArrow(route, routed)
+
+
+def _one_of(name: str) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(name)), f"{name}s").alias(name)
+
+
+def _each_of(name: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1)).alias(name)
+
+
+def _scores(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Numbers that rank like squared distances, from which they differ by a constant per row."""
+    return vectors @ (-2 * others.T) + np.einsum("ij,ij->i", others, others)
 
 
 def _closest(
     ids: np.ndarray, vectors: np.ndarray, other_ids: np.ndarray, others: np.ndarray, wanted: int
-) -> pa.RecordBatch:
+) -> Iterator[pa.RecordBatch]:
     """For each vector, at least its ``wanted`` nearest among the others, never itself."""
-    # Ranks like the squared distance, from which it differs by a constant per row.
-    score = vectors @ (-2 * others.T)
-    score += np.einsum("ij,ij->i", others, others)
-    kept = min(wanted + 1, len(other_ids))
-    columns = np.argpartition(score, kept - 1, axis=1)[:, :kept].ravel()
-    rows = np.repeat(np.arange(len(ids)), kept)
-    distances = np.linalg.norm(vectors[rows] - others[columns], axis=1)
-    pairs = pa.record_batch(
-        {"id": ids[rows], "neighbour_id": other_ids[columns], "distance": distances}
-    )
-    return pairs.filter(ids[rows] != other_ids[columns])
+    if not (kept := min(wanted + 1, len(other_ids))):
+        return
+    step = ceil(_SCORES_AT_ONCE / len(other_ids))
+    for first in range(0, len(ids), step):
+        scores = _scores(vectors[first : first + step], others)
+        columns = np.argpartition(scores, kept - 1, axis=1)[:, :kept].ravel()
+        rows = first + np.repeat(np.arange(len(scores)), kept)
+        distances = np.linalg.norm(vectors[rows] - others[columns], axis=1)
+        pairs = pa.record_batch(
+            {"id": ids[rows], "neighbour_id": other_ids[columns], "distance": distances}
+        )
+        yield pairs.filter(ids[rows] != other_ids[columns])
 
 
 def _nearest(pairs: DataFrame, wanted: int) -> DataFrame:
-    """Merge the few pairs that each tree found for a player."""
-    best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour_id"))), 1, wanted)
-    return (
-        pairs.groupBy("id")
-        .agg(best.alias("best"))
-        .select("id", F.posexplode("best").alias("index", "pair"))
-        .select("id", "pair.neighbour_id", "pair.distance", (F.col("index") + 1).alias("place"))
-    )
-
-
-def _true_reach(
-    points: DataFrame, probe_ids: np.ndarray, probes: np.ndarray, wanted: int
-) -> DataFrame:
-    """For a fixed number of probes, the exact distance to the last of their nearest neighbours."""
-
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_closest(probe_ids, probes, *_unpack(batch), wanted) for batch in batches)
-
-    nearest = first_in_group(points.mapInArrow(scan, _PAIRS), ["id"], ["distance"], wanted)
-    return nearest.groupBy("id").agg(F.max("distance").alias("reach"))
-
-
-def _good_enough(found: DataFrame, reach: DataFrame, rows_due: int, recall: float) -> bool:
-    is_hit = (F.col("distance") <= F.col("reach")).cast("int")
-    rows, hit_rate = found.join(reach, "id", "left").agg(F.count("*"), F.avg(is_hit)).first()
-    return rows == rows_due and hit_rate >= recall
+    return first_in_group(pairs, ["id"], ["distance", "neighbour_id"], wanted)
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
