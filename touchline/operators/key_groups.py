@@ -38,8 +38,21 @@ class WithinFamily:
         return derive(rows, **{name: f"{sql} {group}" for name, sql in aggregates.items()})
 
     def pair(self, rows: DataFrame, key: str, asks: str, offer: str) -> DataFrame:
-        rows = self.aggregate(rows, key, offer=f"collect_set({offer})")
-        return derive(rows, offer=f"explode_outer(if({asks}, offer, NULL))")
+        # A window would hand the whole set of offers to every row, also to those that only offer.
+        rows = derive(rows.drop("offer"), asks=f"coalesce({asks}, false)", offered=offer)
+        record = f"struct({', '.join(f'`{name}`' for name in rows.columns[:-2])})"
+        groups = rows.groupBy("family", key).agg(
+            F.expr(f"collect_list({record}) FILTER (WHERE asks)").alias("askers"),
+            F.expr(f"collect_list({record}) FILTER (WHERE NOT asks)").alias("others"),
+            F.collect_set("offered").alias("offers"),
+        )
+        halves = "struct(askers AS records, offers), struct(others AS records, NULL AS offers)"
+        return (
+            groups.selectExpr("family", f"inline(array({halves}))")
+            .selectExpr("family", "offers", "explode(records) AS record")
+            .select("family", F.col("record").dropFields("family").alias("record"), "offers")
+            .selectExpr("family", "record.*", "explode_outer(offers) AS offer")
+        )
 
 
 class AcrossCluster:

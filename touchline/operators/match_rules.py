@@ -19,7 +19,7 @@ from touchline.operators.key_groups import KeyGroups, derive
 NAME_COLUMNS = frozenset({"player", "name", "last_name"})
 
 # Columns that the rules add to the records, and that therefore cannot be compared.
-_WORKING_COLUMNS = frozenset({"family", "member", "free", "key", "partner", "match_round"})
+_WORKING_COLUMNS = frozenset("family member free key partner match_round asks offered".split())
 
 
 @dataclass(frozen=True)

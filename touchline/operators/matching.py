@@ -144,6 +144,8 @@ class Matcher:
             self.players = self.players.distinct()
         self.ids = records.where("id IS NOT NULL").select(ids.columns)
 
+        compared = {column for step in cascade for column in step.on}
+        records = records.select(sorted({"family", *PLAYER_COLUMNS, *compared, *ids.columns}))
         self._ordinary, self._huge = None, records
         if all(step.compares_names for step in cascade):
             self._ordinary, self._huge = split_by_size(records, "family", max_family_rows)
