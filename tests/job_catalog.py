@@ -59,6 +59,7 @@ JOBS_WITH_SQL = {
     linking.match_cascade: linking_sql.ALL_LINKS,
     linking.match_configured_rounds: linking_sql.STRICT_LINKS,
     linking.match_cleaned_both_sides: linking_sql.LINKS_OF_CLEANED_PLAYERS,
+    linking.links_as_of_game_date: linking_sql.LINKS_AS_OF_GAME_DATE,
     linking.match_with_learned_aliases: linking_sql.LINKS_WITH_LEARNED_ALIASES,
     linking.links_with_manual_verdicts: linking_sql.LINKS_WITH_MANUAL_VERDICTS,
     linking.player_summary: linking_sql.PLAYER_SUMMARY,
@@ -69,6 +70,8 @@ JOBS_WITH_SQL = {
     loading.load_roster: loading_sql.LOADED_ROSTER,
     loading.load_match_events: loading_sql.LOADED_EVENTS,
     loading.load_games: loading_sql.LOADED_GAMES,
+    loading.load_feed_with_options: loading_sql.EXPORTED_COLUMNS,
+    loading.report_from_saved_build: loading_sql.DIGEST_OF_SAVED_BUILD,
     loading.csv_schema_inference: loading_sql.INFERRED_TYPES,
     loading.squad_sizes: loading_sql.SQUAD_SIZES,
     profiles.game_margins: profiles_sql.GAME_MARGINS,
@@ -120,6 +123,7 @@ JOBS_WITH_SQL = {
     scoring.goal_histogram_by_height: scoring_sql.GOAL_HISTOGRAM,
     scoring.goals_by_position_and_height: scoring_sql.POSITION_AND_HEIGHT,
     scoring.best_value_scorers: scoring_sql.BEST_VALUE,
+    scoring.goals_per_ninety: scoring_sql.GOALS_PER_NINETY,
     scoring.player_season_summary: scoring_sql.SEASON_SUMMARY,
     scoring.season_top_scorers: scoring_sql.TOP_SCORERS,
     scoring.player_team_spells: scoring_sql.TEAM_SPELLS,
@@ -152,4 +156,5 @@ JOBS_WITH_SQL = {
     validation.input_quality_report: validation_sql.INPUT_FAULTS,
     validation.validate_events: validation_sql.EVENT_STATUSES,
     validation.score_reconciliation: validation_sql.RECONCILED_SCORES,
+    validation.lineup_reconciliation: validation_sql.RECONCILED_LINEUPS,
 }

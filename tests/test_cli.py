@@ -2,9 +2,14 @@
 
 from datetime import date
 
+import pytest
+
 from tests.support import rows_of
 from touchline.cli import available_jobs, main
+from touchline.operators.report_run import request_report, saved_reports
+from touchline.plans import diagnostics, reports
 from touchline.sources.schemas import FEEDS
+from touchline.sources.warehouse import Warehouse
 
 LINES = {
     "roster": ["1,L. Messo,FC Barca", "2,Z. Absent,Nordby", ",No Id"],
@@ -26,9 +31,43 @@ def test_build_with_reports(spark, tmp_path):
     main(["build", *inputs, "--output", output, "--database", "from_cli", "--reports"])
     summary = spark.sql("SELECT player, id, club, sum_goals FROM from_cli.player_summary")
     assert rows_of(summary) == [("lino messo", 1, "Barca", 1)]
-    unmatched = spark.read.parquet(f"{output}/unmatched_players")
-    assert rows_of(unmatched, "player") == [("old retiree",)]
-    assert rows_of(spark.read.parquet(f"{output}/roster_set_aside"), "name") == [("no id",)]
+    saved = Warehouse(spark, output)
+    assert rows_of(saved.read("unmatched_players"), "player") == [("old retiree",)]
+    assert rows_of(saved.read("roster_set_aside"), "name") == [("no id",)]
+
+
+def test_reports_and_jobs_run_on_a_saved_build_of_feeds_in_other_formats(spark, tmp_path):
+    feeds = {
+        "roster": "id;name\n1;Al X;A;6'0;;;ST\n2;Bo Y;Tottenham Hotspur;6'0;;;CB",
+        "events": "1|g||||A|al x|1\n2|g||||A|al x|1\n3|g||||Tottenham|bo y|1",
+        "games": "id_odsp,date\ng,2022-05-01",
+    }
+    build, answers = str(tmp_path / "build"), str(tmp_path / "answers")
+    inputs = ["--roster-format", "delimiter=;", "--events-format", "delimiter=|", "header=no"]
+    for feed, text in feeds.items():
+        (tmp_path / feed).write_text(text)
+        inputs += [f"--{feed}", str(tmp_path / feed)]
+    main(["build", *inputs, "--output", build])
+    main(["load", *inputs, "--output", str(tmp_path / "raw")])
+    funnel = rows_of(diagnostics.linkage_funnel(spark, build))
+    assert funnel == rows_of(diagnostics.linkage_funnel(spark, str(tmp_path / "raw")))
+    assert diagnostics.team_name_gaps(spark, build).isEmpty()
+
+    for command, place in [("report", "--build"), ("run", "--data")]:
+        request = ["--set", "count=1", "above=0", "--output", answers]
+        main([command, "top_positions", place, build, *request])
+        assert rows_of(Warehouse(spark, answers).read("top_positions")) == [("ST", 2.0)]
+    assert request_report(spark, build, "inspect_players", players=["bo y"]).first().id == 2
+    every_report = [report() for report in saved_reports(spark, build).values()]
+    answered = [*every_report, reports.top_positions(spark, build)]
+    opened = {path.split("/")[-3] for rows in answered for path in rows.inputFiles()}
+    assert len(every_report) == 13
+    assert opened == {"player_summary", "team_totals", "prepared_roster"}
+
+    with pytest.raises(SystemExit, match="count, above"):
+        main(["report", "top_positions", "--build", build, "--set", "limit=3"])
+    with pytest.raises(FileNotFoundError, match="no finished build"):
+        request_report(spark, answers, "top_positions")
 
 
 def test_build_from_exports_with_other_columns_in_another_order(spark, tmp_path):
@@ -43,7 +82,7 @@ def test_build_from_exports_with_other_columns_in_another_order(spark, tmp_path)
         (tmp_path / feed).write_text(text)
         arguments += [f"--{feed}", str(tmp_path / feed)]
     main(arguments)
-    summary = spark.table("touchline.player_summary")
+    summary = Warehouse(spark, str(tmp_path / "out")).read("player_summary")
     assert summary.dtypes[:4] == [
         ("player", "string"),
         ("id", "bigint"),
@@ -56,7 +95,7 @@ def test_build_from_exports_with_other_columns_in_another_order(spark, tmp_path)
 def test_run_saves_any_job(spark, tiny_dir, tmp_path):
     for job in ("team_name_gaps", "match_exact_name"):
         main(["run", job, "--data", tiny_dir, "--output", str(tmp_path)])
-        saved = spark.read.parquet(str(tmp_path / job))
+        saved = Warehouse(spark, str(tmp_path)).read(job)
         assert rows_of(saved) == rows_of(available_jobs()[job](spark, tiny_dir))
 
 

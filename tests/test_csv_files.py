@@ -2,11 +2,14 @@
 
 from datetime import date, datetime
 
-from tests.support import rows_of
+import pytest
+
+from tests.support import rows_of, table
 from tests.worlds import roster_of
-from touchline.operators.feeds import load_games
+from touchline.operators.feeds import FeedFormat, load_games
 from touchline.operators.quality import split_roster
 from touchline.operators.type_inference import infer_types
+from touchline.plans.loading import EXPORT_FORMATS
 from touchline.sources.csv_files import read_csv, unpack_archive
 from touchline.sources.schemas import GAMES
 from touchline.sources.tables import literal_table
@@ -50,6 +53,37 @@ def test_an_archive_comes_back_whole_from_any_number_of_parts(spark, tmp_path):
     assert sorted(keys) == sorted(["id_odsp", *lines[3:]])
 
 
+def test_fields_found_by_header_parse_like_those_taken_by_position(spark, tmp_path):
+    lines = [
+        "a,2021,L,2020.0,x,y, 1,+2,2021-03-06",
+        "b,2021-03-06,L,71+2,x,y,1,3000000000,2021-03-06 15:0",
+        "c,2021-3-6,L,2020,x,y,1,2,2021-03-28 02:30:00",
+    ]
+    (tmp_path / "games.csv").write_text("\n".join([HEADER.upper(), *lines]))
+    by_header = FeedFormat(by_header=True).read(spark, str(tmp_path), GAMES)
+    assert by_header.schema == GAMES
+    assert rows_of(by_header) == rows_of(FeedFormat().read(spark, str(tmp_path), GAMES))
+
+
+def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("id_odsp,home_goals,away_goals\na,1,0")
+    (tmp_path / "two.csv").write_text("id_odsp,away_goals,home_goals\nb,0,3")
+    with pytest.raises(Exception, match="header does not conform"):
+        FeedFormat(by_header=True).read(spark, str(tmp_path), GAMES).select("home_goals").collect()
+
+
+def test_an_export_comes_back_with_nothing_trimmed(spark, tmp_path):
+    texts = [" padded ", 'a "quote"\tand a tab', "two\nlines", "back\\slash", "NA", "#"]
+    at = datetime(2021, 3, 28, 2, 30, 0, 250)
+    rows = [{"id_odsp": text, "league": "", "received_at": at} for text in texts]
+    games = table(spark, GAMES, rows)
+    layout = EXPORT_FORMATS["match_events"]
+    layout.write(games, str(tmp_path / "out"))
+    loaded = layout.read(spark, str(tmp_path / "out"), GAMES)
+    expected = [(text, None, at) for text in sorted(texts)]
+    assert rows_of(loaded, "id_odsp", "league", "received_at") == expected
+
+
 def test_loading_replaces_the_view(spark, tmp_path):
     for key in ("old", "new"):
         (tmp_path / key).write_text(f"{HEADER}\n{key}\n")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import area_under_roc
 from tests.support import assert_same_rows, rows_of, table
 from tests.worlds import events_of, roster_of
+from touchline.models.game_goals import expected_game_goals
 from touchline.models.goal_rate import predict_goal_rates
 from touchline.models.importance import attribute_importance
 from touchline.models.link_classifier import score_reviews
@@ -92,26 +93,47 @@ def test_judged_pairs_are_ranked_and_test_verdicts_ignored(spark, data):
 
 def test_probabilities_learned_without_labels_agree_with_manual_verdicts(data):
     pairs = frame(match_probabilities(data.events, data.roster))
-    assert not pairs.duplicated(["player", "id"]).any()
+    assert pairs.settled.all() and not pairs.dropna().duplicated(["player", "id"]).any()
     judged = frame(data.table("link_reviews").dropna()).merge(pairs, "left", ["player", "id"])
     chance = judged.match_probability.fillna(0)
     assert area_under_roc(judged.is_match, chance) >= 0.9
     assert judged.is_match[chance > 0.9].mean() >= 0.9
 
 
-def test_indistinguishable_namesakes_share_an_ids_probability(spark):
+@pytest.mark.parametrize("twins", [2, 25, 50])
+def test_indistinguishable_namesakes_share_an_ids_probability(spark, twins):
     players = [(f"{chr(97 + n % 26)}x name{n}", f"club {n % 20}") for n in range(200)]
     listed = [(n, f"{player[0]}. name{n}", club) for n, (player, club) in enumerate(players)]
-    players += [("al twin", "club 1"), ("ada twin", "club 1")]
+    namesakes = [(f"a{number:02} twin", "club 1") for number in range(twins)]
     pairs = match_probabilities(
-        events_of(spark, *players), roster_of(spark, *listed, (-1, "A. Twin", "club 1"))
+        events_of(spark, *players, *namesakes), roster_of(spark, *listed, (-1, "A. Twin", "club 1"))
     )
+    rows = [(None, twins)] if twins == 50 else [(player, 1) for player, _ in namesakes]
     assert rows_of(pairs.where("id = -1")) == [
-        (player, -1, "surname", "initial", "team", pytest.approx(0.5, abs=0.01))
-        for player in ("ada twin", "al twin")
+        (player, -1, "surname", "initial", "team", pytest.approx(1 / twins, rel=0.02), names, True)
+        for player, names in rows
     ]
 
 
+def test_a_fit_that_has_not_settled_says_so(data, caplog):
+    assert not match_probabilities(data.events, data.roster, max_iterations=1).first().settled
+    assert "not settled" in caplog.text
+
+
+def test_game_goals_beat_the_mean_of_each_side_and_ignore_test_labels(spark, large_dir):
+    data = Dataset(spark, large_dir)
+    inputs = (data.table("lineups"), data.roster, data.linkage)
+    sides = frame(expected_game_goals(data.games, *inputs))
+    train, test = sides[sides.split == "train"], sides[sides.split == "test"]
+    assert len(sides) == 2 * data.games.distinct().count() and (sides.expected_goals >= 0).all()
+    plain_error = ((test.goals - test.side.map(train.groupby("side").goals.mean())) ** 2).mean()
+    assert ((test.goals - test.expected_goals) ** 2).mean() <= 0.97 * plain_error
+
+    games = data.games.withColumn("home_goals", F.expr("if(date >= '2022-08-01', 9, home_goals)"))
+    again = frame(expected_game_goals(games, *inputs)).merge(sides, on=["id_odsp", "side"])
+    assert np.allclose(again.expected_goals_x, again.expected_goals_y, atol=1e-9)
+
+
 def test_importance_sees_a_curve_and_an_interaction_but_not_a_bystander(spark):
     draw = np.random.default_rng(4)
     ratings = dict(zip(RATINGS, draw.integers(1, 100, (34, 3000))))

@@ -3,17 +3,17 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
-from touchline.operators.keyed_table import KeyedTable, id_ranges
+from touchline.operators.stored_state import PARTS_PER_MERGE, Latest, Log, StoredState, Totals
 from touchline.operators.table_build import TableBuild
-from touchline.plans import validation, linking_sql, reports, reports_sql, scoring
+from touchline.plans import linking_sql, reports, reports_sql, scoring, validation
 from touchline.plans.dataset import Dataset
 from touchline.sources import files
 from touchline.sources.batch_log import BatchLog
-from touchline.sources.scratch import scratch_root, stage, temporary_staging
+from touchline.sources.scratch import keeps_only_result, scratch_root, stage, temporary_staging
 from touchline.sources.tables import literal_table
 from touchline.sources.warehouse import IfExists, Warehouse
 
@@ -47,13 +47,13 @@ def build(spark, data_dir, warehouse, build_id):
 
 
 def changes(spark, *rows):
-    return literal_table(spark, rows, "id bigint, version int, value string, removed boolean")
+    return literal_table(spark, rows, "id bigint, version int, value string")
 
 
 def test_rules_for_an_existing_table_hold_across_sessions(spark, reopen):
     assert reopen().save("numbers", spark.range(3), IfExists.REFUSE)
     assert not reopen().save("numbers", spark.range(4), IfExists.SKIP)
-    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         reopen().save("numbers", spark.range(5), IfExists.REFUSE)
     assert reopen().read("numbers").count() == 3
     warehouse = reopen()
@@ -62,14 +62,40 @@ def test_rules_for_an_existing_table_hold_across_sessions(spark, reopen):
 
 
 def test_half_written_files_are_not_a_table(spark, reopen, tmp_path):
-    (tmp_path / "numbers").mkdir()
-    (tmp_path / "numbers" / "part-0.parquet").write_text("made-up remains of a crash")
+    (tmp_path / "numbers" / "a").mkdir(parents=True)
+    (tmp_path / "numbers" / "_record-0.json").write_text('{"vers')
+    (tmp_path / "numbers" / "a" / "part-0.parquet").write_text("made-up remains of a crash")
     with pytest.raises(FileNotFoundError):
         reopen().read("numbers")
     assert reopen().save("numbers", spark.range(2), IfExists.SKIP)
     assert reopen().read("numbers").count() == 2
 
 
+def test_folders_of_one_session_stay_apart(spark, tmp_path):
+    warehouses = [Warehouse(spark, str(tmp_path / name)) for name in ("a", "b c", "d")]
+    for size, (warehouse, rule) in enumerate(zip(warehouses, IfExists), 3):
+        assert warehouse.save("t", spark.range(size), rule)
+    for size, warehouse in enumerate(warehouses, 3):
+        again = Warehouse(spark, warehouse.folder)
+        assert again.database == warehouse.database
+        assert again.read("t").count() == spark.table(warehouse.sql_name("t")).count() == size
+    with pytest.raises(ValueError, match="another folder"):
+        Warehouse(spark, str(tmp_path / "e"), warehouses[0].database)
+
+
+def test_a_failed_replace_leaves_the_table_as_it_was(spark, reopen):
+    warehouse = reopen()
+    failing = spark.range(9).selectExpr("bigint(raise_error('made-up failure')) AS id")
+    for size in (3, 4):
+        warehouse.save("numbers", spark.range(size))
+        with pytest.raises(SparkRuntimeException, match="made-up failure"):
+            warehouse.save("numbers", failing)
+        assert reopen().read("numbers").count() == size
+        assert spark.table(warehouse.sql_name("numbers")).count() == size
+    doubled = warehouse.publish("numbers", warehouse.read("numbers").selectExpr("2 * id AS id"))
+    assert rows_of(doubled) == [(0,), (2,), (4,), (6,)]
+
+
 def test_replacing_a_split_table_removes_old_partitions(spark, reopen, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     for seasons in ([2019, 2020], [2020, None]):
@@ -95,19 +121,18 @@ def test_a_build_resumes_and_trusts_no_table_of_other_inputs(spark, reopen, tiny
 def test_every_event_lands_once_in_the_clean_table_or_the_quarantine(spark, awkward_dir, tmp_path):
     for _ in range(2):
         validation.validate_events(spark, awkward_dir, str(tmp_path))
-    clean, quarantine = (
-        spark.read.parquet(str(tmp_path / name)) for name in ("clean_events", "quarantined_events")
-    )
+    views = map(Warehouse(spark, str(tmp_path)).sql_name, ["clean_events", "quarantined_events"])
+    clean, quarantine = map(spark.table, views)
     assert_matches_sql(clean.union(quarantine.drop("status")), "FROM match_events", awkward_dir)
 
 
 @pytest.mark.usefixtures("shared_linkage")
 def test_reports_and_stamped_events_are_left_in_the_output(spark, awkward_dir, tmp_path):
     reports.run_all_reports(spark, awkward_dir, str(tmp_path))
-    saved = spark.read.parquet(str(tmp_path / "unmatched_players"))
+    saved = spark.read.parquet(Warehouse(spark, str(tmp_path)).path("unmatched_players"))
     assert_matches_sql(saved, reports_sql.UNMATCHED_PLAYERS, awkward_dir)
     scoring.events_with_roster_ids(spark, awkward_dir, str(tmp_path))
-    assert len(list((tmp_path / "events_with_roster_ids").glob("season=*"))) == 4
+    assert len(list((tmp_path / "events_with_roster_ids").glob("a/season=*"))) == 4
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -126,6 +151,16 @@ def test_temporary_staging_removes_only_what_was_staged_inside(spark):
     assert stage(kept).count() == 1
 
 
+def test_a_job_can_keep_only_its_result(spark):
+    @keeps_only_result
+    def job():
+        passing.append(stage(spark.range(3)))
+        return passing[0]
+
+    passing = []
+    assert job().count() == 3 and not files.exists(spark, passing[0].inputFiles()[0])
+
+
 def test_writing_a_batch_again_replaces_it(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), "id bigint")
     assert log.before(0).isEmpty()
@@ -135,54 +170,41 @@ def test_writing_a_batch_again_replaces_it(spark, tmp_path):
     assert rows_of(log.before(1)) == [(0,)]
 
 
-def test_an_older_version_cannot_undo_a_change_or_a_removal(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"], id_ranges("id", width=2))
-    table.merge(changes(spark, (1, 5, "new", False), (9, 5, None, True)))
-    table.merge(changes(spark, (1, 4, "old", False), (9, 4, "old", False), (-3, 1, None, False)))
-    assert rows_of(table.read()) == [(-3, 1, None), (1, 5, "new")]
-
-
-def test_a_merge_leaves_other_shards_alone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], shard=id_ranges("id", width=10))
-    table.merge(changes(spark, (1, 0, "a", False), (2, 0, "b", False), (11, 0, "c", False)))
-    files_before = set((tmp_path / "rows" / "shard=1").iterdir())
-    table.merge(changes(spark, (1, 0, "changed", False)))
-    assert set((tmp_path / "rows" / "shard=1").iterdir()) == files_before
-    assert rows_of(table.read(), "id", "value") == [(1, "changed"), (2, "b"), (11, "c")]
-
-
-def test_sync_inserts_updates_and_removes_within_its_part(spark, tmp_path):
-    def rows(*pairs):
-        return literal_table(spark, pairs, "id bigint, value string")
-
-    table = KeyedTable(spark, str(tmp_path), ["id"], shard=id_ranges("id", width=1))
-    table.sync(rows((1, None), (2, "b"), (3, "c"), (10, "outside")))
-    table.sync(rows((1, None), (2, None), (4, "d")), lambda stored: stored.where(F.col("id") < 10))
-    assert rows_of(table.read()) == [(1, None), (2, None), (4, "d"), (10, "outside")]
-
-
-def test_a_table_can_be_replaced_by_rows_computed_from_itself(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.replace(spark.range(3))
-    table.replace(table.read().selectExpr("id + 10 AS id"))
-    assert rows_of(table.read()) == [(10,), (11,), (12,)]
-    table.replace(table.read().limit(0))
-    assert table.read().isEmpty()
-
-
-def test_a_merge_that_stops_while_replacing_a_shard_loses_nothing(spark, tmp_path, monkeypatch):
-    def crash(_):
-        for path in (tmp_path / "rows").glob("shard=*/*.parquet"):
-            path.write_text("made-up damage")
-        raise OSError("stopped")
-
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.merge(changes(spark, (1, 0, "kept", False)))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "_publish", crash)
-        table.merge(changes(spark, (2, 0, "added", False)))
-    reopened = KeyedTable(spark, str(tmp_path), ["id"])
-    with pytest.raises(RuntimeError, match="interrupted"):
-        reopened.read()
-    reopened.merge(changes(spark, (3, 0, "next", False)))
-    assert rows_of(reopened.read(), "id", "value") == [(1, "kept"), (2, "added"), (3, "next")]
+def test_an_older_version_cannot_undo_a_change(spark, tmp_path):
+    state = StoredState(spark, str(tmp_path), rows=Latest(["id"], ["version"]))
+    for rows in [[(1, 5, "new"), (9, 5, "a"), (None, 1, "b")], [(1, 4, "old"), (None, 2, None)]]:
+        with state.change():
+            state.add("rows", changes(spark, *rows))
+    assert rows_of(state.read("rows")) == [(None, 2, None), (1, 5, "new"), (9, 5, "a")]
+
+
+def test_tables_change_together_or_not_at_all(spark, tmp_path):
+    def add_to_both(batch, fails=False):
+        state = StoredState(spark, str(tmp_path), one=Log(), other=Log(split_by=["version"]))
+        with state.change(batch=batch):
+            state.add("one", changes(spark, (batch, 0, "x")))
+            if fails:
+                raise OSError("stopped")
+            state.add("other", changes(spark, (batch, 0, "y")))
+        return state
+
+    state = add_to_both(0)
+    with pytest.raises(OSError):
+        add_to_both(1, fails=True)
+    assert state.includes(0) and not state.includes(1) and state.read("one").count() == 1
+    add_to_both(1)
+    assert rows_of(state.read("one"), "id") == rows_of(state.read("other"), "id") == [(0,), (1,)]
+
+
+def test_small_parts_are_merged_and_the_large_one_left_alone(spark, tmp_path):
+    state = StoredState(spark, str(tmp_path), sums=Totals(["id"], ["n"]))
+    batches = 3 * PARTS_PER_MERGE
+    for size in [100_000] + [1] * batches:
+        with state.change():
+            state.add("sums", spark.range(size, numPartitions=1).selectExpr("id", "1L AS n"))
+        if size > 1:
+            large = set(tmp_path.glob("sums/0/*.parquet"))
+    assert set(tmp_path.glob("sums/0/*.parquet")) == large
+    assert len(list(tmp_path.glob("sums/*"))) <= PARTS_PER_MERGE + 2
+    first_two = state.read("sums", lambda rows: rows.where(F.col("id") < 2))
+    assert rows_of(first_two) == [(0, batches + 1), (1, 1)]

@@ -1,18 +1,22 @@
 """Streams and incremental state, fed out of order, stopped, and made to repeat a batch."""
 
+import re
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests import worlds
 from tests.support import assert_matches_sql, rows_of, table
 from tests.worlds import events_of, roster_of
 from touchline.operators.incremental import StoredLinks, StoredSummary
-from touchline.operators.keyed_table import KeyedTable
 from touchline.operators.roster_updates import StoredRoster
-from touchline.plans import linking_sql, streams, streams_sql, updates_sql
+from touchline.plans import linking_sql, streams, streams_sql, updates, updates_sql
 from touchline.plans.dataset import Dataset
+from touchline.sources import files
 from touchline.sources.schemas import GAMES, MATCH_EVENTS
+from touchline.streaming import backfill as deliveries
 from touchline.streaming import jobs
 from touchline.streaming.backfill import backfill, catch_up
 
@@ -32,38 +36,91 @@ def land(rows, folder):
     return rows.sparkSession.readStream.schema(rows.schema).parquet(str(folder))
 
 
-@pytest.mark.parametrize(
-    ("start", "statement"),
-    [
-        (lambda data, at: jobs.CurrentEvents(data.spark, at), streams_sql.CURRENT_EVENTS),
-        (lambda data, at: jobs.DailyTeamGoals(data.spark, at), streams_sql.DAILY_TEAM_GOALS),
-        (lambda data, at: jobs.Relinker(data.spark, at, data.roster), linking_sql.ALL_LINKS),
-        (
-            lambda data, at: jobs.PlayerTotals(
-                data.spark, at, data.linkage.scoped_links, data.games
-            ),
-            streams_sql.LINK_TOTALS,
-        ),
-    ],
-    ids=["current events", "daily team goals", "links", "player totals"],
-)
-def test_any_order_and_a_crash_just_after_the_write(data, tmp_path, monkeypatch, start, statement):
-    def publish_then_crash(self, publish=KeyedTable._publish):
-        publish(self)
+def data_files(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+SINGLE_FEED_JOBS = {
+    "current events": (
+        lambda data, at: jobs.CurrentEvents(data.spark, at),
+        streams_sql.CURRENT_EVENTS,
+    ),
+    "daily goals": (
+        lambda data, at: jobs.DailyTeamGoals(data.spark, at),
+        streams_sql.DAILY_TEAM_GOALS,
+    ),
+    "links": (lambda data, at: jobs.Relinker(data.spark, at, data.roster), linking_sql.ALL_LINKS),
+    "player totals": (
+        lambda data, at: jobs.PlayerTotals(data.spark, at, data.linkage.scoped_links, data.games),
+        streams_sql.LINK_TOTALS,
+    ),
+}
+
+
+def crash_twice(run, monkeypatch):
+    """Stop a batch once just before it is recorded and once just after, then let it finish."""
+
+    def crash(*arguments, write=files.write_record, **fields):
+        if recorded:
+            write(*arguments, **fields)
         raise OSError("stopped")
 
-    folder, inbox = str(tmp_path / "job"), tmp_path / "inbox"
+    for recorded in (False, True):
+        stops = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stops:
+            patch.setattr(files, "write_record", crash)
+            run()
+    assert [progress.batchId for progress in run().recentProgress] == [1]
+
+
+@pytest.mark.parametrize("name", SINGLE_FEED_JOBS)
+def test_any_order_and_crashes_around_the_write(data, tmp_path, monkeypatch, name):
+    (start, statement), folder = SINGLE_FEED_JOBS[name], str(tmp_path / "job")
     first, second = two_deliveries(data.table("match_events"))
-    catch_up(start(data, folder).writer(land(first, inbox)))
-    stream = land(second, inbox)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(KeyedTable, "_publish", publish_then_crash)
-        catch_up(start(data, folder).writer(stream))
-    resumed = catch_up(start(data, folder).writer(stream))
-    assert [progress.batchId for progress in resumed.recentProgress] == [1]
+    catch_up(start(data, folder).writer(land(first, tmp_path / "inbox")))
+    stream = land(second, tmp_path / "inbox")
+    crash_twice(lambda: catch_up(start(data, folder).writer(stream)), monkeypatch)
     assert assert_matches_sql(start(data, folder).read(), statement, data.data_dir) > 0
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (streams.stream_daily_team_goals, streams_sql.DAILY_TEAM_GOALS),
+        (streams.stream_events_to_games, streams_sql.EVENTS_WITH_GAMES),
+    ],
+    ids=["daily goals", "events with games"],
+)
+def test_a_backfill_of_years_in_reverse_loses_no_row(spark, tiny_dir, monkeypatch, job, statement):
+    rising = deliveries.even_spans
+    monkeypatch.setattr(deliveries, "even_spans", lambda *arguments: rising(*arguments)[::-1])
+    assert assert_matches_sql(job(spark, tiny_dir), statement, tiny_dir) > 0
+
+
+@pytest.mark.parametrize("name", ["current events", "daily goals", "player totals"])
+def test_a_batch_of_one_row_writes_one_row_a_table_and_touches_no_file(spark, data, tmp_path, name):
+    job, events = SINGLE_FEED_JOBS[name][0](data, str(tmp_path / "job")), data.table("match_events")
+    catch_up(job.writer(land(events, tmp_path / "inbox")))
+    before = data_files(tmp_path / "job")
+    one_more = {**events.dropna(subset=events.columns[:8]).first().asDict(), "id_event": -1}
+    catch_up(job.writer(land(table(spark, MATCH_EVENTS, [one_more]), tmp_path / "inbox")))
+    after = data_files(tmp_path / "job")
+    assert before.items() < after.items()
+    written = [(path, pq.read_metadata(path).num_rows) for path in after.keys() - before.keys()]
+    tables = [path.relative_to(tmp_path).parts[1] for path, rows in written for _ in range(rows)]
+    assert len(tables) == len(set(tables)) > 0
+
+
+def test_a_batch_reads_only_the_stored_days_near_its_own(spark, tiny_dir, tmp_path):
+    events = Dataset(spark, tiny_dir).table("match_events")
+    job = jobs.DailyTeamGoals(spark, str(tmp_path))
+    catch_up(job.writer(land(events, tmp_path / "inbox")))
+    near = job.state.read("seen", jobs._days_around(jobs._with_arrival(events.limit(1))))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: .*arrival_period.*PushedFilters: .*arrival_day", plan)
+    assert 0 < near.count() < events.count() / 20
+
+
 def test_a_backfill_loads_two_files_in_two_batches(spark, tiny_dir, monkeypatch):
     runs = []
     monkeypatch.setattr(streams, "catch_up", lambda writer: runs.append(catch_up(writer)))
@@ -72,55 +129,42 @@ def test_a_backfill_loads_two_files_in_two_batches(spark, tiny_dir, monkeypatch)
     assert len(sizes) == 2 and all(sizes) and sum(sizes) == loaded.count()
 
 
-def test_a_backfill_delivers_in_order_of_arrival_and_restores_the_settings(spark, data, tmp_path):
+def test_a_backfill_delivers_in_order_of_arrival(data, tmp_path):
     def job(events):
         writer = events.writeStream.option("checkpointLocation", str(tmp_path))
         return writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
 
-    batches, settings_before = [], spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    batches = []
     arrivals = data.events.select("received_at")
     backfill(job, arrivals)
     assert len(batches) == 3 and sum(batches, []) == rows_of(arrivals)
-    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == settings_before
 
 
-def test_events_meet_their_games_in_any_order(spark, data, tmp_path):
+def test_events_meet_their_games_in_any_order_and_after_crashes(spark, data, tmp_path, monkeypatch):
+    def writer(events, games):
+        return job.writer(land(events, tmp_path / "events"), land(games, tmp_path / "games"))
+
     job = jobs.EventsWithGames(spark, str(tmp_path / "job"))
-    feeds = [data.table("match_events"), data.games]
-    for events, games in zip(*map(two_deliveries, feeds)):
-        catch_up(job.writer(land(events, tmp_path / "events"), land(games, tmp_path / "games")))
+    first, second = zip(*map(two_deliveries, [data.table("match_events"), data.games]))
+    catch_up(writer(*first))
+    resumed = writer(*second)
+    crash_twice(lambda: catch_up(resumed), monkeypatch)
     assert assert_matches_sql(job.read(), streams_sql.EVENTS_WITH_GAMES, data.data_dir) > 0
 
 
-def test_the_span_is_exact_across_daylight_saving_and_state_is_freed(spark, tmp_path, settings):
+def test_the_span_is_exact_across_daylight_saving_with_no_executor_state(spark, tmp_path, settings):
     settings({"spark.sql.session.timeZone": "Europe/Berlin"})
     listed, week = datetime(2021, 3, 28, 2, 30), timedelta(hours=168)
     gaps = [-week - timedelta.resolution, -week, week, week + timedelta.resolution, 10 * week]
     events = [{"id_event": n, "id_odsp": "g", "received_at": listed + gaps[n]} for n in range(5)]
     games = [{"id_odsp": "g", "received_at": listed}, {**events[-1], "id_odsp": "later"}]
-    job = jobs.EventsWithGames(spark, str(tmp_path / "job"), max_disorder="1 day")
+    job = jobs.EventsWithGames(spark, str(tmp_path / "job"))
     writer = job.writer(
         land(table(spark, MATCH_EVENTS, events), tmp_path / "events"),
         land(table(spark, GAMES, games), tmp_path / "games"),
     )
-    join_state = catch_up(writer).lastProgress.stateOperators[0]
+    assert not catch_up(writer).lastProgress.stateOperators
     assert rows_of(job.read(), "id_event") == [(1,), (2,)]
-    assert join_state.numRowsTotal == 1 + job.lanes
-
-
-def test_a_bound_on_disorder_frees_state_and_reports_a_breach(spark, tmp_path):
-    def deliver(*days):
-        times = [datetime(1960, 1, day) for day in days]
-        event = {"id_event": 1, "event_team": "A"}
-        rows = [{**event, "event_ts": at, "received_at": at} for at in times]
-        return catch_up(job.writer(land(table(spark, MATCH_EVENTS, rows), tmp_path / "inbox")))
-
-    job = jobs.DailyTeamGoals(spark, str(tmp_path / "job"), max_disorder="1 day")
-    state = deliver(1, 2, 3, 20).lastProgress.stateOperators
-    assert [each.numRowsTotal for each in state if each.operatorName == "dedupe"] == [1]
-    assert job.read().count() == 4
-    with pytest.raises(RuntimeError, match="1 rows were further out of order"):
-        deliver(4)
 
 
 def test_a_newcomer_takes_a_link_away_and_a_new_team_brings_it_back(spark, tmp_path):
@@ -132,17 +176,48 @@ def test_a_newcomer_takes_a_link_away_and_a_new_team_brings_it_back(spark, tmp_p
         ([("manuel diaz", "Barca"), ("neyo", None)], []),
         ([("manuel diaz", "Nordby")], [("manuel diaz", 1, "Nordby", 2)]),
     ]
-    for delivery, (events, expected) in enumerate(steps):
-        stored.apply(delivery, events_of(spark, *events), roster)
+    for events, expected in steps:
+        stored.apply(events_of(spark, *events), roster)
         assert rows_of(stored.read()) == [*expected, ("neyo", 2, None, 1)]
 
 
-def test_a_refreshed_summary_equals_a_rebuild_even_if_a_delivery_is_repeated(spark, data, tmp_path):
-    deliveries = list(enumerate(zip(two_deliveries(data.events), two_deliveries(data.games))))
-    for number, (events, games) in [*deliveries, deliveries[1]]:
-        StoredSummary(spark, str(tmp_path)).apply(number, events, games, data.roster)
-    stored = StoredSummary(spark, str(tmp_path)).read()
-    assert assert_matches_sql(stored, updates_sql.REFRESHED_SUMMARY, data.data_dir) > 0
+def test_every_refresh_of_one_output_equals_a_rebuild(spark, tmp_path_factory, caplog):
+    world, output = worlds.awkward_world(seed=1), str(tmp_path_factory.mktemp("state"))
+
+    def refresh(days, **changed):
+        until = worlds.START + timedelta(days)
+        grown = {
+            feed: [row for row in world[feed] if row["received_at"] < until]
+            for feed in ("match_events", "games")
+        }
+        folder = worlds.write(world | grown | changed, tmp_path_factory.mktemp("tables"))
+        refreshed = updates.summary_incremental_refresh(spark, folder, output)
+        assert assert_matches_sql(refreshed, updates_sql.REFRESHED_SUMMARY, folder) > 0
+
+    refresh(40)
+    refresh(55)
+    refresh(99, roster=worlds.awkward_world(seed=2)["roster"][:40] + world["roster"][50:])
+    assert "rebuilding" not in caplog.text
+    refresh(99, match_events=world["match_events"][100:])
+    assert "rebuilding" in caplog.text
+
+
+def test_refreshing_again_writes_no_row(spark, data, tmp_path):
+    stored = StoredSummary(spark, str(tmp_path))
+    stored.refresh(data.events, data.games, data.roster)
+    before = data_files(tmp_path)
+    stored.refresh(data.events, data.games, data.roster)
+    assert before.items() <= data_files(tmp_path).items()
+    assert not any(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before.keys())
+    assert assert_matches_sql(stored.read(), updates_sql.REFRESHED_SUMMARY, data.data_dir) > 0
+
+
+def test_a_newer_roster_replaces_the_stored_one(spark, awkward_dir, tmp_path_factory):
+    newer = worlds.awkward_world(seed=1) | {"roster": worlds.awkward_world(seed=2)["roster"][:90]}
+    output = str(tmp_path_factory.mktemp("state"))
+    for folder in (awkward_dir, worlds.write(newer, tmp_path_factory.mktemp("tables"))):
+        merged = updates.roster_upsert(spark, folder, output)
+        assert assert_matches_sql(merged, updates_sql.UPDATED_ROSTER, folder) > 0
 
 
 def test_roster_updates_in_any_order_and_more_than_once(spark, data, tmp_path):

@@ -33,6 +33,14 @@ SCHEMAS = {
     "link_reviews": pa.schema(
         {"review_id": pa.int64(), "player": pa.string(), "id": pa.int64(), "is_match": pa.int32()}
     ),
+    "club_history": pa.schema(
+        {"spell_id": "int64", "id": "int64", "club": "string"}
+        | {"from_date": "date32", "to_date": "date32"}
+    ),
+    "lineups": pa.schema(
+        {"lineup_id": "int64", "id_odsp": "string", "player": "string", "team": "string"}
+        | {"minutes": "int32"}
+    ),
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string()}),
 }
 
@@ -77,7 +85,10 @@ def awkward_world(seed: int, people: int = 120, events: int = 4000) -> dict[str,
             for number, text in enumerate([None, "", "Søren\nŁukáš 𝔘 ß ǽ", "plain", "é" * 5000])
         ],
     }
-    return world | {f"{feed}_csv": _csv_lines(draw, feed, world[feed]) for feed in FEEDS}
+    world |= {f"{feed}_csv": _csv_lines(draw, feed, world[feed]) for feed in FEEDS}
+    sheets = [_sheet_line(draw, *numbered) for numbered in enumerate(draw.choices(log, k=events))]
+    spells = [_spell(draw, number, people) for number in range(2 * people)]
+    return world | {"lineups": _with_copies(draw, sheets), "club_history": spells}
 
 
 def write(world: dict[str, list[dict]], folder: Path) -> str:
@@ -163,6 +174,28 @@ def _event(draw: random.Random, number: int, cast: list[tuple]) -> dict:
     }
 
 
+def _sheet_line(draw: random.Random, number: int, event: dict) -> dict:
+    name = event["player"]
+    return {
+        "lineup_id": number,
+        "id_odsp": event["id_odsp"],
+        "player": name and draw.choice([name] * 8 + [name.upper(), name[1:], f"{name}ßß"]),
+        "team": event["event_team"],
+        "minutes": draw.choice([90] * 6 + [17, 0, -1, None]),
+    }
+
+
+def _spell(draw: random.Random, number: int, people: int) -> dict:
+    days = [date(2022, 12, day) for day in range(1, 9)] + [None] * 4
+    return {
+        "spell_id": number,
+        "id": draw.randrange(people + 10),
+        "club": draw.choice(TEAMS),
+        "from_date": draw.choice(days),
+        "to_date": draw.choice(days),
+    }
+
+
 def _with_copies(draw: random.Random, rows: list[dict]) -> list[dict]:
     rows = rows + draw.choices(rows, k=len(rows) // 8)
     return draw.sample(rows, len(rows))

@@ -8,19 +8,27 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import plans
-from touchline.operators.feeds import build_from_files
-from touchline.operators.report_run import publish_reports
+from touchline.operators.feeds import FeedFormat, build_from_files
+from touchline.operators.quality import split_roster
+from touchline.operators.report_run import publish_reports, saved_reports
+from touchline.operators.table_build import SavedBuild
 from touchline.session import build_session
 from touchline.sources.csv_files import watch_csv
-from touchline.sources.schemas import MATCH_EVENTS
+from touchline.sources.schemas import FEEDS, MATCH_EVENTS
 from touchline.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from touchline.streaming.backfill import catch_up
 from touchline.streaming.jobs import EventLoader
 
+log = logging.getLogger(__name__)
+
+_FEED_FLAGS = {"roster": "roster", "match_events": "events", "games": "games"}
+_TRUTHS = {"true": True, "yes": True, "false": False, "no": False}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -45,29 +53,67 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _build(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.output, options.database)
-    build = build_from_files(
-        options.roster,
-        options.events,
-        options.games,
-        warehouse,
-        options.build_id,
-        options.by_header,
-    )
+    paths = [getattr(options, flag) for flag in _FEED_FLAGS.values()]
+    build_from_files(*paths, warehouse, options.build_id, _formats(options))
     if options.reports:
-        publish_reports(warehouse, build.team_totals, build.roster).show(truncate=False)
+        saved = SavedBuild(warehouse)
+        publish_reports(warehouse, saved.team_totals, saved.roster).show(truncate=False)
+
+
+def _load(options: argparse.Namespace) -> None:
+    for feed, layout in _formats(options).items():
+        rows = layout.read(build_session(), getattr(options, _FEED_FLAGS[feed]), FEEDS[feed])
+        if feed == "roster":
+            rows, unusable = split_roster(rows)
+            unusable.write.parquet(f"{options.output}/roster_set_aside.parquet")
+            log.info("%d roster rows have no usable id, and are set aside", unusable.count())
+        rows.write.parquet(f"{options.output}/{feed}.parquet")
+
+
+def _report(options: argparse.Namespace) -> None:
+    reports = saved_reports(build_session(), options.build)
+    if options.report not in reports:
+        raise SystemExit(f"choose a report from: {', '.join(reports)}")
+    report = reports[options.report]
+    _deliver(report(**_settings(report, options.set)), options.report, options.output)
 
 
 def _run(options: argparse.Namespace) -> None:
     job = available_jobs()[options.job]
-    if options.output and "output" in inspect.signature(job).parameters:
-        result = job(build_session(), options.data, output=options.output)
-    else:
-        result = job(build_session(), options.data)
-        if options.output:
-            result = Warehouse(result.sparkSession, options.output).publish(options.job, result)
+    settings, output = _settings(job, options.set), options.output
+    if output and "output" in inspect.signature(job).parameters:
+        settings["output"], output = output, None
+    _deliver(job(build_session(), options.data, **settings), options.job, output)
+
+
+def _deliver(result: DataFrame, name: str, output: str | None) -> None:
+    if output:
+        result = Warehouse(result.sparkSession, output).publish(name, result)
     result.show(truncate=40)
 
 
+def _formats(options: argparse.Namespace) -> dict[str, FeedFormat]:
+    shared = FeedFormat(by_header=options.by_header)
+    return {
+        feed: replace(shared, **_settings(FeedFormat, getattr(options, f"{flag}_format")))
+        for feed, flag in _FEED_FLAGS.items()
+    }
+
+
+def _settings(function: Callable, assignments: Sequence[str]) -> dict:
+    """Turn ``name=value`` texts into arguments, each of the kind of its parameter's default."""
+    readers = {bool: _TRUTHS.__getitem__, int: int, str: str, tuple: lambda text: text.split(",")}
+    parameters = inspect.signature(function).parameters.values()
+    kinds = {each.name: type(each.default) for each in parameters}
+    known = {name: readers[kind] for name, kind in kinds.items() if kind in readers}
+    try:
+        pairs = [assignment.split("=", 1) for assignment in assignments]
+        return {name: known[name](value) for name, value in pairs}
+    except (KeyError, ValueError):
+        usable = ", ".join(known) or "none"
+        raise SystemExit(f"cannot use {' '.join(assignments)}; known settings: {usable}") from None
+
+
 def _watch(options: argparse.Namespace) -> None:
     spark = build_session()
     arriving = watch_csv(spark, options.inbox, MATCH_EVENTS)
@@ -87,22 +133,37 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    build = commands.add_parser("build", help="turn CSV files into link tables and the summary")
-    for feed in ("roster", "events", "games"):
-        build.add_argument(f"--{feed}", required=True, help=f"CSV file or folder of the {feed}")
-    build.add_argument("--output", required=True, help="folder for the tables")
-    build.add_argument("--database", default=DEFAULT_DATABASE, help="where SQL finds the tables")
+    assignments = {"nargs": "+", "action": "extend", "default": [], "metavar": "NAME=VALUE"}
+    feeds = argparse.ArgumentParser(add_help=False)
+    for flag in _FEED_FLAGS.values():
+        feeds.add_argument(f"--{flag}", required=True, help=f"file or folder of the {flag}")
+        feeds.add_argument(f"--{flag}-format", **assignments, help="e.g. 'delimiter=;' header=no")
+    feeds.add_argument("--by-header", action="store_true", help="find columns by name, not place")
+    feeds.add_argument("--output", required=True, help="folder for the tables")
+
+    build = commands.add_parser("build", parents=[feeds], help="link CSV files and summarize them")
+    build.add_argument("--database", help=f"where SQL finds the tables; {DEFAULT_DATABASE} if free")
     build.add_argument("--build-id", help="names the inputs; a rerun with the same id resumes")
-    build.add_argument("--by-header", action="store_true", help="find columns by name, not place")
     build.add_argument("--reports", action="store_true", help="also save the standing reports")
     build.set_defaults(command=_build)
 
-    run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
+    load = commands.add_parser("load", parents=[feeds], help="turn CSV files into raw tables")
+    load.set_defaults(command=_load)
+
+    report = commands.add_parser("report", help="answer one standing report from a saved build")
+    report.add_argument("report", metavar="REPORT", help="such as top_positions")
+    report.add_argument("--build", required=True, help="the output folder of a build")
+    report.set_defaults(command=_report)
+
+    run = commands.add_parser("run", help="run one job on raw tables or on a saved build")
     run.add_argument("job", choices=available_jobs(), metavar="JOB", help="see the list command")
-    run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--output", help="folder to save the result in")
+    run.add_argument("--data", required=True, help="folder of the input tables, or of a build")
     run.set_defaults(command=_run)
 
+    for command in (report, run):
+        command.add_argument("--set", **assignments, help="parameters, such as count=5 above=3")
+        command.add_argument("--output", help="folder to save the result in")
+
     watch = commands.add_parser("watch", help="load event CSV files as they land in a folder")
     watch.add_argument("--inbox", required=True, help="folder in which the files land")
     watch.add_argument("--output", required=True, help="folder for the rows and the progress")

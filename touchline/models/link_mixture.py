@@ -7,7 +7,8 @@ listed: for each id it is enough to count the names that show each pattern of ag
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from touchline.operators.hot_keys import attach
 from touchline.operators.matching import player_keys
 from touchline.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 # The fields compared. Each has levels of agreement above "none", weakest first, and a level holds
 # when the column of that name is equal on both sides.
 FIELDS = {
@@ -28,6 +31,11 @@ FIELDS = {
 _SHAPE = tuple(len(levels) + 1 for levels in FIELDS.values())
 _PATTERNS = list(np.ndindex(_SHAPE))
 
+# The blocking rule: a candidate pair agrees in the surname, or in both the initial and the team.
+_CANDIDATE_PATTERNS = [
+    number for number, (surname, given, team) in enumerate(_PATTERNS) if surname or given and team
+]
+
 # A roster name is one word, or has a full given name, or an initial. Each form agrees differently.
 _FORMS = 3
 
@@ -38,6 +46,7 @@ class _Model:
 
     present: float
     ratios: np.ndarray
+    settled: bool = False
 
     def chances(self, names: int) -> Column:
         """For an id's row, the chance of each single name with each pattern to be that person."""
@@ -53,14 +62,17 @@ class _Model:
 def match_probabilities(
     events: DataFrame,
     roster: DataFrame,
-    min_probability: float = 0.05,
+    crowd: int = 32,
     tolerance: float = 0.002,
     max_iterations: int = 50,
 ) -> DataFrame:
-    """All pairs of player and id that reach ``min_probability``, with what the two agree in.
+    """Every candidate pair of player and id, with what the two agree in and its probability.
 
-    Spellings that clean to the same name share its probability. An id's probabilities add up to
-    at most 1 over names, which limits its pairs however common its name is.
+    Candidates share the surname, or the initial and the team. None is dropped for being unlikely.
+    Where more than ``crowd`` names agree that much with an id, they are all equally likely and come
+    as one row: ``player`` is null, ``names`` counts them, and the probability is that of each.
+    Spellings that clean to the same name share its probability. ``settled`` is false if the fit was
+    still moving after ``max_iterations``.
     """
     spellings = stage(
         player_keys(events).select(
@@ -77,22 +89,28 @@ def match_probabilities(
     id_keys = stage(_pattern_keys(ids.withColumn("form", form).where("name <> ''"), "id", "form"))
     tallies = stage(_names_per_pattern(id_keys, name_keys))
 
-    chances = _fit(tallies, names, tolerance, max_iterations).chances(names)
-    likely = (
-        tallies.select("id", F.posexplode(chances).alias("pattern", "match_probability"))
-        .where(F.col("match_probability") >= min_probability)
+    model = _fit(tallies, names, tolerance, max_iterations)
+    chances = F.posexplode(model.chances(names)).alias("pattern", "match_probability")
+    candidates = stage(
+        tallies.select("id", "names", "at_least", chances)
+        .where(F.col("pattern").isin(_CANDIDATE_PATTERNS))
+        .withColumns({name: F.col(name)[F.col("pattern")] for name in ("names", "at_least")})
+        .where(F.col("names") > 0)
+    )
+    listed = (
+        candidates.where(F.col("at_least") <= crowd)
         .join(id_keys, ["id", "pattern"])
         .join(name_keys, "key")
         # A key also finds the names that agree in more; their own pattern is the last one found.
         .groupBy("id", "name")
         .agg(F.max(F.struct("pattern", "match_probability")).alias("best"))
+        .join(spellings.select("player", "name").distinct(), "name")
+        .select("player", "id", "best.*", F.lit(1).alias("names"))
     )
-    agreement = [
-        F.get(F.lit(_level_names(field)), "best.pattern").alias(field) for field in FIELDS
-    ]
-    return likely.join(spellings.select("player", "name").distinct(), "name").select(
-        "player", "id", *agreement, "best.match_probability"
-    )
+    rows = listed.unionByName(candidates.where(F.col("at_least") > crowd), allowMissingColumns=True)
+    agreement = [F.get(F.lit(_level_names(field)), "pattern").alias(field) for field in FIELDS]
+    settled = F.lit(model.settled).alias("settled")
+    return rows.select("player", "id", *agreement, "match_probability", "names", settled)
 
 
 def _level_names(field: str) -> list[str]:
@@ -124,7 +142,7 @@ def _pattern_keys(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def _names_per_pattern(id_keys: DataFrame, name_keys: DataFrame) -> DataFrame:
-    """Per id, ``names``: how many event names show exactly each pattern."""
+    """Per id, ``names``: how many event names show exactly, and ``at_least``, each pattern."""
     entry = F.struct("pattern", F.zeroifnull("count"))
     at_least = (
         attach(id_keys, name_keys.groupBy("key").count(), "key")
@@ -138,7 +156,8 @@ def _names_per_pattern(id_keys: DataFrame, name_keys: DataFrame) -> DataFrame:
     exactly = [
         " + ".join(f"{sign} * n[{at}]" for at, sign in enumerate(row) if sign) for row in signs
     ]
-    return at_least.selectExpr("id", "form", f"array({', '.join(exactly)}) AS names")
+    names = f"array({', '.join(exactly)}) AS names"
+    return at_least.selectExpr("id", "form", "n AS at_least", names)
 
 
 def _fit(tallies: DataFrame, names: int, tolerance: float, max_iterations: int) -> _Model:
@@ -152,8 +171,9 @@ def _fit(tallies: DataFrame, names: int, tolerance: float, max_iterations: int)
         ratios = [_likelihood_ratios(*counts) for counts in zip(matches, pairs - matches)]
         model = _Model((matches.sum() + 1) / (ids + 2), np.array(ratios))
         if np.abs(matches - previous).max() <= tolerance * ids:
-            break
+            return replace(model, settled=True)
         previous = matches
+    log.warning("the match probabilities had not settled after %d iterations", max_iterations)
     return model
 
 

@@ -3,11 +3,11 @@
 - The main path: ``feeds``, ``prepare``, ``match_rules``, ``matching``, ``summary``,
   ``table_build``.
 - Reports: ``analyses``, ``audits``, ``report_run``, ``attribution``, ``timelines``,
-  ``team_strength``.
+  ``team_strength``, ``lineups``.
 - Checks: ``quality`` and ``type_inference`` for the inputs, ``link_quality`` for the links.
-- Beyond the exact rules: ``near_names``, ``elimination``, ``candidate_graph``, ``assignment``,
-  ``link_repair``.
-- Keeping results current: ``keyed_table``, ``incremental``, ``roster_updates``, ``families``.
+- Beyond the exact rules: ``dated_matching``, ``near_names``, ``elimination``, ``candidate_graph``,
+  ``assignment``, ``link_repair``.
+- Keeping results current: ``stored_state``, ``incremental``, ``roster_updates``, ``families``.
 - Estimates: ``sketches``, ``similar_names``, ``similar_players``.
-- Coping with skew: ``hot_keys``, ``key_groups``, ``group_solver``, ``sequences``.
+- Coping with skew: ``hot_keys``, ``key_groups``, ``group_solver``, ``components``, ``sequences``.
 """

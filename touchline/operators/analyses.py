@@ -17,6 +17,10 @@ from touchline.sources.schemas import RATINGS
 REGULAR_GOALS = 10
 REGULAR_GAMES = 10
 
+# The height and the number of positions that reports cover unless told otherwise.
+TALL = "6'5"
+TOP_POSITIONS = 15
+
 
 def regular_scorers(summary: DataFrame, above: int = REGULAR_GOALS) -> DataFrame:
     """The rows with more than ``above`` goals."""
@@ -42,14 +46,16 @@ def median_goals_by_height(summary: DataFrame, above: int = REGULAR_GOALS) -> Da
 
 
 def goals_at_height(
-    summary: DataFrame, height: str = "6'5", above: int = REGULAR_GOALS
+    summary: DataFrame, height: str = TALL, above: int = REGULAR_GOALS
 ) -> DataFrame:
     """The totals of regular scorers of one height, unbinned."""
     scorers = regular_scorers(summary, above)
     return scorers.where(F.col("height") == height).select("height", "sum_goals")
 
 
-def top_positions(summary: DataFrame, count: int = 15, above: int = REGULAR_GOALS) -> DataFrame:
+def top_positions(
+    summary: DataFrame, count: int = TOP_POSITIONS, above: int = REGULAR_GOALS
+) -> DataFrame:
     """The positions whose regular scorers have the highest median total; ties go by name."""
     medians = regular_scorers(summary, above).groupBy("position").agg(_median_goals())
     return medians.orderBy(F.desc("median_goals"), "position").limit(count)

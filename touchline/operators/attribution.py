@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.hot_keys import attach, first_in_group, repeat_rows, split_by_size
+from touchline.operators.hot_keys import attach, first_in_group, join_evenly, with_lot
 from touchline.operators.matching import Linkage
-from touchline.operators.quality import DELIVERY_KEY, FLOOD_ROWS, current_events
-from touchline.operators.summary import with_game
+from touchline.operators.quality import DELIVERY_KEY, current_events
+from touchline.operators.summary import game_listings, with_game
+from touchline.sources.scratch import stage
+
+_TEAM_KEY = ("player", "event_team")
 
 
 def by_player_and_team(rows: DataFrame, per_team: DataFrame, how: str = "left") -> DataFrame:
@@ -25,44 +28,47 @@ def applying_links(linkage: Linkage) -> DataFrame:
     )
 
 
-def for_each_link(totals: DataFrame, linkage: Linkage, links_per_lane: int = 256) -> DataFrame:
-    """Repeat totals per player and team for every ``id`` whose link applies.
+def for_each_link(totals: DataFrame, linkage: Linkage) -> DataFrame:
+    """Repeat distinct rows about a player and team for every ``id`` whose link applies.
 
-    Totals are too small for Spark to see skew in, yet a name with thousands of ids at one club
-    multiplies them. Such links are dealt to several lanes, which different tasks join.
+    A name with thousands of ids at one club multiplies its rows, so many tasks share them.
     """
-    lanes = applying_links(linkage).select(
-        "player", "event_team", F.ceil(F.col("applying") / links_per_lane).alias("lanes")
-    )
-    links = by_player_and_team(linkage.links_by_team, lanes, "inner").select(
-        "player", "event_team", "id", F.pmod(F.xxhash64("id"), "lanes").alias("its_lane")
-    )
-    in_lanes = by_player_and_team(totals, lanes, "inner").withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    )
-    credited = by_player_and_team(in_lanes, links.hint("merge"), "inner")
-    return credited.where("lane = its_lane").select(*totals.columns, "id")
+    rows = stage(totals).withColumn("lot", F.xxhash64(*totals.columns))
+    links = linkage.links_by_team.select(*_TEAM_KEY, "id")
+    return join_evenly(rows, links, _TEAM_KEY).select(*totals.columns, "id")
 
 
-def stamp_events(
-    events: DataFrame, games: DataFrame, linkage: Linkage, flood_rows: int = FLOOD_ROWS
-) -> DataFrame:
+def stamp_events(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataFrame:
     """Each event with its season, once per link that applies, or once with no id if none does.
 
-    A flood of copies is stamped as a single row and then repeated by many tasks.
+    A flood of copies, a huge game and a name with many links are each shared by many tasks.
     """
-    own = [*DELIVERY_KEY, "id_odsp", "player", "event_team", "is_goal"]
-    columns = [*DELIVERY_KEY, "id_odsp", "season", "player", "is_goal", "id", "match_round"]
-
-    def stamp(rows: DataFrame) -> DataFrame:
-        return by_player_and_team(with_game(rows, games, "season"), linkage.links_by_team)
-
-    calm, flooded = split_by_size(events.select(own), DELIVERY_KEY, flood_rows)
-    stamped = stamp(calm).select(columns)
-    if flooded is None:
-        return stamped
-    copies = repeat_rows(stamp(flooded.groupBy(own).count()), F.col("count"))
-    return stamped.unionByName(copies.select(columns))
+    rows = with_lot(events.select(*DELIVERY_KEY, "id_odsp", *_TEAM_KEY, "is_goal"))
+    seasons = game_listings(games.dropna(subset=["id_odsp"]), "season")
+    for other, key in [(seasons, ["id_odsp"]), (linkage.links_by_team, _TEAM_KEY)]:
+        rows = join_evenly(rows, other, key, "left", events.groupBy(*key).count())
+    return rows.select(*DELIVERY_KEY, "id_odsp", "season", "player", "is_goal", "id", "match_round")
+
+
+def goals_by_position(
+    events: DataFrame, games: DataFrame, linkage: Linkage, roster: DataFrame
+) -> DataFrame:
+    """The goals of each season by roster position, once for each link that applies.
+
+    Goals and links are both counted first and then multiplied, so no goal is ever repeated.
+    """
+    goals = (
+        with_game(_counts_per_game(events.where(F.col("is_goal") == 1)), games, "season")
+        .groupBy(*_TEAM_KEY, "season")
+        .agg(F.sum("goals").alias("goals"))
+    )
+    placed = linkage.links_by_team.join(roster.select("id", "position"), "id")
+    links = placed.groupBy(*_TEAM_KEY, "position").agg(F.count("*").alias("links"))
+    return (
+        by_player_and_team(goals, links, "inner")
+        .groupBy("season", "position")
+        .agg(F.sum(F.col("goals") * F.col("links")).alias("goals"))
+    )
 
 
 def goal_balance(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataFrame:

@@ -34,10 +34,9 @@ def unmatched_players(team_totals: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_scorers(team_totals: DataFrame, summary: DataFrame) -> DataFrame:
-    """The named players among ``unmatched_players`` who scored."""
-    scored = F.col("player").isNotNull() & (F.col("sum_goals") > 0)
-    return unmatched_players(team_totals, summary).where(scored)
+def scorer_count(players: DataFrame) -> DataFrame:
+    """The ``head_count`` of the named players who scored."""
+    return head_count(players.where(F.col("player").isNotNull() & (F.col("sum_goals") > 0)))
 
 
 def unmatched_roster(roster: DataFrame, summary: DataFrame) -> DataFrame:

@@ -1,47 +1,114 @@
-"""Load the three CSV feeds, and run the whole linkage from them.
-
-Fields are taken by position, as ``schemas`` lists them. With ``by_header`` they are found by name
-instead, in any order and case, and further columns are carried along as text. All files of a feed
-must have the same layout.
-"""
+"""Load the three delimited feeds, each in its own format, and run the whole linkage from them."""
 
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.prepare import prepare_events, prepare_roster
 from touchline.operators.quality import split_roster
 from touchline.operators.table_build import TableBuild
+from touchline.operators.type_inference import parsed, with_inferred_types
 from touchline.sources import schemas
-from touchline.sources.csv_files import read_csv
+from touchline.sources.csv_files import FIELD_OPTIONS, all_text, read_csv, write_csv
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+TYPINGS = ("declared", "inferred", "text")
+
+
+@dataclass(frozen=True)
+class FeedFormat:
+    """How the files of one feed are laid out.
+
+    ``types`` are "declared" by the feed's schema, "inferred" from all values, or left as "text".
+    Fields are taken by position. With ``by_header`` they are found by name instead, in any order
+    and case, and further named columns are carried along; reading a file whose header disagrees
+    with the others is then an error. ``multiline`` allows line breaks inside quotes, at the price
+    that a file cannot be split between tasks.
+    """
+
+    delimiter: str = ","
+    header: bool = True
+    types: str = "declared"
+    by_header: bool = False
+    multiline: bool = False
+    timestamp_format: str = FIELD_OPTIONS["timestampNTZFormat"]
+
+    def __post_init__(self):
+        if self.types not in TYPINGS:
+            raise ValueError(f"types must be one of {', '.join(TYPINGS)}")
+        if self.by_header and not self.header:
+            raise ValueError("columns cannot be found by name without a header")
+
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """The rows of a feed's files, uncleaned. A bad or empty field is null."""
+        if self.by_header:
+            rows = read_csv(spark, path, inferSchema=False, enforceSchema=False, **self._options)
+            rows = rows.drop(*[name for name in rows.columns if re.fullmatch(r"_c\d+", name)])
+            known = {name: name.lower() for name in rows.columns if name.lower() in schema.names}
+            rows = rows.withColumnsRenamed(known)
+            if self.types == "declared":
+                typed = {name: self._typed(name, schema) for name in known.values()}
+                rows = rows.withColumns(typed)
+        else:
+            fields = schema if self.types == "declared" else all_text(schema)
+            rows = read_csv(spark, path, fields, **self._options)
+        return with_inferred_types(rows) if self.types == "inferred" else rows
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Export ``rows`` to a new folder of files in this format."""
+        write_csv(rows, folder, **self._options)
+
+    @property
+    def _options(self) -> dict:
+        return {
+            "sep": self.delimiter,
+            "header": self.header,
+            "multiLine": self.multiline,
+            "timestampNTZFormat": self.timestamp_format,
+        }
+
+    def _typed(self, name: str, schema: StructType) -> Column:
+        data_type = schema[name].dataType.simpleString()
+        if data_type != "timestamp_ntz":
+            return parsed(F.col(name), data_type)
+        options = {**FIELD_OPTIONS, "sep": "\x1f", "timestampNTZFormat": self.timestamp_format}
+        return F.from_csv(name, "time timestamp_ntz", options)["time"]
+
+
+STANDARD_FORMAT = FeedFormat()
+
 
 def load_roster(
-    spark: SparkSession, path: str, view: str = "roster_feed", by_header: bool = False
+    spark: SparkSession, path: str, view: str = "roster_feed", layout: FeedFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """Read and prepare the roster's files, and expose them to SQL as ``view``."""
-    return as_view(prepare_roster(_read_feed(spark, path, schemas.ROSTER, by_header)), view)
+    return as_view(prepare_roster(layout.read(spark, path, schemas.ROSTER)), view)
 
 
 def load_events(
-    spark: SparkSession, path: str, view: str = "match_events_feed", by_header: bool = False
+    spark: SparkSession,
+    path: str,
+    view: str = "match_events_feed",
+    layout: FeedFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Read and prepare the event log's files, and expose them to SQL as ``view``."""
-    return as_view(prepare_events(_read_feed(spark, path, schemas.MATCH_EVENTS, by_header)), view)
+    return as_view(prepare_events(layout.read(spark, path, schemas.MATCH_EVENTS)), view)
 
 
 def load_games(
-    spark: SparkSession, path: str, view: str = "games_feed", by_header: bool = False
+    spark: SparkSession, path: str, view: str = "games_feed", layout: FeedFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """Read the games' files, and expose them to SQL as ``view``."""
-    return as_view(_read_feed(spark, path, schemas.GAMES, by_header), view)
+    return as_view(layout.read(spark, path, schemas.GAMES), view)
 
 
 def as_view(rows: DataFrame, view: str) -> DataFrame:
@@ -56,29 +123,44 @@ def build_from_files(
     games_path: str,
     warehouse: Warehouse,
     build_id: str | None = None,
-    by_header: bool = False,
+    formats: Mapping[str, FeedFormat] | None = None,
+    save_inputs: bool = True,
 ) -> TableBuild:
-    """Turn three sets of CSV files into the link tables and the summary in ``warehouse``.
+    """Turn three sets of delimited files into the link tables and the summary in ``warehouse``.
 
-    Roster rows without a usable id take no part. They are saved as ``roster_set_aside``.
+    ``formats`` names the feeds that are not standard CSV; linking needs declared types. Roster
+    rows without a usable id take no part. They are saved as ``roster_set_aside``.
     """
     spark = warehouse.spark
-    roster, unusable = split_roster(load_roster(spark, roster_path, by_header=by_header))
+    formats = dict.fromkeys(schemas.FEEDS, STANDARD_FORMAT) | dict(formats or {})
+    if any(layout.types != "declared" for layout in formats.values()):
+        raise ValueError("a build needs the declared types of its feeds")
+    roster, unusable = split_roster(load_roster(spark, roster_path, layout=formats["roster"]))
     set_aside = warehouse.publish("roster_set_aside", unusable).count()
     if set_aside:
         log.warning("%d roster rows set aside in %s", set_aside, warehouse.path("roster_set_aside"))
-    events = load_events(spark, events_path, by_header=by_header)
-    games = load_games(spark, games_path, by_header=by_header)
+    events = load_events(spark, events_path, layout=formats["match_events"])
+    games = load_games(spark, games_path, layout=formats["games"])
     build = TableBuild(events, games, roster, warehouse, build_id)
+    if save_inputs:
+        build.save_inputs()
     build.run()
     return build
 
 
-def _read_feed(spark: SparkSession, path: str, schema: StructType, by_header: bool) -> DataFrame:
-    if not by_header:
-        return read_csv(spark, path, schema)
-    texts = read_csv(spark, path, inferSchema="false")
-    present = [schema[name] for name in map(str.lower, texts.columns) if name in schema.names]
-    return texts.withColumns(
-        {field.name: F.col(field.name).try_cast(field.dataType) for field in present}
+def column_profile(rows: DataFrame) -> DataFrame:
+    """For each column: its type, the table's rows, and its filled and its distinct values."""
+    texts = F.array(*[F.col(f"`{name}`").cast("string") for name in rows.columns])
+    cells = rows.select(F.posexplode(texts).alias("position", "text"))
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).toDF("position")
+    values = cells.groupBy("position", "text").count().unionByName(every_column, True)
+    types = [data_type.removesuffix("_ntz") for _, data_type in rows.dtypes]
+    position, filled = F.col("position").cast("int"), F.col("text").isNotNull()
+    return values.groupBy(
+        F.get(F.lit(rows.columns), position).alias("column_name"),
+        F.get(F.lit(types), position).alias("data_type"),
+    ).agg(
+        F.zeroifnull(F.sum("count")).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(filled, F.col("count")))).alias("filled"),
+        F.count("text").alias("distinct_values"),
     )

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from touchline.sources.scratch import stage
 
-_COPIES_PER_CHUNK = 100_000
+# A key that yields more rows than this is split, if it is among the ``MAX_HOT_KEYS`` largest.
+HOT_ROWS = 50_000
+MAX_HOT_KEYS = 10_000
+
+_ROWS_PER_LANE = 5_000
 
 
 def attach(
@@ -25,6 +29,40 @@ def attach(
     return rows.join(per_key.withColumns({name: F.greatest(name, name) for name in key}), key, how)
 
 
+def join_evenly(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join whose hot keys are shared by many tasks; null is a key.
+
+    Spark judges skew by compressed input, so it sees neither a flood of copies nor a key with many
+    partners. Here a key gets lanes by the rows it will yield, and each row takes one by its column
+    ``lot``. ``other`` is read twice, and so is ``rows`` unless ``sizes`` has its ``count`` per key.
+    """
+    key, tasks = F.struct(*on), task_count(rows)
+    sizes = rows.groupBy(*on).count() if sizes is None else sizes
+    lanes = _lanes_of_hot_keys(sizes, other, on, 4 * tasks)
+    rows, other = rows.withColumn("join_key", key), other.withColumn("join_key", key).drop(*on)
+    if lanes.isEmpty():
+        return rows.join(other, "join_key", how).drop("join_key")
+
+    def dealt(side: DataFrame, lane: Column) -> DataFrame:
+        known = side.join(F.broadcast(lanes), "join_key", "left").fillna({"lanes": 1})
+        return known.withColumn("lane", lane).drop("lanes").repartition(tasks, "join_key", "lane")
+
+    rows = dealt(rows, F.pmod("lot", "lanes"))
+    other = dealt(other, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return rows.join(other, ["join_key", "lane"], how).drop("join_key", "lane")
+
+
+def with_lot(scanned: DataFrame) -> DataFrame:
+    """Add a ``lot`` that differs even between copies. Before any shuffle, a retry repeats it."""
+    return scanned.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+
+
 def split_by_size(
     rows: DataFrame, key: str | list[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -65,20 +103,25 @@ def first_in_group(
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def repeat_rows(rows: DataFrame, times: Column, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """Emit each row ``times`` times. Many tasks share a large count, ``chunk`` copies at a time."""
-    chunks = rows.where(times > 0).withColumn(
-        "still_due", F.explode(F.sequence(times, F.lit(1), F.lit(-chunk).cast("long")))
-    )
-    copies = F.sequence(F.lit(1), F.least("still_due", F.lit(chunk)))
-    return spread(chunks).withColumn("copy", F.explode(copies)).drop("still_due", "copy")
-
-
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly to all cores, ahead of a step whose work far exceeds the size of its input.
+    """Deal rows evenly to all cores, ahead of a step whose work far exceeds its input."""
+    return rows.repartition(task_count(rows))
 
-    The partition count is explicit because Spark would merge partitions by their size in bytes.
-    """
+
+def task_count(rows: DataFrame) -> int:
+    """Partitions for all cores. Unless it is given a count, Spark merges them by size in bytes."""
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def _lanes_of_hot_keys(
+    sizes: DataFrame, other: DataFrame, on: Sequence[str], most: int
+) -> DataFrame:
+    sides = sizes.select(*on, "count").unionByName(other.select(*on), allowMissingColumns=True)
+    own, partners = F.sum("count"), F.greatest(F.count_if(F.isnull("count")), F.lit(1.0))
+    keys = sides.groupBy(*on).agg(own.alias("own"), (own * partners).alias("yields"))
+    hot = keys.where(F.col("yields") > HOT_ROWS).orderBy(F.desc("yields")).limit(MAX_HOT_KEYS)
+    lanes = F.least(F.ceil(F.col("yields") / _ROWS_PER_LANE), "own", F.lit(most))
+    hot = hot.select(F.struct(*on).alias("join_key"), lanes.alias("lanes"))
+    return sizes.sparkSession.createDataFrame(hot.toArrow(), hot.schema)

@@ -1,123 +1,187 @@
 """Keep totals, links and the summary current from one delivery to the next.
 
-Deliveries are numbered and applied in rising order. Applying one again changes nothing, so a job
-that fails part-way simply repeats it. Earlier raw events are never read again.
+A delivery takes effect wholly or not at all, so a job that fails part-way simply repeats it. It
+writes only what it changes, and earlier raw events are never read again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.families import families_of, in_families
-from touchline.operators.keyed_table import KeyedTable, id_ranges, same_key
-from touchline.operators.matching import Matcher, player_keys
-from touchline.operators.summary import TOTALS, appearances, link_totals, team_totals
-from touchline.sources.batch_log import BatchLog
+from touchline.operators.matching import Matcher, player_keys, roster_keys
+from touchline.operators.stored_state import Latest, Log, Step, StoredState, Totals, same_key
+from touchline.operators.summary import TOTALS, appearances, link_totals, team_totals, with_game
+from touchline.sources.scratch import stage, temporary_staging
+
+log = logging.getLogger(__name__)
 
 _TEAM_KEY = ("player", "event_team")
-_ADDITIVE = ("sum_goals", "num_of_games", "own_games")
+_LINK_KEY = ("player", "id")
+_TOTALS_TABLES = {
+    "appearances": Log(split_by=["quarter"], sort_by=["id_odsp"]),
+    "team_totals": Totals(_TEAM_KEY, ("sum_goals", "num_of_games", "own_games"), ["max_date"]),
+}
 
 
 class StoredTotals:
-    """The ``team_totals`` of all deliveries so far.
-
-    A game can be spread over deliveries, or be listed only after its events, so appearances are
-    logged too. The games that a delivery touches are totalled with and without it, and the
-    difference is added to the stored totals.
-    """
+    """The ``team_totals`` of all batches of a stream so far, against fixed games."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.appearances = BatchLog(
-            spark,
-            f"{folder}/appearances",
-            "id_odsp string, player string, event_team string, is_goal bigint",
-        )
-        self.game_index = BatchLog(spark, f"{folder}/game_index", "id_odsp string")
-        self.table = KeyedTable(spark, f"{folder}/team_totals", _TEAM_KEY)
-
-    def apply(
-        self, delivery: int, events: DataFrame, games: DataFrame, new_games: DataFrame | None = None
-    ) -> None:
-        """Add prepared ``events`` and any ``new_games`` to what is known, ``games`` included."""
-        self.table.recover()
-        if self._includes(delivery):
-            return
-        new_games = games.limit(0) if new_games is None else new_games
-        added = self.appearances.write(delivery, appearances(events.dropna(subset=["player"])))
-        played = self.game_index.write(delivery, added.select("id_odsp").distinct())
-        earlier = self._appearances_before(delivery, played.union(new_games.select("id_odsp")))
-
-        after = team_totals(earlier.unionByName(added), games.unionByName(new_games))
-        before = team_totals(earlier, games)
-        parts = after.unionByName(before.withColumns({name: -F.col(name) for name in _ADDITIVE}))
-        if self.table.exists():
-            parts = parts.unionByName(self.read())
-        totals = parts.groupBy(*_TEAM_KEY).agg(
-            *[F.sum(name).alias(name) for name in _ADDITIVE], F.max("max_date").alias("max_date")
-        )
-        self.table.replace(totals.withColumn("delivery", F.lit(delivery).cast("long")))
+        self.state = StoredState(spark, folder, **_TOTALS_TABLES)
+
+    def apply(self, batch: int, events: DataFrame, games: DataFrame) -> None:
+        """Add a batch of prepared ``events``, unless the stream is only replaying it."""
+        if not self.state.includes(batch):
+            with self.state.change(batch=batch):
+                _add_to_totals(self.state, events, games, games.limit(0))
 
     def read(self) -> DataFrame:
         """The totals per player and team."""
-        return self.table.read().drop("delivery")
-
-    def _includes(self, delivery: int) -> bool:
-        """The totals are replaced all at once, and every row names the last delivery in them."""
-        row = self.table.read().first() if self.table.exists() else None
-        return row is not None and row.delivery >= delivery
-
-    def _appearances_before(self, delivery: int, games: DataFrame) -> DataFrame:
-        """Earlier appearances in ``games``, read only from the deliveries that have some."""
-        mentions = self.game_index.read().where(F.col("batch") < delivery)
-        batches = mentions.join(games, "id_odsp", "left_semi").agg(F.collect_set("batch"))
-        logged = self.appearances.read().where(F.col("batch").isin(batches.first()[0]))
-        return logged.join(games, "id_odsp", "left_semi").drop("batch")
+        return self.state.read("team_totals")
 
 
 class StoredLinks:
     """The standard links between all events so far and a fixed roster."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.players = BatchLog(spark, f"{folder}/players", "player string, event_team string")
-        self.table = KeyedTable(spark, f"{folder}/links", ["player", "id"], shard=id_ranges("id"))
+        self.state = StoredState(spark, folder, players=Log(), links=Latest(_LINK_KEY))
 
-    def apply(self, delivery: int, events: DataFrame, roster: DataFrame) -> None:
+    def apply(self, events: DataFrame, roster: DataFrame) -> None:
         """Relink the families in which ``events`` bring a new player, or one at a new team."""
-        known = self.players.before(delivery)
-        unknown = same_key(player_keys(events).select(*_TEAM_KEY), known, _TEAM_KEY, "left_anti")
-        newcomers = self.players.write(delivery, unknown)
-        if self.table.exists() and newcomers.isEmpty():
-            return
-        families = families_of(newcomers, "player")
-        players = in_families(known.unionByName(newcomers), "player", families)
-        links = Matcher(players, in_families(roster, "name", families)).linkage().links
-        self.table.sync(links, lambda stored: in_families(stored, "player", families))
+        with self.state.change():
+            arriving = player_keys(events).select(*_TEAM_KEY)
+            known = self.state.read("players", like=arriving)
+            newcomers = self.state.add("players", same_key(arriving, known, _TEAM_KEY, "anti"))
+            if self.state.exists("links") and newcomers.isEmpty():
+                return
+            families = families_of(newcomers, "player")
+            players = in_families(known.unionByName(newcomers), "player", families)
+            links = Matcher(players, in_families(roster, "name", families)).linkage().links
+            _sync(self.state, "links", links, lambda rows: in_families(rows, "player", families))
 
     def read(self) -> DataFrame:
         """The links ``(player, id, club, match_round)``."""
-        return self.table.read()
+        return _present(self.state.read("links"))
 
 
 class StoredSummary:
-    """Each link's club and totals, equal at all times to a rebuild from all deliveries."""
+    """Each link's club and totals, equal after every refresh to a rebuild from the same inputs."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.games = BatchLog(spark, f"{folder}/games", "id_odsp string, date date")
-        self.totals = StoredTotals(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/summary", ["player", "id"], shard=id_ranges("id"))
+        self.state = StoredState(
+            spark,
+            folder,
+            **_TOTALS_TABLES,
+            games=Log(),
+            roster=Latest(["id"]),
+            summary=Latest(_LINK_KEY),
+        )
+
+    def exists(self) -> bool:
+        """Whether there has been a refresh."""
+        return self.state.exists("summary")
 
-    def apply(self, delivery: int, events: DataFrame, games: DataFrame, roster: DataFrame) -> None:
-        """Take in one delivery of prepared events and games, and link to today's ``roster``.
+    @temporary_staging()
+    def refresh(self, events: DataFrame, games: DataFrame, roster: DataFrame) -> None:
+        """Take in what the prepared feeds have gained, and link to today's ``roster``.
 
-        A new name can take a link away from an old one, so rows are removed as well as added.
+        The state notes how many rows of each feed it covers, and the last ``received_at`` among
+        them. Only later rows are read. If a feed's size shows that it changed before that time too,
+        everything is rebuilt. Only the name families of new events, of the players of new games and
+        of changed roster rows are linked again; that can remove rows as well as add them.
         """
-        new_games = self.games.write(delivery, games.select("id_odsp", "date"))
-        self.totals.apply(delivery, events, self.games.before(delivery), new_games)
-        totals = self.totals.read()
-        linked = link_totals(Matcher(totals, roster).linkage().scoped_links, totals)
-        self.table.sync(linked.select("player", "id", "club", *TOTALS))
+        feeds = {"events": events, "games": games}
+        gains = {name: _gain(feed, self.state.progress.get(name)) for name, feed in feeds.items()}
+        if afresh := None in gains.values():
+            log.warning("rebuilding %s: the feeds changed in what it covers", self.state.folder)
+            gains = {name: _gain(feed, None) for name, feed in feeds.items()}
+        (events, events_covered), (games, games_covered) = gains.values()
+
+        with self.state.change(afresh, events=events_covered, games=games_covered):
+            games = games.select("id_odsp", "date")
+            earlier_games = self.state.read("games", like=games)
+            new_games = self.state.add("games", games)
+            moved = _add_to_totals(self.state, events, earlier_games, new_games)
+            ids = roster_keys(roster)
+            earlier_ids = self.state.read("roster", like=ids)
+            changed = _sync(self.state, "roster", ids)
+            old_names = earlier_ids.join(changed, "id", "semi").select("name")
+            names = moved.select("player").union(changed.select("name")).union(old_names)
+            self._relink(families_of(names, "player"), ids)
 
     def read(self) -> DataFrame:
         """The summary without the roster's attributes, which ``with_attributes`` can add."""
-        return self.table.read()
+        return _present(self.state.read("summary"))
+
+    def _relink(self, families: DataFrame, ids: DataFrame) -> None:
+        def touched(rows: DataFrame) -> DataFrame:
+            return in_families(rows, "player", families)
+
+        totals = self.state.read("team_totals", touched)
+        matcher = Matcher(totals, in_families(ids, "name", families))
+        linked = link_totals(matcher.linkage().scoped_links, matcher.from_log)
+        _sync(self.state, "summary", linked.select("player", "id", "club", *TOTALS), touched)
+
+
+def _gain(feed: DataFrame, covered: dict | None) -> tuple[DataFrame, dict] | None:
+    """The rows received after those ``covered``, and what is covered with them; None on a gap."""
+    # The time travels as text, since Python would read a time without a zone as local time.
+    through, rows_before = (covered["through"], covered["rows"]) if covered else (None, 0)
+    later = F.col("received_at") > F.lit(through).cast("timestamp_ntz")
+    new = feed.where(later) if through else feed
+    rows, last = new.agg(F.count("*"), F.max("received_at").cast("string")).first()
+    if through and feed.count() != rows_before + rows or rows_before and not through:
+        return None
+    return new, {"through": last or through, "rows": rows_before + rows}
+
+
+def _add_to_totals(
+    state: StoredState, events: DataFrame, games: DataFrame, new_games: DataFrame
+) -> DataFrame:
+    """Add events and ``new_games`` to what is known, and return the change in ``team_totals``.
+
+    A game can be spread over deliveries, or be listed only after its events, so appearances are
+    logged too, by the quarter of their game. Those that a delivery touches are totalled with
+    and without it, and the difference is stored.
+    """
+    arriving = stage(appearances(events.dropna(subset=["player"])))
+    touched = arriving.select("id_odsp").union(new_games.select("id_odsp")).distinct()
+    listed_before = stage(games.select("id_odsp", "date").join(touched, "id_odsp", "semi"))
+    listed = listed_before.unionByName(new_games.select("id_odsp", "date"))
+
+    quarters = listed_before.agg(F.collect_set(_quarter())).first()[0]
+    in_reach = F.col("quarter").isNull() | F.col("quarter").isin(quarters)
+    earlier = state.read("appearances", lambda rows: rows.where(in_reach), like=arriving)
+    relisted, others = (earlier.join(new_games, "id_odsp", how) for how in ("semi", "anti"))
+    continued = others.join(arriving, ["id_odsp", "player"], "semi")
+    earlier = relisted.unionByName(continued).select(arriving.columns)
+    dated = with_game(arriving, listed, "date")
+    state.add("appearances", dated.select(*arriving.columns, _quarter()))
+
+    totals = state.tables["team_totals"]
+    undone = team_totals(earlier, listed_before).withColumns({n: -F.col(n) for n in totals.sums})
+    redone = team_totals(earlier.unionByName(arriving), listed)
+    return state.add("team_totals", totals.combine([undone, redone]))
+
+
+def _quarter() -> Column:
+    return (F.year("date") * 10 + F.quarter("date")).alias("quarter")
+
+
+def _sync(state: StoredState, name: str, rows: DataFrame, part: Step = lambda all_rows: all_rows):
+    """Make a table, or a ``part`` of it, equal ``rows``. Stores and returns only what differs."""
+    changes = rows.withColumn("removed", F.lit(False))
+    if state.exists(name):
+        stored = _present(state.read(name, part))
+        gone = same_key(stored, rows, state.tables[name].key, "anti")
+        changes = same_key(changes, stored, rows.columns, "anti")
+        changes = changes.unionByName(gone.withColumn("removed", F.lit(True)))
+    return state.add(name, changes)
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("removed")).drop("removed")

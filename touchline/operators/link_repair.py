@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.operators.hot_keys import attach
 from touchline.operators.link_quality import latest_verdicts, team_alias_suggestions
 from touchline.operators.matching import Linkage, link
+from touchline.sources.scratch import stage
 
 
 def relink_with_learned_aliases(linkage: Linkage, min_votes: int = 2) -> Linkage:
@@ -31,16 +32,39 @@ def relink_with_learned_aliases(linkage: Linkage, min_votes: int = 2) -> Linkage
 def with_manual_verdicts(linkage: Linkage, reviews: DataFrame) -> DataFrame:
     """The links less those rejected by hand, plus the confirmed pairs that no rule found.
 
-    ``source`` is "rule" for a link nobody judged, "confirmed" for one that passed, and "manual" for
-    an added pair. A pair's latest verdict counts.
+    A pair's latest verdict counts. ``source`` is "rule" for a link nobody judged, "confirmed" for
+    one that passed, and "manual" for an added pair. ``scope`` is the one team that a link holds
+    for, or null for every team, so the rows can be given to ``link_totals``. An added pair holds
+    for the id's club if its player has other ids too, and otherwise for every team.
+
+    Only a verdict against a link removes it, since one person can have two spellings. Conflicts are
+    flagged instead: ``id_shared`` if the id has another player, and ``events_shared`` if another of
+    the player's links covers some of the same teams.
     """
     source = (
         F.when(F.col("verdict").isNull(), "rule")
         .when(F.col("match_round").isNull(), "manual")
         .otherwise("confirmed")
     )
-    return (
-        linkage.links.join(latest_verdicts(reviews), ["player", "id"], "full")
+    links = stage(
+        linkage.scoped_links.drop("club")
+        .join(latest_verdicts(reviews), ["player", "id"], "full")
         .where(~F.col("verdict").eqNullSafe(0))
-        .select("player", "id", "match_round", source.alias("source"))
+        .join(linkage.ids.select("id", "club"), "id", "left")
+        .withColumn("source", source)
+    )
+    for member in ("player", "id"):
+        sizes = links.groupBy(member).agg(F.count("*").alias(f"of_{member}"))
+        links = attach(links, sizes, member)
+    among_namesakes = (F.col("source") == "manual") & (F.col("of_player") > 1)
+    scope = F.when(among_namesakes, F.col("club")).otherwise(F.col("scope"))
+    links = stage(links.withColumn("scope", scope).withColumn("reach", F.struct("player", "scope")))
+
+    per_scope = links.groupBy("reach").agg(F.count("*").alias("of_scope"))
+    everywhere = links.groupBy("player").agg(F.bool_or(F.isnull("scope")).alias("any_unscoped"))
+    overlaps = (F.col("of_scope") > 1) | (F.col("any_unscoped") & (F.col("of_player") > 1))
+    return attach(attach(links, per_scope, "reach"), everywhere, "player").select(
+        *("player", "id", "club", "scope", "match_round", "source"),
+        (F.col("of_id") > 1).alias("id_shared"),
+        overlaps.alias("events_shared"),
     )

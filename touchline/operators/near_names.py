@@ -5,6 +5,8 @@ Both searches find every qualifying pair through equi-joins, without comparing a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +32,7 @@ def misspelling_candidates(linkage: Linkage, max_edits: int = 2, places: int = 3
     named = linkage.unlinked_ids.select("id", "name").dropna()
     names = cut_lineage(first_in_group(named, ["name"], ["id"], places).drop("place"))
 
-    texts = spellings.select("text").distinct()
-    close = (
-        _sharing_a_remainder(texts, names, max_edits, places)
-        .unionByName(_sharing_a_segment(texts, names, max_edits))
-        .distinct()
-        .withColumn("distance", F.levenshtein("text", "name", max_edits))
-        .where(F.col("distance") >= 0)
-    )
+    close = close_names(spellings.select("text").distinct(), names, max_edits, places)
     per_player = (
         spellings.join(close, "text")
         .groupBy("player", "id")
@@ -47,6 +42,23 @@ def misspelling_candidates(linkage: Linkage, max_edits: int = 2, places: int = 3
     return closest.select("player", "place", "id", "distance")
 
 
+def close_names(
+    texts: DataFrame, names: DataFrame, max_edits: int, places: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs of a ``text`` and a ``name`` with its ``id``, at a ``distance`` up to ``max_edits``.
+
+    Both must be equal in the columns ``within``. Each text gets at least its ``places`` best pairs
+    by distance and id.
+    """
+    return (
+        _sharing_a_remainder(texts, names, max_edits, places, within)
+        .unionByName(_sharing_a_segment(texts, names, max_edits, within))
+        .distinct()
+        .withColumn("distance", F.levenshtein("text", "name", max_edits))
+        .where(F.col("distance") >= 0)
+    )
+
+
 def reordering_candidates(linkage: Linkage) -> DataFrame:
     """Unlinked ids of two or more words that all occur, in any order, in an unlinked player's name.
 
@@ -82,7 +94,9 @@ def reordering_candidates(linkage: Linkage) -> DataFrame:
     )
 
 
-def _sharing_a_remainder(texts: DataFrame, names: DataFrame, edits: int, places: int) -> DataFrame:
+def _sharing_a_remainder(
+    texts: DataFrame, names: DataFrame, edits: int, places: int, within: Sequence[str]
+) -> DataFrame:
     """Pair texts and short names that are equal after up to ``edits`` deletions from each.
 
     Names that leave one remainder by the same deletions are all equally good through it, so only
@@ -90,8 +104,9 @@ def _sharing_a_remainder(texts: DataFrame, names: DataFrame, edits: int, places:
     """
     probes = _remainders(texts.where(F.length("text") <= LONG_NAME + edits), "text", edits)
     entries = _remainders(names.where(F.length("name") <= LONG_NAME), "name", edits)
-    entries = first_in_group(entries, ["remainder", "deletions"], ["id"], places)
-    return probes.join(entries.hint("merge"), "remainder").select("text", "name", "id")
+    entries = first_in_group(entries, [*within, "remainder", "deletions"], ["id"], places)
+    shared = probes.join(entries.hint("merge"), [*within, "remainder"])
+    return shared.select(*within, "text", "name", "id")
 
 
 def _remainders(rows: DataFrame, column: str, edits: int) -> DataFrame:
@@ -111,7 +126,9 @@ def _remainders(rows: DataFrame, column: str, edits: int) -> DataFrame:
     return rows
 
 
-def _sharing_a_segment(texts: DataFrame, names: DataFrame, edits: int) -> DataFrame:
+def _sharing_a_segment(
+    texts: DataFrame, names: DataFrame, edits: int, within: Sequence[str]
+) -> DataFrame:
     """Pair texts with long names of which they hold a whole segment at nearly the same place.
 
     A name is cut into one more segment than there may be edits, so one of them stays intact.
@@ -138,5 +155,5 @@ def _sharing_a_segment(texts: DataFrame, names: DataFrame, edits: int) -> DataFr
         .withColumn("shift", leeway)
         .withColumn("segment", segment("text", F.col("shift")))
     )
-    shared = probes.join(entries.hint("merge"), ["name_length", "part", "segment"])
-    return shared.select("text", "name", "id")
+    shared = probes.join(entries.hint("merge"), [*within, "name_length", "part", "segment"])
+    return shared.select(*within, "text", "name", "id")

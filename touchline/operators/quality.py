@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.hot_keys import attach, latest, repeat_rows
+from touchline.operators.hot_keys import attach, join_evenly, latest
 from touchline.operators.summary import game_listings, with_game
 from touchline.sources.scratch import stage
 
@@ -18,10 +18,6 @@ PLAYER_PLACEHOLDERS = ("NA", "")
 # Event rows that agree in these columns are copies of one delivery.
 DELIVERY_KEY = ["id_event", "received_at"]
 
-# More copies than this are a flood, to be collapsed before any join. Spark would not split it: it
-# judges skew by compressed size, and copies compress to almost nothing.
-FLOOD_ROWS = 100_000
-
 
 def split_roster(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a roster into rows with a usable id and rows set aside, the latter with a ``reason``.
@@ -44,46 +40,39 @@ def current_events(events: DataFrame, condition: Column, columns: Sequence[str])
     Only ids and arrival times of the whole log are shuffled to find the corrections.
     """
     wanted = events.where(condition).select(*DELIVERY_KEY, *columns).distinct()
-    versions = attach(wanted, _corrections(events), "id_event")
+    versions = wanted.join(_corrections(events), "id_event", "left")
     return versions.where(~_superseded()).select("id_event", *columns)
 
 
-def split_events(
-    events: DataFrame, games: DataFrame, flood_rows: int = FLOOD_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """Split raw events into clean rows and a quarantine that gives each row's ``status``.
+def with_status(events: DataFrame, games: DataFrame) -> DataFrame:
+    """Raw events, as read from files, each with its ``status``: "ok", or why it is unfit.
 
-    Every input row lands in exactly one of the two. Deliveries are judged on a few narrow columns
-    with their copies collapsed, and full rows are looked up for the suspect ones only.
+    Deliveries are judged on a few narrow columns with their copies collapsed. Full rows are read
+    once, to meet the verdicts on the suspect ones. A row's place in its file tells copies apart.
     """
-    status = (
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = events.select("*", place.alias("lot"))
+    deliveries = stage(
+        rows.groupBy(*DELIVERY_KEY, "id_odsp", _row_status().alias("status")).agg(
+            F.count("*").alias("copies"), F.min("lot").alias("original")
+        )
+        # Only a delivery with copies needs to know its original, and nulls take no room.
+        .withColumn("original", F.when(F.col("copies") > 1, F.col("original")))
+    )
+    verdict = (
         F.when(_superseded(), "superseded")
         .when(F.col("listings").isNull(), "no_game")
         .otherwise(F.col("status"))
     )
-    deliveries = events.groupBy(*DELIVERY_KEY, "id_odsp", _row_status().alias("status")).agg(
-        (F.count("*") - 1).alias("copies")
-    )
     verdicts = stage(
-        with_game(attach(deliveries, _corrections(events), "id_event"), games)
-        .select(*DELIVERY_KEY, "copies", status.alias("status"))
-        .where((F.col("status") != "ok") | (F.col("copies") > 0))
-    )
-    floods = verdicts.where(F.col("copies") >= flood_rows)
-    if not floods.isEmpty():
-        floods = stage(floods)
-        calm, flooded = (events.join(floods, DELIVERY_KEY, how) for how in ("anti", "semi"))
-        events = calm.unionByName(flooded.distinct()).select(events.columns)
-    suspects = stage(events.join(verdicts, DELIVERY_KEY).distinct())
-
-    is_ok = F.col("status") == "ok"
-    clean = events.join(verdicts, DELIVERY_KEY, "left_anti").unionByName(
-        suspects.where(is_ok).drop("copies", "status")
-    )
-    quarantine = suspects.where(~is_ok).unionByName(
-        repeat_rows(suspects, F.col("copies")).withColumn("status", F.lit("copy"))
-    )
-    return clean.select(events.columns), quarantine.select(*events.columns, "status")
+        with_game(attach(deliveries, _corrections(deliveries), "id_event"), games)
+        .select(*DELIVERY_KEY, "copies", "original", verdict.alias("verdict"))
+        .where((F.col("verdict") != "ok") | (F.col("copies") > 1))
+    )
+    sizes = verdicts.withColumnRenamed("copies", "count")
+    judged = join_evenly(rows, verdicts, DELIVERY_KEY, "left", sizes)
+    status = F.when(F.col("lot") != F.col("original"), "copy").otherwise(F.col("verdict"))
+    return judged.select(*events.columns, F.coalesce(status, F.lit("ok")).alias("status"))
 
 
 def quality_report(roster: DataFrame, events: DataFrame, games: DataFrame) -> DataFrame:

@@ -1,36 +1,62 @@
-"""Deliver all the standing reports from one saved player summary."""
+"""Deliver the standing reports from one saved player summary: all of them, or one on request."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.concurrency import side_by_side
 from touchline.operators import analyses, audits
+from touchline.operators.table_build import SavedBuild
 from touchline.sources.tables import literal_table
 from touchline.sources.warehouse import Warehouse
 
+# Reports that only count the rows of another.
+_COUNTS = {
+    "unmatched_players": ("unmatched_scorer_count", audits.scorer_count),
+    "unmatched_roster": ("unmatched_roster_count", audits.head_count),
+}
+
 
 def standing_reports(
     summary: DataFrame, team_totals: DataFrame, roster: DataFrame
-) -> dict[str, DataFrame]:
-    """The five analyses and eight audits by name."""
-    unmatched_roster = audits.unmatched_roster(roster, summary)
-    return {
-        "median_goals_by_height": analyses.median_goals_by_height(summary),
-        "goals_at_height": analyses.goals_at_height(summary),
-        "top_positions": analyses.top_positions(summary),
-        "goals_per_game": analyses.goals_per_game(summary),
-        "club_goals_per_game": analyses.club_goals_per_game(summary),
-        "duplicate_ids": audits.repeated_values(summary, "id"),
-        "duplicate_players": audits.repeated_values(summary, "player"),
-        "inspect_players": audits.inspect_players(summary),
-        "unmatched_players": audits.unmatched_players(team_totals, summary),
-        "matched_count": audits.head_count(summary),
-        "unmatched_scorer_count": audits.head_count(audits.unmatched_scorers(team_totals, summary)),
-        "unmatched_roster_count": audits.head_count(unmatched_roster),
-        "unmatched_roster": unmatched_roster,
+) -> dict[str, Callable[..., DataFrame]]:
+    """The five analyses and eight audits by name, each as a function of its parameters."""
+    reports = {
+        "median_goals_by_height": partial(analyses.median_goals_by_height, summary),
+        "goals_at_height": partial(analyses.goals_at_height, summary),
+        "top_positions": partial(analyses.top_positions, summary),
+        "goals_per_game": partial(analyses.goals_per_game, summary),
+        "club_goals_per_game": partial(analyses.club_goals_per_game, summary),
+        "duplicate_ids": partial(audits.repeated_values, summary, "id"),
+        "duplicate_players": partial(audits.repeated_values, summary, "player"),
+        "inspect_players": partial(audits.inspect_players, summary),
+        "matched_count": partial(audits.head_count, summary),
+        "unmatched_players": partial(audits.unmatched_players, team_totals, summary),
+        "unmatched_roster": partial(audits.unmatched_roster, roster, summary),
     }
 
+    def counted(listing: str, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return count(reports[listing]())
+
+    return reports | {name: partial(counted, of, count) for of, (name, count) in _COUNTS.items()}
+
+
+def saved_reports(spark: SparkSession, folder: str) -> dict[str, Callable[..., DataFrame]]:
+    """The ``standing_reports`` of the build in ``folder``. None of them opens the event log."""
+    build = SavedBuild(Warehouse(spark, folder))
+    return standing_reports(build.player_summary, build.team_totals, build.roster)
+
+
+def request_report(spark: SparkSession, folder: str, name: str, **parameters) -> DataFrame:
+    """One report on the build in ``folder``, with its height, threshold, limit or names."""
+    reports = saved_reports(spark, folder)
+    if name not in reports:
+        raise ValueError(f"there is no report {name}; choose from {', '.join(reports)}")
+    return reports[name](**parameters)
+
 
 def publish_reports(warehouse: Warehouse, team_totals: DataFrame, roster: DataFrame) -> DataFrame:
     """Save each report on the warehouse's ``player_summary`` as a table beside it.
@@ -39,8 +65,14 @@ def publish_reports(warehouse: Warehouse, team_totals: DataFrame, roster: DataFr
     """
     reports = standing_reports(warehouse.read("player_summary"), team_totals, roster)
 
-    def deliver(name: str) -> tuple[str, int]:
-        return name, warehouse.publish(name, reports[name]).count()
+    def deliver(name: str, rows: DataFrame | None = None) -> list[tuple[str, int]]:
+        saved = warehouse.publish(name, reports[name]() if rows is None else rows)
+        follower, count = _COUNTS.get(name, (None, None))
+        return [(name, saved.count()), *(deliver(follower, count(saved)) if follower else ())]
 
-    counts = side_by_side(warehouse.spark, deliver, reports)
+    followers = {follower for follower, _ in _COUNTS.values()}
+    # The audits come last and take longest, so they are started first.
+    leaders = [name for name in reversed(reports) if name not in followers]
+    delivered = side_by_side(warehouse.spark, deliver, leaders)
+    counts = [count for chain in reversed(delivered) for count in chain]
     return literal_table(warehouse.spark, counts, "report string, row_count bigint")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from touchline.concurrency import side_by_side
 from touchline.operators.families import families_of, in_families
 from touchline.operators.hot_keys import latest
-from touchline.operators.keyed_table import KeyedTable, id_ranges
 from touchline.operators.matching import Matcher, player_keys
 from touchline.operators.prepare import prepare_roster
+from touchline.operators.stored_state import Latest, Log, StoredState
 from touchline.sources.scratch import cut_lineage
 
 # The latest change to an id wins, and among equally late ones the last to arrive.
@@ -18,29 +18,29 @@ UPDATE_ORDER = ("changed_at", "update_id")
 
 
 class StoredRoster:
-    """A raw roster kept as a table. Updates may come in any order and any number of times."""
+    """A raw roster kept as a table. Updates may come in any order and any number of times.
+
+    The last full roster and the winning update of each id are stored apart. So a newer roster can
+    take the place of the old one, and a merge writes no more than its updates.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, ["id"], UPDATE_ORDER, id_ranges("id"))
+        self.state = StoredState(spark, folder, base=Log(), updates=Latest(["id"], UPDATE_ORDER))
 
     def load(self, roster: DataFrame) -> None:
-        """Store a full roster, which counts as older than every update."""
-        self.table.merge(
-            roster.withColumns(
-                {
-                    "changed_at": F.lit(None).cast("timestamp_ntz"),
-                    "update_id": F.lit(None).cast("long"),
-                }
-            )
-        )
+        """Store a full roster in place of any earlier one. It counts as older than every update."""
+        with self.state.change():
+            self.state.add("base", roster, replace=True)
 
     def apply(self, updates: DataFrame) -> None:
         """Merge updates: whole new rows, or removals."""
-        self.table.merge(updates)
+        with self.state.change():
+            self.state.add("updates", latest(updates, ["id"], UPDATE_ORDER))
 
     def read(self) -> DataFrame:
-        """The roster as it stands."""
-        return self.table.read().drop(*UPDATE_ORDER)
+        """The roster as it stands. A full one must have been loaded."""
+        base = self.state.read("base")
+        return _updated(base, self.state.read("updates")) if self.state.exists("updates") else base
 
 
 def link_changes(events: DataFrame, roster: DataFrame, updates: DataFrame) -> DataFrame:
@@ -54,7 +54,6 @@ def link_changes(events: DataFrame, roster: DataFrame, updates: DataFrame) -> Da
     winners = cut_lineage(latest(updates, ["id"], UPDATE_ORDER))
     incoming = winners.where(~F.col("removed")).select(roster.columns)
     outgoing = roster.join(winners, "id", "left_semi")
-    updated = roster.join(winners, "id", "left_anti").unionByName(incoming)
 
     families = families_of(prepare_roster(outgoing.unionByName(incoming)), "name")
     players = cut_lineage(in_families(cut_lineage(player_keys(events)), "player", families))
@@ -64,7 +63,7 @@ def link_changes(events: DataFrame, roster: DataFrame, updates: DataFrame) -> Da
         links = Matcher(players, ids).linkage().links
         return links.select("player", "id", F.struct("match_round", "club"))
 
-    old, new = side_by_side(roster.sparkSession, links_of, [roster, updated])
+    old, new = side_by_side(roster.sparkSession, links_of, [roster, _updated(roster, winners)])
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
@@ -84,3 +83,8 @@ def link_changes(events: DataFrame, roster: DataFrame, updates: DataFrame) -> Da
         )
         .dropna(subset=["change"])
     )
+
+
+def _updated(roster: DataFrame, winners: DataFrame) -> DataFrame:
+    incoming = winners.where(~F.col("removed")).select(roster.columns)
+    return roster.join(winners, "id", "left_anti").unionByName(incoming)

@@ -8,13 +8,17 @@ from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from touchline.concurrency import side_by_side
 from touchline.operators import match_rules, matching, summary
-from touchline.sources import files
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+INPUT_TABLES = ("prepared_events", "games", "prepared_roster")
+ROUND_TABLES = ("match_exact_name", "match_initial_team", "match_initial", "match_last_name")
+
 
 class TableBuild:
     """Eight tables built in order, each later one from the saved earlier ones.
@@ -37,6 +41,7 @@ class TableBuild:
         self.roster = roster
         self.warehouse = warehouse
         self.build_id = build_id or uuid.uuid4().hex
+        self._totals = summary.team_totals(events, games)
         self.tables: dict[str, Callable[[], DataFrame]] = {
             "match_exact_name": lambda: self._match(match_rules.EXACT_NAME).drop("club"),
             "match_initial_team": lambda: self._match(
@@ -58,6 +63,22 @@ class TableBuild:
             "player_summary": self._summary,
         }
 
+    def save_inputs(self) -> None:
+        """Save the three inputs and the totals per player and team, and build from the saved ones.
+
+        Once the build has run too, ``SavedBuild`` can open it.
+        """
+
+        def saved(name: str, rows: DataFrame) -> DataFrame:
+            if not self._is_finished(name):
+                self.warehouse.save(name, rows, label=self.build_id)
+            return self.warehouse.read(name)
+
+        inputs = zip(INPUT_TABLES, (self.events, self.games, self.roster))
+        stored = side_by_side(self.warehouse.spark, lambda named: saved(*named), inputs)
+        self.events, self.games, self.roster = stored
+        self._totals = saved("team_totals", summary.team_totals(self.events, self.games))
+
     def run(self, through: str = "player_summary") -> list[str]:
         """Bring the tables up to date, as far as the one named; return those that were built."""
         names = list(self.tables)
@@ -67,27 +88,17 @@ class TableBuild:
                 log.info("keeping %s", name)
                 continue
             log.info("building %s", name)
-            self.warehouse.save(name, self.tables[name]())
-            files.write_note(self.warehouse.spark, self._stamp(name), self.build_id)
+            self.warehouse.save(name, self.tables[name](), label=self.build_id)
             built.append(name)
         return built
 
-    def _stamp(self, name: str) -> str:
-        return f"{self.warehouse.path(name)}/_BUILD_ID"
-
     def _is_finished(self, name: str) -> bool:
-        stamp = files.read_note(self.warehouse.spark, self._stamp(name))
-        return stamp == self.build_id and self.warehouse.is_complete(name)
-
-    @property
-    def team_totals(self) -> DataFrame:
-        """The totals per player and team, which the audits of unmatched players need too."""
-        return self._matcher.from_log
+        return self.warehouse.label(name) == self.build_id
 
     @cached_property
     def _matcher(self) -> matching.Matcher:
-        """The one pass over the log, made only when a table or a report needs it."""
-        return matching.Matcher(summary.team_totals(self.events, self.games), self.roster)
+        """The one pass over the log, made only when a table needs it."""
+        return matching.Matcher(self._totals, self.roster)
 
     def _match(self, step: match_rules.MatchRound, claimed_table: str | None = None) -> DataFrame:
         claimed = self.warehouse.read(claimed_table) if claimed_table else None
@@ -100,4 +111,34 @@ class TableBuild:
     def _summary(self) -> DataFrame:
         per_club = self.warehouse.read("match_initial_team").withColumnRenamed("club", "scope")
         links = per_club.unionByName(self._pairs("unscoped_links"), allowMissingColumns=True)
-        return summary.with_attributes(summary.link_totals(links, self.team_totals), self.roster)
+        totals = summary.link_totals(links, self._matcher.from_log)
+        return summary.with_attributes(totals, self.roster)
+
+
+class SavedBuild:
+    """A finished build with its inputs. Reading it links nothing and cleans nothing again."""
+
+    def __init__(self, warehouse: Warehouse):
+        names = (*INPUT_TABLES, "team_totals", *ROUND_TABLES, "player_summary")
+        labels = set(map(warehouse.label, names))
+        if len(labels) > 1 or None in labels:
+            raise FileNotFoundError(f"{warehouse.folder} holds no finished build with its inputs")
+        self.warehouse = warehouse
+        self.events, self.games, self.roster = map(warehouse.read, INPUT_TABLES)
+        self.team_totals = warehouse.read("team_totals")
+        self.player_summary = warehouse.read("player_summary")
+
+    @cached_property
+    def summary(self) -> summary.Summary:
+        """The saved summary, with the linkage behind it."""
+        rounds = [
+            self.warehouse.read(name).select("player", "id", F.lit(number).alias("match_round"))
+            for number, name in enumerate(ROUND_TABLES, 1)
+        ]
+        links = reduce(DataFrame.union, rounds).join(self.roster, "id")
+        linkage = matching.Linkage(
+            matching.player_keys(self.team_totals),
+            matching.roster_keys(self.roster),
+            links.select("player", "id", "club", "match_round"),
+        )
+        return summary.Summary(self.player_summary, self.team_totals, linkage)

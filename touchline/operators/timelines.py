@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators import sequences
-from touchline.operators.attribution import by_player_and_team
+from touchline.operators.attribution import for_each_link
 from touchline.operators.matching import Linkage, link
 from touchline.operators.summary import appearances, link_totals, team_totals, with_game
 from touchline.sources.scratch import cut_lineage
@@ -34,13 +34,13 @@ def season_summary(events: DataFrame, games: DataFrame, roster: DataFrame) -> Da
 
 def scoring_form(events: DataFrame, games: DataFrame, linkage: Linkage) -> DataFrame:
     """Each link's dated games in order, with its goals in that game, the last five and so far."""
-    per_game = (
-        by_player_and_team(appearances(events), linkage.links_by_team, "inner")
-        .groupBy("id_odsp", "player", "id")
-        .agg(F.sum("is_goal").alias("is_goal"))
-    )
     goals = F.zeroifnull(F.col("is_goal") * F.col("listings")).alias("goals")
-    played = _dated(per_game, games).select("player", "id", "id_odsp", "date", goals)
+    per_team = _dated(appearances(events), games)
+    played = (
+        for_each_link(per_team.select("player", "event_team", "id_odsp", "date", goals), linkage)
+        .groupBy("player", "id", "id_odsp", "date")
+        .agg(F.sum("goals").alias("goals"))
+    )
     form = sequences.running_totals(
         played, ["id", "player"], ["date", "id_odsp"], F.col("goals"), recent=5
     )

@@ -15,6 +15,7 @@ TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 # Within the numbers and within the times, each type also holds the values of those before it.
 TYPES = ("int", "bigint", "double", "date", "timestamp", "string")
 _INT, _BIGINT, _DOUBLE, _DATE, _TIMESTAMP, _STRING = range(len(TYPES))
+_FORMS = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "date": DATE}
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def infer_types(fields: DataFrame) -> DataFrame:
     """
     blank_row = fields.sparkSession.range(1, numPartitions=1).drop("id")
     values = fields.unionByName(blank_row, allowMissingColumns=True).select(
-        F.posexplode(F.array(*fields.columns)).alias("position", "text")
+        F.posexplode(F.array(*map(_field, fields.columns))).alias("position", "text")
     )
     narrowest, widest = F.min("fits"), F.max("fits")
     common = F.when((narrowest >= _DATE) | (widest <= _DOUBLE), widest).otherwise(_STRING)
@@ -41,6 +42,24 @@ def infer_types(fields: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(fields: DataFrame) -> DataFrame:
+    """An all-text table with each column in the type that ``infer_types`` finds for it."""
+    found = {row.column_name: row.inferred_type for row in infer_types(fields).collect()}
+    types = {name: kind.replace("timestamp", "timestamp_ntz") for name, kind in found.items()}
+    return fields.select([_field(name).cast(types[name]).alias(name) for name in fields.columns])
+
+
+def parsed(text: Column, data_type: str) -> Column:
+    """A text as a string, a whole number or a date; null unless it is one, written in full."""
+    if data_type == "string":
+        return text
+    return F.when(matches_whole(text, _FORMS[data_type]), text.try_cast(data_type))
+
+
+def _field(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
 def _narrowest_type(text: Column) -> Column:
     """The position in ``TYPES`` of the first type that fits one value; null for no value."""
     whole_number = (

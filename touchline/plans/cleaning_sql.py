@@ -63,6 +63,10 @@ PREPARED_ROSTER = prepared_roster("roster")
 PREPARED_EVENTS = prepared_events("match_events")
 PREPARED = {"prepared_roster": PREPARED_ROSTER, "prepared_events": PREPARED_EVENTS}
 
+PREPARED_LINEUPS = f"""
+    SELECT lineup_id, id_odsp, player, {replaced("team", TEAM_ALIASES)} AS event_team, minutes
+    FROM lineups WHERE id_odsp || player || team IS NOT NULL"""
+
 ROSTER_KEYS = f"SELECT id, name, last_name, club FROM ({PREPARED_ROSTER})"
 
 ROSTER_MEASURES = f"""

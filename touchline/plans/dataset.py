@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.matching import Linkage, link
 from touchline.operators.prepare import prepare_events, prepare_roster
 from touchline.operators.summary import Summary, summarize
+from touchline.operators.table_build import SavedBuild
+from touchline.sources import files
 from touchline.sources.tables import read_table
+from touchline.sources.warehouse import Warehouse, holds_table
 
 
 class Dataset:
-    """A folder with the Parquet tables ``roster``, ``match_events`` and ``games``.
+    """A folder with the tables ``roster``, ``match_events`` and ``games``, or a saved build.
 
+    A build supplies its prepared inputs, links and summary as they were saved, but no raw table.
     Each property is worked out on first use and then kept for the life of the object.
     """
 
@@ -29,24 +33,33 @@ class Dataset:
     @cached_property
     def roster(self) -> DataFrame:
         """The prepared roster."""
-        return prepare_roster(self.table("roster"))
+        return self._build.roster if self._build else prepare_roster(self.table("roster"))
 
     @cached_property
     def events(self) -> DataFrame:
         """The prepared event log, copies and corrections included."""
-        return prepare_events(self.table("match_events"))
+        return self._build.events if self._build else prepare_events(self.table("match_events"))
 
     @cached_property
     def games(self) -> DataFrame:
         """The games, repeats included."""
-        return self.table("games")
+        return self._build.games if self._build else self.table("games")
 
     @cached_property
     def linkage(self) -> Linkage:
         """The standard linkage. A job that also needs the summary takes ``summary.linkage``."""
-        return link(self.events, self.roster)
+        return self.summary.linkage if self._build else link(self.events, self.roster)
 
     @cached_property
     def summary(self) -> Summary:
         """The player summary over the standard linkage."""
+        if self._build:
+            return self._build.summary
         return summarize(self.events, self.games, self.roster)
+
+    @cached_property
+    def _build(self) -> SavedBuild | None:
+        has_log = files.exists(self.spark, f"{self.data_dir}/match_events.parquet")
+        if has_log or not holds_table(self.spark, self.data_dir, "team_totals"):
+            return None
+        return SavedBuild(Warehouse(self.spark, self.data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import link_repair, match_rules, matching
+from touchline.operators.dated_matching import link_as_of_game_date
 from touchline.operators.hot_keys import latest
 from touchline.operators.quality import DELIVERY_KEY
 from touchline.operators.summary import game_listings, link_totals, summarize, with_attributes
@@ -91,6 +92,12 @@ def match_cleaned_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.link_cleaned_players(data.events, data.roster)
 
 
+def links_as_of_game_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link with the club that ``club_history`` gives a player on the day of each game."""
+    data = Dataset(spark, data_dir)
+    return link_as_of_game_date(data.events, data.games, data.roster, data.table("club_history"))
+
+
 def match_with_learned_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard links once unknown event teams are mapped to the clubs of their players."""
     return link_repair.relink_with_learned_aliases(Dataset(spark, data_dir).linkage).links

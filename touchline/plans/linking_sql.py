@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from touchline.functions.names import CLUB_ALIASES
 from touchline.plans.cleaning_sql import (
     PREPARED,
     after_first_space,
@@ -11,7 +12,7 @@ from touchline.plans.cleaning_sql import (
 )
 from touchline.plans.validation_sql import latest_versions
 from touchline.sources.schemas import PROFILE, RATINGS
-from touchline.sql import query
+from touchline.sql import query, replaced
 
 _ATTRIBUTES = ", ".join(f'r."{name}"' for name in (*PROFILE, *RATINGS))
 
@@ -107,13 +108,51 @@ LATEST_VERDICTS = """
 
 LINKS_WITH_MANUAL_VERDICTS = query(
     """
-    SELECT player, id, match_round, 'rule' AS source
-    FROM links ANTI JOIN verdicts USING (player, id)
-    UNION ALL
-    SELECT player, id, match_round, if(match_round IS NULL, 'manual', 'confirmed')
-    FROM verdicts LEFT JOIN links USING (player, id) WHERE is_match = 1""",
+    SELECT *, count(*) OVER (PARTITION BY id) > 1 AS id_shared,
+           EXISTS (FROM scoped b WHERE b.player = a.player AND b.id <> a.id
+                                   AND coalesce(a.scope = b.scope, true)) AS events_shared
+    FROM scoped a""",
     **LINKED,
     verdicts=LATEST_VERDICTS,
+    pairs="""
+        SELECT player, id, match_round, 'rule' AS source
+        FROM links ANTI JOIN verdicts USING (player, id)
+        UNION ALL
+        SELECT player, id, match_round, if(match_round IS NULL, 'manual', 'confirmed')
+        FROM verdicts LEFT JOIN links USING (player, id) WHERE is_match = 1""",
+    scoped="""
+        SELECT player, id, club,
+               if(match_round = 2 OR source = 'manual' AND count(*) OVER (PARTITION BY player) > 1,
+                  club, NULL) AS scope,
+               match_round, source
+        FROM pairs LEFT JOIN prepared_roster USING (id)""",
+)
+
+_DATED_FITS = query(
+    """
+    SELECT player, id, s.club, count(DISTINCT row_no) AS event_rows
+    FROM (SELECT *, row_number() OVER () AS row_no FROM prepared_events) e
+    JOIN games USING (id_odsp) JOIN prepared_roster r USING (name) JOIN spells s USING (id)
+    WHERE s.club = event_team AND date BETWEEN coalesce(from_date, date) AND coalesce(to_date, date)
+    GROUP BY ALL""",
+    spells=f"""
+        SELECT id, {replaced("club", CLUB_ALIASES)} AS club, from_date, to_date FROM club_history
+        UNION ALL
+        SELECT id, r.club, NULL, NULL FROM prepared_roster r ANTI JOIN club_history USING (id)""",
+)
+
+LINKS_AS_OF_GAME_DATE = query(
+    f"""
+    SELECT l.*, if(match_round = 2, event_rows,
+                   (SELECT count(*) FROM match_events e WHERE e.player = l.player)) AS event_rows
+    FROM links l LEFT JOIN ({_DATED_FITS}) USING (player, id, club)""",
+    **LINKED
+    | {
+        "by_team": f"""
+            SELECT player, id, club FROM ({_DATED_FITS}) WHERE id NOT IN (SELECT id FROM by_name)
+            QUALIFY count(DISTINCT player) FILTER (player NOT IN (SELECT player FROM by_name))
+                    OVER (PARTITION BY id) = 1"""
+    },
 )
 
 _LEARNED_ALIASES = query(

@@ -1,7 +1,8 @@
-"""Jobs on the archived CSV feeds: the tables ``<feed>_csv``, which hold one row per line."""
+"""Jobs on the delimited feeds. Most read the tables ``<feed>_csv``, which hold one row per line."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from touchline.concurrency import side_by_side
 from touchline.operators import feeds
+from touchline.operators.feeds import FeedFormat
+from touchline.operators.report_run import request_report
 from touchline.operators.type_inference import infer_types
 from touchline.sources.csv_files import read_csv, text_fields, unpack_archive
 from touchline.sources.schemas import FEEDS
@@ -16,6 +19,23 @@ from touchline.sources.scratch import new_folder
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
 
+# An export can hold line breaks and fractions of a second, which the standard feeds never do.
+_export = partial(FeedFormat, multiline=True, timestamp_format="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+EXPORT_FORMATS = {
+    "roster": _export(delimiter=";", types="inferred"),
+    "match_events": _export(delimiter="\t", header=False),
+    "games": _export(delimiter="|", types="text"),
+}
+
+# A digest for a short run of games: each report's label, its amount, and its parameters.
+DIGEST = {
+    "top_positions": ("position", "median_goals", {"above": 1, "count": 5}),
+    "goals_at_height": ("height", "sum_goals", {"height": "6'0", "above": 0}),
+    "goals_per_game": ("player", "goals_per_game", {"above": 2}),
+    "inspect_players": ("player", "sum_goals", {"players": ("rafael", "zelvinho")}),
+    "unmatched_players": ("player", "sum_goals", {}),
+}
+
 
 def unpack_feed(spark: SparkSession, data_dir: str, feed: str) -> str:
     """Restore a feed's CSV files in scratch storage and return their folder."""
@@ -63,7 +83,41 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job: three sets of CSV files in, seven link tables and the summary out."""
-    roster, events, games = side_by_side(spark, partial(unpack_feed, spark, data_dir), FEEDS)
+    return _build(spark, data_dir, output, save_inputs=False).read("player_summary")
+
+
+def report_from_saved_build(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Build once from the CSV files, then make a digest from reports on the saved tables."""
+    folder = _build(spark, data_dir, output, save_inputs=True).folder
+    answers = [
+        request_report(spark, folder, report, **parameters).select(
+            F.lit(report).alias("report"),
+            F.col(label).alias("label"),
+            F.col(amount).cast("double").alias("amount"),
+        )
+        for report, (label, amount, parameters) in DIGEST.items()
+    ]
+    return reduce(DataFrame.union, answers)
+
+
+def load_feed_with_options(
+    spark: SparkSession, data_dir: str, formats: Mapping[str, FeedFormat] = EXPORT_FORMATS
+) -> DataFrame:
+    """Export each table in its own format, load it again, and describe each loaded column."""
+
+    def round_trip(feed: str) -> DataFrame:
+        folder = new_folder(spark, feed)
+        formats[feed].write(read_table(spark, data_dir, feed), folder)
+        loaded = formats[feed].read(spark, folder, FEEDS[feed])
+        return feeds.column_profile(loaded).select(F.lit(feed).alias("feed"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, round_trip, formats))
+
+
+def _build(spark: SparkSession, data_dir: str, output: str | None, save_inputs: bool) -> Warehouse:
+    paths = side_by_side(spark, partial(unpack_feed, spark, data_dir), FEEDS)
     warehouse = Warehouse(spark, output)
-    feeds.build_from_files(roster, events, games, warehouse)
-    return warehouse.read("player_summary")
+    feeds.build_from_files(*paths, warehouse, save_inputs=save_inputs)
+    return warehouse

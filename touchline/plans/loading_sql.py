@@ -64,14 +64,52 @@ SQUAD_SIZES = f"SELECT club, count(DISTINCT id) AS ids FROM ({LOADED_ROSTER}) GR
 
 INFERRED_TYPES = " UNION ALL ".join(_inferred(feed) for feed in FEEDS)
 
-SUMMARY_FROM_FILES = query(
-    "FROM summary",
-    **SUMMARIZED
-    | {
-        "prepared_roster": f"""
-            FROM (SELECT DISTINCT * FROM ({LOADED_ROSTER}))
-            WHERE id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY id) = 1""",
-        "prepared_events": LOADED_EVENTS,
-        "listed_games": LOADED_GAMES,
-    },
+_BUILT_FROM_FILES = SUMMARIZED | {
+    "prepared_roster": f"""
+        FROM (SELECT DISTINCT * FROM ({LOADED_ROSTER}))
+        WHERE id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY id) = 1""",
+    "prepared_events": LOADED_EVENTS,
+    "listed_games": LOADED_GAMES,
+}
+
+SUMMARY_FROM_FILES = query("FROM summary", **_BUILT_FROM_FILES)
+
+DIGEST_OF_SAVED_BUILD = query(
+    """
+    (SELECT 'top_positions' AS report, position AS label, median(sum_goals) AS amount
+     FROM summary WHERE sum_goals > 1 GROUP BY ALL ORDER BY 3 DESC, 2 NULLS FIRST LIMIT 5)
+    UNION ALL SELECT 'goals_at_height', height, sum_goals
+              FROM summary WHERE height = '6''0' AND sum_goals > 0
+    UNION ALL SELECT 'goals_per_game', player, sum_goals / num_of_games
+              FROM summary WHERE num_of_games > 2
+    UNION ALL SELECT 'inspect_players', player, sum_goals
+              FROM summary WHERE player IN ('rafael', 'zelvinho')
+    UNION ALL SELECT 'unmatched_players', player, sum(is_goal)
+              FROM prepared_events JOIN listed_games USING (id_odsp)
+              ANTI JOIN summary USING (player) GROUP BY ALL""",
+    **_BUILT_FROM_FILES,
+)
+
+
+def _exported_column(feed: str, name: str, declared: str) -> str:
+    fits = " ".join(
+        f"WHEN count({_converted('field', kind)}) = count(field) THEN '{kind}'"
+        for kind in ("int", "bigint", "double", "date", "timestamp")
+    )
+    data_type = {
+        "roster": f"CASE WHEN count(field) = 0 THEN 'string' {fits} ELSE 'string' END",
+        "match_events": f"'{declared.removesuffix('_ntz')}'",
+        "games": "'string'",
+    }
+    return f"""
+        SELECT '{feed}' AS feed, '{name}' AS column_name, {data_type[feed]} AS data_type,
+               count(*) AS row_count, count(field) AS filled,
+               count(DISTINCT field) AS distinct_values
+        FROM (SELECT nullif("{name}"::VARCHAR, '') AS field FROM {feed})"""
+
+
+EXPORTED_COLUMNS = " UNION ALL ".join(
+    _exported_column(feed, field.name, field.dataType.simpleString())
+    for feed, schema in FEEDS.items()
+    for field in schema
 )

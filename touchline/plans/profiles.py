@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.attribution import stamp_events
-from touchline.operators.hot_keys import attach
+from touchline.operators.attribution import goals_by_position
+from touchline.operators.hot_keys import attach, join_evenly, with_lot
 from touchline.operators.matching import player_keys
 from touchline.operators.summary import game_listings, team_totals
 from touchline.plans.dataset import Dataset
@@ -78,9 +78,7 @@ def conversion_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def goals_by_position_and_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked goals of each season by the scorer's roster position."""
     data = Dataset(spark, data_dir)
-    goals = stamp_events(data.events.where(F.col("is_goal") == 1), data.games, data.linkage)
-    scorers = goals.join(data.roster, "id")
-    return scorers.groupBy("season", "position").agg(F.count("*").alias("goals"))
+    return goals_by_position(data.events, data.games, data.linkage, data.roster)
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,17 +109,18 @@ def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_without_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose game is not listed, and which therefore count in no total."""
     data = Dataset(spark, data_dir)
-    orphans = attach(data.events, game_listings(data.games), "id_odsp", "left_anti")
-    return orphans.select("id_event", "id_odsp", "player", "is_goal")
+    events = with_lot(data.events.select("id_event", "id_odsp", "player", "is_goal"))
+    listed = data.games.select("id_odsp").dropna().distinct()
+    return join_evenly(events, listed, ["id_odsp"], "anti").drop("lot")
 
 
 def events_on_wrong_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of a game's home team that are not marked as the home side's."""
     data = Dataset(spark, data_dir)
-    home = data.games.select("id_odsp", F.col("home_team").alias("event_team")).distinct()
+    home = data.games.select("id_odsp", F.col("home_team").alias("event_team")).dropna().distinct()
     not_home = data.table("match_events").where(~F.col("side").eqNullSafe(1))
-    mismatched = attach(not_home, home, ["id_odsp", "event_team"], "inner")
-    return mismatched.select("id_event", "id_odsp", "event_team", "side")
+    not_home = with_lot(not_home.select("id_event", "id_odsp", "event_team", "side"))
+    return join_evenly(not_home, home, ["id_odsp", "event_team"]).drop("lot")
 
 
 def events_per_game(spark: SparkSession, data_dir: str) -> DataFrame:

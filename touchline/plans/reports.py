@@ -1,41 +1,53 @@
 """The standing reports on the player summary: five analyses and eight audits.
 
-Each job builds the summary for itself. To get all thirteen, ``run_all_reports`` builds it once.
+On the folder of a saved build, a job reads the saved summary. On raw tables it builds one for
+itself; to get all thirteen, ``run_all_reports`` builds it once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import analyses, audits
+from touchline.operators.analyses import REGULAR_GAMES, REGULAR_GOALS, TALL, TOP_POSITIONS
 from touchline.operators.report_run import publish_reports
 from touchline.plans.dataset import Dataset
 from touchline.sources.warehouse import Warehouse
 
 
-def median_goals_by_height(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median goal total per height, among players with more than ten goals."""
-    return analyses.median_goals_by_height(Dataset(spark, data_dir).summary.rows)
+def median_goals_by_height(
+    spark: SparkSession, data_dir: str, above: int = REGULAR_GOALS
+) -> DataFrame:
+    """The median goal total per height, among players with more goals than ``above``."""
+    return analyses.median_goals_by_height(Dataset(spark, data_dir).summary.rows, above)
 
 
-def goals_at_height(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of 6'5 players with more than ten goals, as input for a histogram."""
-    return analyses.goals_at_height(Dataset(spark, data_dir).summary.rows)
+def goals_at_height(
+    spark: SparkSession, data_dir: str, height: str = TALL, above: int = REGULAR_GOALS
+) -> DataFrame:
+    """The totals of regular scorers of one height, as input for a histogram."""
+    return analyses.goals_at_height(Dataset(spark, data_dir).summary.rows, height, above)
 
 
-def top_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 positions with the highest median total, among players with more than ten goals."""
-    return analyses.top_positions(Dataset(spark, data_dir).summary.rows)
+def top_positions(
+    spark: SparkSession, data_dir: str, count: int = TOP_POSITIONS, above: int = REGULAR_GOALS
+) -> DataFrame:
+    """The positions with the highest median total among regular scorers."""
+    return analyses.top_positions(Dataset(spark, data_dir).summary.rows, count, above)
 
 
-def goals_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players with more than ten games, ranked by goals per game."""
-    return analyses.goals_per_game(Dataset(spark, data_dir).summary.rows)
+def goals_per_game(spark: SparkSession, data_dir: str, above: int = REGULAR_GAMES) -> DataFrame:
+    """Players with more games than ``above``, ranked by goals per game."""
+    return analyses.goals_per_game(Dataset(spark, data_dir).summary.rows, above)
 
 
-def club_goals_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clubs ranked by the summed scoring rates of their players with more than ten games."""
-    return analyses.club_goals_per_game(Dataset(spark, data_dir).summary.rows)
+def club_goals_per_game(
+    spark: SparkSession, data_dir: str, above: int = REGULAR_GAMES
+) -> DataFrame:
+    """Clubs ranked by the summed scoring rates of their players with more games than ``above``."""
+    return analyses.club_goals_per_game(Dataset(spark, data_dir).summary.rows, above)
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +60,11 @@ def duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_values(Dataset(spark, data_dir).summary.rows, "player")
 
 
-def inspect_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full summary rows of known namesakes, to confirm that they are different people."""
-    return audits.inspect_players(Dataset(spark, data_dir).summary.rows)
+def inspect_players(
+    spark: SparkSession, data_dir: str, players: Sequence[str] = audits.KNOWN_NAMESAKES
+) -> DataFrame:
+    """The full summary rows of chosen names, to see whether namesakes are different people."""
+    return audits.inspect_players(Dataset(spark, data_dir).summary.rows, players)
 
 
 def unmatched_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +80,7 @@ def matched_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_scorer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of event players who scored but are missing from the summary."""
-    summary = Dataset(spark, data_dir).summary
-    return audits.head_count(audits.unmatched_scorers(summary.team_totals, summary.rows))
+    return audits.scorer_count(unmatched_players(spark, data_dir))
 
 
 def unmatched_roster(spark: SparkSession, data_dir: str) -> DataFrame:

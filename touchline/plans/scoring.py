@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import analyses, attribution, timelines
+from touchline.operators import analyses, attribution, lineups, timelines
 from touchline.operators.team_strength import team_strength
 from touchline.plans.dataset import Dataset
 from touchline.sources.warehouse import Warehouse
@@ -35,6 +35,15 @@ def best_value_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.best_value_scorers(Dataset(spark, data_dir).summary.rows)
 
 
+def goals_per_ninety(
+    spark: SparkSession, data_dir: str, above: int = analyses.REGULAR_GAMES
+) -> DataFrame:
+    """Linked players ranked by goals per ninety minutes, as ``lineups`` records them."""
+    data = Dataset(spark, data_dir)
+    sheets = data.table("lineups")
+    return lineups.goals_per_ninety(data.events, data.games, sheets, data.linkage, above)
+
+
 def player_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player summary broken down by season, with each season's change in goals."""
     data = Dataset(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from touchline.plans.cleaning_sql import PREPARED, ROSTER_MEASURES
+from touchline.plans.cleaning_sql import PREPARED, PREPARED_LINEUPS, ROSTER_MEASURES
 from touchline.plans.linking_sql import APPLIES, LINKED, SUMMARIZED
 from touchline.plans.validation_sql import latest_versions
 from touchline.sources.schemas import RATINGS
@@ -165,3 +165,21 @@ STAMPED_EVENTS = query(
     LEFT JOIN {_DISTINCT_GAMES} USING (id_odsp) LEFT JOIN links l ON {APPLIES}""",
     **LINKED,
 )
+
+GOALS_PER_NINETY = query(
+    f"""
+    SELECT l.player, id, count(DISTINCT id_odsp) AS games_played, sum(e.minutes)::BIGINT AS minutes,
+           sum(e.goals)::BIGINT AS goals, 90 * sum(e.goals) / sum(e.minutes) AS goals_per_ninety
+    FROM links l JOIN played e ON {APPLIES} GROUP BY ALL HAVING games_played > 10""",
+    **SUMMARIZED,
+    current_events=latest_versions("prepared_events"),
+    current_lines=f"""
+        FROM ({PREPARED_LINEUPS})
+        QUALIFY row_number() OVER (PARTITION BY id_odsp, player, event_team
+                                   ORDER BY lineup_id DESC) = 1""",
+    played="""
+        SELECT *, (SELECT count(*) FROM current_events e
+                   WHERE is_goal = 1 AND e.id_odsp = s.id_odsp AND e.player = s.player
+                     AND e.event_team = s.event_team) AS goals
+        FROM current_lines s SEMI JOIN games USING (id_odsp) WHERE minutes > 0""",
+)

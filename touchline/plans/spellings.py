@@ -75,14 +75,14 @@ def players_without_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_initials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roster ids per first letter, which shows how little an equal initial proves."""
-    roster = read_table(spark, data_dir, "roster")
-    return roster.groupBy(F.substring("name", 1, 1).alias("initial")).agg(F.count("*").alias("ids"))
+    """Roster ids per normalized first letter, which shows how little an equal initial proves."""
+    initial = F.substring(names.normalize_name(F.col("name")), 1, 1).alias("initial")
+    return read_table(spark, data_dir, "roster").groupBy(initial).agg(F.count("*").alias("ids"))
 
 
 def roster_name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each roster name is one word, initialled or in full, which decides how it links."""
-    name = F.col("name")
+    """Whether each roster name, as linking sees it, is one word, initialled or in full."""
+    name = names.normalize_name(F.col("name"))
     form = (
         F.when(~name.contains(" "), "one_word")
         .when(name == names.initial_key(name), "initialled")

@@ -34,14 +34,17 @@ PLAYERS_WITHOUT_FIRST_NAME = """
     SELECT player, count(*) AS row_count, instr(player, ' ')::INT AS first_space
     FROM match_events WHERE player NOT LIKE '% %' OR player LIKE ' %' GROUP BY player"""
 
-ROSTER_INITIALS = "SELECT left(name, 1) AS initial, count(*) AS ids FROM roster GROUP BY ALL"
+_NORMALIZED = f"(SELECT id, name, {normalized('name')} AS linked_as FROM roster)"
 
-ROSTER_NAME_FORMS = """
+ROSTER_INITIALS = f"""
+    SELECT left(linked_as, 1) AS initial, count(*) AS ids FROM {_NORMALIZED} GROUP BY ALL"""
+
+ROSTER_NAME_FORMS = f"""
     SELECT id, name,
-           CASE WHEN regexp_matches(name, '^[^ ][.] ') THEN 'initialled'
-                WHEN name LIKE '% %' THEN 'full'
+           CASE WHEN regexp_matches(linked_as, '^[^ ][.] ') THEN 'initialled'
+                WHEN linked_as LIKE '% %' THEN 'full'
                 WHEN name IS NOT NULL THEN 'one_word' END AS form
-    FROM roster"""
+    FROM {_NORMALIZED}"""
 
 ROSTER_LABELS = "SELECT id, name || ' (' || coalesce(club, 'no club') || ')' AS label FROM roster"
 

@@ -18,9 +18,6 @@ from touchline.sources.tables import read_table
 from touchline.streaming import jobs
 from touchline.streaming.backfill import DELIVERIES, backfill, catch_up, even_spans
 
-# A backfill delivers in order of arrival, so a small allowance keeps every row and bounds state.
-BACKFILL_DISORDER = "1 day"
-
 
 def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived event CSV files as they land in a watched folder, each exactly once."""
@@ -60,14 +57,14 @@ def stream_relink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_team_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's events and goals per day, without copies and with late deliveries apart."""
-    job = jobs.DailyTeamGoals(spark, new_folder(spark, "daily"), max_disorder=BACKFILL_DISORDER)
+    job = jobs.DailyTeamGoals(spark, new_folder(spark, "daily"))
     backfill(job.writer, _events(spark, data_dir, "id_event", "event_ts", "event_team", "is_goal"))
     return job.read()
 
 
 def stream_events_to_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming events joined to streaming game records that arrive within a week of them."""
-    job = jobs.EventsWithGames(spark, new_folder(spark, "joined"), max_disorder=BACKFILL_DISORDER)
+    job = jobs.EventsWithGames(spark, new_folder(spark, "joined"))
     events = _events(spark, data_dir, "id_event", "id_odsp", "player", "is_goal")
     backfill(job.writer, events, read_table(spark, data_dir, "games"))
     return job.read()

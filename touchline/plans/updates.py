@@ -32,10 +32,14 @@ def link_changes_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2023-01-01"
 ) -> DataFrame:
-    """Store the summary of what was received before ``cutoff``, then refresh it with the rest."""
+    """Bring the stored summary up to date with what the tables have gained since the last run.
+
+    The first run stores the summary of what was received before ``cutoff``, then adds the rest.
+    """
     data = Dataset(spark, data_dir)
     stored = StoredSummary(spark, output or new_folder(spark, "summary"))
-    history = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
-    for delivery, received in enumerate([history, ~history]):
-        stored.apply(delivery, data.events.where(received), data.games.where(received), data.roster)
+    if not stored.exists():
+        history = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+        stored.refresh(data.events.where(history), data.games.where(history), data.roster)
+    stored.refresh(data.events, data.games, data.roster)
     return stored.read()

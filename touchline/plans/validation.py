@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import quality
+from touchline.operators import lineups, quality
 from touchline.plans.dataset import Dataset
 from touchline.sources.warehouse import Warehouse
 
@@ -17,20 +17,29 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the log into the tables ``clean_events`` and ``quarantined_events``.
+    """Split the log into clean events and a quarantine, in a single write.
 
-    Returns the status of every row, read back from the two.
+    They are the folders ``part=clean`` and ``part=quarantine`` of the table ``validated_events``,
+    and SQL knows them as ``clean_events`` and ``quarantined_events``. A rerun replaces both at
+    once. Returns the status of every row, as read back.
     """
-    data = Dataset(spark, data_dir)
-    clean, quarantine = quality.split_events(data.table("match_events"), data.games)
-    clean, quarantine = Warehouse(spark, output).publish_all(
-        {"clean_events": clean, "quarantined_events": quarantine}
-    )
-    every_row = clean.withColumn("status", F.lit("ok")).unionByName(quarantine)
-    return every_row.select("id_event", "received_at", "status")
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output)
+    part = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
+    judged = quality.with_status(data.table("match_events"), data.games).withColumn("part", part)
+    stored = warehouse.publish("validated_events", judged, ["part"])
+    rows = f"FROM {warehouse.sql_name('validated_events')} WHERE part"
+    warehouse.define_view("clean_events", f"SELECT * EXCEPT (status, part) {rows} = 'clean'")
+    warehouse.define_view("quarantined_events", f"SELECT * EXCEPT (part) {rows} = 'quarantine'")
+    return stored.select("id_event", "received_at", "status")
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the goals in the log against each game's official score."""
     data = Dataset(spark, data_dir)
     return quality.reconcile_scores(data.table("match_events"), data.games)
+
+
+def lineup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every name in a game's events against ``lineups``, and recover misspelled ones."""
+    data = Dataset(spark, data_dir)
+    return lineups.reconcile_names(data.events, data.table("lineups"))

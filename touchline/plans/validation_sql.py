@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from touchline.plans.cleaning_sql import PREPARED_ROSTER
+from touchline.plans.cleaning_sql import (
+    PREPARED_EVENTS,
+    PREPARED_LINEUPS,
+    PREPARED_ROSTER,
+    normalized,
+)
 from touchline.sql import query
 
 _NO_GAME = "NOT EXISTS (FROM games g WHERE g.id_odsp = t.id_odsp)"
@@ -63,3 +68,36 @@ RECONCILED_SCORES = f"""
     FROM (SELECT DISTINCT * FROM games)
     LEFT JOIN ({latest_versions("match_events")}) USING (id_odsp)
     GROUP BY id_odsp, home_goals, away_goals"""
+
+
+def _as_bytes(text: str) -> str:
+    """SQL for a text with one byte per character, since DuckDB's edit distance counts bytes."""
+    position = "list_position(list_sort(list_distinct(split(a || b, ''))), c)"
+    return f"array_to_string([chr({position}) FOR c IN split({text}, '') IF c <> ''], '')"
+
+
+RECONCILED_LINEUPS = query(
+    """
+    SELECT id_odsp, team, player, events, goals,
+           CASE WHEN count(written) = 0 THEN 'no_sheet'
+                WHEN bool_or(written = player) THEN 'listed'
+                WHEN min(distance) > 2 THEN 'not_listed'
+                WHEN count(*) = 1 THEN 'respelled' ELSE 'ambiguous' END AS status,
+           CASE status WHEN 'listed' THEN player WHEN 'respelled' THEN max(written) END
+               AS sheet_name
+    FROM nearest GROUP BY id_odsp, team, player, events, goals""",
+    named=f"""
+        SELECT id_odsp, event_team AS team, player, count(*) AS events,
+               count(*) FILTER (is_goal = 1) AS goals, {normalized("player")} AS a
+        FROM ({latest_versions(f"({PREPARED_EVENTS})")})
+        WHERE id_odsp || event_team || player IS NOT NULL GROUP BY ALL""",
+    sheets=f"""
+        SELECT DISTINCT id_odsp, event_team AS team, player AS written, {normalized("player")} AS b
+        FROM ({PREPARED_LINEUPS})""",
+    nearest=f"""
+        SELECT *, CASE WHEN a = b THEN 0 WHEN levenshtein(a, b) > 8 THEN 3
+                       ELSE levenshtein(coalesce({_as_bytes("a")}, ''),
+                                        coalesce({_as_bytes("b")}, '')) END AS distance
+        FROM named LEFT JOIN sheets USING (id_odsp, team)
+        QUALIFY rank() OVER (PARTITION BY id_odsp, team, player ORDER BY distance) = 1""",
+)

@@ -1,4 +1,4 @@
-"""A Parquet table that grows by numbered batches."""
+"""A Parquet table that grows by numbered batches, such as the passes of a loop."""
 
 from __future__ import annotations
 

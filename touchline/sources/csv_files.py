@@ -23,7 +23,7 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, **options: str
+    spark: SparkSession, path: str, schema: StructType | None = None, **options: str | bool
 ) -> DataFrame:
     """Read CSV files with a header, taking fields by position.
 
@@ -33,6 +33,17 @@ def read_csv(
     return reader.csv(path, schema=schema)
 
 
+def write_csv(rows: DataFrame, folder: str, **options: str | bool) -> None:
+    """Write files that ``read_csv`` reads back. Nothing is trimmed; null and empty look alike."""
+    untouched = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.options(**{**FILE_OPTIONS, **untouched, "emptyValue": "", **options}).csv(folder)
+
+
+def all_text(schema: StructType) -> StructType:
+    """The same columns, all as text."""
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
 def watch_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """Stream the CSV files that land in ``folder``, by the rules of ``read_csv``."""
     return spark.readStream.options(**{**FILE_OPTIONS, **options}).csv(folder, schema=schema)
@@ -45,8 +56,7 @@ def data_lines(archive: DataFrame) -> DataFrame:
 
 def text_fields(archive: DataFrame, schema: StructType) -> DataFrame:
     """Split an archive's non-blank lines into the columns of ``schema``, all left as text."""
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    fields = F.from_csv("line_text", as_text.simpleString(), FIELD_OPTIONS)
+    fields = F.from_csv("line_text", all_text(schema).simpleString(), FIELD_OPTIONS)
     lines = data_lines(archive).where(F.trim("line_text") != "")
     return lines.select(fields.alias("fields")).select("fields.*")
 

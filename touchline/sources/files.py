@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import suppress
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +46,27 @@ def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path behind a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def read_record(spark: SparkSession, folder: str) -> dict | None:
+    """The last record that ``write_record`` stored in full, with its ``version``; else None."""
+    records = []
+    for side in (0, 1):
+        with suppress(json.JSONDecodeError):
+            records.append(json.loads(read_note(spark, f"{folder}/_record-{side}.json") or ""))
+    return max(records, key=lambda record: record["version"], default=None)
+
+
+def write_record(spark: SparkSession, folder: str, version: int, **fields) -> None:
+    """Store the next version of a folder's record.
+
+    Versions take turns between two files, so one that is cut short leaves the last one standing.
+    """
+    text = json.dumps({**fields, "version": version})
+    write_note(spark, f"{folder}/_record-{version % 2}.json", text)

@@ -4,46 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from enum import Enum
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from touchline.concurrency import side_by_side
 from touchline.sources import files
 from touchline.sources.scratch import new_folder
 
 DEFAULT_DATABASE = "touchline"
-SCRATCH_DATABASE = "touchline_scratch"
 
 
 class IfExists(Enum):
-    """What a save does when the table is already there. The values are Spark's save modes."""
+    """What a save does when the table is already there."""
 
-    REPLACE = "overwrite"
-    SKIP = "ignore"
-    REFUSE = "errorifexists"
+    REPLACE = "replace"
+    SKIP = "skip"
+    REFUSE = "refuse"
 
 
 class Warehouse:
-    """Tables stored as ``<folder>/<name>`` and known to SQL as ``<database>.<name>``.
+    """Tables stored under ``<folder>/<name>`` and known to SQL as ``<database>.<name>``.
 
-    The folder is the lasting record: a new session finds the tables there even if its catalog
-    has never heard of them. Without ``folder``, a new one in scratch storage is used, and a
-    database of its own, so that a trial run never takes over the name of a published table.
+    A table has two sides, the Parquet folders ``a`` and ``b``. A save writes to the idle one and
+    then records the switch, so a failed save leaves the table as it was. The folder alone decides
+    what exists and what is read; the catalog only follows it.
+
+    A database serves one folder. The default is ``touchline``, or a name derived from the folder if
+    that is taken. Without ``folder``, a new one in scratch storage is used.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None):
-        database = database or (DEFAULT_DATABASE if folder else SCRATCH_DATABASE)
         self.spark = spark
-        self.folder = files.absolute(spark, folder) if folder else new_folder(spark, "tables")
-        self.database = database
-        self._saved: set[str] = set()
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=self.folder
-        )
+        self.folder = files.absolute(spark, folder or new_folder(spark, "tables"))
+        self.database = database or DEFAULT_DATABASE
+        self._registered: dict[str, int] = {}
+        if not (folder or database) or not self._claim(self.database):
+            if database:
+                raise ValueError(f"the database {database} belongs to another folder")
+            self.database = f"{DEFAULT_DATABASE}_{sha256(self.folder.encode()).hexdigest()[:12]}"
+            self._claim(self.database)
 
     def path(self, name: str) -> str:
-        """Where the table's files are."""
-        return f"{self.folder}/{name}"
+        """The Parquet folder with the table's present rows."""
+        return self._side(name, self._record(name)["version"])
 
     def sql_name(self, name: str) -> str:
         """What SQL calls the table."""
@@ -55,58 +60,94 @@ class Warehouse:
         rows: DataFrame,
         if_exists: IfExists = IfExists.REPLACE,
         partition_by: Sequence[str] = (),
+        label: str | None = None,
     ) -> bool:
         """Store ``rows`` under ``name`` and tell whether they were written.
 
-        ``IfExists.REFUSE`` raises Spark's ``AnalysisException``. Files left by an unfinished save
-        are not a table, and are replaced under every rule.
+        ``IfExists.REFUSE`` raises ``FileExistsError``. Files left by an unfinished save are not a
+        table, and are replaced under every rule. ``label`` is kept with the rows.
         """
-        if if_exists is not IfExists.REPLACE and not self._register(name):
-            if_exists = IfExists.REPLACE
-        rows.write.saveAsTable(
-            self.sql_name(name),
-            format="parquet",
-            mode=if_exists.value,
-            partitionBy=list(partition_by) or None,
-            path=self.path(name),
-            partitionOverwriteMode="static",
-        )
-        if if_exists is IfExists.SKIP:
+        present = files.read_record(self.spark, f"{self.folder}/{name}")
+        if present and if_exists is IfExists.REFUSE:
+            raise FileExistsError(f"{self.folder} already has a table {name}")
+        if present and if_exists is IfExists.SKIP:
+            self._register(name, present)
             return False
-        self._saved.add(name)
+        record = {
+            "version": present["version"] + 1 if present else 0,
+            "schema": rows.schema.toNullable().jsonValue(),
+            "partition_by": list(partition_by),
+            "label": label,
+        }
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(list(partition_by)).parquet(self._side(name, record["version"]))
+        files.write_record(self.spark, f"{self.folder}/{name}", **record)
+        self._register(name, record)
         return True
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table saved by this or an earlier session."""
-        if name in self._saved:
-            return self.spark.table(self.sql_name(name))
-        if not self.is_complete(name):
-            raise FileNotFoundError(f"no complete table at {self.path(name)}")
-        self._register(name)
-        return self.spark.read.parquet(self.path(name))
+        """The rows of a table saved by this or an earlier session. They outlast one more save."""
+        record = self._record(name)
+        self._register(name, record)
+        schema = StructType.fromJson(record["schema"])
+        rows = self.spark.read.schema(schema).parquet(self._side(name, record["version"]))
+        return rows.to(schema) if record["partition_by"] else rows
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return its rows as read back."""
         self.save(name, rows, partition_by=partition_by)
-        stored = self.read(name)
-        return stored.select(rows.columns) if partition_by else stored
+        return self.read(name)
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Publish several independent tables side by side."""
         return side_by_side(self.spark, lambda name: self.publish(name, tables[name]), tables)
 
+    def define_view(self, name: str, select: str) -> None:
+        """Give a SQL statement a name beside the tables."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {select}")
+
     def is_complete(self, name: str) -> bool:
         """Whether a save of this table ran to its end."""
-        return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return holds_table(self.spark, self.folder, name)
 
-    def _register(self, name: str) -> bool:
-        """Put a complete table into the catalog if it is missing; tell whether it is there now."""
-        if self.spark.catalog.tableExists(self.sql_name(name)):
-            return True
-        if not self.is_complete(name):
-            return False
-        self.spark.catalog.createTable(self.sql_name(name), self.path(name), "parquet")
-        columns = self.spark.catalog.listColumns(self.sql_name(name))
-        if any(column.isPartition for column in columns):
-            self.spark.catalog.recoverPartitions(self.sql_name(name))
-        return True
+    def label(self, name: str) -> str | None:
+        """The label that the table was saved with; None if it has none or is missing."""
+        return (files.read_record(self.spark, f"{self.folder}/{name}") or {}).get("label")
+
+    def _record(self, name: str) -> dict:
+        if record := files.read_record(self.spark, f"{self.folder}/{name}"):
+            return record
+        raise FileNotFoundError(f"{self.folder} has no complete table {name}")
+
+    def _side(self, name: str, version: int) -> str:
+        return f"{self.folder}/{name}/{'ab'[version % 2]}"
+
+    def _claim(self, database: str) -> bool:
+        """Create the database if it is missing, and tell whether it serves this folder."""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=self.folder
+        )
+        location = self.spark.catalog.getDatabase(database).locationUri
+        return files.absolute(self.spark, location) == self.folder
+
+    def _register(self, name: str, record: dict) -> None:
+        """Point the catalog at the present side. The entry is external, so it owns no files."""
+        if self._registered.get(name) == record["version"]:
+            return
+        table, split = self.sql_name(name), ", ".join(record["partition_by"])
+        columns = StructType.fromJson(record["schema"]).toDDL()
+        columns = columns.replace("{", "{{").replace("}", "}}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet "
+            f"{split and f'PARTITIONED BY ({split})'} LOCATION {{path}}",
+            path=self._side(name, record["version"]),
+        )
+        if split:
+            self.spark.catalog.recoverPartitions(table)
+        self._registered[name] = record["version"]
+
+
+def holds_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` is a warehouse with a complete table of this name."""
+    return files.read_record(spark, f"{folder}/{name}") is not None

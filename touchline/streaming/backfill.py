@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,23 +13,11 @@ from touchline.sources.scratch import new_folder
 
 DELIVERIES = 3
 
-_ROWS_PER_PARTITION = 500_000
-
 
 def catch_up(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything that has landed since the last run, then stop.
-
-    Raises an error if a watermark discarded rows, so that none goes missing unnoticed.
-    """
+    """Process everything that has landed since the last run, then stop."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    discarded = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if discarded:
-        raise RuntimeError(f"{discarded} rows were further out of order than max_disorder allows")
     return query
 
 
@@ -40,17 +27,15 @@ def backfill(
     """Feed stored tables to ``job`` as streams, in deliveries that follow ``received_at``.
 
     The job is started for each delivery and resumes from its checkpoint, as a scheduled job does.
-    No row of a delivery was received before any row of an earlier one.
     """
     spark = feeds[0].sparkSession
     inboxes = [new_folder(spark, "inbox") for _ in feeds]
-    with _tuned_for_backfill(spark, feeds[0].count() // deliveries):
-        for due in even_spans(feeds[0], F.col("received_at"), deliveries):
-            streams = []
-            for feed, inbox in zip(feeds, inboxes):
-                feed.where(due).write.mode("append").parquet(inbox)
-                streams.append(spark.readStream.schema(feed.schema).parquet(inbox))
-            catch_up(job(*streams))
+    for due in even_spans(feeds[0], F.col("received_at"), deliveries):
+        streams = []
+        for feed, inbox in zip(feeds, inboxes):
+            feed.where(due).write.mode("append").parquet(inbox)
+            streams.append(spark.readStream.schema(feed.schema).parquet(inbox))
+        catch_up(job(*streams))
 
 
 def even_spans(rows: DataFrame, value: Column, count: int) -> list[Column]:
@@ -63,23 +48,3 @@ def even_spans(rows: DataFrame, value: Column, count: int) -> list[Column]:
     cuts = [F.lit(text).cast(value_type) for text in texts[:-1]]
     reached = [F.lit(False), *[value <= cut for cut in cuts], F.lit(True)]
     return [~earlier & later for earlier, later in pairwise(reached)]
-
-
-@contextmanager
-def _tuned_for_backfill(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Spare stateful streams needless commits for the length of the block, given ``rows`` a batch.
-
-    Spark never merges their partitions, and each one commits files in every batch. It would also
-    run an empty batch just to expire state, which the next delivery does anyway.
-    """
-    partitions = "spark.sql.shuffle.partitions"
-    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
-    settings = {
-        partitions: min(int(spark.conf.get(partitions)), needed),
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
-    with ExitStack() as restore:
-        for name, value in settings.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
-        yield

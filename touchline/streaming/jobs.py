@@ -3,23 +3,30 @@
 ``writer`` returns the configured stream, for the caller to give a trigger and start; ``read``
 returns the result so far. Progress is checkpointed in the same folder, so a job that is started
 again goes on where it stopped, with no row lost or counted twice.
+
+Rows may come in any order and however late. No job uses a watermark or keeps state on the
+executors: what it must remember is in tables, of which a batch reads the days that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.functions.names import canonical_team
+from touchline.operators.hot_keys import join_evenly, latest
 from touchline.operators.incremental import StoredLinks, StoredTotals
-from touchline.operators.keyed_table import KeyedTable, id_ranges
 from touchline.operators.prepare import prepare_events
 from touchline.operators.quality import DELIVERY_KEY
+from touchline.operators.stored_state import Latest, Log, Step, StoredState, Totals
 from touchline.operators.summary import TOTALS, link_totals
-from touchline.sources.scratch import temporary_staging
+from touchline.sources.scratch import stage, temporary_staging
+
+_DAYS_PER_FOLDER = 64
+_BY_ARRIVAL = Log(split_by=["arrival_period"], sort_by=["arrival_day"])
 
 
 class EventLoader:
@@ -30,7 +37,10 @@ class EventLoader:
         self.folder = folder
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return _appending(prepare_events(events), self.folder)
+        writer = prepare_events(events).writeStream.format("parquet")
+        return writer.options(
+            path=f"{self.folder}/rows", checkpointLocation=f"{self.folder}/checkpoint"
+        )
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/rows")
@@ -41,13 +51,16 @@ class CurrentEvents:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = KeyedTable(spark, folder, ["id_event"], ["received_at"], id_ranges("id_event"))
+        self.state = StoredState(spark, folder, events=Latest(["id_event"], ["received_at"]))
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return _per_batch(events, self.folder, lambda batch, _: self.table.merge(batch))
+        def merge(batch: DataFrame) -> None:
+            self.state.add("events", latest(batch, ["id_event"], ["received_at"]))
+
+        return _once_per_batch(events, self.state, merge)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.state.read("events")
 
 
 class PlayerTotals:
@@ -78,8 +91,8 @@ class Relinker:
         self.links = StoredLinks(spark, folder)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        def relink(batch: DataFrame, number: int) -> None:
-            self.links.apply(number, batch, self.roster)
+        def relink(batch: DataFrame, _: int) -> None:
+            self.links.apply(batch, self.roster)
 
         return _per_batch(prepare_events(events), self.folder, relink)
 
@@ -90,118 +103,110 @@ class Relinker:
 class DailyTeamGoals:
     """Count each team's events and goals per day, without copies and with late rows apart.
 
-    A row is late if it was received more than ``late_after_hours`` after it happened. For
-    ``max_disorder``, see ``without_copies``.
+    A row is late if it was received more than ``late_after_hours`` after it happened. Copies share
+    their ``received_at``, so a batch is checked only against the keys stored for its own days.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        late_after_hours: int = 24,
-        max_disorder: str | None = None,
-    ):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24):
         self.late_after_hours = late_after_hours
-        self.max_disorder = max_disorder
-        self.table = KeyedTable(spark, folder, ["team", "day"], shard=F.year("day"))
+        counts = Totals(["team", "day"], ["on_time_rows", "goals", "late_rows"], sort_by=["day"])
+        self.state = StoredState(spark, folder, seen=_BY_ARRIVAL, counts=counts)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        placed = events.dropna(subset=["event_ts", "event_team"])
-        team, day = canonical_team(F.col("event_team")), F.col("event_ts").cast("date")
         late = F.col("received_at") > F.col("event_ts") + _hours(self.late_after_hours)
-        counts = (
-            without_copies(placed, DELIVERY_KEY, self.max_disorder)
-            .groupBy(team.alias("team"), day.alias("day"))
-            .agg(
-                F.count_if(~late).alias("on_time_rows"),
-                F.count_if(~late & (F.col("is_goal") == 1)).alias("goals"),
-                F.count_if(late).alias("late_rows"),
-            )
+        placed = events.dropna(subset=["event_ts", "event_team"]).select(
+            *DELIVERY_KEY,
+            canonical_team(F.col("event_team")).alias("team"),
+            F.col("event_ts").cast("date").alias("day"),
+            late.alias("late"),
+            "is_goal",
         )
-        writer = _per_batch(counts, self.folder, lambda batch, _: self.table.merge(batch))
-        return writer.outputMode("update")
+        return _once_per_batch(_with_arrival(placed), self.state, self._count)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.state.read("counts")
+
+    def _count(self, batch: DataFrame) -> None:
+        seen = self.state.read("seen", _days_around(batch), like=batch)
+        new = stage(batch.distinct().join(seen, DELIVERY_KEY, "anti"))
+        self.state.add("seen", _with_arrival(new.select(DELIVERY_KEY)))
+        late = F.col("late")
+        counts = new.groupBy("team", "day").agg(
+            F.count_if(~late).alias("on_time_rows"),
+            F.count_if(~late & (F.col("is_goal") == 1)).alias("goals"),
+            F.count_if(late).alias("late_rows"),
+        )
+        self.state.add("counts", counts)
 
 
 class EventsWithGames:
     """Join events to their game, if the two were received within ``within_hours`` of each other.
 
-    Either may come first, and copies on both sides count once. For ``max_disorder``, see
-    ``without_copies``; it also lets the join forget rows that can no longer find a partner. A
-    game's events are dealt to ``lanes`` join keys, so that no single task holds a flooded game.
+    Either may come first, and copies on both sides count once. Both feeds are logged by day of
+    arrival, and a batch meets the logged days within that span of its own.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        within_hours: int = 168,
-        max_disorder: str | None = None,
-        lanes: int = 8,
-    ):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168):
         self.within_hours = within_hours
-        self.max_disorder = max_disorder
-        self.lanes = lanes
+        self.state = StoredState(spark, folder, arrivals=_BY_ARRIVAL, joined=Log())
 
     def writer(self, events: DataFrame, games: DataFrame) -> DataStreamWriter:
-        events = events.select("id_event", "received_at", "id_odsp", "player", "is_goal")
+        events = events.select(*DELIVERY_KEY, "id_odsp", "player", "is_goal")
         games = games.select("id_odsp", "received_at", "date", "league")
-        event = (
-            without_copies(events.dropna(subset=["id_odsp"]), DELIVERY_KEY, self.max_disorder)
-            .withColumn("lane", F.pmod(F.hash(*DELIVERY_KEY), F.lit(self.lanes)))
-            .alias("event")
-        )
-        game = (
-            without_copies(games, ["id_odsp"], self.max_disorder)
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
-            .alias("game")
+        both = events.withColumn("is_game", F.lit(False)).unionByName(
+            games.withColumns({"is_game": F.lit(True), "id_event": F.lit(0)}), True
         )
+        return _once_per_batch(_with_arrival(both.dropna(subset="id_odsp")), self.state, self._join)
 
-        def near(time: str, hours: int) -> Column:
-            own, span = F.col(f"event.{time}"), _hours(hours)
-            return F.col(f"game.{time}").between(own - span, own + span)
+    def read(self) -> DataFrame:
+        return self.state.read("joined")
 
-        together = [
-            F.col("game.id_odsp") == F.col("event.id_odsp"),
-            F.col("game.lane") == F.col("event.lane"),
-            near("received_at", self.within_hours),
-            # Tells Spark when a row can be forgotten; the extra day covers daylight saving.
-            near("arrival", self.within_hours + 24),
-        ]
-        columns = [*[f"event.{name}" for name in events.columns], "date", "league"]
-        return _appending(event.join(game, together).select(columns), self.folder)
+    def _join(self, batch: DataFrame) -> None:
+        in_reach = _days_around(batch, reach=self.within_hours // 24 + 1)
+        earlier = self.state.read("arrivals", in_reach, like=batch)
+        unseen = batch.distinct().join(earlier, ["is_game", "id_odsp", *DELIVERY_KEY], "anti")
+        rows = self.state.add("arrivals", unseen).withColumn("new", F.lit(True))
+        rows = rows.unionByName(earlier.withColumn("new", F.lit(False)))
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/rows")
+        events = rows.where(~F.col("is_game")).withColumn("lot", F.xxhash64(*DELIVERY_KEY))
+        game = F.struct("received_at", "date", "league", "new").alias("game")
+        pairs = join_evenly(events, rows.where("is_game").select("id_odsp", game), ["id_odsp"])
+        own, span = F.col("received_at"), _hours(self.within_hours)
+        near = F.col("game.received_at").between(own - span, own + span)
+        columns = [*DELIVERY_KEY, "id_odsp", "player", "is_goal", "game.date", "game.league"]
+        self.state.add("joined", pairs.where(near & F.expr("new OR game.new")).select(columns))
 
 
-def without_copies(stream: DataFrame, key: Sequence[str], max_disorder: str | None) -> DataFrame:
-    """Keep the first row of each ``key``, and add ``arrival``, a clock that tracks ``received_at``.
+def _with_arrival(rows: DataFrame) -> DataFrame:
+    """Add the day of ``received_at``, as a number, and the run of days that is stored together."""
+    day = F.unix_date(F.col("received_at").cast("date"))
+    return rows.withColumns({"arrival_day": day, "arrival_period": F.floor(day / _DAYS_PER_FOLDER)})
 
-    By default every key is remembered, so rows may come in any order. For a feed that is read in
-    about the order it was received, ``max_disorder`` (such as "2 days") says how far a row can lag
-    behind; state is then kept for that long only, and Spark discards a row that lags further.
-    """
-    # A watermark needs a time with a zone and starts in 1970; the shift keeps earlier rows ahead.
-    stream = stream.withColumn("arrival", F.expr("timestamp(received_at) + INTERVAL 2000 YEARS"))
-    if max_disorder is None:
-        return stream.dropDuplicates(list(key))
-    return stream.withWatermark("arrival", max_disorder).dropDuplicates([*key, "arrival"])
+
+def _days_around(batch: DataFrame, reach: int = 0) -> Step:
+    """A filter for stored rows that arrived at most ``reach`` days from one of ``batch``."""
+    own = batch.agg(F.collect_set("arrival_day")).first()[0]
+    days = sorted({day + step for day in own for step in range(-reach, reach + 1)})
+    wanted = {"arrival_day": days, "arrival_period": {day // _DAYS_PER_FOLDER for day in days}}
+    tests = [f"{name} IN ({', '.join(map(str, values))})" for name, values in wanted.items()]
+    return lambda rows: rows.where(" AND ".join(tests) if days else "false")
 
 
 def _hours(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} HOURS")
 
 
-def _appending(rows: DataFrame, folder: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").options(
-        path=f"{folder}/rows", checkpointLocation=f"{folder}/checkpoint"
-    )
+def _once_per_batch(
+    rows: DataFrame, state: StoredState, handle: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """Make each batch one change of ``state``, and skip a batch that the stream only replays."""
+
+    def change(batch: DataFrame, number: int) -> None:
+        if not state.includes(number):
+            with state.change(batch=number):
+                handle(batch)
+
+    return _per_batch(rows, state.folder, change)
 
 
 def _per_batch(
