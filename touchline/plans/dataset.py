@@ -10,6 +10,7 @@ from touchline.operators.matching import Linkage, link
 from touchline.operators.prepare import prepare_events, prepare_roster
 from touchline.operators.summary import Summary, summarize
 from touchline.operators.table_build import SavedBuild
+from touchline.session import ALWAYS_SPLIT_SKEW
 from touchline.sources import files
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse, holds_table
@@ -25,6 +26,9 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        # The jobs count on this one setting, also in a session that was built elsewhere.
+        if spark.conf.get(ALWAYS_SPLIT_SKEW, None) is None:
+            spark.conf.set(ALWAYS_SPLIT_SKEW, "true")
 
     def table(self, name: str) -> DataFrame:
         """A table of the folder, as stored."""

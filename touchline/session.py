@@ -6,19 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One name can hold a third of the log, so splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    ALWAYS_SPLIT_SKEW: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Keeps the state of streams on disk rather than on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A linkage has more distinct stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from enum import Enum
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchline.concurrency import side_by_side
 from touchline.sources import files
 from touchline.sources.scratch import new_folder
 
@@ -39,7 +38,7 @@ class Warehouse:
         self.spark = spark
         self.folder = files.absolute(spark, folder or new_folder(spark, "tables"))
         self.database = database or DEFAULT_DATABASE
-        self._registered: dict[str, int] = {}
+        self._registered: set[tuple[str, int]] = set()
         if not (folder or database) or not self._claim(self.database):
             if database:
                 raise ValueError(f"the database {database} belongs to another folder")
@@ -82,7 +81,7 @@ class Warehouse:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(list(partition_by)).parquet(self._side(name, record["version"]))
         files.write_record(self.spark, f"{self.folder}/{name}", **record)
-        self._register(name, record)
+        self._register(name, record, is_new=True)
         return True
 
     def read(self, name: str) -> DataFrame:
@@ -98,10 +97,6 @@ class Warehouse:
         self.save(name, rows, partition_by=partition_by)
         return self.read(name)
 
-    def publish_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Publish several independent tables side by side."""
-        return side_by_side(self.spark, lambda name: self.publish(name, tables[name]), tables)
-
     def define_view(self, name: str, select: str) -> None:
         """Give a SQL statement a name beside the tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {select}")
@@ -130,22 +125,28 @@ class Warehouse:
         location = self.spark.catalog.getDatabase(database).locationUri
         return files.absolute(self.spark, location) == self.folder
 
-    def _register(self, name: str, record: dict) -> None:
-        """Point the catalog at the present side. The entry is external, so it owns no files."""
-        if self._registered.get(name) == record["version"]:
-            return
+    def _register(self, name: str, record: dict, is_new: bool = False) -> None:
+        """Point the catalog at the present side, unless it already does."""
+        version, catalog, table = record["version"], self.spark.catalog, self.sql_name(name)
+        if is_new or (name, version) not in self._registered:
+            known = not is_new and catalog.tableExists(table) and catalog.getTable(table)
+            if not known or known.description != f"version {version}":
+                self._create_entry(name, record)
+            self._registered.add((name, version))
+
+    def _create_entry(self, name: str, record: dict) -> None:
+        """The entry is external, so dropping the old one removes no files."""
         table, split = self.sql_name(name), ", ".join(record["partition_by"])
         columns = StructType.fromJson(record["schema"]).toDDL()
         columns = columns.replace("{", "{{").replace("}", "}}")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet "
+            f"CREATE TABLE {table} ({columns}) USING parquet COMMENT 'version {record['version']}' "
             f"{split and f'PARTITIONED BY ({split})'} LOCATION {{path}}",
             path=self._side(name, record["version"]),
         )
         if split:
             self.spark.catalog.recoverPartitions(table)
-        self._registered[name] = record["version"]
 
 
 def holds_table(spark: SparkSession, folder: str, name: str) -> bool:
