@@ -69,7 +69,8 @@ def drop_repeated_lines(documents: DataFrame, rule: RepeatRule = RepeatRule()) -
 class LineIndex:
     """The lines of a set of documents. Changing it gives a new index and leaves this one valid.
 
-    Rows that share a ``doc_id`` are one document, and rows without one are not indexed.
+    Rows that share a ``doc_id`` are one document, and rows without one are not indexed. Each change
+    adds a step to the plans of the two exact tables; ``save`` and ``load`` fold them in.
     """
 
     references: DataFrame

@@ -110,7 +110,7 @@ def _rated(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings, *carried: Column
 ) -> DataFrame:
     network = texts.share(documents.sparkSession, train_classifier(documents, labels, settings))
-    score = texts.over_texts(lambda batch: pa.array(network().scores(batch)), "double")
+    score = texts.over_texts(lambda batch: pa.array(network().scores(batch)), "double", _text())
     scored = stage(documents.select("doc_id", "lang", score.alias("score"), *carried))
     thresholds = stage(language_thresholds(scored, labels, settings.min_per_label))
     rated = look_up(scored, thresholds, "lang", "n_labelled")
@@ -118,6 +118,11 @@ def _rated(
     return rated.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
+def _text() -> Column:
+    """The text with any broken UTF-8 replaced, since it could not be lower-cased."""
+    return F.make_valid_utf8(texts.text_or_empty())
+
+
 def _verdicts(labels: DataFrame) -> DataFrame:
     judged = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     return judged.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -126,9 +131,7 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 def _examples(documents: DataFrame, verdicts: DataFrame, settings: ToxicitySettings) -> pa.Table:
     present = verdicts.join(documents.select("doc_id").distinct(), "doc_id", "semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
-    labelled = documents.select("doc_id", texts.text_or_empty().alias("text")).join(
-        F.broadcast(chosen), "doc_id"
-    )
+    labelled = documents.select("doc_id", _text().alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = stage(
         labelled.groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
