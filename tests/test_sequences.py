@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from touchline.operators.hot_keys import repeat_rows
 from touchline.operators.sequences import Slicing, number_rows, running_totals, runs
 from touchline.sources.tables import literal_table
 
@@ -55,10 +54,3 @@ def test_runs(rows, slicing):
 def test_number_rows(rows, slicing):
     numbered = number_rows(rows, ["key"], ["at"], slicing)
     assert rows_of(numbered) == rows_of(rows.withColumn("row_no", F.col("at") + 1))
-
-
-def test_repeat_rows_across_chunks(spark):
-    counts = [0, 1, 9, 10, 11, 35]
-    rows = literal_table(spark, [(times,) for times in counts], "times bigint")
-    repeated = repeat_rows(rows, F.col("times"), chunk=10)
-    assert rows_of(repeated) == [(times,) for times in counts for _ in range(times)]

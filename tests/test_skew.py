@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import rows_of
 from tests.worlds import games_of, roster_of
 from touchline.operators import attribution, hot_keys, quality
 from touchline.operators.matching import link
@@ -59,6 +60,17 @@ def flooded_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lanes_change_no_join(spark, monkeypatch, how):
+    for name, value in {"HOT_ROWS": 5, "MAX_HOT_KEYS": 4, "_ROWS_PER_LANE": 3}.items():
+        monkeypatch.setattr(hot_keys, name, value)
+    rows = spark.range(100).selectExpr("nullif(int(sqrt(id)), 8) AS key", "id - 50 AS lot")
+    other = spark.range(12).selectExpr("nullif(int(id % 5) * 2, 8) AS its_key", "id AS partner")
+    plain = rows.join(other, F.expr("key <=> its_key"), how).drop("its_key")
+    laned = hot_keys.join_evenly(rows, other.toDF("key", "partner"), ["key"], how)
+    assert rows_of(laned) == rows_of(plain)
+
+
 def test_a_name_with_many_ids_at_one_club(spark):
     events = prepare_events(stage(events_like(spark, 1000, "id", "string(id)")))
     roster = roster_of(spark, *[(number, "A. X", "Barca") for number in range(200)])

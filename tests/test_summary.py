@@ -6,12 +6,12 @@ import pytest
 
 from tests.support import assert_matches_sql, rows_of
 from tests.worlds import events_of, games_of, roster_of
-from touchline.operators import analyses, audits
+from touchline.operators import analyses, audits, hot_keys
 from touchline.operators.attribution import for_each_link, stamp_events
 from touchline.operators.matching import link
-from touchline.operators.quality import split_events
+from touchline.operators.quality import with_status
 from touchline.operators.summary import summarize
-from touchline.plans import profiles, reports, scoring_sql
+from touchline.plans import profiles, reports, scoring, scoring_sql, validation_sql
 from touchline.plans.dataset import Dataset
 from touchline.sources.tables import literal_table
 
@@ -67,26 +67,35 @@ def test_a_linked_player_without_a_known_game_is_missing_on_the_roster_side_only
 
 
 def test_nameless_events_are_no_scorer(summary):
-    scorers = audits.unmatched_scorers(summary.team_totals, summary.rows)
-    assert rows_of(audits.head_count(scorers)) == [(1,)]
+    unmatched = audits.unmatched_players(summary.team_totals, summary.rows)
+    assert rows_of(audits.scorer_count(unmatched)) == [(1,)]
+
+
+@pytest.fixture
+def narrow_lanes(monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_ROWS", 1)
+    monkeypatch.setattr(hot_keys, "_ROWS_PER_LANE", 1)
 
 
-def test_totals_reach_every_link_once_through_any_number_of_lanes(spark):
+def test_totals_reach_every_link_once_through_any_number_of_lanes(spark, narrow_lanes):
     roster = roster_of(spark, *[(n, "Rafo", "Barca") for n in range(20)], (20, "Neyo", None))
-    events = events_of(spark, ("rafo", "Barca"), ("rafo", "Nordby"), ("neyo", None))
-    credited = for_each_link(events, link(events, roster), links_per_lane=3)
-    assert rows_of(credited, "player", "id") == [("neyo", 20), *[("rafo", n) for n in range(20)]]
+    at_barca = [("rafo", "Barca", game) for game in "abc"]
+    events = events_of(spark, *at_barca, ("rafo", "Nordby"), ("neyo", None))
+    credited = for_each_link(events, link(events, roster))
+    expected = [("neyo", 20, None), *[("rafo", n, game) for n in range(20) for game in "abc"]]
+    assert rows_of(credited, "player", "id", "id_odsp") == expected
 
 
 @pytest.mark.usefixtures("shared_linkage")
-def test_collapsing_floods_of_copies_changes_no_result(spark, awkward_dir):
+def test_splitting_floods_of_copies_changes_no_result(spark, awkward_dir, narrow_lanes):
     data = Dataset(spark, awkward_dir)
-    stamped = stamp_events(data.events, data.games, data.linkage, flood_rows=2)
+    stamped = stamp_events(data.events, data.games, data.linkage)
     assert_matches_sql(stamped, scoring_sql.STAMPED_EVENTS, awkward_dir)
 
-    raw = data.table("match_events")
-    plain, collapsed = split_events(raw, data.games), split_events(raw, data.games, flood_rows=2)
-    assert list(map(rows_of, collapsed)) == list(map(rows_of, plain))
+    judged = with_status(data.table("match_events"), data.games)
+    statuses = judged.select("id_event", "received_at", "status")
+    assert_matches_sql(statuses, validation_sql.EVENT_STATUSES, awkward_dir)
+    assert_matches_sql(judged.drop("status"), "FROM match_events", awkward_dir)
 
 
 def test_medians_interpolate_and_heights_sort_as_text(spark):
@@ -109,6 +118,7 @@ def test_ties_at_the_limit_go_by_position(spark):
     [
         (reports.goals_per_game, ["goals_per_game"], True),
         (reports.club_goals_per_game, ["goals_per_game"], True),
+        (scoring.goals_per_ninety, ["goals_per_ninety"], True),
         (reports.duplicate_ids, ["c"], True),
         (reports.duplicate_players, ["c"], True),
         (reports.inspect_players, ["player", "id"], False),
