@@ -90,11 +90,10 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model trained with a tenth of them held out."""
-    documents = _documents(spark, data_dir)
     held_out = _fold(10) == 0
-    model = train_language_model(documents.where(~held_out))
+    model = train_language_model(_documents(spark, data_dir), held_out=held_out)
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("long")
-    return model.score(documents).select(
+    return model.score().select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -20,7 +20,7 @@ from math import log, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import texts
@@ -33,6 +33,10 @@ SMOOTHING = 0.1
 # Phases, in sixteenths of the documents. Early ones are short, so that the copies stay alike.
 _PHASE_ENDS = (0, 1, 4, 16)
 _MAX_LISTED_BYTES = 64
+_ENCODED = (
+    "symbols binary, unlisted array<binary>, n_tokens long, n_known long, count_log double, "
+    "mass_log double"
+)
 # No word is empty, so the empty string can stand for the end of a text.
 _END_WORD = b""
 
@@ -83,102 +87,128 @@ class Vocabulary:
         unlisted = max(self.mass - listed.sum(), SMOOTHING)
         return np.bincount(self.symbols, np.append(listed, unlisted))
 
-    def ranks(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each token's rank, the text offsets, and the unlisted words, which rank after all."""
+    def encode(self, batch: pa.Array) -> pa.Array:
+        """Each text's symbols, its unlisted words, and the sums of its tokens' logarithms."""
         words, offsets = _words(batch)
         found = pc.index_in(words, self.words)
+        # Unlisted words rank after all others.
         ranks = np.insert(found.fill_null(len(self.words)).to_numpy(), offsets[1:], END)
+        offsets = offsets + np.arange(len(offsets))
+
+        def total(per_token: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(per_token, offsets[:-1])
+
+        symbols, n_unlisted = self.symbols[ranks], total(ranks == len(self.words))
         unlisted = words.filter(found.is_null()).cast(pa.binary()).combine_chunks()
-        return ranks, offsets + np.arange(len(offsets)), unlisted
+        count_logs = np.append(np.log10(self.counts + SMOOTHING), 0)
+        fields = {
+            "symbols": texts.binary_array(symbols, offsets * symbols.itemsize).cast(pa.binary()),
+            "unlisted": pa.ListArray.from_arrays(np.int32(texts.offsets_of(n_unlisted)), unlisted),
+            "n_tokens": np.diff(offsets),
+            "n_known": np.diff(offsets) - n_unlisted - (self.counts[END] == 0),
+            "count_log": total(count_logs[ranks]),
+            "mass_log": total(np.log10(np.maximum(self.symbol_masses(), SMOOTHING))[symbols]),
+        }
+        return pa.record_batch(fields).to_struct_array()
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``word_counts`` has every training token as ``word, n``."""
+    """A trained model. ``word_counts`` has every training token, and ``corpus`` is encoded."""
 
     network: Gru
     vocabulary: Vocabulary
     word_counts: DataFrame
+    corpus: DataFrame
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame | None = None) -> DataFrame:
         """The log10 probability of each whole text, with the state carried from start to end.
 
-        Returns for each row, repeated ones and those without an id included: ``doc_id``,
-        ``n_tokens``, the ``n_known`` of them that training saw, ``base_score`` under the smoothed
-        counts alone, the model's ``score``, and its ``perplexity``. A null or empty text is its end
-        token alone.
+        Without ``documents``, the corpus is scored, held-out rows included. Returns for each row,
+        repeated or without an id too: ``doc_id``, ``n_tokens``, the ``n_known`` of them that
+        training saw, ``base_score`` under the smoothed counts alone, the model's ``score``, and its
+        ``perplexity``. A null or empty text is its end token alone.
         """
-        scored = stage(self._scored(documents).withColumn("row", F.monotonically_increasing_id()))
-        unlisted = _unlisted_totals(scored, self.word_counts)
-        rows = scored.join(unlisted, "row", "left").fillna(0, ["more_known", "more_log"])
-        base_norm = log10(self.vocabulary.mass) * F.col("n_tokens")
-        score = F.col("model_log") + F.col("more_log")
+        encoded = self.corpus if documents is None else _encoded(documents, self.vocabulary)
+        network = texts.share(encoded.sparkSession, self.network)
+        kind = self.vocabulary.symbols.dtype
+
+        def likelihood(batch: pa.Array) -> pa.Array:
+            data, offsets = texts.text_bytes(batch)
+            return pa.array(network().log_likelihoods(data.view(kind), offsets // kind.itemsize))
+
+        symbol_log = F.arrow_udf(likelihood, "double")("symbols") / log(10)
+        rows = encoded.withColumn("symbol_log", symbol_log).drop("symbols", "unlisted")
+        rows = rows.join(_unlisted_totals(encoded, self.word_counts), "row", "left")
+        count_log = F.col("count_log") + F.zeroifnull("more_log")
+        score = F.col("symbol_log") + count_log - F.col("mass_log")
         return rows.select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.col("more_known")).alias("n_known"),
-            (F.col("count_log") + F.col("more_log") - base_norm).alias("base_score"),
+            (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
+            (count_log - log10(self.vocabulary.mass) * F.col("n_tokens")).alias("base_score"),
             score.alias("score"),
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
-    def _scored(self, documents: DataFrame) -> DataFrame:
-        """Every part of the scores but the counts of unlisted words, and those words."""
-        shared = texts.share(documents.sparkSession, (self.network, self.vocabulary))
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                scores = _scores(batch["text"], *shared())
-                yield pa.record_batch({"doc_id": batch["doc_id"], **scores})
-
-        rows = documents.select(
-            F.col("doc_id").cast("long").alias("doc_id"), texts.text_or_empty().alias("text")
-        )
-        return rows.mapInArrow(
-            score,
-            "doc_id long, n_tokens long, n_known long, count_log double, model_log double, "
-            "unlisted array<binary>",
-        )
-
 
 def train_language_model(
-    documents: DataFrame, shape: GruShape = GruShape(), learning_rate: float = 0.01, seed: int = 0
+    documents: DataFrame,
+    shape: GruShape = GruShape(),
+    learning_rate: float = 0.01,
+    seed: int = 0,
+    held_out: Column | None = None,
 ) -> LanguageModel:
-    """Count every token of ``documents``, and train the network once on all of them.
+    """Count every token of the rows that are not ``held_out``, and train once on all of them.
 
     Every row counts, repeated or not. Without rows, the model knows only the end and the unknown
     word. The weights depend a little on how the rows are split into tasks; the counts do not.
     """
-    rows = documents.select(texts.text_or_empty().alias("text"))
+    teaches = F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)
+    rows = documents.where(teaches).select(texts.text_or_empty().alias("text"))
     per_batch = rows.mapInArrow(_word_counts, "word binary, n long")
     # Each batch is already counted, so adding up once more before the shuffle would gain nothing.
     word_counts = stage(per_batch.repartition("word").groupBy("word").agg(F.sum("n").alias("n")))
     vocabulary = Vocabulary.of(word_counts, shape)
-    network = Gru(shape, vocabulary.symbol_masses(), seed)
+
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_PHASE_ENDS[-1]))
+    rows = documents.select("doc_id", "text", F.when(teaches, lot).alias("lot"))
+    corpus = _encoded(rows, vocabulary, "lot")
+    network = Gru(shape, vocabulary.symbol_masses(), seed)
     for phase, (first, end) in enumerate(pairwise(_PHASE_ENDS)):
-        part = documents.where(lot.between(first, end - 1))
-        _train_phase(part, network, vocabulary, learning_rate / (1 + phase / 2))
-    return LanguageModel(network, vocabulary, word_counts)
+        part = corpus.where(F.col("lot").between(first, end - 1)).select("symbols")
+        _train_phase(part, network, vocabulary.symbols.dtype, learning_rate / (1 + phase / 2))
+    return LanguageModel(network, vocabulary, word_counts, corpus)
+
+
+def _encoded(documents: DataFrame, vocabulary: Vocabulary, *carried: str) -> DataFrame:
+    """Store every row as ``Vocabulary.encode`` gives it, so that its text is split only once."""
+    shared = texts.share(documents.sparkSession, vocabulary)
+
+    def encode(batch: pa.Array) -> pa.Array:
+        return shared().encode(batch)
+
+    encoded = F.arrow_udf(encode, _ENCODED)(texts.text_or_empty()).alias("encoded")
+    rows = documents.select("doc_id", encoded, *carried).select("doc_id", "encoded.*", *carried)
+    return stage(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _train_phase(documents: DataFrame, network: Gru, vocabulary: Vocabulary, rate: float) -> None:
+def _train_phase(encoded: DataFrame, network: Gru, kind: np.dtype, rate: float) -> None:
     """Replace the weights by the mean of every task's trained copy, weighted by its tokens."""
-    shared = texts.share(documents.sparkSession, (network, vocabulary))
+    shared = texts.share(encoded.sparkSession, network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known = copy.deepcopy(shared()[0]), shared()[1]
+        own = copy.deepcopy(shared())
         optimizer, n_tokens = Adam(own.weights.values(), epsilon=1e-4), 0
         for batch in batches:
-            symbols = known.symbols.take(known.ranks(batch["text"])[0])
+            symbols = texts.text_bytes(batch["symbols"])[0].view(kind)
             n_tokens += len(symbols)
             for gradients in own.gradients(symbols):
                 optimizer.step(gradients, rate / (1 + optimizer.steps / 100) ** 0.5)
         if n_tokens:
             yield pa.record_batch({"n_tokens": [n_tokens], "weights": [own.flat_weights()]})
 
-    rows = documents.select(texts.text_or_empty().alias("text"))
-    copies = rows.mapInArrow(train, "n_tokens long, weights array<float>")
+    copies = encoded.mapInArrow(train, "n_tokens long, weights array<float>")
     cells = copies.select("n_tokens", F.posexplode("weights").alias("place", "weight"))
     mean = F.sum(F.col("weight").cast("double") * F.col("n_tokens")) / F.sum("n_tokens")
     means = cells.groupBy("place").agg(mean.alias("mean")).toArrow()
@@ -199,32 +229,13 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [_END_WORD], "n": [batch.num_rows]})
 
 
-def _scores(batch: pa.Array, network: Gru, vocabulary: Vocabulary) -> dict:
-    ranks, offsets, unlisted = vocabulary.ranks(batch)
-
-    def total(by_rank: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(by_rank.take(ranks), offsets[:-1])
-
-    count_log = np.append(np.log10(vocabulary.counts + SMOOTHING), 0)
-    share_log = count_log - np.log10(vocabulary.symbol_masses()[vocabulary.symbols])
-    symbol_log = network.log_likelihoods(vocabulary.symbols.take(ranks), offsets) / log(10)
-    n_unlisted = total(np.append(np.zeros_like(vocabulary.counts), 1))
-    return {
-        "n_tokens": np.diff(offsets),
-        "n_known": total(np.append(np.sign(vocabulary.counts), 0)),
-        "count_log": total(count_log),
-        "model_log": symbol_log + total(share_log),
-        "unlisted": pa.ListArray.from_arrays(texts.offsets_of(n_unlisted).astype("i4"), unlisted),
-    }
-
-
-def _unlisted_totals(scored: DataFrame, word_counts: DataFrame) -> DataFrame:
+def _unlisted_totals(encoded: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Per row, how many of its unlisted words training saw, and the log10 of their smoothed counts.
 
     The frequent words are listed and never get here. Both sides of the join come straight from a
     shuffle, so Spark splits any word that is frequent only in the scored documents.
     """
-    words = scored.select("row", F.explode("unlisted").alias("word"))
+    words = encoded.select("row", F.explode("unlisted").alias("word"))
     smoothed = F.coalesce("n", F.lit(0)) + SMOOTHING
     return (
         words.join(word_counts, "word", "left")
