@@ -52,12 +52,8 @@ def with_status(events: DataFrame, games: DataFrame) -> DataFrame:
     """
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     rows = events.select("*", place.alias("lot"))
-    deliveries = stage(
-        rows.groupBy(*DELIVERY_KEY, "id_odsp", _row_status().alias("status")).agg(
-            F.count("*").alias("copies"), F.min("lot").alias("original")
-        )
-        # Only a delivery with copies needs to know its original, and nulls take no room.
-        .withColumn("original", F.when(F.col("copies") > 1, F.col("original")))
+    deliveries = rows.groupBy(*DELIVERY_KEY, "id_odsp", _row_status().alias("status")).agg(
+        F.count("*").alias("copies"), F.min("lot").alias("original")
     )
     verdict = (
         F.when(_superseded(), "superseded")
@@ -65,7 +61,7 @@ def with_status(events: DataFrame, games: DataFrame) -> DataFrame:
         .otherwise(F.col("status"))
     )
     verdicts = stage(
-        with_game(attach(deliveries, _corrections(deliveries), "id_event"), games)
+        with_game(attach(deliveries, _corrections(events), "id_event"), games)
         .select(*DELIVERY_KEY, "copies", "original", verdict.alias("verdict"))
         .where((F.col("verdict") != "ok") | (F.col("copies") > 1))
     )
