@@ -1,5 +1,6 @@
 """Saved tables, scratch storage and merges, including stops part-way."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -46,6 +47,10 @@ def build(spark, data_dir, warehouse, build_id):
     return TableBuild(data.events, data.games, data.roster, warehouse, build_id)
 
 
+def parquet_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
 def changes(spark, *rows):
     return literal_table(spark, rows, "id bigint, version int, value string")
 
@@ -62,13 +67,29 @@ def test_rules_for_an_existing_table_hold_across_sessions(spark, reopen):
 
 
 def test_half_written_files_are_not_a_table(spark, reopen, tmp_path):
-    (tmp_path / "numbers" / "a").mkdir(parents=True)
+    remains = tmp_path / "numbers" / "v0-unfinished"
+    remains.mkdir(parents=True)
     (tmp_path / "numbers" / "_record-0.json").write_text('{"vers')
-    (tmp_path / "numbers" / "a" / "part-0.parquet").write_text("made-up remains of a crash")
+    (remains / "part-0.parquet").write_text("made-up remains of a crash")
     with pytest.raises(FileNotFoundError):
         reopen().read("numbers")
     assert reopen().save("numbers", spark.range(2), IfExists.SKIP)
     assert reopen().read("numbers").count() == 2
+    assert reopen().unused_folders("numbers") == [f"file:{remains}"]
+
+
+def test_a_warehouse_removes_only_versions_that_it_wrote(spark, reopen, tmp_path):
+    for size in (1, 2):
+        reopen().save("numbers", spark.range(size))
+    of_earlier_runs = parquet_files(tmp_path)
+    warehouse = reopen()
+    for size in range(3, 7):
+        before = warehouse.read("numbers")
+        warehouse.save("numbers", spark.range(size))
+        assert before.count() == size - 1
+    assert of_earlier_runs <= parquet_files(tmp_path)
+    unused = warehouse.unused_folders("numbers")
+    assert [spark.read.parquet(folder).count() for folder in unused] == [1, 2, 5]
 
 
 def test_folders_of_one_session_stay_apart(spark, tmp_path):
@@ -132,7 +153,7 @@ def test_reports_and_stamped_events_are_left_in_the_output(spark, awkward_dir, t
     saved = spark.read.parquet(Warehouse(spark, str(tmp_path)).path("unmatched_players"))
     assert_matches_sql(saved, reports_sql.UNMATCHED_PLAYERS, awkward_dir)
     scoring.events_with_roster_ids(spark, awkward_dir, str(tmp_path))
-    assert len(list((tmp_path / "events_with_roster_ids").glob("a/season=*"))) == 4
+    assert len(list((tmp_path / "events_with_roster_ids").glob("*/season=*"))) == 4
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -161,8 +182,8 @@ def test_a_job_can_keep_only_its_result(spark):
     assert job().count() == 3 and not files.exists(spark, passing[0].inputFiles()[0])
 
 
-def test_writing_a_batch_again_replaces_it(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"), "id bigint")
+def test_writing_a_batch_again_replaces_it(spark):
+    log = BatchLog(spark, "log", "id bigint")
     assert log.before(0).isEmpty()
     for batch, size in [(0, 1), (1, 5), (1, 2)]:
         log.write(batch, spark.range(size))
@@ -203,8 +224,23 @@ def test_small_parts_are_merged_and_the_large_one_left_alone(spark, tmp_path):
         with state.change():
             state.add("sums", spark.range(size, numPartitions=1).selectExpr("id", "1L AS n"))
         if size > 1:
-            large = set(tmp_path.glob("sums/0/*.parquet"))
-    assert set(tmp_path.glob("sums/0/*.parquet")) == large
+            large = parquet_files(tmp_path)
+    assert large and set(tmp_path.glob("sums/v0-*/*.parquet")) == large
     assert len(list(tmp_path.glob("sums/*"))) <= PARTS_PER_MERGE + 2
     first_two = state.read("sums", lambda rows: rows.where(F.col("id") < 2))
     assert rows_of(first_two) == [(0, batches + 1), (1, 1)]
+
+
+def test_a_job_leaves_the_parts_of_earlier_runs_in_place(spark, tmp_path):
+    def run(*sizes):
+        state = StoredState(spark, str(tmp_path), rows=Log())
+        for size in sizes:
+            with state.change(afresh=True):
+                state.add("rows", spark.range(size))
+        return state
+
+    run(1)
+    of_earlier_run = parquet_files(tmp_path)
+    state = run(2, 3, 4, 5)
+    assert of_earlier_run <= parquet_files(tmp_path) and state.read("rows").count() == 5
+    assert [spark.read.parquet(folder).count() for folder in state.unused_folders()] == [1, 4]

@@ -21,7 +21,7 @@ from touchline.operators.hot_keys import attach, latest
 from touchline.operators.matching import Linkage
 from touchline.operators.sequences import number_rows
 from touchline.sources.batch_log import BatchLog
-from touchline.sources.scratch import new_folder, stage
+from touchline.sources.scratch import stage
 
 _PATH = "array<struct<player: string, id: bigint>>"
 
@@ -51,7 +51,7 @@ def _pair_on_cluster(members: DataFrame) -> DataFrame:
 def _improving_moves(players: DataFrame, ids: DataFrame, pairs: DataFrame) -> DataFrame:
     """The new pairs along disjoint improving paths, searched from all waiting players at once."""
     spark = players.sparkSession
-    completed = BatchLog(spark, new_folder(spark, "paths"), f"root string, path {_PATH}")
+    completed = BatchLog(spark, "paths", f"root string, path {_PATH}")
     holders = pairs.withColumnRenamed("player", "holder")
     waiting = players.select("player").distinct().join(pairs, "player", "left_anti")
     askers = waiting.withColumns({"root": F.col("player"), "path": F.array().cast(_PATH)})

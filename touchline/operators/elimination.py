@@ -13,7 +13,6 @@ from touchline.operators.group_solver import MAX_LOCAL_ROWS, solve_by_group
 from touchline.operators.hot_keys import attach
 from touchline.operators.matching import Linkage
 from touchline.sources.batch_log import BatchLog
-from touchline.sources.scratch import new_folder
 
 
 def link_by_elimination(linkage: Linkage, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
@@ -43,7 +42,7 @@ def _eliminate_on_cluster(candidates: DataFrame) -> DataFrame:
     """A proposal stands for good, so a pass need only look at players who just lost a candidate."""
     spark = candidates.sparkSession
     passes, proposals = (
-        BatchLog(spark, new_folder(spark, purpose), "player string, id bigint")
+        BatchLog(spark, purpose, "player string, id bigint")
         for purpose in ("elimination", "proposals")
     )
     choices = candidates

@@ -3,6 +3,7 @@
 A table is a list of *parts*, plain Parquet folders that a reader combines. A change writes only its
 own rows, once, as a new part, and then records the new lists. Parts of similar size are merged from
 time to time, so a table has few of them and a row is rewritten a logarithmic number of times.
+A job removes the merged parts that it wrote itself. Those of earlier runs stay where they are.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ class StoredState:
         self.folder = folder
         self.tables = tables
         self._draft: dict | None = None
-        self._in_use: set[tuple[str, int]] = set()
+        self._written = {name: files.OwnFolders(spark, f"{folder}/{name}") for name in tables}
 
     @property
     def progress(self) -> dict:
@@ -111,6 +111,13 @@ class StoredState:
             raise FileNotFoundError(f"nothing has been added to {self.folder}/{name}")
         return self.spark.range(0).select([F.lit(None).cast(t).alias(n) for n, t in like.dtypes])
 
+    def unused_folders(self) -> list[str]:
+        """The parts that were merged, replaced or left unfinished. Ask between changes."""
+        stored, unused = self._record(), []
+        for name, own in self._written.items():
+            unused += files.other_subfolders(self.spark, own.parent, _part_names(stored, name))
+        return unused
+
     @contextmanager
     def change(self, afresh: bool = False, **progress) -> Iterator[None]:
         """Make all additions of the block count at its end, or none of them if it fails.
@@ -118,14 +125,13 @@ class StoredState:
         With ``afresh``, they replace all that was stored.
         """
         stored = self._record()
-        self._in_use = {
-            (name, slot) for name, table in stored["tables"].items() for slot, _ in table["parts"]
-        }
+        for name, own in self._written.items():
+            own.remove_all_but(_part_names(stored, name))
         self._draft = {"tables": {}, "progress": {}} if afresh else stored
         self._draft["progress"] |= progress
+        self._draft["version"] = stored["version"] + 1
         try:
             yield
-            self._draft["version"] = stored["version"] + 1
             files.write_record(self.spark, self.folder, **self._draft)
         finally:
             self._draft = None
@@ -148,20 +154,22 @@ class StoredState:
         blank = {"version": -1, "tables": {}, "progress": {}}
         return self._draft or files.read_record(self.spark, self.folder) or blank
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[int, int]:
-        """Write a part to the lowest slot that holds none, so merged parts make room for new."""
-        slot = next(slot for slot in count() if (name, slot) not in self._in_use)
-        self._in_use.add((name, slot))
-        layout, path = self.tables[name], f"{self.folder}/{name}/{slot}"
+    def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
+        """Write a new part, and return its name and its bytes."""
+        part = self._written[name].new(self._draft["version"])
+        layout, path = self.tables[name], f"{self.folder}/{name}/{part}"
         if order := [*layout.split_by, *layout.sort_by]:
             rows = rows.hint("rebalance", order[0]).sortWithinPartitions(order)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(list(layout.split_by)).parquet(path)
-        return slot, files.size(self.spark, path)
+        rows.write.partitionBy(list(layout.split_by)).parquet(path)
+        return part, files.size(self.spark, path)
 
     def _combined(
         self, name: str, parts: list, schema: dict, only: Step = lambda rows: rows
     ) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(schema))
-        rows = [only(reader.parquet(f"{self.folder}/{name}/{slot}")) for slot, _ in parts]
+        rows = [only(reader.parquet(f"{self.folder}/{name}/{part}")) for part, _ in parts]
         return rows[0] if len(rows) == 1 else self.tables[name].combine(rows)
+
+
+def _part_names(record: dict, name: str) -> list[str]:
+    return [part for part, _ in record["tables"].get(name, {}).get("parts", ())]

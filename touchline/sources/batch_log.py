@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources import files
+from touchline.sources.scratch import new_folder
 from touchline.sources.tables import literal_table
 
 
 class BatchLog:
     """Each batch is a partition of its own, so writing a batch again replaces it and adds nothing.
 
-    That makes the log safe state for any job that may repeat its last step after a failure.
+    The log lies in a new scratch folder, named for its ``purpose``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, purpose: str, schema: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = new_folder(spark, purpose)
         self.schema = schema
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:

@@ -3,11 +3,35 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Collection
 from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
 
+class OwnFolders:
+    """The subfolders that one writer makes in ``parent``. It can remove those, and no others."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.spark = spark
+        self.parent = parent
+        self._made: set[str] = set()
+
+    def new(self, version: int) -> str:
+        """A name that no run has used, not even one that failed at the same ``version``."""
+        name = f"v{version}-{uuid.uuid4().hex[:12]}"
+        self._made.add(name)
+        return name
+
+    def remove_all_but(self, needed: Collection[str]) -> None:
+        """Remove the folders from ``new`` whose names are no longer ``needed``."""
+        for name in self._made.difference(needed):
+            file_system, path = resolve(self.spark, f"{self.parent}/{name}")
+            file_system.delete(path, True)
+            self._made.remove(name)
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path."""
     file_system, path = resolve(spark, location)
@@ -20,6 +44,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def other_subfolders(spark: SparkSession, parent: str, names: Collection[str]) -> list[str]:
+    """The folders directly in ``parent`` that have none of these names."""
+    file_system, path = resolve(spark, parent)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    found = {entry.getPath().getName() for entry in entries if entry.isDirectory()}
+    return [f"{parent}/{name}" for name in sorted(found.difference(names))]
+
+
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Store one line of text, such as a progress marker, in place of any earlier one."""
     file_system, path = resolve(spark, location)

@@ -26,9 +26,10 @@ class IfExists(Enum):
 class Warehouse:
     """Tables stored under ``<folder>/<name>`` and known to SQL as ``<database>.<name>``.
 
-    A table has two sides, the Parquet folders ``a`` and ``b``. A save writes to the idle one and
-    then records the switch, so a failed save leaves the table as it was. The folder alone decides
-    what exists and what is read; the catalog only follows it.
+    A save writes a new version, a Parquet folder of its own, and then records the switch, so a
+    failed save leaves the table as it was. That record alone decides what exists and what is read;
+    the catalog only follows it. A warehouse removes old versions only if it wrote them itself.
+    Those of earlier runs stay, and ``unused_folders`` lists them.
 
     A database serves one folder. The default is ``touchline``, or a name derived from the folder if
     that is taken. Without ``folder``, a new one in scratch storage is used.
@@ -39,6 +40,7 @@ class Warehouse:
         self.folder = files.absolute(spark, folder or new_folder(spark, "tables"))
         self.database = database or DEFAULT_DATABASE
         self._registered: set[tuple[str, int]] = set()
+        self._written: dict[str, files.OwnFolders] = {}
         if not (folder or database) or not self._claim(self.database):
             if database:
                 raise ValueError(f"the database {database} belongs to another folder")
@@ -47,7 +49,12 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """The Parquet folder with the table's present rows."""
-        return self._side(name, self._record(name)["version"])
+        return self._path(name, self._record(name))
+
+    def unused_folders(self, name: str) -> list[str]:
+        """The table's replaced and unfinished versions. Ask while no save is running."""
+        present = [self._record(name)["subfolder"]]
+        return files.other_subfolders(self.spark, f"{self.folder}/{name}", present)
 
     def sql_name(self, name: str) -> str:
         """What SQL calls the table."""
@@ -64,7 +71,7 @@ class Warehouse:
         """Store ``rows`` under ``name`` and tell whether they were written.
 
         ``IfExists.REFUSE`` raises ``FileExistsError``. Files left by an unfinished save are not a
-        table, and are replaced under every rule. ``label`` is kept with the rows.
+        table, and hinder a save under no rule. ``label`` is kept with the rows.
         """
         present = files.read_record(self.spark, f"{self.folder}/{name}")
         if present and if_exists is IfExists.REFUSE:
@@ -72,16 +79,19 @@ class Warehouse:
         if present and if_exists is IfExists.SKIP:
             self._register(name, present)
             return False
+        own = self._written.setdefault(name, files.OwnFolders(self.spark, f"{self.folder}/{name}"))
+        version = present["version"] + 1 if present else 0
         record = {
-            "version": present["version"] + 1 if present else 0,
+            "version": version,
+            "subfolder": own.new(version),
             "schema": rows.schema.toNullable().jsonValue(),
             "partition_by": list(partition_by),
             "label": label,
         }
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(list(partition_by)).parquet(self._side(name, record["version"]))
+        rows.write.partitionBy(list(partition_by)).parquet(self._path(name, record))
         files.write_record(self.spark, f"{self.folder}/{name}", **record)
         self._register(name, record, is_new=True)
+        own.remove_all_but([each["subfolder"] for each in (present, record) if each])
         return True
 
     def read(self, name: str) -> DataFrame:
@@ -89,7 +99,7 @@ class Warehouse:
         record = self._record(name)
         self._register(name, record)
         schema = StructType.fromJson(record["schema"])
-        rows = self.spark.read.schema(schema).parquet(self._side(name, record["version"]))
+        rows = self.spark.read.schema(schema).parquet(self._path(name, record))
         return rows.to(schema) if record["partition_by"] else rows
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -114,8 +124,8 @@ class Warehouse:
             return record
         raise FileNotFoundError(f"{self.folder} has no complete table {name}")
 
-    def _side(self, name: str, version: int) -> str:
-        return f"{self.folder}/{name}/{'ab'[version % 2]}"
+    def _path(self, name: str, record: dict) -> str:
+        return f"{self.folder}/{name}/{record['subfolder']}"
 
     def _claim(self, database: str) -> bool:
         """Create the database if it is missing, and tell whether it serves this folder."""
@@ -126,7 +136,7 @@ class Warehouse:
         return files.absolute(self.spark, location) == self.folder
 
     def _register(self, name: str, record: dict, is_new: bool = False) -> None:
-        """Point the catalog at the present side, unless it already does."""
+        """Point the catalog at the present version, unless it already does."""
         version, catalog, table = record["version"], self.spark.catalog, self.sql_name(name)
         if is_new or (name, version) not in self._registered:
             known = not is_new and catalog.tableExists(table) and catalog.getTable(table)
@@ -143,7 +153,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {table} ({columns}) USING parquet COMMENT 'version {record['version']}' "
             f"{split and f'PARTITIONED BY ({split})'} LOCATION {{path}}",
-            path=self._side(name, record["version"]),
+            path=self._path(name, record),
         )
         if split:
             self.spark.catalog.recoverPartitions(table)
