@@ -7,7 +7,7 @@ from tests.llm.corpora import with_clashing_columns
 from tests.support import rows_of
 from touchline.llm import jobs
 from touchline.llm.kmeans_tree import KMeansTree
-from touchline.llm.neighbours import TreeSettings, nearest_neighbours
+from touchline.llm.neighbours import TreeSettings, VectorIndex, nearest_neighbours
 from touchline.sources.tables import literal_table, read_table
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
@@ -59,6 +59,18 @@ def test_a_third_of_the_vectors_equal_are_tiled_and_tie_by_id(spark):
     assert twins == list(enumerate([0, 3, 9, 12, 15], 1))
 
 
+def test_a_flood_of_copies_is_indexed_but_only_possible_answers_are_scored(spark):
+    vectors = clustered(5, 600)
+    vectors[::3] = vectors[0]
+    table = literal_table(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    index = VectorIndex(table, TreeSettings(block_rows=8))
+    assert index.rows.count() == 600
+    assert rows_of(index.contenders(5), "vec_id") == [(n,) for n in range(600) if n % 3 or n < 18]
+    queries = table.where("vec_id < 40")
+    found = index.search(queries, 5, index.tree.n_leaves)
+    assert rows_of(found) == rows_of(index.exact_neighbours(queries.toArrow(), 5).drop("leaf"))
+
+
 def test_a_tree_from_a_small_sample_still_files_every_vector(spark):
     vectors = clustered(4, 3000)
     table = literal_table(spark, enumerate(vectors.tolist()), EMBEDDINGS)

@@ -4,6 +4,7 @@ The tree is fitted on a bounded sample, and every vector is filed under a leaf.
 the true neighbours of some queries by brute force, and widens the number of leaves to visit until
 enough of those are reached. Each query then travels to the blocks that hold its leaves. A block
 with many vectors or many queries is cut into tiles, so a task holds a bounded number of either.
+Equal vectors tie, so a search scores only as many copies of a vector as could be returned.
 """
 
 from __future__ import annotations
@@ -106,10 +107,14 @@ class VectorIndex:
             return pa.array(tree().leaves_of(_unit(_matrix(embeddings))))
 
         self.rows = stage(usable.withColumn("leaf", F.arrow_udf(leaf, "int")("embedding")))
-        # One row per leaf, and the sample bounds their number.
-        counted = self.rows.groupBy("leaf").count().toArrow()
-        self.sizes = np.zeros(len(self.tree.children), np.int64)
-        self.sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
+
+    def contenders(self, k: int) -> DataFrame:
+        """The rows that can be among any query's ``k`` nearest.
+
+        Of equal vectors those are the ``k + 1`` smallest ids, since ties go to the smaller id and
+        only one can be the query's own. A flood of copies is thus never compared with itself.
+        """
+        return first_in_group(self.rows, ["embedding"], ["vec_id"], k + 1).drop("place")
 
     def exact_neighbours(self, probes: pa.Table, k: int) -> DataFrame:
         """The true neighbours of a bounded table of queries, from one pass over all vectors."""
@@ -144,10 +149,12 @@ class VectorIndex:
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """Search the first ``visits`` leaves of each query, and more while it lacks candidates."""
         tile = 2 * self.settings.block_rows
-        blocks = (np.cumsum(self.sizes) - self.sizes) // self.settings.block_rows
+        rows = stage(self.contenders(k))
+        sizes = self._leaf_sizes(rows)
+        blocks = (np.cumsum(sizes) - sizes) // self.settings.block_rows
         blocks = np.unique(blocks, return_inverse=True)[1]
-        routes = stage(self._routes(queries, k, visits, blocks))
-        slices = np.ceil(np.bincount(blocks, self.sizes) / tile).astype(int)[blocks]
+        routes = stage(self._routes(queries, k, visits, sizes, blocks))
+        slices = np.ceil(np.bincount(blocks, sizes) / tile).astype(int)[blocks]
         homes = literal_table(
             self.spark,
             zip(range(len(blocks)), blocks.tolist(), slices.tolist()),
@@ -157,7 +164,7 @@ class VectorIndex:
         lanes = routes.groupBy("block").agg(F.ceil(F.count("*") / tile).alias("n_lanes"))
         tiling = homes.join(lanes, "block")
         per_block = stage(tiling.drop("leaf").distinct())
-        stored = self.rows.join(F.broadcast(stage(tiling)), "leaf")
+        stored = rows.join(F.broadcast(stage(tiling)), "leaf")
         asking = routes.join(F.broadcast(per_block), "block")
         stored = stored.select("*", _one_of("n_slices", "slice"), _each_of("n_lanes", "lane"))
         asking = asking.select("*", _one_of("n_lanes", "lane"), _each_of("n_slices", "slice"))
@@ -169,19 +176,28 @@ class VectorIndex:
         found = asking.groupBy(key).cogroup(stored.groupBy(key)).applyInArrow(search_tile, _FOUND)
         return _ranked(found, k).drop("leaf")
 
-    def _routes(self, queries: DataFrame, k: int, visits: int, blocks: np.ndarray) -> DataFrame:
+    def _leaf_sizes(self, rows: DataFrame) -> np.ndarray:
+        """The rows under each leaf, by node number. The sample bounds the number of leaves."""
+        counted = rows.groupBy("leaf").count().toArrow()
+        sizes = np.zeros(len(self.tree.children), np.int64)
+        sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
+        return sizes
+
+    def _routes(
+        self, queries: DataFrame, k: int, visits: int, sizes: np.ndarray, blocks: np.ndarray
+    ) -> DataFrame:
         """One row for each query and block, with the leaves to search there."""
-        shared = share(self.spark, (self.tree, self.sizes.tolist(), blocks.tolist()))
+        shared = share(self.spark, (self.tree, sizes.tolist(), blocks.tolist()))
 
         def stops(query: np.ndarray) -> list[tuple]:
-            tree, sizes, block_of = shared()
+            tree, size_of, block_of = shared()
             by_block, candidates = {}, 0
             for visit, leaf in enumerate(tree.best_bins_first(query)):
                 if visit >= visits and candidates > k:
                     break
-                if sizes[leaf]:
+                if size_of[leaf]:
                     by_block.setdefault(block_of[leaf], []).append(leaf)
-                    candidates += sizes[leaf]
+                    candidates += size_of[leaf]
             return list(by_block.items())
 
         def route(embeddings: pa.Array) -> pa.Array:
