@@ -13,7 +13,7 @@ from touchline.llm.token_shards import TokenShards, write_token_shards
 from touchline.llm.wavelet_matrix import WaveletMatrix
 
 
-@pytest.mark.parametrize("length", [1, 63, 512, 513, 5000])
+@pytest.mark.parametrize("length", [1, 63, 512, 513, 5000, 33_000])
 @pytest.mark.parametrize("alphabet", [1, 5, 50_257, 200_000])
 def test_access_count_and_select(length, alphabet):
     ids = (alphabet ** np.random.default_rng(length).random(length)).astype(np.int64) - 1

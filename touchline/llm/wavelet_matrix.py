@@ -79,7 +79,8 @@ class WaveletMatrix:
             blocks[level].reshape(-1).view(np.uint8)[: len(packed)] = packed
             unsorted, ids = ids, np.empty_like(ids)
             for stretch, places, run in _stable_moves(ones):
-                ids[run] = unsorted[stretch][places]
+                # No place is out of range; "clip" only lets NumPy write without a buffer between.
+                unsorted[stretch].take(places, out=ids[run], mode="clip")
         per_block = np.bitwise_count(blocks).sum(axis=2)
         return blocks.tobytes(), (per_block.cumsum(axis=1) - per_block).astype("<u4").tobytes()
 
