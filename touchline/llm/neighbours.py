@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.kmeans_tree import KMeansTree
 from touchline.llm.texts import share
-from touchline.operators.hot_keys import first_in_group
+from touchline.operators.hot_keys import first_in_group, spread
 from touchline.sources.scratch import stage
 from touchline.sources.tables import literal_table
 
@@ -208,7 +208,8 @@ class VectorIndex:
         routed = F.arrow_udf(route, "array<struct<block: long, leaves: array<int>>>")
         # Without this, the planner would route every query again to see whether it has stops.
         routed = routed.asNondeterministic()
-        planned = queries.select("vec_id", "embedding", routed("embedding").alias("stops"))
+        asking = spread(queries.select("vec_id", "embedding"))
+        planned = asking.withColumn("stops", routed("embedding"))
         return planned.select("vec_id", "embedding", F.inline("stops"))
 
 
