@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -69,6 +70,21 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     return len(expected)
 
 
+def shuffled_by(spark: SparkSession, run: Callable[[], list]) -> tuple[list, int]:
+    """What ``run`` returns, and the bytes of the shuffle files that it leaves behind."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        folders = map(Path, disks.localDirsString())
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    earlier, result, size = shuffle_files(), run(), 0
+    for path in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            size += path.stat().st_size
+    return result, size
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)

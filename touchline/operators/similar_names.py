@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.names import normalize_name
 from touchline.functions.text import trigrams
-from touchline.operators.hot_keys import attach, spread
+from touchline.operators.hot_keys import attach, spread, task_count
 from touchline.sources.scratch import stage
 
 # Two names meet if they agree on all hashes of some band. That happens to 99.4% of pairs at
@@ -20,8 +20,14 @@ HASHES_PER_BAND = 5
 # A bucket with more names than this on both sides is not paired off.
 CROWDED_BUCKET = 32
 
+# The more names there are, the more tasks share their buckets, with about this many entries each.
+ENTRIES_PER_TASK = 1_000_000
+
 _ROUNDING_SLACK = 1e-9
 
+# What travels with a text into its buckets.
+_OUTLINE = ["text_id", "in_log", "size", "parity"]
+
 
 def similar_names(
     events: DataFrame,
@@ -35,7 +41,8 @@ def similar_names(
 
     MinHash buckets propose the pairs and each is then checked exactly, so a few may be missed but
     none is wrong. Names in crowded buckets, as a very common surname makes them, go through an
-    exact filter instead, which costs no recall.
+    exact filter instead, which costs no recall. Chance meetings grow with the square of the names,
+    so pairs that cannot qualify are dropped as they are made, before any is held or shuffled.
     """
     players = events.select("player").dropna().distinct()
     sides = players.withColumn("text", normalize_name(F.col("player"))).unionByName(
@@ -50,20 +57,24 @@ def similar_names(
         )
     ).where(F.size("grams") > 0)
 
+    tasks = max(task_count(texts), texts.count() * bands // ENTRIES_PER_TASK)
+    outlined = texts.withColumns({"size": F.size("grams"), "parity": _parity(F.col("grams"))})
     bucket_ids = _band_hashes(F.col("grams"), bands, hashes_per_band)
-    signed = stage(spread(texts).select("text_id", "in_log", bucket_ids.alias("key")))
-    buckets = signed.withColumn("key", F.explode("key"))
-    smaller_side = F.least(F.count_if("in_log"), F.count_if(~F.col("in_log")))
-    crowded = stage(
-        buckets.groupBy("key").agg(smaller_side.alias("size")).where(F.col("size") > crowded_bucket)
+    bucket = Window.partitionBy("key")
+    side_sizes = [F.count_if(side).over(bucket) for side in (F.col("in_log"), ~F.col("in_log"))]
+    buckets = stage(
+        spread(outlined)
+        .select(*_OUTLINE, F.explode(bucket_ids).alias("key"))
+        .repartition(tasks, "key")
+        .withColumn("smaller_side", F.least(*side_sizes))
+        .where(F.col("smaller_side") > 0)
     )
-    if crowded.isEmpty():
-        candidates = _sharing_a_key(buckets)
-    else:
-        crowd = texts.join(buckets.join(crowded, "key", "left_semi"), "text_id", "left_semi")
-        candidates = _sharing_a_key(buckets.join(crowded, "key", "left_anti")).unionByName(
-            _sharing_a_key(_prefix_keys(stage(crowd), threshold))
-        )
+    crowded = F.col("smaller_side") > crowded_bucket
+    candidates = _plausible_pairs(buckets.where(~crowded), threshold, tasks)
+    if not buckets.where(crowded).isEmpty():
+        crowd = outlined.join(buckets.where(crowded).select("text_id").distinct(), "text_id")
+        keyed = _prefix_keys(stage(crowd), threshold)
+        candidates = candidates.unionByName(_plausible_pairs(keyed, threshold, tasks))
 
     left = texts.where("in_log").select("text_id", "label", "grams").toDF("left", "player", "a")
     right = texts.where("NOT in_log").select("text_id", "label", "grams").toDF("right", "name", "b")
@@ -84,10 +95,27 @@ def _gram_number(gram: Column) -> Column:
     return F.shiftleft(first, 42) + F.shiftleft(second, 21) + third
 
 
-def _sharing_a_key(keyed: DataFrame) -> DataFrame:
-    left = keyed.where("in_log").select("key", F.col("text_id").alias("left"))
-    right = keyed.where("NOT in_log").select("key", F.col("text_id").alias("right"))
-    return left.join(right.hint("merge"), "key").drop("key")
+def _parity(grams: Column) -> Column:
+    """Each gram flips one of 64 bits, so two texts differ in no more bits than they do in grams."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def flip(bits: Column, gram: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(F.hash(gram), F.lit(64))))
+
+    return F.aggregate(grams, zero, flip)
+
+
+def _plausible_pairs(keyed: DataFrame, threshold: float, tasks: int) -> DataFrame:
+    """The pairs that share a key, less those whose parities prove them short of ``threshold``."""
+
+    def side(name: str, condition: str) -> DataFrame:
+        rows = keyed.where(condition).select("key", "text_id", "size", "parity")
+        return rows.toDF("key", name, f"{name}_size", f"{name}_parity").repartition(tasks, "key")
+
+    differing = F.bit_count(F.col("left_parity").bitwiseXOR(F.col("right_parity")))
+    allowed = (F.col("left_size") + F.col("right_size")) * ((1 - threshold) / (1 + threshold))
+    pairs = side("left", "in_log").join(side("right", "NOT in_log").hint("merge"), "key")
+    return pairs.where(differing <= allowed + _ROUNDING_SLACK).select("left", "right")
 
 
 def _band_hashes(grams: Column, bands: int, hashes_per_band: int) -> Column:
@@ -116,10 +144,10 @@ def _prefix_keys(texts: DataFrame, threshold: float) -> DataFrame:
     either from their first shared gram on. So a gram is a key only for those sizes of partner for
     which the rest could suffice, and a shared surname that is too short to qualify makes no key.
     """
-    grams = texts.select("text_id", "in_log", F.explode("grams").alias("gram"))
-    ordered = (
+    grams = texts.select(*_OUTLINE, F.explode("grams").alias("gram"))
+    ordered = stage(
         attach(grams, grams.groupBy("gram").count(), "gram")
-        .groupBy("text_id", "in_log")
+        .groupBy(_OUTLINE)
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     )
     size, left_over = F.col("size"), F.col("size") - F.col("position")
@@ -129,10 +157,10 @@ def _prefix_keys(texts: DataFrame, threshold: float) -> DataFrame:
     sizes = F.when(F.col("in_log"), F.array(own, partner)).otherwise(F.array(partner, own))
     return (
         spread(ordered)
-        .select("*", F.size("grams").alias("size"), F.posexplode("grams").alias("position", "gram"))
+        .select("*", F.posexplode("grams").alias("position", "gram"))
         .where(smallest <= largest)
         .withColumn("partner", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
-        .select("text_id", "in_log", F.xxhash64("gram", sizes).alias("key"))
+        .select(*_OUTLINE, F.xxhash64("gram", sizes).alias("key"))
     )
 
 
