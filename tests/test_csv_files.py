@@ -84,6 +84,16 @@ def test_an_export_comes_back_with_nothing_trimmed(spark, tmp_path):
     assert rows_of(loaded, "id_odsp", "league", "received_at") == expected
 
 
+@pytest.mark.parametrize("feed", ["match_events", "games"])
+def test_a_long_export_from_one_task_is_read_by_several(spark, tmp_path, feed):
+    games = spark.range(300_000, numPartitions=1).selectExpr("concat('a\\n', id) AS id_odsp")
+    layout, folder = EXPORT_FORMATS[feed], str(tmp_path / "out")
+    layout.write(games, folder)
+    loaded = layout.read(spark, folder, games.schema).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in loaded.groupBy("task").count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) <= 200_000
+
+
 def test_loading_replaces_the_view(spark, tmp_path):
     for key in ("old", "new"):
         (tmp_path / key).write_text(f"{HEADER}\n{key}\n")

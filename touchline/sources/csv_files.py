@@ -18,6 +18,9 @@ FIELD_OPTIONS = {
 }
 FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true"}
 
+# One task reads the whole of a file whose fields may hold line breaks, so exports keep files short.
+ROWS_PER_FILE = 100_000
+
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -36,7 +39,8 @@ def read_csv(
 def write_csv(rows: DataFrame, folder: str, **options: str | bool) -> None:
     """Write files that ``read_csv`` reads back. Nothing is trimmed; null and empty look alike."""
     untouched = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**{**FILE_OPTIONS, **untouched, "emptyValue": "", **options}).csv(folder)
+    writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.options(**{**FILE_OPTIONS, **untouched, "emptyValue": "", **options}).csv(folder)
 
 
 def all_text(schema: StructType) -> StructType:
