@@ -10,4 +10,5 @@
 - Keeping results current: ``stored_state``, ``incremental``, ``roster_updates``, ``families``.
 - Estimates: ``sketches``, ``similar_names``, ``similar_players``.
 - Coping with skew: ``hot_keys``, ``key_groups``, ``group_solver``, ``components``, ``sequences``.
+- Keeping most rows out of a shuffle: ``sieve``.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import lineups, quality
 from touchline.plans.dataset import Dataset
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Warehouse, unsorted_writes
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def validate_events(spark: SparkSession, data_dir: str, output: str | None = Non
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output)
     part = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
     judged = quality.with_status(data.table("match_events"), data.games).withColumn("part", part)
-    stored = warehouse.publish("validated_events", judged, ["part"])
+    with unsorted_writes(spark, partitions=2):
+        stored = warehouse.publish("validated_events", judged, ["part"])
     rows = f"FROM {warehouse.sql_name('validated_events')} WHERE part"
     warehouse.define_view("clean_events", f"SELECT * EXCEPT (status, part) {rows} = 'clean'")
     warehouse.define_view("quarantined_events", f"SELECT * EXCEPT (part) {rows} = 'quarantine'")
