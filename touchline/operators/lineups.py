@@ -14,6 +14,7 @@ from touchline.operators.hot_keys import attach, first_in_group, latest, split_b
 from touchline.operators.matching import Linkage
 from touchline.operators.near_names import close_names
 from touchline.operators.quality import DELIVERY_KEY, current_events
+from touchline.operators.sieve import sift, sift_repeated
 from touchline.operators.summary import with_game
 from touchline.sources.scratch import stage
 
@@ -75,34 +76,35 @@ def reconcile_names(
     ``status`` is "no_sheet", "listed", "respelled" if one name on the sheet is nearest within
     ``max_edits`` after cleaning, "ambiguous" if several are, or "not_listed". ``sheet_name`` is the
     name as the sheet writes it, where that is known.
-    """
-    named = (
-        latest(events.select(*DELIVERY_KEY, *_LINE, "is_goal"), ["id_event"], ["received_at"])
-        .dropna(subset=_LINE)
-        .groupBy(_LINE)
-        .agg(F.count("*").alias("events"), F.count_if(F.col("is_goal") == 1).alias("goals"))
-    )
-    lines = stage(_lines(lineups).select(_LINE).distinct())
-    sheets = lines.groupBy(_SHEET).agg(F.lit(True).alias("has_sheet"))
-    checked = named.join(lines.withColumn("listed", F.lit(True)), _LINE, "left")
-    checked = stage(attach(checked, sheets, _SHEET))
 
-    strays = checked.where("has_sheet AND listed IS NULL").select(_LINE)
-    close = _close_lines(strays, lines, max_edits, short_sheet)
+    Events and lines meet in a single shuffle. Only the names that are not listed as they stand,
+    and the sheets of those, go any further.
+    """
+    lines = _lines(lineups).select(_LINE)
+    checked = stage(_tally(events, lines))
+    unlisted = checked.where(~F.col("listed"))
+    consulted, _ = sift(lines, unlisted.select(_SHEET))
+    consulted = stage(consulted)
+    sheets = consulted.groupBy(_SHEET).agg(F.lit(True).alias("has_sheet"))
+    unlisted = stage(attach(unlisted, sheets, _SHEET))
+
+    strays = unlisted.where("has_sheet").select(_LINE)
+    close = _close_lines(strays, consulted, max_edits, short_sheet)
     nearest = (
         first_in_group(close, _LINE, ["distance"], 1, keep_ties=True)
         .groupBy(_LINE)
-        .agg(F.count("*").alias("nearest"), F.max("id").alias("written"))
+        .agg(F.count_distinct("id").alias("nearest"), F.max("id").alias("written"))
     )
     status = (
-        F.when(F.col("has_sheet").isNull(), "no_sheet")
-        .when(F.col("listed"), "listed")
+        F.when(F.col("listed"), "listed")
+        .when(F.col("has_sheet").isNull(), "no_sheet")
         .when(F.col("nearest").isNull(), "not_listed")
         .when(F.col("nearest") == 1, "respelled")
         .otherwise("ambiguous")
     )
     written = F.when(F.col("listed"), F.col("player")).when(F.col("nearest") == 1, F.col("written"))
-    return checked.join(nearest, _LINE, "left").select(
+    searched = unlisted.join(nearest, _LINE, "left")
+    return searched.unionByName(checked.where("listed"), allowMissingColumns=True).select(
         "id_odsp",
         F.col("event_team").alias("team"),
         *("player", "events", "goals"),
@@ -116,19 +118,41 @@ def _lines(lineups: DataFrame) -> DataFrame:
     return lineups.select("id_odsp", team, "player", "minutes", "lineup_id").dropna(subset=_LINE)
 
 
+def _tally(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Current ``events`` and ``goals`` per game, team and name, and whether it is ``listed``."""
+    repeated, single = sift_repeated(events.select(*DELIVERY_KEY, *_LINE, "is_goal"), ["id_event"])
+    current = single.unionByName(latest(repeated, ["id_event"], ["received_at"]))
+    return (
+        current.dropna(subset=_LINE)
+        .select(*_LINE, "is_goal", F.lit(False).alias("on_sheet"))
+        .unionByName(lines.withColumn("on_sheet", F.lit(True)), allowMissingColumns=True)
+        .groupBy(_LINE)
+        .agg(
+            F.count_if(~F.col("on_sheet")).alias("events"),
+            F.count_if(F.col("is_goal") == 1).alias("goals"),
+            F.bool_or("on_sheet").alias("listed"),
+        )
+        .where(F.col("events") > 0)
+    )
+
+
 def _close_lines(
     strays: DataFrame, lines: DataFrame, max_edits: int, short_sheet: int
 ) -> DataFrame:
-    """For stray names, the near ones on their sheet, as ``id``, with their ``distance``."""
+    """For stray names, the near ones on their sheet, as ``id``, with their ``distance``.
+
+    A line that is repeated in ``lines`` may be found more than once.
+    """
     strays = strays.withColumn("text", normalize_name(F.col("player")))
-    names = attach(lines, strays.select(_SHEET).distinct(), _SHEET, "semi").select(
+    names = lines.select(
         *_SHEET, F.col("player").alias("id"), normalize_name(F.col("player")).alias("name")
     )
-    short, long = split_by_size(stage(names), _SHEET, short_sheet)
+    short, long = split_by_size(names, _SHEET, short_sheet)
     distance = F.levenshtein("text", "name", max_edits)
     close = strays.join(short, _SHEET).withColumn("distance", distance).where("distance >= 0")
     if long is None:
         return close
+    long = stage(long.distinct())
     texts = attach(strays.drop("player"), long.select(_SHEET).distinct(), _SHEET, "semi").distinct()
     found = close_names(texts, long, max_edits, places=2, within=_SHEET)
     return close.unionByName(strays.join(found, [*_SHEET, "text"]))
