@@ -13,11 +13,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.hot_keys import latest
+from touchline.operators.sieve import sift_repeated
 from touchline.sources import files
 
 PARTS_PER_MERGE = 8
@@ -59,12 +59,14 @@ class Latest(Log):
     version: Sequence[str] = ()
 
     def combine(self, parts: list[DataFrame]) -> DataFrame:
-        oldest, *newer = (rows.withColumn("part", F.lit(age)) for age, rows in enumerate(parts))
-        # The oldest part is by far the largest, so only its contested rows are grouped.
-        keys = super().combine(newer).select(*self.key).distinct()
-        contested = [same_key(oldest, keys, self.key, "semi")] if self.version else []
-        winners = latest(super().combine(contested + newer), self.key, [*self.version, "part"])
-        return same_key(oldest, keys, self.key, "anti").unionByName(winners).drop("part")
+        aged = [rows.withColumn("part", F.lit(age)) for age, rows in enumerate(parts)]
+        # Most keys are in one part only, and their rows need no shuffle.
+        contested, single = sift_repeated(super().combine(aged), self.key)
+        rivals = Window.partitionBy(*self.key)
+        newest = F.row_number().over(rivals.orderBy(F.struct(*self.version, "part").desc())) == 1
+        untouched = F.max("part").over(rivals) == 0
+        winners = contested.withColumn("wins", newest | untouched).where("wins").drop("wins")
+        return single.unionByName(winners).drop("part")
 
 
 def same_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
