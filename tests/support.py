@@ -85,6 +85,18 @@ def shuffled_by(spark: SparkSession, run: Callable[[], list]) -> tuple[list, int
     return result, size
 
 
+def rows_read_by(spark: SparkSession, run: Callable[[], object]) -> int:
+    """The rows that the stages of ``run`` read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    run()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)

Stop rereading each batch in stream_player_totals

Symptom: Each batch wrote its appearances (one row per game, player and team) to a scratch table and read that table up to four times.
Evidence: On 3.5 million events the query read 30,639,215 rows in 80 stages, 37 of them scanning, and the join that finds games continued from earlier batches ran twice per batch.
Fix: Appearances go straight to their stored log and are totalled from there. Continued games are found once, and only in the quarters that the batch shares with the log. In exchange, a batch groups the ids and dates of all games twice, where it used to filter them once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1268 -> 1031 s, shuffle 6.48 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.99 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 322 -> 268 MB; at 6 GB of input CPU 5168 -> 4193 s, shuffle 42.32 -> 39.67 GB, spill 0.00 -> 0.00 GB, read 21.45 -> 12.05 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1272 -> 1069 s, shuffle 6.21 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.90 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 322 -> 256 MB.

@@ -7,6 +7,8 @@ writes only what it changes, and earlier raw events are never read again.
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ log = logging.getLogger(__name__)
 
 _TEAM_KEY = ("player", "event_team")
 _LINK_KEY = ("player", "id")
+_SAME_GAME = ["id_odsp", "player"]
 _TOTALS_TABLES = {
     "appearances": Log(split_by=["quarter"], sort_by=["id_odsp"]),
     "team_totals": Totals(_TEAM_KEY, ("sum_goals", "num_of_games", "own_games"), ["max_date"]),
@@ -37,7 +40,7 @@ class StoredTotals:
         """Add a batch of prepared ``events``, unless the stream is only replaying it."""
         if not self.state.includes(batch):
             with self.state.change(batch=batch):
-                _add_to_totals(self.state, events, games, games.limit(0))
+                _add_to_totals(self.state, events, games)
 
     def read(self) -> DataFrame:
         """The totals per player and team."""
@@ -140,30 +143,35 @@ def _gain(feed: DataFrame, covered: dict | None) -> tuple[DataFrame, dict] | Non
 
 
 def _add_to_totals(
-    state: StoredState, events: DataFrame, games: DataFrame, new_games: DataFrame
+    state: StoredState, events: DataFrame, games: DataFrame, new_games: DataFrame | None = None
 ) -> DataFrame:
     """Add events and ``new_games`` to what is known, and return the change in ``team_totals``.
 
     A game can be spread over deliveries, or be listed only after its events, so appearances are
     logged too, by the quarter of their game. Those that a delivery touches are totalled with
-    and without it, and the difference is stored.
+    and without it, and the difference is stored. Without ``new_games``, the games never change.
     """
-    arriving = stage(appearances(events.dropna(subset=["player"])))
-    touched = arriving.select("id_odsp").union(new_games.select("id_odsp")).distinct()
-    listed_before = stage(games.select("id_odsp", "date").join(touched, "id_odsp", "semi"))
-    listed = listed_before.unionByName(new_games.select("id_odsp", "date"))
-
-    quarters = listed_before.agg(F.collect_set(_quarter())).first()[0]
-    in_reach = F.col("quarter").isNull() | F.col("quarter").isin(quarters)
-    earlier = state.read("appearances", lambda rows: rows.where(in_reach), like=arriving)
-    relisted, others = (earlier.join(new_games, "id_odsp", how) for how in ("semi", "anti"))
-    continued = others.join(arriving, ["id_odsp", "player"], "semi")
-    earlier = relisted.unionByName(continued).select(arriving.columns)
-    dated = with_game(arriving, listed, "date")
-    state.add("appearances", dated.select(*arriving.columns, _quarter()))
+    listed = games if new_games is None else games.unionByName(new_games)
+    played = appearances(events.dropna(subset=["player"]))
+    dated = with_game(played, listed, "date").select(*played.columns, _quarter())
+    logged = state.read("appearances", like=dated)
+    arriving = state.add("appearances", dated)
+
+    if new_games is None:
+        # A fixed game is always logged under one quarter, so only shared quarters can match.
+        shared = _in_reach(_stored_quarters(logged) & _stored_quarters(arriving))
+        earlier = logged.where(shared).join(arriving.where(shared), _SAME_GAME, "semi")
+    else:
+        touched = arriving.select("id_odsp").union(new_games.select("id_odsp")).distinct()
+        games = stage(games.join(touched, "id_odsp", "semi"))
+        listed = games.unionByName(new_games)
+        near = logged.where(_in_reach(games.agg(F.collect_set(_quarter())).first()[0]))
+        relisted, others = (near.join(new_games, "id_odsp", how) for how in ("semi", "anti"))
+        earlier = relisted.unionByName(others.join(arriving, _SAME_GAME, "semi"))
+    earlier = stage(earlier)
 
     totals = state.tables["team_totals"]
-    undone = team_totals(earlier, listed_before).withColumns({n: -F.col(n) for n in totals.sums})
+    undone = team_totals(earlier, games).withColumns({n: -F.col(n) for n in totals.sums})
     redone = team_totals(earlier.unionByName(arriving), listed)
     return state.add("team_totals", totals.combine([undone, redone]))
 
@@ -172,6 +180,16 @@ def _quarter() -> Column:
     return (F.year("date") * 10 + F.quarter("date")).alias("quarter")
 
 
+def _in_reach(quarters: Collection[int]) -> Column:
+    return F.col("quarter").isNull() | F.col("quarter").isin(sorted(quarters))
+
+
+def _stored_quarters(logged: DataFrame) -> set[int]:
+    """The quarters of logged appearances. Their folders name them, so no row is read."""
+    found = (re.search(r"/quarter=(-?\d+)/[^/]+$", path) for path in logged.inputFiles())
+    return {int(folder[1]) for folder in found if folder}
+
+
 def _sync(state: StoredState, name: str, rows: DataFrame, part: Step = lambda all_rows: all_rows):
     """Make a table, or a ``part`` of it, equal ``rows``. Stores and returns only what differs."""
     changes = rows.withColumn("removed", F.lit(False))
