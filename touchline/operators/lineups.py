Shuffle team sheets once in goals_per_ninety

Symptom: Every line of a team sheet was shuffled four times, and the query ran out of its disk allowance on 0.11 GB of input.
Evidence: The run was stopped at 0.77 GB of disk with 777 MB of shuffle written and 527 MB read: 167 MB to pick each line's latest version, 116 MB to join games, 114 MB to join goals and 248 MB to count distinct games.
Fix: Lines and goals are partitioned by game once, and all four steps run in that partitioning. A game too large for one task is found first and stays spread out. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1004 -> 836 s, shuffle 7.42 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.08 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 679 -> 428 MB; at 6 GB of input CPU 4697 -> 2972 s, shuffle 64.43 -> 24.84 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 6.67 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 913 -> 790 s, shuffle 6.58 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.01 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 646 -> 428 MB.

@@ -5,12 +5,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.names import canonical_team, normalize_name
 from touchline.operators.analyses import REGULAR_GAMES
-from touchline.operators.hot_keys import attach, first_in_group, latest, split_by_size
+from touchline.operators.hot_keys import (
+    HOT_ROWS,
+    attach,
+    first_in_group,
+    latest,
+    split_by_size,
+    task_count,
+)
 from touchline.operators.matching import Linkage
 from touchline.operators.near_names import close_names
 from touchline.operators.quality import DELIVERY_KEY, current_events
@@ -32,8 +41,12 @@ def minutes_played(lineups: DataFrame, games: DataFrame) -> DataFrame:
 
     A line that was delivered several times counts in its latest version.
     """
-    current = latest(_lines(lineups), _LINE, ["lineup_id"]).where(F.col("minutes") > 0)
-    return with_game(current, games, how="inner").select(*_LINE, "minutes")
+
+    def came_on(sheets: DataFrame) -> DataFrame:
+        current = latest(_lines(sheets), _LINE, ["lineup_id"]).where(F.col("minutes") > 0)
+        return with_game(current, games, how="inner").select(*_LINE, "minutes")
+
+    return _by_game(lineups, came_on)
 
 
 def goals_per_ninety(
@@ -48,15 +61,15 @@ def goals_per_ninety(
     Unlike the summary, this counts games without an event too, and each goal once.
     """
     goals = current_events(events, F.col("is_goal") == 1, _LINE).groupBy(_LINE).count()
+    per_team = _playing_totals(minutes_played(lineups, games), _by_game(stage(goals)))
+    all_teams = F.grouping("event_team") == 1
     totals = (
-        minutes_played(lineups, games)
-        .join(goals, _LINE, "left")
-        .withColumnRenamed("player", "scorer")
+        per_team.withColumnRenamed("player", "scorer")
         .groupingSets([["scorer", "event_team"], ["scorer"]], "scorer", "event_team")
         .agg(
-            F.count_distinct("id_odsp").alias("games_played"),
+            F.when(all_teams, F.sum("own_games")).otherwise(F.sum("games")).alias("games_played"),
             F.sum("minutes").alias("minutes"),
-            F.zeroifnull(F.sum("count")).alias("goals"),
+            F.sum("goals").alias("goals"),
         )
         .where(F.col("games_played") > above)
     )
@@ -118,6 +131,42 @@ def _lines(lineups: DataFrame) -> DataFrame:
     return lineups.select("id_odsp", team, "player", "minutes", "lineup_id").dropna(subset=_LINE)
 
 
+def _by_game(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Apply ``step`` to ``rows`` partitioned by game, so work within games shares one shuffle.
+
+    A game too large for one task is left unpartitioned, and takes the shuffles of ``step``.
+    """
+    ordinary, crowded = split_by_size(rows.dropna(subset="id_odsp"), "id_odsp", HOT_ROWS)
+    # A task sorts its rows for several steps, so it gets half the usual share.
+    done = step(ordinary.repartition(2 * task_count(rows), "id_odsp"))
+    return done if crowded is None else done.unionByName(step(crowded))
+
+
+def _playing_totals(played: DataFrame, goals: DataFrame) -> DataFrame:
+    """Total the lines ``played``, and the ``count`` of ``goals`` on each, per player and team.
+
+    Stacking the two keeps their partitioning by game, where a join would shuffle both again.
+    A name can be on both sides of a game; ``own_games`` counts that game under one team only.
+    """
+    teams = Window.partitionBy("id_odsp", "player").orderBy("event_team")
+    scored = F.sum("count").over(teams.rangeBetween(Window.currentRow, Window.currentRow))
+    first_team = F.count("minutes").over(teams) == 1
+    return (
+        played.unionByName(goals, allowMissingColumns=True)
+        .withColumns({"goals": F.zeroifnull(scored), "own": first_team})
+        .where(F.col("minutes").isNotNull())
+        .groupBy("player", "event_team")
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if("own").alias("own_games"),
+            F.sum("minutes").alias("minutes"),
+            F.sum("goals").alias("goals"),
+        )
+    )
+
+
 def _tally(events: DataFrame, lines: DataFrame) -> DataFrame:
     """Current ``events`` and ``goals`` per game, team and name, and whether it is ``listed``."""
     repeated, single = sift_repeated(events.select(*DELIVERY_KEY, *_LINE, "is_goal"), ["id_event"])
