@@ -1,7 +1,11 @@
 """Upserts shuffle only events with several deliveries. The events are made up for the test."""
 
-from tests.support import rows_of, shuffled_by
-from touchline.streaming.backfill import backfill
+import pyarrow.parquet as pq
+
+from tests.support import rows_of, rows_read_by, shuffled_by
+from touchline.operators import stored_state
+from touchline.sources.tables import literal_table
+from touchline.streaming.backfill import backfill, catch_up
 from touchline.streaming.jobs import CurrentEvents
 
 
@@ -23,3 +27,30 @@ def test_events_delivered_once_are_not_shuffled(spark, settings, tmp_path):
     rows, shuffled = shuffled_by(spark, run)
     assert rows == rows_of(deliveries(100, 20_000))
     assert shuffled < 60 * len(rows)
+
+
+def test_a_batch_is_read_once_for_its_keys_and_once_in_full(spark, tmp_path):
+    events = spark.range(10_000).selectExpr("id % 9900 AS id_event", "id AS received_at")
+    events.write.parquet(str(tmp_path / "inbox"))
+    job = CurrentEvents(spark, str(tmp_path / "job"))
+    writer = job.writer(spark.readStream.schema(events.schema).parquet(str(tmp_path / "inbox")))
+    assert 10_000 <= rows_read_by(spark, lambda: catch_up(writer)) < 21_000
+    assert rows_of(job.read()) == rows_of(events.where("received_at >= 100"))
+    stored = (tmp_path / "job").rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in stored) == 9900
+
+
+def test_empty_batches_copies_and_nulls_outlast_a_merge_of_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_state, "PARTS_PER_MERGE", 2)
+    schema, inbox = "id_event bigint, received_at int, player string", str(tmp_path / "inbox")
+    repeats = [(1, 2, None), (1, 2, None), (1, 1, "old"), (None, None, "a"), (None, 1, "")]
+    steps = [
+        ([], []),
+        (repeats, [(None, 1, ""), (1, 2, None)]),
+        ([(1, 0, "older"), (2, None, "b")], [(None, 1, ""), (1, 2, None), (2, None, "b")]),
+    ]
+    job = CurrentEvents(spark, str(tmp_path / "job"))
+    for rows, expected in steps:
+        literal_table(spark, rows, schema).write.mode("append").parquet(inbox)
+        catch_up(job.writer(spark.readStream.schema(schema).parquet(inbox)))
+        assert rows_of(job.read()) == expected

@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.sources.warehouse import unsorted_writes
+
+# The subfolders of the two sides, when they are stored.
+CAUGHT, PASSED = "sieve_caught=true", "sieve_caught=false"
+
 # The filter has at most this many words of 64 bits. A key sets a few bits of one word.
 SIEVE_WORDS = 1 << 19
 
@@ -26,22 +31,33 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _sift(rows, keys.columns, keys.select(F.xxhash64(*keys.columns).alias("key_hash")))
 
 
-def sift_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift_repeated(
+    rows: DataFrame, key: Sequence[str], into: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may share their ``key`` with another, and those that surely do not.
 
     Only a hash of each key is shuffled. ``rows`` is read several times and must not vary.
+    Given a new folder ``into``, one pass writes both sides there, and they are returned as stored.
     """
     counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    return _sift(rows, key, counts.where(F.col("count") > 1))
+    return _sift(rows, key, counts.where(F.col("count") > 1), into)
 
 
-def _sift(rows: DataFrame, key: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sift(
+    rows: DataFrame, key: Sequence[str], hashes: DataFrame, into: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     word, bits = _slot(F.col("key_hash"))
     sieve = hashes.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
     word, bits = _slot(F.xxhash64(*key))
     tested = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
     caught = F.zeroifnull("sieve_bits").bitwiseAND(bits) == bits
-    return tuple(tested.where(side).drop(*sieve.columns) for side in (caught, ~caught))
+    marked = tested.withColumn("sieve_caught", caught).drop(*sieve.columns)
+    if into:
+        with unsorted_writes(rows.sparkSession, partitions=2):
+            marked.write.partitionBy("sieve_caught").parquet(into)
+        marked = rows.sparkSession.read.schema(marked.schema).parquet(into)
+    caught = F.col("sieve_caught")
+    return tuple(marked.where(side).drop("sieve_caught") for side in (caught, ~caught))
 
 
 def _slot(key_hash: Column) -> tuple[Column, Column]:

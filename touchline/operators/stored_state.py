@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.sieve import sift_repeated
+from touchline.operators.hot_keys import latest
+from touchline.operators.sieve import CAUGHT, PASSED, sift_repeated
 from touchline.sources import files
+from touchline.sources.warehouse import one_file_per_task
 
 PARTS_PER_MERGE = 8
 
@@ -140,11 +142,37 @@ class StoredState:
 
     def add(self, name: str, rows: DataFrame, replace: bool = False) -> DataFrame:
         """Within a change, add rows to a table, at most one per key, and return them as stored."""
+        schema = self._open(name, rows, replace)
+        return self._append(name, self._write(name, rows.to(schema)))
+
+    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``add``, for a ``Latest`` table and rows that may repeat a key.
+
+        One pass writes the keys that come once straight to the new part and sets the others aside.
+        Only those are read again, and the latest row of each completes the part.
+        """
+        layout, own = self.tables[name], self._written[name]
+        folder = own.new(self._draft["version"])
+        path = f"{own.parent}/{folder}"
+        repeated, _ = sift_repeated(rows.to(self._open(name, rows)), layout.key, into=path)
+        newest = latest(repeated, layout.key, layout.version)
+        with one_file_per_task(rows.sparkSession):
+            newest.write.mode("append").parquet(f"{path}/{PASSED}")
+        own.remove_within(folder, CAUGHT)
+        size = files.size(self.spark, f"{path}/{PASSED}")
+        return self._append(name, (f"{folder}/{PASSED}", size))
+
+    def _open(self, name: str, rows: DataFrame, replace: bool = False) -> StructType:
+        """Enter a table in the draft and return its schema, which a new one takes from ``rows``."""
         blank = {"parts": [], "schema": rows.schema.toNullable().jsonValue()}
         table = blank if replace else self._draft["tables"].get(name, blank)
         self._draft["tables"][name] = table
+        return StructType.fromJson(table["schema"])
+
+    def _append(self, name: str, added: tuple[str, int]) -> DataFrame:
+        """List a written part, merge parts if that is due, and return the rows of the new one."""
+        table = self._draft["tables"][name]
         parts, schema = table["parts"], table["schema"]
-        added = self._write(name, rows.to(StructType.fromJson(schema)))
         parts.append(added)
         sizes = [size for _, size in parts]
         outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
@@ -174,4 +202,4 @@ class StoredState:
 
 
 def _part_names(record: dict, name: str) -> list[str]:
-    return [part for part, _ in record["tables"].get(name, {}).get("parts", ())]
+    return [part.partition("/")[0] for part, _ in record["tables"].get(name, {}).get("parts", ())]

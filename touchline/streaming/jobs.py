@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.functions.names import canonical_team
-from touchline.operators.hot_keys import join_evenly, latest
+from touchline.operators.hot_keys import join_evenly
 from touchline.operators.incremental import StoredLinks, StoredTotals
 from touchline.operators.prepare import prepare_events
 from touchline.operators.quality import DELIVERY_KEY
-from touchline.operators.sieve import sift_repeated
 from touchline.operators.stored_state import Latest, Log, Step, StoredState, Totals
 from touchline.operators.summary import TOTALS, link_totals
 from touchline.sources.scratch import stage, temporary_staging
@@ -56,9 +55,7 @@ class CurrentEvents:
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         def merge(batch: DataFrame) -> None:
-            repeated, single = sift_repeated(batch, ["id_event"])
-            newest = latest(repeated, ["id_event"], ["received_at"])
-            self.state.add("events", single.unionByName(newest))
+            self.state.upsert("events", batch)
 
         return _once_per_batch(events, self.state, merge)
 
